@@ -1,5 +1,7 @@
 """Strict JSON parsing and the reading of loosely typed JSON values."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -10,7 +12,7 @@ from netweir.schemas import TEXT, columns
 from netweir.timerange import SECOND
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
-_EMPTY_JSON_VALUES = ("null", '""', "[]", "{}")
+_EMPTY_JSON = ("null", '""', "[]", "{}")
 
 # Epoch numbers above this are milliseconds; as seconds they would lie beyond the year 2286.
 LARGEST_EPOCH_SECONDS = 10**10
@@ -36,13 +38,13 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: StructTyp
     return parsed.withColumn(name, F.when(intact, F.get(items, 0))).drop("_envelope")
 
 
-def first_value(entry: Column, *keys: str) -> Column:
-    """The first of these keys of a variant object that holds something, as text; else null.
+def filled_values(value: Column, keys: Iterable[str]) -> Column:
+    """These keys of a variant object as a struct of texts, each null unless the key holds something.
 
-    JSON null, "", [] and {} hold nothing, while 0 and false do. A dot in a key reaches into a nested object.
+    JSON null, "", [] and {} hold nothing, while 0 and false do. For a variant that is no object the struct is null.
     """
-    values = (F.try_variant_get(entry, f"$.{key}", "variant") for key in keys)
-    return F.coalesce(*(F.when(~F.to_json(value).isin(*_EMPTY_JSON_VALUES), value.cast("string")) for value in values))
+    filled = F.map_filter(value.try_cast("map<string, variant>"), lambda _, held: ~F.to_json(held).isin(*_EMPTY_JSON))
+    return F.to_variant_object(filled).cast(columns(**dict.fromkeys(keys, TEXT)))
 
 
 def loose_timestamp(text: Column) -> Column:

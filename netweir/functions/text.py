@@ -29,4 +29,7 @@ def first_non_empty(*texts: Column) -> Column:
 
 def normalize_domain(name: Column | str) -> Column:
     """A DNS name without outer dots. DNS ignores the case of A to Z only, so other letters are left alone."""
-    return F.translate(F.btrim(name, F.lit(".")), string.ascii_uppercase, string.ascii_lowercase)
+    trimmed = F.btrim(name, F.lit("."))
+    letter_by_letter = F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
+    # Nearly all names are plain ASCII, for which `lower` gives the same result many times faster.
+    return F.when(F.length(name) == F.octet_length(name), F.lower(trimmed)).otherwise(letter_by_letter)

@@ -18,11 +18,12 @@ def device_peer_groups(flows: DataFrame, groups: int = 8, services: int = 10, se
     devices = with_service_slot(flows.where(from_inside()), services).groupBy("src_addr")
     profiles = materialize(devices.agg(F.count("*").alias("flows"), F.array(*service_shares(services)).alias("profile")))
     if profiles.isEmpty():
-        grouped = profiles.withColumn("group_no", F.lit(0))
-    else:
-        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        grouped = KMeans(k=groups, seed=seed, maxIter=50, predictionCol="group_no").fit(points).transform(points)
+        return profiles.select("src_addr", "flows", F.lit(0).alias("group_no"), F.lit(0.0).alias("distance"))
 
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    # The block solver fails when there are fewer distinct profiles than groups.
+    k_means = KMeans(k=groups, seed=seed, maxIter=50, solver="row", predictionCol="group_no")
+    grouped = k_means.fit(points).transform(points)
     mean = F.array(*(F.avg(F.col("profile")[slot]) for slot in range(services + 1)))
     one_row_per_group = grouped.groupBy("group_no").agg(mean.alias("mean"))
     distance = F.sqrt(sum((F.col("profile")[slot] - F.col("mean")[slot]) ** 2 for slot in range(services + 1)))

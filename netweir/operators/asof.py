@@ -1,14 +1,9 @@
-"""A backward as-of join made of equality joins.
+"""A backward as-of join in one shuffle.
 
-Each event is turned into the interval during which it is the latest one of its key. These intervals never
-overlap, so a row matches at most one, and no pairs are multiplied out and thrown away again.
-
-Time is cut into cells one tolerance wide, and the cell is part of the join key, which spreads a hot key over
-many tasks. A row compares itself with the few intervals of its cell. A crowded cell instead tells the row
-how finely it has been cut into slots, and a second join looks at that slot alone.
-
-The rows are never grouped or windowed. So filters on the result reach their scan, and adaptive execution can
-split even a mass of identical rows.
+Rows and events are sorted into one sequence per key, and each row takes the last event before it, so no pairs are
+multiplied out. Two things keep a hot key from landing in one task. Time is cut into cells one tolerance wide, and
+each event is copied into the next cell. And a cell that still holds too many rows, such as a mass of identical
+ones, is split into lanes that each get a copy of the cell's events.
 """
 
 from collections.abc import Sequence
@@ -17,82 +12,63 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netweir.functions.numbers import quotient
+from netweir.functions.times import floor_time
 from netweir.timerange import TICK
 
-# A cell with more events than this is cut into slots.
-CROWDED_CELL = 32
+ROWS_PER_LANE = 250_000
+# Cells are counted in this many hash slots, which bounds the table of hot ones however large the input is.
+_SLOTS = 2**18
 
 
 def as_of_join(
-    rows: DataFrame, events: DataFrame, key: Sequence[str], row_time: str, event_time: str, tolerance: timedelta
+    rows: DataFrame,
+    events: DataFrame,
+    key: Sequence[str],
+    row_time: str,
+    event_time: str,
+    tolerance: timedelta,
+    rows_per_lane: int = ROWS_PER_LANE,
 ) -> DataFrame:
     """Add to each row a `match`: the latest event of its key from `tolerance` before its time up to its time.
 
     `match` is a struct of the event's time and its other columns, or null. Among events of one instant the
-    greatest wins, column by column.
+    greatest wins, column by column. Filter `rows` beforehand: a filter on the result cannot reach their scan.
     """
-    width = tolerance // TICK
-    intervals = _intervals(events, key, event_time, width)
-    cell, slot_width = F.col("cell"), F.col("slot_width")
-    crowded = slot_width.isNotNull()
-
-    # Of a crowded cell only the last interval stays, stretched over the cell to serve as the pointer to its slots.
-    by_cell = intervals.where(~crowded | F.col("is_last")).select(
-        *key,
-        (cell * width).alias("origin"),
-        F.when(crowded, 0).otherwise(F.col("first")).alias("first"),
-        F.when(crowded, width - 1).otherwise(F.col("last")).alias("last"),
-        F.when(~crowded, F.col("event")).alias("event"),
-        slot_width,
-    )
-    slots = F.sequence(quotient(F.col("first"), slot_width), quotient(F.col("last"), slot_width))
-    by_slot = intervals.where(crowded).select(
-        *key, (cell * width).alias("origin"), "first", "last", "event", F.explode(slots).alias("slot")
-    )
-
-    micros = F.unix_micros(F.col(f"row.{row_time}"))
-    offset = F.pmod(micros, F.lit(width))
+    reach = tolerance // TICK
+    cell_hash = F.xxhash64(*key, "_cell")
+    placement = {"_hash": cell_hash, "_slot": F.pmod(cell_hash, F.lit(_SLOTS))}
 
-    def covers(side: str) -> list[Column]:
-        return [
-            *(F.col(f"row.{name}") == F.col(f"{side}.{name}") for name in key),
-            micros - offset == F.col(f"{side}.origin"),
-            offset.between(F.col(f"{side}.first"), F.col(f"{side}.last")),
-        ]
+    def cell_of(time: str) -> Column:
+        return F.unix_micros(floor_time(time, tolerance))
 
-    same_slot = quotient(offset, F.col("by_cell.slot_width")) == F.col("by_slot.slot")
-    return (
-        rows.alias("row")
-        .join(by_cell.alias("by_cell"), covers("by_cell"), "left")
-        .join(by_slot.alias("by_slot"), [*covers("by_slot"), same_slot], "left")
-        .select("row.*", F.coalesce("by_cell.event", "by_slot.event").alias("match"))
-    )
-
-
-def _intervals(events: DataFrame, key: Sequence[str], event_time: str, width: int) -> DataFrame:
-    """Per key and cell, the microseconds from `first` to `last` of the cell during which each event is the match."""
-    event = F.struct(event_time, *(name for name in events.columns if name not in (*key, event_time)))
-    # One event per instant, so that the size of a cell is limited by the clock's resolution and not by copies.
-    instants = events.groupBy(*key, F.unix_micros(event_time).alias("micros")).agg(F.max(event).alias("event"))
-
-    own_cell = quotient(F.col("micros") - F.pmod("micros", F.lit(width)), width)
-    reached = instants.withColumn("cell", F.explode(F.array(own_cell, own_cell + 1)))
-    reached = reached.withColumn("offset", F.col("micros") - F.col("cell") * width)
-
-    offset = F.col("offset")
-    in_order = Window.partitionBy(*key, "cell").orderBy(offset)
-    next_offset = F.lead(offset).over(in_order)
-    own_events = F.count_if(offset >= 0).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    neighbours = reached.withColumns({"next_offset": next_offset, "own_events": own_events})
-
-    slot_width = F.when(F.col("own_events") > CROWDED_CELL, quotient(F.lit(width), F.greatest("own_events", F.lit(1))))
-    return neighbours.select(
+    placed_rows = rows.withColumn("_cell", cell_of(row_time)).withColumns(placement)
+    placed_events = events.distinct().select(
         *key,
-        "cell",
-        "event",
-        F.greatest(offset, F.lit(0)).alias("first"),
-        F.least(F.col("next_offset") - 1, offset + width, F.lit(width - 1)).alias("last"),
-        F.col("next_offset").isNull().alias("is_last"),
-        slot_width.alias("slot_width"),
-    ).where(F.col("first") <= F.col("last"))
+        F.col(event_time).alias(row_time),
+        F.struct(event_time, *(name for name in events.columns if name not in (*key, event_time))).alias("_event"),
+        F.explode(F.array(cell_of(event_time), cell_of(event_time) + reach)).alias("_cell"),
+    )
+    both = placed_rows.unionByName(placed_events.withColumns(placement), allowMissingColumns=True)
+
+    # The hash leads because Spark sorts far faster on a leading number than on texts that begin alike.
+    sequence = Window.partitionBy("_hash", "_lane", "_cell", *key).orderBy(row_time, F.asc_nulls_last("_event"))
+    latest = F.last("_event", ignorenulls=True).over(sequence.rowsBetween(Window.unboundedPreceding, 0))
+    matched = _with_lane(both, _hot_slots(placed_rows, rows_per_lane)).withColumn("_latest", latest)
+    in_reach = F.unix_micros(row_time) - F.unix_micros(f"_latest.{event_time}") <= reach
+    return matched.where(F.isnull("_event")).select(*rows.columns, F.when(in_reach, F.col("_latest")).alias("match"))
+
+
+def _hot_slots(rows: DataFrame, rows_per_lane: int) -> DataFrame:
+    """The number of `_lanes` for each slot that needs more than one. Slots of ordinary size are never split."""
+    load = rows.groupBy("_slot").count().withColumn("mean", rows.agg(F.count("*")).scalar() / _SLOTS)
+    lane_size = F.greatest(F.lit(rows_per_lane), 2 * F.col("mean"))
+    return load.select("_slot", F.ceil(F.col("count") / lane_size).alias("_lanes")).where(F.col("_lanes") > 1)
+
+
+def _with_lane(both: DataFrame, hot_slots: DataFrame) -> DataFrame:
+    """Send each row to one lane of its cell, and each event to all of them."""
+    lanes = F.coalesce("_lanes", F.lit(1))
+    # Identical rows can only be told apart by their partition. Unlike a random number, it is the same on a retry.
+    own_lane = F.pmod(F.spark_partition_id(), lanes)
+    chosen = F.when(F.isnull("_event"), F.array(own_lane)).otherwise(F.sequence(F.lit(0), lanes - 1))
+    return both.join(F.broadcast(hot_slots), "_slot", "left").withColumn("_lane", F.explode(chosen))

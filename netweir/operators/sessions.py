@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ SERIES = ("sampler_address", "src_addr", "dst_addr", "proto", "src_port", "dst_p
 def merge_spans(spans: DataFrame, key: Sequence[str], gap: timedelta, sums: Sequence[str] = ()) -> DataFrame:
     """Per key, merge the spans (`span_start` to `span_end`) that overlap or lie at most `gap` apart.
 
-    Spans that start in the same gap-wide bucket always merge. They are summed up first, so that the window sees
-    at most one row per key and bucket, however many rows a hot key has.
+    Spans that start in the same gap-wide bucket always merge. They are summed up first, so that the session
+    window sees at most one row per key and bucket, however many rows a hot key has.
     """
     merged = [
         F.min("span_start").alias("span_start"),
@@ -27,11 +28,11 @@ def merge_spans(spans: DataFrame, key: Sequence[str], gap: timedelta, sums: Sequ
         *(F.sum(name).alias(name) for name in sums),
     ]
     thinned = spans.groupBy(*key, floor_time("span_start", gap).alias("_bucket")).agg(*merged)
-    in_order = Window.partitionBy(*key).orderBy("span_start")
-    reach = F.max(F.unix_micros("span_end")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = thinned.withColumn("_opens", F.unix_micros("span_start") - reach > gap // TICK)
-    run = F.count_if("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    return flagged.withColumn("_run", run).groupBy(*key, "_run").agg(*merged).drop("_run")
+    reach = F.unix_micros("span_end") - F.unix_micros("span_start") + gap // TICK
+    run = F.session_window("span_start", F.make_interval(secs=reach * F.lit(Decimal("0.000001"))))
+    # The hash leads because Spark sorts far faster on a leading number than on texts that begin alike.
+    runs = thinned.withColumn("_hash", F.xxhash64(*key)).groupBy("_hash", *key, run)
+    return runs.agg(*merged).select(*key, "span_start", "span_end", *sums)
 
 
 def long_flow_sessions(flows: DataFrame, at_least: timedelta = 5 * MINUTE) -> DataFrame:

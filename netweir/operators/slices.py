@@ -68,13 +68,6 @@ def with_slice_totals(flows: DataFrame, buckets: TimeRange, width: timedelta = S
     return _clipped(flows, buckets, width).withColumns(parts).withColumns(totals).drop(*parts, *_WORKING_COLUMNS)
 
 
-def sliced_traffic(flows: DataFrame, buckets: TimeRange, width: timedelta = SLICE_WIDTH) -> DataFrame:
-    """`flow_slices` summed per flow: a cheaper stand-in wherever the result is not divided by bucket."""
-    totals = with_slice_totals(flows.where(_may_overlap(buckets, width)), buckets, width).where(F.col("slices") > 0)
-    as_measures = {"sliced_bytes": "bytes", "sliced_packets": "packets", "slices": "flows"}
-    return totals.drop("bytes", "packets").withColumnsRenamed(as_measures)
-
-
 def _may_overlap(buckets: TimeRange, width: timedelta) -> Column:
     """A loose test on stored columns only, so that Parquet can skip what lies outside the range."""
     covered = buckets.whole_buckets(width)

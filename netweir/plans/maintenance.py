@@ -29,11 +29,12 @@ def compact(table: Table, key: Sequence[str], version: Sequence[str] = ("updated
         table.replace(current, latest_version(current.read(), key, version))
 
 
-def merge_small_writes(table: Table, writes_per_date: int = 8) -> None:
-    """Rewrite, in one piece each, the dates that a stream has appended to more often than `writes_per_date`."""
-    current = table.current()
-    scattered = current.on({day for day, writes in Counter(current.dates).items() if writes > writes_per_date})
-    if scattered.folders:
+def merge_small_writes(table: Table, tolerated: int = 8) -> None:
+    """Rewrite in one piece each date, or an undivided table, that has been appended to more often than tolerated."""
+    scattered = table.current()
+    if table.spec.date_column:
+        scattered = scattered.on({day for day, writes in Counter(scattered.dates).items() if writes > tolerated})
+    if len(scattered.folders) > tolerated:
         table.replace(scattered, scattered.read())
 
 

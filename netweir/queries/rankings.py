@@ -8,7 +8,7 @@ from netweir.operators import toplists
 from netweir.operators.frames import MEASURES, stack, with_readable_sizes
 from netweir.operators.health import HEALTH_WINDOW
 from netweir.operators.novelty import recent_buckets
-from netweir.operators.slices import sliced_traffic
+from netweir.operators.rollups import FIVE_MINUTES
 from netweir.queries.inputs import AS_OF, landed, snapshot_of
 from netweir.timerange import DAY, HOUR, TimeRange
 
@@ -80,8 +80,8 @@ def quic_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_top_devices(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The ten internal devices that sent the most during the last hour, with flows spread over their duration."""
-    data = snapshot_of(spark, data_dir)
-    return toplists.recent_top_devices(sliced_traffic(data.flows(), recent_buckets(as_of)), data.devices)
+    data = snapshot_of(spark, data_dir, as_of)
+    return toplists.recent_top_devices(data.traffic(FIVE_MINUTES, recent_buckets(as_of)), data.devices)
 
 
 def live_endpoints_15m(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

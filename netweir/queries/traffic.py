@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from netweir.operators import health, mixes, series
-from netweir.operators.rollups import CONVERSATIONS, FIVE_MINUTES, conversation_key
-from netweir.operators.slices import sliced_traffic
+from netweir.operators.rollups import CONVERSATIONS, FIVE_MINUTES
 from netweir.queries.inputs import AS_OF, landed, snapshot_of
 from netweir.timerange import DAY, TimeRange
 
@@ -39,23 +38,20 @@ def collector_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_rates(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The eight leading sources and services of the last 30 days."""
-    return mixes.top_rates(_spread_flows(spark, data_dir, as_of), snapshot_of(spark, data_dir).devices)
+    data = snapshot_of(spark, data_dir, as_of)
+    return mixes.top_rates(data.traffic(FIVE_MINUTES), data.devices)
 
 
 def direction_mix(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The shares of outbound, inbound, internal and other traffic in the last 30 days."""
-    return mixes.direction_mix(_spread_flows(spark, data_dir, as_of))
+    return mixes.direction_mix(snapshot_of(spark, data_dir, as_of).traffic(FIVE_MINUTES))
 
 
 def protocol_service_mix(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The shares of the six leading protocols and services in the last 30 days."""
-    return mixes.protocol_service_mix(conversation_key(_spread_flows(spark, data_dir, as_of)))
+    return mixes.protocol_service_mix(snapshot_of(spark, data_dir, as_of).traffic(CONVERSATIONS))
 
 
 def traffic_classes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic per day and direction, with its SSH, QUIC and non-standard parts."""
     return mixes.traffic_classes_daily(landed(spark, data_dir, "flows"))
-
-
-def _spread_flows(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    return sliced_traffic(landed(spark, data_dir, "flows"), FIVE_MINUTES.buckets_as_of(as_of))

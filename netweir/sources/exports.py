@@ -1,12 +1,18 @@
 """Results as JSON lines, for tools that do not read Parquet."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Spark's default format would cut times to milliseconds.
-_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+# By default Spark would leave null fields out and cut times to milliseconds.
+_JSON_FORMAT = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def result_export(rows: DataFrame, path: str) -> DataFrame:
-    """Write one JSON object per row, null fields included, to a new folder, and return the rows as read back."""
-    rows.write.options(ignoreNullFields="false", **_JSON_TIMES).json(path)
-    return rows.sparkSession.read.schema(rows.schema).options(mode="FAILFAST", **_JSON_TIMES).json(path)
+    """Write one JSON object with every field per row to a new folder, and return the rows as read back."""
+    rows.write.options(**_JSON_FORMAT).json(path)
+    return rows.sparkSession.read.schema(rows.schema).options(mode="FAILFAST", **_JSON_FORMAT).json(path)
+
+
+def json_lines(rows: DataFrame) -> DataFrame:
+    """The same lines as a DataFrame with one column, `value`."""
+    return rows.select(F.to_json(F.struct("*"), _JSON_FORMAT).alias("value"))

@@ -53,6 +53,8 @@ TABLES = {
         FAILED_LISTINGS,
     )
 }
+# The tables whose rows have versions, and the key of each, by which it is also sorted.
+VERSIONED_TABLES = {name: spec.sorted_by for name, spec in TABLES.items() if "updated_at" in spec.schema.names}
 
 
 class Store:

@@ -117,22 +117,20 @@ class Table:
         return self.current().read(window)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows. If they carry marks, repeating the call adds nothing."""
+        """Add rows. If they carry marks, repeating the call adds nothing.
+
+        Arriving rows are roughly in time order already, so each task writes its few dates without a shuffle.
+        """
         if not self.current().includes(marks):
-            self.replace(Version(self), rows, marks)
+            self._commit(Version(self), self._write(self._laid_out(rows)), marks)
 
     def replace(self, old: Version, rows: DataFrame, marks: Marks | None = None) -> None:
         """Put `rows` in the place of the folders of `old`. Rows appended since `old` was read are kept."""
-        written = self._write(rows)
-        current = self.current()
-        if not set(old.folders) <= set(current.folders):
-            raise ConflictingWrite(f"{self.path} was rewritten after version {old.number} was read")
-        folders = sorted({*current.folders, *written} - set(old.folders))
-        listing = json.dumps({"folders": folders, "marks": {**current.marks, **(marks or {})}}, indent=1)
-        try:
-            self._folder.publish_text(f"_versions/{current.number + 1:012}.json", listing)
-        except FileExistsError as error:
-            raise ConflictingWrite(f"another job wrote version {current.number + 1} of {self.path}") from error
+        rows = self._laid_out(rows)
+        if self.spec.date_column:
+            # Unlike repartitioning, rebalancing spreads a busy date over many tasks and packs quiet ones together.
+            rows = rows.hint("rebalance", self.spec.date_column)
+        self._commit(old, self._write(rows), marks)
 
     def obsolete(self, unused_since: datetime) -> list[str]:
         """The paths that no job started after `unused_since` can need, so that they may be removed."""
@@ -145,6 +143,17 @@ class Table:
             unused += [write] if needed.isdisjoint(folders) else [name for name in folders if name not in needed]
         return [f"{self.path}/{name}" for name in unused]
 
+    def _commit(self, old: Version, written: list[str], marks: Marks | None) -> None:
+        current = self.current()
+        if not set(old.folders) <= set(current.folders):
+            raise ConflictingWrite(f"{self.path} was rewritten after version {old.number} was read")
+        folders = sorted({*current.folders, *written} - set(old.folders))
+        listing = json.dumps({"folders": folders, "marks": {**current.marks, **(marks or {})}}, indent=1)
+        try:
+            self._folder.publish_text(f"_versions/{current.number + 1:012}.json", listing)
+        except FileExistsError as error:
+            raise ConflictingWrite(f"another job wrote version {current.number + 1} of {self.path}") from error
+
     def _older_than(self, moment: datetime, subfolder: str, names: list[str]) -> list[str]:
         return [name for name in names if self._folder.modified_at(f"{subfolder}/{name}") < moment]
 
@@ -154,16 +163,16 @@ class Table:
         listing = json.loads(self._folder.read_text(f"_versions/{file_name}"))
         return Version(self, int(file_name.removesuffix(".json")), tuple(listing["folders"]), listing["marks"])
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        spec, write = self.spec, f"write={uuid4().hex}"
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        spec = self.spec
         rows = rows.select(*spec.schema.names).to(spec.schema)
-        division = [spec.date_column] if spec.date_column else []
-        if division:
-            rows = rows.withColumn(spec.date_column, utc_date(time_of(rows, spec.time_column)))
-            # Unlike repartitioning, rebalancing spreads a busy date over many tasks and packs quiet ones together.
-            rows = rows.hint("rebalance", spec.date_column)
-        rows = rows.sortWithinPartitions(*division, *spec.sorted_by)
-        rows.write.partitionBy(*division).parquet(f"{self.path}/{write}")
+        return rows.withColumn(spec.date_column, utc_date(time_of(rows, spec.time_column))) if spec.date_column else rows
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        write = f"write={uuid4().hex}"
+        division = [self.spec.date_column] if self.spec.date_column else []
+        in_order = rows.sortWithinPartitions(*division, *self.spec.sorted_by)
+        in_order.write.partitionBy(*division).parquet(f"{self.path}/{write}")
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> list[str]:

@@ -14,8 +14,9 @@ def duck(folder: Path | str, sql: str) -> pa.Table:
     """Run SQL over views of the landed tables in `folder`."""
     with duckdb.connect() as connection:
         for name in LANDED_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        return connection.execute(sql).to_arrow_table()
+            path = Path(folder, f"{name}.parquet")
+            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        return connection.sql(sql).to_arrow_table()
 
 
 def _zoneless(table: pa.Table) -> pa.Table:
@@ -40,7 +41,7 @@ def only_row(result: DataFrame) -> dict:
     return row
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and multisets of rows. Doubles may differ by rounding."""
     got, wanted = (_zoneless(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected))
     assert list(zip(got.column_names, got.schema.types)) == list(zip(wanted.column_names, wanted.schema.types))
