@@ -38,17 +38,6 @@ _DASHBOARDS = {
     "wallboard": dashboards.wallboard_dashboard,
 }
 _STREAMS = ("rollups", "inventory", "dns-labels", "outages", "new-destinations", "volume-alerts")
-_STREAM_TABLES = (
-    inventory.CURRENT_DEVICES,
-    dns.DNS_ANSWERS,
-    dns.LABELLED_FLOWS,
-    outages.EXPORTER_ACTIVITY,
-    outages.EXPORTER_SILENCES,
-    destinations.CONTACT_DAYS,
-    destinations.DESTINATION_ALERTS,
-    volume.VOLUME_BASELINES,
-    volume.VOLUME_ALERTS,
-)
 
 Options = argparse.Namespace
 
@@ -80,7 +69,10 @@ def _import(options: Options) -> None:
 
 def _ingest(options: Options) -> None:
     """Load one batch of collector messages into the flow table."""
-    messages = options.landing.read("flow_messages") if options.landing else text_messages(options.spark.read, options.lines)
+    if options.lines:
+        messages = text_messages(options.spark.read, options.lines)
+    else:
+        messages = options.landing.read("flow_messages")
     _show(asdict(ingest.ingest_messages(messages, options.store, _load_marks(options))))
 
 
@@ -119,7 +111,9 @@ def _refresh_rollups(options: Options) -> None:
     if options.rebuild:
         refresh.rebuild_rollups(source, store)
     else:
-        refresh.refresh_rollups(source, store, options.hours, options.hourly_days, options.daily_days, options.skip_daily)
+        refresh.refresh_rollups(
+            source, store, options.hours, options.hourly_days, options.daily_days, options.skip_daily
+        )
     _show({"refreshed_at": options.as_of, "rollups": _records(refresh.stored_rollup_summary(store))})
 
 
@@ -164,8 +158,8 @@ def _compact(options: Options) -> None:
 
 def _obsolete(options: Options) -> None:
     """Print the paths in a store that no job needs any more, one per line."""
-    for spec in (*TABLES.values(), *_STREAM_TABLES):
-        for path in options.store.table(spec).obsolete(options.unused_since):
+    for name in TABLES:
+        for path in options.store.table(name).obsolete(options.unused_since):
             print(path)
 
 
@@ -226,11 +220,13 @@ def _parser() -> argparse.ArgumentParser:
     lines = ["--lines"], {"metavar": "PATH", "help": "text files with one JSON message per line"}
     kafka = ["--kafka"], {"nargs": 2, "metavar": ("SERVERS", "TOPIC")}
     out = ["--out"], {"metavar": "PATH", "help": "a new folder for the result, as JSON lines"}
-    every = ["--every"], {"metavar": "INTERVAL", "help": "keep running, e.g. '30 seconds'; by default stop when caught up"}
+    every = ["--every"], {"metavar": "INTERVAL", "help": "such as '30 seconds'; by default, stop when caught up"}
     load_id = ["--load-id"], {"help": "a name for this load; repeating a named load stores nothing twice"}
     rows = ["--rows"], {"type": int, "default": 50, "help": "how many rows to print if there is no --out"}
 
-    def job(name: str, run: Callable, required=(), one_of=(), optional=(), since: str | None = None) -> argparse.ArgumentParser:
+    def job(
+        name: str, run: Callable, required=(), one_of=(), optional=(), since: str | None = None
+    ) -> argparse.ArgumentParser:
         command = jobs.add_parser(name, help=run.__doc__, description=run.__doc__, epilog=parser.epilog)
         command.set_defaults(job=run)
         for flags, details in required:
@@ -311,7 +307,9 @@ def _resolve_times(options: Options) -> None:
 
 
 def _snapshot(options: Options) -> Snapshot:
-    return StoreSnapshot(options.store, options.as_of) if options.store else LandingSnapshot(options.landing, options.as_of)
+    if options.store:
+        return StoreSnapshot(options.store, options.as_of)
+    return LandingSnapshot(options.landing, options.as_of)
 
 
 def _load_marks(options: Options) -> dict[str, int] | None:

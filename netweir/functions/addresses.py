@@ -41,8 +41,9 @@ def is_internal(address: Column, loose: bool = False) -> Column:
     `loose` also accepts everything that starts with 172.2, a common shorthand in hand-written filters that
     takes in public networks such as 172.217.0.0/16. Use it only to reproduce numbers made that way.
     """
-    in_172_block = F.substring(address, 1, 7).isin([f"172.{second}." for second in range(16, 32)])
-    strict = address.startswith("10.") | address.startswith("192.168.") | (address.startswith("172.") & in_172_block)
+    # The cheap prefix test comes first so that the pattern runs on few addresses.
+    in_172_block = address.startswith("172.") & address.rlike(r"\A172\.(?:1[6-9]|2[0-9]|3[01])\.")
+    strict = address.startswith("10.") | address.startswith("192.168.") | in_172_block
     return strict | address.startswith("172.2") if loose else strict
 
 

@@ -1,7 +1,5 @@
 """Strict JSON parsing and the reading of loosely typed JSON values."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -38,13 +36,13 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: StructTyp
     return parsed.withColumn(name, F.when(intact, F.get(items, 0))).drop("_envelope")
 
 
-def filled_values(value: Column, keys: Iterable[str]) -> Column:
-    """These keys of a variant object as a struct of texts, each null unless the key holds something.
+def filled_values(value: Column) -> Column:
+    """The keys of a variant object that hold something, as a map to text; null for a variant that is no object.
 
-    JSON null, "", [] and {} hold nothing, while 0 and false do. For a variant that is no object the struct is null.
+    JSON null, "", [] and {} hold nothing, while 0 and false do.
     """
     filled = F.map_filter(value.try_cast("map<string, variant>"), lambda _, held: ~F.to_json(held).isin(*_EMPTY_JSON))
-    return F.to_variant_object(filled).cast(columns(**dict.fromkeys(keys, TEXT)))
+    return filled.cast("map<string, string>")
 
 
 def loose_timestamp(text: Column) -> Column:

@@ -10,9 +10,12 @@ from netweir.functions.traffic import from_inside, to_inside
 from netweir.models.profiles import service_shares, share, with_service_slot
 from netweir.operators.inventory import CLIENTS, EQUIPMENT
 from netweir.operators.labels import Directory
+from netweir.operators.ranking import largest
 from netweir.sources.scratch import materialize
 
 GENERIC_TYPES = ("", CLIENTS.defaults["device_type"], EQUIPMENT.defaults["device_type"])
+# Types are free text, so the forest learns to tell apart only the commonest ones.
+_MOST_TYPES = 100
 _SERVICES = 24
 _HOURS_PER_PERIOD = 4
 
@@ -48,16 +51,19 @@ def classify_devices(flows: DataFrame, directory: Directory, seed: int = 1) -> D
     devices = devices.withColumn("features", array_to_vector(F.col("traits")))
 
     training = devices.where(F.col("role") == "train")
-    types = sorted(row.known_type for row in training.select("known_type").distinct().collect())
+    commonest = training.groupBy("known_type").count().orderBy(*largest("count", "known_type")).limit(_MOST_TYPES)
+    types = [row.known_type for row in commonest.collect()]
     predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     if types:
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(types), 2)}}
         label = (F.array_position(F.lit(types), F.col("known_type")) - 1.0).alias("label", metadata=classes)
-        forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=seed).fit(training.select("features", label))
-        devices = forest.transform(devices)
+        examples = training.where(F.col("known_type").isin(types)).select("features", label)
+        devices = RandomForestClassifier(numTrees=40, maxDepth=8, seed=seed).fit(examples).transform(devices)
         predicted = F.get(F.lit(types), F.col("prediction").cast("int"))
         confidence = F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0))
-    return devices.select("src_addr", "known_type", "role", predicted.alias("predicted_type"), confidence.alias("confidence"))
+    return devices.select(
+        "src_addr", "known_type", "role", predicted.alias("predicted_type"), confidence.alias("confidence")
+    )
 
 
 def classifier_accuracy(predictions: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def forecast_service_load(flows: DataFrame, day: date) -> DataFrame:
     counts = time_window(flows, TimeRange(end=start + DAY)).groupBy(*key).agg(F.count("*").alias("flows"))
 
     past = F.col("bucket_start") < instant(start)
-    likeness = F.when(is_weekend("bucket_start") == is_weekend(instant(start)), 1.0).otherwise(_OTHER_KIND_OF_DAY_WEIGHT)
+    same_kind_of_day = is_weekend("bucket_start") == is_weekend(instant(start))
+    likeness = F.when(same_kind_of_day, 1.0).otherwise(_OTHER_KIND_OF_DAY_WEIGHT)
     weight = F.when(past, likeness * F.pow(0.5, age_seconds("bucket_start", start) / (_HALF_LIFE // SECOND)))
     hourly = materialize(counts).withColumns(
         {"hour": hour_of_day("bucket_start"), "weight": weight, "weighted": weight * F.col("flows")}
@@ -50,7 +51,9 @@ def forecast_service_load(flows: DataFrame, day: date) -> DataFrame:
         F.sum("weighted").alias("level"),
         (total("flows", flat_history) / (FLAT_FORECAST_HISTORY // HOUR)).alias("flat_flows"),
     )
-    own = hourly.groupBy(*SERVICE, "hour").agg(F.sum("weighted").alias("seen"), total("flows", ~past).alias("actual_flows"))
+    own = hourly.groupBy(*SERVICE, "hour").agg(
+        F.sum("weighted").alias("seen"), total("flows", ~past).alias("actual_flows")
+    )
 
     grid = (
         services.where(F.col("days_seen") >= MIN_DAYS_SEEN)

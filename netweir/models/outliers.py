@@ -48,7 +48,7 @@ def device_hour_outliers(flows: DataFrame, directory: Directory) -> DataFrame:
     standardised = materialize(compared.select(*hours.columns, *deviations))
 
     z = [F.col(name) for name in deviations]
-    cause = F.greatest(*(F.struct(F.abs(value).alias("size"), F.lit(name).alias("trait")) for name, value in zip(TRAITS, z)))
+    cause = F.greatest(*(F.struct(F.abs(f"z_{name}").alias("size"), F.lit(name).alias("trait")) for name in TRAITS))
     scored = standardised.select(
         "src_addr",
         "bucket_start",

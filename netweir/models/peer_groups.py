@@ -16,7 +16,9 @@ def device_peer_groups(flows: DataFrame, groups: int = 8, services: int = 10, se
     A profile is the device's share of records in each of the commonest `services` and in all others together.
     """
     devices = with_service_slot(flows.where(from_inside()), services).groupBy("src_addr")
-    profiles = materialize(devices.agg(F.count("*").alias("flows"), F.array(*service_shares(services)).alias("profile")))
+    profiles = materialize(
+        devices.agg(F.count("*").alias("flows"), F.array(*service_shares(services)).alias("profile"))
+    )
     if profiles.isEmpty():
         return profiles.select("src_addr", "flows", F.lit(0).alias("group_no"), F.lit(0.0).alias("distance"))
 

@@ -31,9 +31,7 @@ def unknown_devices(flows: DataFrame, inventory: DataFrame) -> DataFrame:
         F.min("received_at").alias("first_seen"),
         F.max("received_at").alias("last_seen"),
     )
-    # Not an anti join, which Spark may move below the aggregation, where hot sources are not yet summed up.
-    known = inventory.select("ip").distinct()
-    return senders.join(known, F.col("src_addr") == F.col("ip"), "left").where(F.col("ip").isNull()).drop("ip")
+    return senders.join(inventory.select(F.col("ip").alias("src_addr")).distinct(), "src_addr", "left_anti")
 
 
 def outbound_by_owner(flows: DataFrame, directory: Directory) -> DataFrame:

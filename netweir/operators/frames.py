@@ -27,7 +27,9 @@ def device_scope(rows: DataFrame, device: str, ends: tuple[str, ...] = ("src", "
 def traffic_totals(rows: DataFrame, *keys: str) -> DataFrame:
     """Summed bytes, packets and flows per key. A row without a `flows` column is one flow record."""
     flows = F.sum("flows") if "flows" in rows.columns else F.count("*")
-    return rows.groupBy(*keys).agg(F.sum("bytes").alias("bytes"), F.sum("packets").alias("packets"), flows.alias("flows"))
+    return rows.groupBy(*keys).agg(
+        F.sum("bytes").alias("bytes"), F.sum("packets").alias("packets"), flows.alias("flows")
+    )
 
 
 def address_bytes(flows: DataFrame) -> DataFrame:

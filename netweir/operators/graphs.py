@@ -1,8 +1,10 @@
 """Chains of hosts. Both searches run until nothing changes, and write out each pass so that none is done twice."""
 
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Iterator, Sequence
+from itertools import count, islice
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,25 +12,29 @@ from netweir.functions.traffic import SSH_PORT, from_inside, service_port, to_in
 from netweir.operators.slices import flow_interval
 from netweir.sources.scratch import lookup_side, materialize
 
+EDGES_PER_CHUNK = 500_000
 
-def connected_components(edges: DataFrame, layer: Sequence[str] = ()) -> DataFrame:
+
+def connected_components(edges: DataFrame, layer: Sequence[str], edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """For the undirected edges `a`-`b`, each `node` with a `component` id. Each value of `layer` is its own graph.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the id of whichever of itself and
-    its neighbours draws the least hash, and nodes with one id fuse. Each pass removes a constant share of the nodes
-    in expectation, so even a long chain needs only logarithmically many. A hub's neighbours are never gathered.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): all nodes draw a hash, each takes the id of the nearby
+    node with the least one, and nodes with one id fuse. A pass removes a constant share of the nodes in expectation,
+    so even a long chain needs only logarithmically many. Here "nearby" reaches as far as a chunk of edges connects,
+    which settles a small layer in one pass. A large layer or a hub is spread over many chunks.
     """
-    edges = materialize(_simple_edges(edges, layer))
+    edges = _simple_edges(edges, layer)
     contractions = []
     for seed in count():
-        contractions.append(materialize(_leaders(edges, layer, seed)))
-        edges = _renamed(_renamed(edges, "a", contractions[-1], layer), "b", contractions[-1], layer)
-        edges = materialize(_simple_edges(edges, layer))
-        if edges.isEmpty():
+        edges = materialize(edges)
+        if contractions and edges.isEmpty():
             break
+        leaders = materialize(_leaders(edges, layer, seed, edges_per_chunk))
+        edges = _simple_edges(_renamed(_renamed(edges, "a", leaders, layer), "b", leaders, layer), layer)
+        contractions.append(leaders)
     components = contractions.pop()
     for earlier in reversed(contractions):
-        components = _renamed(earlier, "leader", components, layer)
+        components = materialize(_renamed(earlier, "leader", components, layer))
     return components.select(*layer, "node", F.col("leader").alias("component"))
 
 
@@ -37,10 +43,32 @@ def _simple_edges(edges: DataFrame, layer: Sequence[str]) -> DataFrame:
     return proper.select(*layer, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _leaders(edges: DataFrame, layer: Sequence[str], seed: int) -> DataFrame:
-    tickets = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in ("a", "b"))
-    ends = edges.select(*layer, F.least(*tickets).alias("ticket"), F.explode(F.array("a", "b")).alias("node"))
-    return ends.groupBy(*layer, "node").agg(F.min("ticket")["node"].alias("leader"))
+def _leaders(edges: DataFrame, layer: Sequence[str], seed: int, edges_per_chunk: int) -> DataFrame:
+    """For each `node`, the `leader` with the least draw among the nodes that any one chunk connects it with."""
+    identity = ["draw", "node", *layer]
+
+    def leaders_within(chunk: pd.DataFrame) -> pd.DataFrame:
+        ends = pd.concat(chunk[[f"draw_{end}", end, *layer]].set_axis(identity, axis=1) for end in ("a", "b"))
+        by_draw = ends.groupby(identity, dropna=False)
+        nodes = by_draw.size().index.to_frame(index=False)
+        a, b = by_draw.ngroup().to_numpy().reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        return nodes.assign(draw=nodes["draw"].to_numpy()[root], leader=nodes["node"].to_numpy()[root])
+
+    def in_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for first in batches:
+            gathered = pd.concat([first, *islice(batches, edges_per_chunk // max(len(first), 1))])
+            for start in range(0, len(gathered), edges_per_chunk):
+                yield leaders_within(gathered.iloc[start : start + edges_per_chunk])
+
+    draws = {f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
+    shape = edges.select(draws["draw_a"].alias("draw"), F.col("a").alias("node"), *layer, F.col("a").alias("leader"))
+    offers = edges.hint("rebalance", *layer).withColumns(draws).mapInPandas(in_chunks, shape.schema)
+    return offers.groupBy(*layer, "node").agg(F.min(F.struct("draw", "leader"))["leader"].alias("leader"))
 
 
 def _renamed(rows: DataFrame, column: str, leaders: DataFrame, layer: Sequence[str]) -> DataFrame:
@@ -50,14 +78,16 @@ def _renamed(rows: DataFrame, column: str, leaders: DataFrame, layer: Sequence[s
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
-def service_host_groups(flows: DataFrame) -> DataFrame:
+def service_host_groups(flows: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Per service, the groups of internal hosts that its flows link, each named by its least address."""
     service = ["proto", "service_port"]
     edges = flows.where(from_inside() & to_inside()).select(
         "proto", service_port().alias("service_port"), F.col("src_addr").alias("a"), F.col("dst_addr").alias("b")
     )
-    members = materialize(connected_components(edges, service))
-    groups = members.groupBy(*service, "component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    members = connected_components(edges, service, edges_per_chunk)
+    groups = members.groupBy(*service, "component").agg(
+        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+    )
     grouped = members.join(lookup_side(groups), [*service, "component"])
     return grouped.select(*service, F.col("node").alias("addr"), "group_id", "group_size")
 

@@ -1,8 +1,7 @@
 """The device inventory: parsing the controllers' responses, and the current entry of each address."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql.types import VariantType
 from netweir.functions.payloads import filled_values, loose_timestamp, with_json_object
 from netweir.functions.text import or_empty
 from netweir.operators.versions import latest_version
-from netweir.schemas import DEVICE_ATTRIBUTES, DEVICE_INVENTORY, TEXT, columns
+from netweir.schemas import DEVICE_ATTRIBUTES, DEVICE_INVENTORY, columns
 
 
 @dataclass(frozen=True)
@@ -58,7 +57,7 @@ LOCAL_SITE_KEYS = {"site_id": ("id", "siteId", "name", "meta.name"), "site_name"
 
 # The pages that one request for a site's clients or equipment returned.
 LISTING = ("polled_at", "site_id", "kind")
-_ENTRY_COLUMNS = ("ip", "mac", "name", "hostname", "vendor", "device_type", "network", "site_id", "source")
+_ENTRY_COLUMNS = ("ip", "mac", "name", "hostname", "vendor", "device_type", "network", "site_id", "source", "last_seen")
 _RECENCY = ("polled_at", "page_id", "entry_no")
 _HTTP_OK = 200
 
@@ -78,19 +77,18 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 def inventory_sites(parsed: DataFrame) -> DataFrame:
     """The name of each site id, from the most recent site list that has it."""
-    keys = list(chain(*CLOUD_SITE_KEYS.values(), *LOCAL_SITE_KEYS.values()))
-    nested = (key.removeprefix("meta.") for key in keys if "." in key)
-    meta = filled_values(F.variant_get(F.parse_json("raw_json"), "$.meta", "variant"), nested)
-    entries = _entries(parsed, "sites", (key for key in keys if "." not in key))
-    entries = entries.select("api_mode", *_RECENCY, "values.*", meta.alias("meta"))
+    meta = filled_values(F.variant_get(F.parse_json("raw_json"), "$.meta", "variant"))
+
+    def held_by(key: str) -> Column:
+        return meta[key.removeprefix("meta.")] if key.startswith("meta.") else F.col("values")[key]
 
     def value(column: str) -> Column:
-        cloud, local = (F.coalesce(*keys[column]) for keys in (CLOUD_SITE_KEYS, LOCAL_SITE_KEYS))
+        cloud, local = (F.coalesce(*map(held_by, keys[column])) for keys in (CLOUD_SITE_KEYS, LOCAL_SITE_KEYS))
         return F.when(F.col("api_mode") == "cloud", cloud).otherwise(local)
 
-    site_id = or_empty(value("site_id"))
-    sites = entries.select(site_id.alias("site_id"), F.coalesce(value("site_name"), site_id).alias("site_name"), *_RECENCY)
-    return latest_version(sites, ["site_id"], _RECENCY).select("site_id", "site_name")
+    sites = _entries(parsed, "sites").withColumn("site_id", or_empty(value("site_id")))
+    named = sites.select("site_id", F.coalesce(value("site_name"), "site_id").alias("site_name"), *_RECENCY)
+    return latest_version(named, ["site_id"], _RECENCY).select("site_id", "site_name")
 
 
 def inventory_clients(parsed: DataFrame) -> DataFrame:
@@ -130,28 +128,28 @@ def inventory_current(inventory: DataFrame) -> DataFrame:
     return merged.select("ip", *attributes, "last_seen", F.col("newest.updated_at").alias("latest_updated_at"))
 
 
-def _entries(parsed: DataFrame, kind: str, keys: Iterable[str]) -> DataFrame:
-    """One row per JSON object on the usable pages of this kind, with its `raw_json` and the `values` of `keys`."""
-    # Reading the values before the array is exploded keeps Spark from repeating the work in later filters.
-    read = F.transform(
-        "entries", lambda entry: F.struct(F.to_json(entry).alias("raw_json"), filled_values(entry, keys).alias("values"))
-    )
+def _entries(parsed: DataFrame, kind: str) -> DataFrame:
+    """One row per JSON object on the usable pages of this kind, with its `raw_json` and its filled `values`."""
+
+    def read(entry: Column) -> Column:
+        return F.struct(F.to_json(entry).alias("raw_json"), filled_values(entry).alias("values"))
+
+    # Reading the entries before the array is exploded keeps Spark from repeating the work in later filters.
+    each_entry = F.posexplode(F.transform("entries", read)).alias("entry_no", "entry")
     page = ("page_id", "polled_at", "api_mode", "site_id")
-    entries = parsed.where(F.col("kind") == kind).select(*page, F.posexplode(read).alias("entry_no", "entry"))
+    entries = parsed.where(F.col("kind") == kind).select(*page, each_entry)
     return entries.select(*page, "entry_no", "entry.*").where(F.col("values").isNotNull())
 
 
 def _entry_rows(parsed: DataFrame, entry_format: EntryFormat) -> DataFrame:
-    keys = list(dict.fromkeys(chain(*entry_format.keys.values())))
-    # Spark resolves names without regard to case, which would confuse hostname with hostName; positions do not.
-    values = F.col("values").cast(columns(**{f"key_{position}": TEXT for position in range(len(keys))}))
-    sources = {column: [f"values.key_{keys.index(key)}" for key in found] for column, found in entry_format.keys.items()}
+    values = F.col("values")
+    sources = {column: [values[key] for key in keys] for column, keys in entry_format.keys.items()}
     sources["name"] += sources["mac"] + sources["ip"]
-    sources["site_id"] = ["site_id"]
+    sources["site_id"] = [F.col("site_id")]
 
     def value(column: str) -> Column:
         return F.coalesce(*sources.get(column, ()), F.lit(entry_format.defaults.get(column, ""))).alias(column)
 
-    entries = _entries(parsed, entry_format.kind, keys).withColumn("values", values)
-    rows = entries.select("page_id", "entry_no", "polled_at", *map(value, _ENTRY_COLUMNS), value("last_seen"), "raw_json")
+    entries = _entries(parsed, entry_format.kind)
+    rows = entries.select("page_id", "entry_no", "polled_at", *map(value, _ENTRY_COLUMNS), "raw_json")
     return rows.withColumn("last_seen", loose_timestamp(F.col("last_seen")))

@@ -31,14 +31,14 @@ class Directory:
     @cached_property
     def entries(self) -> DataFrame:
         """Per `ip`, the newest whole `device` and `owner` versions as structs."""
-        versions = {}
+        versions = []
         if self.inventory is not None:
-            versions["device"] = self.inventory.where(F.col("ip") != ""), _DEVICE_COLUMNS
+            addressed = self.inventory.where(F.col("ip") != "")
+            versions.append(addressed.select("ip", F.struct("updated_at", *_DEVICE_COLUMNS).alias("device")))
         if self.ownership is not None:
-            versions["owner"] = self.ownership, _OWNER_COLUMNS
-        parts = (rows.select("ip", F.struct("updated_at", *names).alias(kind)) for kind, (rows, names) in versions.items())
-        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        newest = stacked.groupBy("ip").agg(*(F.max(kind).alias(kind) for kind in versions))
+            versions.append(self.ownership.select("ip", F.struct("updated_at", *_OWNER_COLUMNS).alias("owner")))
+        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), versions)
+        newest = stacked.groupBy("ip").agg(*(F.max(kind).alias(kind) for kind in stacked.columns[1:]))
         return lookup_side(newest)
 
     def label(self, rows: DataFrame, after: str | None = None, **labels_by_end: Sequence[str]) -> DataFrame:

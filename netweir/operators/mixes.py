@@ -35,7 +35,9 @@ def protocol_service_mix(conversations: DataFrame, limit: int = 6) -> DataFrame:
     return stack("mix", {"protocol": protocol_mix(services, limit), "service": service_mix(services, limit)})
 
 
-def top_source_rates(five_minute: DataFrame, directory: Directory, limit: int = 8, seconds: int = BUCKET_SECONDS) -> DataFrame:
+def top_source_rates(
+    five_minute: DataFrame, directory: Directory, limit: int = 8, seconds: int = BUCKET_SECONDS
+) -> DataFrame:
     """The names that sent the most; sources with the same name count as one.
 
     The rate is bytes over `seconds`. The default of one bucket makes it a score that grows with the range; pass
@@ -53,7 +55,10 @@ def top_service_rates(five_minute: DataFrame, limit: int = 8, seconds: int = BUC
 
 def top_rates(five_minute: DataFrame, directory: Directory, limit: int = 8) -> DataFrame:
     """Both boards, told apart by `board`."""
-    boards = {"source": top_source_rates(five_minute, directory, limit), "service": top_service_rates(five_minute, limit)}
+    boards = {
+        "source": top_source_rates(five_minute, directory, limit),
+        "service": top_service_rates(five_minute, limit),
+    }
     return stack("board", boards)
 
 

@@ -76,7 +76,9 @@ def asn_txt_load(origin_txt: DataFrame, asn_name_txt: DataFrame) -> DataFrame:
     return named.select("ip", "asn", *_OWNER_TEXTS)
 
 
-def resolve_owners(candidates: DataFrame, bulk: DataFrame, txt: DataFrame, ptr: DataFrame, as_of: datetime) -> DataFrame:
+def resolve_owners(
+    candidates: DataFrame, bulk: DataFrame, txt: DataFrame, ptr: DataFrame, as_of: datetime
+) -> DataFrame:
     """A new ownership version per candidate: its bulk row if that names an AS, else its TXT row, else blanks."""
 
     def answers(rows: DataFrame, name: str) -> DataFrame:

@@ -58,6 +58,7 @@ HOURLY = Grain("1h", "rollup_1h", HOUR, spread=False)
 DAILY = Grain("1d", "rollup_1d", DAY, spread=False)
 
 GRAINS = (FIVE_MINUTES, CONVERSATIONS, HOURLY, DAILY)
+SPREAD_GRAINS = (FIVE_MINUTES, CONVERSATIONS)
 DIRECTED_GRAINS = (FIVE_MINUTES, HOURLY, DAILY)
 
 

@@ -17,37 +17,49 @@ VOLUME_POINTS = 20
 NEW_DESTINATION_POINTS, NEW_DESTINATIONS_MAX_POINTS = 3, 20
 NEW_PORT_POINTS, NEW_PORTS_MAX_POINTS = 2, 15
 
+# The severity of each finding and the template of its message.
+_WORDING = {
+    "no_flows": ("warning", "The window holds no flows."),
+    "ingestion_stale": ("warning", "Nothing has been received for %d seconds."),
+    "no_exporter": ("critical", "Every exporter has been silent for 15 minutes."),
+    "large_outbound_transfer": ("info", "%s left the network from %s for %s [%s] on %s/%d."),
+    "udp443_majority": ("note", "Most bytes went to UDP port 443, as QUIC streaming does."),
+    "nonstandard_ports": ("note", "Outbound conversations listed on unusual ports: %d."),
+    "ssh_activity": ("note", "SSH connections listed: %d."),
+    "volume_vs_baseline": ("warning", "Devices listed as far above their normal volume: %d."),
+    "new_external_destinations": ("note", "New outside services listed: %d."),
+    "new_ports": ("note", "Newly used ports listed: %d."),
+    "immature_baselines": ("note", "No baseline has enough history to raise volume alerts yet."),
+}
+
 
 def flow_signals(overview: Column, health: Column, outbound: Column) -> Column:
     """The scored findings of a flow report: an empty window, a stalled pipeline and very large uploads."""
     lag = health["ingest_lag_seconds"]
-    stale = F.format_string("Nothing has been received for %d seconds.", lag)
     pipeline = _those_that_apply(
-        (overview["flows"] == 0, _finding("no_flows", "warning", NO_FLOWS_POINTS, "The window holds no flows.")),
-        (lag > STALE_AFTER_SECONDS, _finding("ingestion_stale", "warning", STALE_POINTS, stale)),
-        (
-            health["exporter_count"] == 0,
-            _finding("no_exporter", "critical", NO_EXPORTER_POINTS, "Every exporter has been silent for 15 minutes."),
-        ),
+        (overview["flows"] == 0, _finding("no_flows", NO_FLOWS_POINTS)),
+        (lag > STALE_AFTER_SECONDS, _finding("ingestion_stale", STALE_POINTS, lag)),
+        (health["exporter_count"] == 0, _finding("no_exporter", NO_EXPORTER_POINTS)),
     )
 
+    def is_large(row: Column) -> Column:
+        return (row["rank_no"] <= LARGE_TRANSFERS_SCORED) & (row["bytes"] > LARGE_TRANSFER_BYTES)
+
     def transfer(row: Column) -> Column:
         details = (row[name] for name in ("bytes_readable", "src_name", "dst_name", "dst_addr", "proto", "dst_port"))
-        message = F.format_string("%s left the network from %s for %s [%s] on %s/%d.", *details)
-        return _finding("large_outbound_transfer", "info", LARGE_TRANSFER_POINTS, message, row["bytes"], row["rank_no"])
+        size, rank = row["bytes"], row["rank_no"]
+        return _finding("large_outbound_transfer", LARGE_TRANSFER_POINTS, *details, amount=size, rank=rank)
 
-    large = F.filter(outbound, lambda row: (row["rank_no"] <= LARGE_TRANSFERS_SCORED) & (row["bytes"] > LARGE_TRANSFER_BYTES))
-    return F.concat(pipeline, F.transform(large, transfer))
+    return F.concat(pipeline, F.transform(F.filter(outbound, is_large), transfer))
 
 
 def flow_observations(overview: Column, nonstandard: Column, ssh: Column) -> Column:
     """The notes of a flow report, which score nothing."""
     quic = overview["udp443_bytes"]
-    mostly_quic = _finding("udp443_majority", "note", 0, "Most bytes went to UDP port 443, as QUIC streaming does.", quic)
     return _those_that_apply(
-        (quic > overview["total_bytes"] - quic, mostly_quic),
-        _about_list("nonstandard_ports", "note", nonstandard, 0, "%d outbound conversations on unusual ports are listed."),
-        _about_list("ssh_activity", "note", ssh, 0, "%d SSH connections are listed."),
+        (quic > overview["total_bytes"] - quic, _finding("udp443_majority", 0, amount=quic)),
+        _about_list("nonstandard_ports", nonstandard, 0),
+        _about_list("ssh_activity", ssh, 0),
     )
 
 
@@ -55,12 +67,11 @@ def baseline_signals(coverage: Column, anomalies: Column, destinations: Column,
     """The findings of a baseline report. Only the rows that the report lists are counted."""
     destination_points = F.least(NEW_DESTINATION_POINTS * F.size(destinations), F.lit(NEW_DESTINATIONS_MAX_POINTS))
     port_points = F.least(NEW_PORT_POINTS * F.size(ports), F.lit(NEW_PORTS_MAX_POINTS))
-    immature = _finding("immature_baselines", "note", 0, "No baseline has enough history to raise volume alerts yet.")
     return _those_that_apply(
-        _about_list("volume_vs_baseline", "warning", anomalies, VOLUME_POINTS, "%d listed devices are far above normal."),
-        _about_list("new_external_destinations", "note", destinations, destination_points, "%d new outside services are listed."),
-        _about_list("new_ports", "note", ports, port_points, "%d newly used ports are listed."),
-        (coverage["mature_hourly_baseline_rows"] == 0, immature),
+        _about_list("volume_vs_baseline", anomalies, VOLUME_POINTS),
+        _about_list("new_external_destinations", destinations, destination_points),
+        _about_list("new_ports", ports, port_points),
+        (coverage["mature_hourly_baseline_rows"] == 0, _finding("immature_baselines", 0)),
     )
 
 
@@ -70,21 +81,23 @@ def risk_score(findings: Column) -> Column:
 
 
 def _finding(
-    name: str, severity: str, points: Column | int, message: Column | str, amount: Column | None = None, rank: Column | int = 1
+    name: str, points: Column | int, *details: Column, amount: Column | None = None, rank: Column | int = 1
 ) -> Column:
+    severity, template = _WORDING[name]
     return F.struct(
         F.lit(name).alias("finding"),
         F.lit(rank).alias("rank_no"),
         F.lit(severity).alias("severity"),
         F.lit(points).alias("points"),
         F.lit(amount).cast("long").alias("amount"),
-        F.lit(message).alias("message"),
+        F.format_string(template, *details).alias("message"),
     )
 
 
-def _about_list(name: str, severity: str, rows: Column, points: Column | int, message: str) -> tuple[Column, Column]:
+def _about_list(name: str, rows: Column, points: Column | int) -> tuple[Column, Column]:
+    """The rule that a list has rows, with their number as the amount."""
     count = F.size(rows)
-    return count > 0, _finding(name, severity, points, F.format_string(message, count), count)
+    return count > 0, _finding(name, points, count, amount=count)
 
 
 def _those_that_apply(*rules: tuple[Column, Column]) -> Column:

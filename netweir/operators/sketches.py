@@ -10,8 +10,9 @@ from netweir.functions.traffic import from_inside, service_port
 
 # 2^13 HyperLogLog registers give a standard error of about 1%, and small sets are counted almost exactly.
 _HLL_BITS = 13
-# A percentile's rank is off by at most 1 / accuracy of the group.
-_PERCENTILE_ACCURACY = 2000
+# A KLL sketch of this size misplaces a rank by about 0.15% of the group at worst.
+_KLL_SIZE = 2048
+_MERGE_LANES = 512
 _PERCENTILES = {"p50_bytes": 0.5, "p95_bytes": 0.95, "p99_bytes": 0.99}
 _HASH_BUCKETS = 2**16
 
@@ -30,12 +31,22 @@ def approx_device_fanout(flows: DataFrame, days: int = 7) -> DataFrame:
 
 
 def approx_service_percentiles(flows: DataFrame) -> DataFrame:
-    """Per service, the exact count and maximum and the estimated median, p95 and p99 of the flow size."""
-    estimates = F.percentile_approx("bytes", list(_PERCENTILES.values()), _PERCENTILE_ACCURACY)
-    return flows.groupBy("proto", service_port().alias("service_port")).agg(
+    """Per service, the exact count and maximum and the estimated median, p95 and p99 of the flow size.
+
+    Every task sends a sketch of each common service. They are merged in two steps, so that no one task gets them all.
+    """
+    lane = F.pmod(F.spark_partition_id(), F.lit(_MERGE_LANES))
+    sizes = flows.select("proto", service_port().alias("service_port"), lane.alias("lane"), "bytes")
+    lanes = sizes.groupBy("proto", "service_port", "lane").agg(
         F.count("*").alias("flows"),
         F.max("bytes").alias("max_bytes"),
-        *(estimates[position].alias(name) for position, name in enumerate(_PERCENTILES)),
+        F.kll_sketch_agg_bigint("bytes", _KLL_SIZE).alias("sketch"),
+    )
+    merged = F.kll_merge_agg_bigint("sketch", _KLL_SIZE)
+    return lanes.groupBy("proto", "service_port").agg(
+        F.sum("flows").alias("flows"),
+        F.max("max_bytes").alias("max_bytes"),
+        *(F.kll_sketch_get_quantile_bigint(merged, F.lit(rank)).alias(name) for name, rank in _PERCENTILES.items()),
     )
 
 

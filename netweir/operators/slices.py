@@ -21,12 +21,9 @@ _WORKING_COLUMNS = ("_from", "_to", "_length")
 def flow_interval(flows: DataFrame) -> DataFrame:
     """Add `span_start` and `span_end`: the exporter's times if they make sense, else one second from arrival."""
     plausible = F.col("flow_end") > F.col("flow_start")
-    return flows.withColumns(
-        {
-            "span_start": F.when(plausible, F.col("flow_start")).otherwise(F.col("received_at")),
-            "span_end": F.when(plausible, F.col("flow_end")).otherwise(F.col("received_at") + F.expr("INTERVAL 1 SECOND")),
-        }
-    )
+    start = F.when(plausible, F.col("flow_start")).otherwise(F.col("received_at"))
+    end = F.when(plausible, F.col("flow_end")).otherwise(F.col("received_at") + SECOND)
+    return flows.withColumns({"span_start": start, "span_end": end})
 
 
 def flow_slices(

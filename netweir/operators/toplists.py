@@ -119,7 +119,9 @@ def device_top_conversations(flows: DataFrame, directory: Directory, limit: int
     )
 
 
-def _top_pairs(flows: DataFrame, directory: Directory, key: Sequence[str], measures: Sequence[str], limit: int) -> DataFrame:
+def _top_pairs(
+    flows: DataFrame, directory: Directory, key: Sequence[str], measures: Sequence[str], limit: int
+) -> DataFrame:
     return _top_list(flows, directory, key, measures, limit, src=["org_or_name"], dst=["org_or_name", *_OWNER])
 
 

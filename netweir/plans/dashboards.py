@@ -1,7 +1,8 @@
 """The data behind the five dashboards.
 
 Each job writes every panel as JSON lines to `<path>/<panel>`, all from one snapshot, and returns the panels as
-read back. Drawing them is left to whatever reads that folder.
+read back. Drawing them is left to whatever reads that folder. The range is not cached: a panel's own scan of a few
+columns and dates is cheaper than filling a cache.
 """
 
 from functools import partial
@@ -14,7 +15,7 @@ from netweir.operators.baselines import baseline_ranking
 from netweir.operators.frames import device_scope, with_readable_sizes
 from netweir.operators.inventory import inventory_current
 from netweir.operators.novelty import top_novelties
-from netweir.operators.rollups import CONVERSATIONS, DIRECTED_GRAINS, FIVE_MINUTES, Grain
+from netweir.operators.rollups import CONVERSATIONS, DIRECTED_GRAINS, SPREAD_GRAINS, Grain
 from netweir.plans import watch
 from netweir.plans.snapshot import Snapshot
 from netweir.session import cached, concurrently
@@ -23,71 +24,67 @@ from netweir.timerange import HOUR, TimeRange
 
 Panels = dict[str, DataFrame]
 
-_PANEL_COLUMNS = ("received_at", "sampler_address", "src_addr", "dst_addr", "proto", "src_port", "dst_port", "bytes", "packets")
-
 
 def overview_dashboard(snapshot: Snapshot, window: TimeRange, path: str) -> Panels:
     """Who talks to whom in `window`, and how much."""
-    directory = snapshot.directory
-    with cached(snapshot.flows(window).select(*_PANEL_COLUMNS)) as flows, cached(directory.entries):
-        panels = {
-            "throughput_series": series.throughput_series(snapshot.traffic(CONVERSATIONS, window)),
-            "collector_series": series.collector_series(flows),
-            "top_talkers": toplists.top_talkers(flows, directory, 10, prefer_owner=True),
-            "top_destinations": toplists.top_destinations(flows, directory, 10),
-            "top_ports": toplists.top_ports(flows, 20),
-            "top_internal_sources": toplists.top_internal_sources(flows, directory, 20),
-            "top_conversations": toplists.top_conversations(flows, directory, 25),
-            "large_outbound": toplists.large_outbound(flows, directory, 25),
-            "nonstandard_ports": toplists.nonstandard_ports(flows, directory, 25),
-            "ssh_activity": toplists.ssh_activity(flows, directory, 25, merge_protocols=True),
-            "newest_flows": toplists.recent_flows(flows, directory, 50),
-            "inventory_current": inventory_current(snapshot.inventory),
-        }
-        return publish(panels, path)
+    flows, directory = snapshot.flows(window), snapshot.directory
+    panels = {
+        "throughput_series": series.throughput_series(snapshot.traffic(CONVERSATIONS, window)),
+        "collector_series": series.collector_series(flows),
+        "top_talkers": toplists.top_talkers(flows, directory, 10, prefer_owner=True),
+        "top_destinations": toplists.top_destinations(flows, directory, 10),
+        "top_ports": toplists.top_ports(flows, 20),
+        "top_internal_sources": toplists.top_internal_sources(flows, directory, 20),
+        "top_conversations": toplists.top_conversations(flows, directory, 25),
+        "large_outbound": toplists.large_outbound(flows, directory, 25),
+        "nonstandard_ports": toplists.nonstandard_ports(flows, directory, 25),
+        "ssh_activity": toplists.ssh_activity(flows, directory, 25, merge_protocols=True),
+        "newest_flows": toplists.recent_flows(flows, directory, 50),
+        "inventory_current": inventory_current(snapshot.inventory),
+    }
+    return publish(panels, path)
 
 
 def security_dashboard(snapshot: Snapshot, window: TimeRange, path: str) -> Panels:
     """Traffic in `window` that deserves a look, and what is new or above normal at the snapshot's time."""
-    directory = snapshot.directory
-    with cached(snapshot.flows(window).select(*_PANEL_COLUMNS)) as flows, cached(directory.entries):
-        panels = {
-            "current_vs_baseline": baseline_ranking(watch.current_vs_baseline(snapshot), 25),
-            "new_external_destinations": top_novelties(watch.new_external_destinations(snapshot), 50),
-            "new_ports": top_novelties(watch.new_ports(snapshot), 50),
-            "large_outbound": toplists.large_outbound(flows, directory, 50),
-            "nonstandard_ports": toplists.nonstandard_ports(flows, directory, 50),
-            "ssh_activity": toplists.ssh_activity(flows, directory, 50),
-            "high_flow_sources": toplists.high_flow_sources(flows, directory, 25),
-            "quic_by_device": toplists.quic_by_device(flows, directory, 25),
-        }
-        return publish(panels, path)
+    flows, directory = snapshot.flows(window), snapshot.directory
+    panels = {
+        "current_vs_baseline": baseline_ranking(watch.current_vs_baseline(snapshot), 25),
+        "new_external_destinations": top_novelties(watch.new_external_destinations(snapshot), 50),
+        "new_ports": top_novelties(watch.new_ports(snapshot), 50),
+        "large_outbound": toplists.large_outbound(flows, directory, 50),
+        "nonstandard_ports": toplists.nonstandard_ports(flows, directory, 50),
+        "ssh_activity": toplists.ssh_activity(flows, directory, 50),
+        "high_flow_sources": toplists.high_flow_sources(flows, snapshot.devices, 25),
+        "quic_by_device": toplists.quic_by_device(flows, snapshot.devices, 25),
+    }
+    return publish(panels, path)
 
 
 def device_dashboard(snapshot: Snapshot, window: TimeRange, path: str, device: str) -> Panels:
     """Everything about one device's address."""
-    directory = snapshot.directory
-    rollups = (device_scope(snapshot.traffic(grain, window), device, grain.ends) for grain in (FIVE_MINUTES, CONVERSATIONS))
+    flows, directory = device_scope(snapshot.flows(window), device), snapshot.directory
+    rollups = (device_scope(snapshot.traffic(grain, window), device, grain.ends) for grain in SPREAD_GRAINS)
     as_source = partial(device_scope, device=device, ends=("src",))
-    with cached(device_scope(snapshot.flows(window), device).select(*_PANEL_COLUMNS)) as flows, cached(directory.entries):
-        panels = {
-            "device_throughput_series": series.device_throughput_series(*rollups).where(F.col("device_addr") == device),
-            "collector_series": series.collector_series(flows),
-            "current_vs_baseline": as_source(watch.current_vs_baseline(snapshot)),
-            "device_external_destinations": toplists.device_external_destinations(as_source(flows), directory, 25),
-            "top_conversations": toplists.top_conversations(flows, directory, 25),
-            "top_ports": toplists.top_ports(as_source(flows), 20),
-            "new_external_destinations": top_novelties(as_source(watch.new_external_destinations(snapshot)), 25),
-            "ssh_activity": toplists.ssh_activity(flows, directory, 25),
-        }
-        return publish(panels, path)
+    panels = {
+        "device_throughput_series": series.device_throughput_series(*rollups).where(F.col("device_addr") == device),
+        "collector_series": series.collector_series(flows),
+        "current_vs_baseline": as_source(watch.current_vs_baseline(snapshot)),
+        "device_external_destinations": toplists.device_external_destinations(as_source(flows), directory, 25),
+        "top_conversations": toplists.top_conversations(flows, directory, 25),
+        "top_ports": toplists.top_ports(as_source(flows), 20),
+        "new_external_destinations": top_novelties(as_source(watch.new_external_destinations(snapshot)), 25),
+        "ssh_activity": toplists.ssh_activity(flows, directory, 25),
+    }
+    return publish(panels, path)
 
 
 def health_dashboard(snapshot: Snapshot, window: TimeRange, path: str) -> Panels:
     """Whether flows, exporters, the inventory and the rollups are up to date. `status` is the one-row verdict."""
     as_of = snapshot.as_of
+    ingest = watch.pipeline_health(snapshot)
     inventory = health.inventory_health(inventory_current(snapshot.inventory), as_of).select(F.struct("*")).scalar()
-    status = _pipeline_health(snapshot).withColumn("inventory", inventory).select("*", "inventory.*").drop("inventory")
+    status = ingest.withColumn("inventory", inventory).select(*ingest.columns, "inventory.*")
     raw_size = health.table_counts({"flows": snapshot.flows()}, {"flows": "received_at"})
     with cached(health.rollup_summary({grain.name: snapshot.rollup(grain) for grain in DIRECTED_GRAINS})) as summary:
         rollup_sizes = summary.select(F.concat(F.lit("rollup_"), "grain"), "row_count", "last_bucket", "bytes")
@@ -103,20 +100,17 @@ def health_dashboard(snapshot: Snapshot, window: TimeRange, path: str) -> Panels
 
 def wallboard_dashboard(snapshot: Snapshot, window: TimeRange, path: str) -> Panels:
     """Rates, trend and mixes from the two five-minute rollups. `status` is the newest bucket and its freshness."""
-    newest = (_newest_rows(snapshot, grain) for grain in (FIVE_MINUTES, CONVERSATIONS))
-    with (
-        cached(snapshot.rollup(FIVE_MINUTES, window)) as five_minute,
-        cached(snapshot.rollup(CONVERSATIONS, window)) as conversations,
-    ):
-        panels = {
-            "status": health.latest_bucket_kpis(*newest, snapshot.as_of),
-            "ingest": _pipeline_health(snapshot).select("ingest_lag_seconds", "exporter_count"),
-            "throughput_series": series.throughput_series(conversations),
-            "top_rates": mixes.top_rates(five_minute, snapshot.devices),
-            "direction_mix": mixes.direction_mix(five_minute),
-            "protocol_service_mix": mixes.protocol_service_mix(conversations),
-        }
-        return publish(panels, path)
+    five_minute, conversations = (snapshot.rollup(grain, window) for grain in SPREAD_GRAINS)
+    newest = (_newest_rows(snapshot, grain) for grain in SPREAD_GRAINS)
+    panels = {
+        "status": health.latest_bucket_kpis(*newest, snapshot.as_of),
+        "ingest": watch.pipeline_health(snapshot).select("ingest_lag_seconds", "exporter_count"),
+        "throughput_series": series.throughput_series(conversations),
+        "top_rates": mixes.top_rates(five_minute, snapshot.devices),
+        "direction_mix": mixes.direction_mix(five_minute),
+        "protocol_service_mix": mixes.protocol_service_mix(conversations),
+    }
+    return publish(panels, path)
 
 
 def publish(panels: Panels, path: str) -> Panels:
@@ -130,10 +124,6 @@ def publish(panels: Panels, path: str) -> Panels:
     return dict(zip(panels, concurrently(spark, (partial(write, name) for name in panels))))
 
 
-def _pipeline_health(snapshot: Snapshot) -> DataFrame:
-    return health.pipeline_health(snapshot.flows(TimeRange.after(snapshot.as_of - health.LAG_WINDOW)), snapshot.as_of)
-
-
 def _newest_rows(snapshot: Snapshot, grain: Grain) -> DataFrame:
     """Rollup rows that include the newest bucket. Only a stalled pipeline makes it worth looking past the last hour."""
     last_hour = snapshot.traffic(grain, TimeRange(start=snapshot.as_of - HOUR))

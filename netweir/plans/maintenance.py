@@ -50,7 +50,7 @@ def expire(table: Table, as_of: datetime, days: int | None = None) -> bool:
     if not old.folders or (old == old.during(live) and old.read(dead).isEmpty()):
         return False
     horizon = max(epoch_seconds(live.start), old.marks.get(_EXPIRED_BEFORE, 0))
-    table.replace(old, old.read(live), {_EXPIRED_BEFORE: horizon})
+    table.replace(old, old.read(live), marks={_EXPIRED_BEFORE: horizon})
     return True
 
 

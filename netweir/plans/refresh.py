@@ -49,7 +49,9 @@ def refresh_rollups(
 def rebuild_rollups(source: Snapshot, store: Store) -> None:
     """Recompute all four rollups from every flow on hand, as after an import."""
     names = source.devices
-    concurrently(store.spark, (partial(_recompute, source, store, names, grain, ALL_TIME, ALL_TIME) for grain in GRAINS))
+    concurrently(
+        store.spark, (partial(_recompute, source, store, names, grain, ALL_TIME, ALL_TIME) for grain in GRAINS)
+    )
 
 
 def stored_rollup_summary(store: Store, *by: str) -> DataFrame:

@@ -12,14 +12,20 @@ from netweir.functions.times import instant
 from netweir.operators import scoring, toplists
 from netweir.operators.baselines import MATURE_BUCKETS, baseline_ranking, volume_anomalies
 from netweir.operators.frames import with_readable_sizes
-from netweir.operators.health import LAG_WINDOW, flow_overview, pipeline_health, rollup_summary
+from netweir.operators.health import flow_overview, rollup_summary
 from netweir.operators.novelty import recent_buckets, top_novelties
 from netweir.operators.rollups import DIRECTED_GRAINS, FIVE_MINUTES
 from netweir.plans import watch
 from netweir.plans.snapshot import Snapshot
 from netweir.timerange import TimeRange
 
-BASELINE_LISTS = ("current_vs_baseline", "volume_anomalies", "new_ports", "new_external_destinations", "recent_top_devices")
+BASELINE_LISTS = (
+    "current_vs_baseline",
+    "volume_anomalies",
+    "new_ports",
+    "new_external_destinations",
+    "recent_top_devices",
+)
 
 
 def flow_report(snapshot: Snapshot, since: datetime, until: datetime, limit: int = 10) -> DataFrame:
@@ -33,7 +39,7 @@ def flow_report(snapshot: Snapshot, since: datetime, until: datetime, limit: int
         "window": _record(since=instant(since), until=instant(until)),
         "parameters": _record(as_of=instant(as_of), limit=F.lit(limit)),
         "summary": _only_row(flow_overview(flows, window)),
-        "pipeline_health": _only_row(pipeline_health(snapshot.flows(TimeRange.after(as_of - LAG_WINDOW)), as_of)),
+        "pipeline_health": _only_row(watch.pipeline_health(snapshot)),
         "top_talkers": _listed(toplists.top_talkers(flows, directory, limit)),
         "top_destinations": _listed(toplists.top_destinations(flows, directory, limit)),
         "top_conversations": _listed(toplists.top_conversations(flows, directory, limit)),

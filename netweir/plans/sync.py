@@ -11,6 +11,7 @@ from netweir.plans.maintenance import upsert
 from netweir.session import cached, concurrently
 from netweir.sources.landing import LANDED_SCHEMAS, Landing
 from netweir.sources.store import INVENTORY_KEY, OWNERSHIP_KEY, Store
+from netweir.sources.table import no_rows
 from netweir.timerange import HOUR, TimeRange
 
 LOOKUP_INPUTS = ("whois_lines", "origin_txt", "asn_name_txt", "ptr_answers")
@@ -72,11 +73,13 @@ def sync_ownership(
     recent = store.table("flows").read(window) if flows is None else flows.where(window.holds(flows.received_at))
     missing = [name for name in LOOKUP_INPUTS if not answers.has(name)]
     whois, origins, as_names, ptr = (
-        store.spark.createDataFrame([], LANDED_SCHEMAS[name]) if name in missing else answers.read(name)
+        no_rows(store.spark, LANDED_SCHEMAS[name]) if name in missing else answers.read(name)
         for name in LOOKUP_INPUTS
     )
     candidates = enrichment_candidates(recent, limit)
     with cached(resolve_owners(candidates, asn_bulk_load(whois), asn_txt_load(origins, as_names), ptr, as_of)) as rows:
         count = rows.count()
         upsert(store.table("ip_ownership"), rows, OWNERSHIP_KEY)
-    return OwnershipReport("degraded" if missing else "ok", count, count, [f"{name} has not landed" for name in missing])
+    return OwnershipReport(
+        "degraded" if missing else "ok", count, count, [f"{name} has not landed" for name in missing]
+    )

@@ -1,36 +1,48 @@
-"""The checks that compare the present with the past, each reading just the buckets it needs from a snapshot."""
+"""The checks that compare the present with the past, each reading just the range it needs from a snapshot."""
 
 from pyspark.sql import DataFrame
 
-from netweir.operators import baselines, novelty
+from netweir.operators import baselines, health, novelty
 from netweir.operators.rollups import DAILY, FIVE_MINUTES, HOURLY, ROLLUP_LABELS
 from netweir.plans.snapshot import Snapshot
+from netweir.timerange import TimeRange
+
+
+def pipeline_health(snapshot: Snapshot) -> DataFrame:
+    """Recent records, reporting exporters and ingest lag."""
+    return health.pipeline_health(snapshot.flows(TimeRange.after(snapshot.as_of - health.LAG_WINDOW)), snapshot.as_of)
 
 
 def hourly_baseline(snapshot: Snapshot) -> DataFrame:
+    """Normal traffic per device and hour of the day, with names."""
     rows = baselines.hourly_baseline(snapshot.traffic(HOURLY), snapshot.as_of)
     return snapshot.devices.label(rows, after="hour_of_day", src=ROLLUP_LABELS)
 
 
 def daily_baseline(snapshot: Snapshot) -> DataFrame:
+    """Normal daily traffic per device, with names."""
     rows = baselines.daily_baseline(snapshot.traffic(DAILY), snapshot.as_of)
     return snapshot.devices.label(rows, after="src_addr", src=ROLLUP_LABELS)
 
 
 def baseline_coverage(snapshot: Snapshot, min_buckets: int = baselines.MATURE_BUCKETS) -> DataFrame:
+    """How much history stands behind the hourly baselines."""
     return baselines.baseline_coverage(baselines.hourly_baseline(snapshot.traffic(HOURLY), snapshot.as_of), min_buckets)
 
 
 def current_vs_baseline(snapshot: Snapshot) -> DataFrame:
+    """Each device's running hour beside its baseline, with names."""
     rows = baselines.current_vs_baseline(snapshot.traffic(HOURLY), snapshot.as_of)
     return snapshot.devices.label(rows, after="src_addr", src=ROLLUP_LABELS)
 
 
 def new_ports(snapshot: Snapshot) -> DataFrame:
+    """The ports of the last hour that the 14 days before do not have, with names."""
     return snapshot.devices.label(novelty.new_ports(*_recent_and_history(snapshot)), after="dst_port", src=["name"])
 
 
 def new_external_destinations(snapshot: Snapshot) -> DataFrame:
+    """The outside services of the last hour that the 14 days before do not have, with names."""
     rows = novelty.new_external_destinations(*_recent_and_history(snapshot))
     return snapshot.devices.label(rows, after="dst_port", src=["name"], dst=["name"])
 

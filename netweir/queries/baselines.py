@@ -43,7 +43,9 @@ def baseline_ranking(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 def volume_anomalies(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every device that sends far more in the running hour than its mature baseline allows."""
     flagged = baselines.volume_anomalies(current_vs_baseline(spark, data_dir, as_of))
-    return flagged.select("src_addr", "rank_no", "src_name", "bytes", "flows", "baseline_buckets", "avg_bytes", "p95_bytes")
+    return flagged.select(
+        "src_addr", "rank_no", "src_name", "bytes", "flows", "baseline_buckets", "avg_bytes", "p95_bytes"
+    )
 
 
 def volume_anomaly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

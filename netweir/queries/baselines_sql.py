@@ -11,7 +11,8 @@ _ANOMALOUS = "baseline_buckets >= 3 AND bytes > 2 * p95_bytes AND bytes > 3 * av
 
 
 def _device_totals(unit: str) -> str:
-    return f"SELECT src_addr, date_trunc('{unit}', received_at) AS bucket_start, {TOTALS} FROM flow WHERE from_inside GROUP BY ALL"
+    return f"""SELECT src_addr, date_trunc('{unit}', received_at) AS bucket_start, {TOTALS}
+        FROM flow WHERE from_inside GROUP BY ALL"""
 
 
 def volume_alerts(history: str) -> str:
@@ -31,7 +32,8 @@ def _unseen(key: str, scope: str, labels: str) -> str:
     SELECT {key}, {labels}, recent_bytes, recent_flows, recent_bytes > 1048576 OR recent_flows >= 10 AS significant
     FROM (SELECT {key}, sum(bytes)::BIGINT AS recent_bytes, count(*) AS recent_flows FROM slice
           WHERE {scope} AND bucket_start >= {NOW} - INTERVAL 1 HOUR GROUP BY ALL)
-    ANTI JOIN (FROM flow WHERE received_at >= TIMESTAMP '2025-03-06 15:00' AND received_at < {_THIS_HOUR}) USING ({key})"""
+    ANTI JOIN (FROM flow WHERE received_at >= TIMESTAMP '2025-03-06 15:00' AND received_at < {_THIS_HOUR})
+        USING ({key})"""
 
 
 _HOURLY = f"""
@@ -47,7 +49,9 @@ COMPARED = f"""
 BY_RATIO = "coalesce(ratio_to_p95, 0) DESC, bytes DESC, src_addr"
 ANOMALIES = f"FROM ({COMPARED}) WHERE {_ANOMALOUS}"
 UNSEEN_PORTS = _unseen("src_addr, proto, dst_port", "from_inside", f"{name('src_addr')} AS src_name")
-UNSEEN_DESTINATIONS = _unseen(CONVERSATION, "outbound", f"{name('src_addr')} AS src_name, {name('dst_addr')} AS dst_name")
+UNSEEN_DESTINATIONS = _unseen(
+    CONVERSATION, "outbound", f"{name('src_addr')} AS src_name, {name('dst_addr')} AS dst_name"
+)
 
 
 def top_ports_unseen(where: str, limit: int) -> str:
@@ -58,7 +62,9 @@ def top_destinations_unseen(where: str, limit: int) -> str:
     return ranked(f"FROM ({UNSEEN_DESTINATIONS}) WHERE {where}", f"recent_bytes DESC, {CONVERSATION}", limit)
 
 
-HOURLY_BASELINE_SQL = statement(f"SELECT src_addr, hour_of_day, {_LABELS}, * EXCLUDE (src_addr, hour_of_day) FROM ({_HOURLY})")
+HOURLY_BASELINE_SQL = statement(
+    f"SELECT src_addr, hour_of_day, {_LABELS}, * EXCLUDE (src_addr, hour_of_day) FROM ({_HOURLY})"
+)
 
 DAILY_BASELINE_SQL = statement(f"""
     SELECT src_addr, {_LABELS}, * EXCLUDE (src_addr)

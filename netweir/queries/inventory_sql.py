@@ -85,7 +85,8 @@ UNKNOWN_DEVICES_SQL = statement("""
     FROM flow WHERE from_inside AND src_addr NOT IN (SELECT ip FROM device_version) GROUP BY ALL""")
 
 SYNCED_INVENTORY = f"""
-    WITH whole AS (SELECT page_id FROM ({_PAGES}) QUALIFY bool_and(usable) OVER (PARTITION BY polled_at, site_id, kind)),
+    WITH whole AS (
+        SELECT page_id FROM ({_PAGES}) QUALIFY bool_and(usable) OVER (PARTITION BY polled_at, site_id, kind)),
     polled AS (
         SELECT entry.*, coalesce(site.site_name, entry.site_id) AS site_name, polled_at AS updated_at
         FROM ({INVENTORY_CLIENT_ROWS_SQL} UNION ALL {INVENTORY_EQUIPMENT_ROWS_SQL}) entry

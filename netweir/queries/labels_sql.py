@@ -5,7 +5,9 @@ from netweir.queries.shared_sql import FLOW_COLUMNS, device, name, org_or_name,
 
 
 def _device_labels(end: str) -> str:
-    labels = (f"{device(label, f'{end}_addr')} AS {end}_{label}" for label in ("mac", "vendor", "device_type", "network"))
+    labels = (
+        f"{device(label, f'{end}_addr')} AS {end}_{label}" for label in ("mac", "vendor", "device_type", "network")
+    )
     return f"{name(f'{end}_addr')} AS {end}_name, {', '.join(labels)}"
 
 

@@ -19,7 +19,9 @@ QUIC = "proto = 'UDP' AND 443 IN (src_port, dst_port)"
 SSH_KEY = "src_addr, dst_addr, proto, src_port, dst_port"
 
 _NAMES = f"{org_or_name('src_addr')} AS src_name, {org_or_name('dst_addr')} AS dst_name"
-_OWNER = ", ".join(f"{owner(label, 'dst_addr')} AS dst_{label}" for label in ("asn", "as_name", "country_code", "reverse_dns"))
+_OWNER = ", ".join(
+    f"{owner(label, 'dst_addr')} AS dst_{label}" for label in ("asn", "as_name", "country_code", "reverse_dns")
+)
 
 
 def top_totals(key: str, where: str, limit: int | None, by: str = "bytes", source: str = "flow") -> str:

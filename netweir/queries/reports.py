@@ -31,7 +31,9 @@ def flow_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 def baseline_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The five lists and the risk score of the baseline report."""
     document = _baseline_document(spark, data_dir, as_of)
-    lists = {name: document.select(F.inline(name)).withColumnsRenamed(_RECENT_AS_OWN) for name in reports.BASELINE_LISTS}
+    lists = {
+        name: document.select(F.inline(name)).withColumnsRenamed(_RECENT_AS_OWN) for name in reports.BASELINE_LISTS
+    }
     score = document.select(F.lit(1).alias("rank_no"), F.col("risk_score").alias("points"))
     sections = stack("section", {**lists, "risk_score": score})
     return sections.select("section", "rank_no", "src_addr", "src_name", *CONVERSATION[1:], "bytes", "flows", "points")
@@ -48,7 +50,9 @@ def overview_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     return _panel_sizes(dashboards.overview_dashboard(snapshot_of(spark, data_dir, as_of), window, path))
 
 
-def device_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, device: str = "10.0.0.10") -> DataFrame:
+def device_dashboard(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, device: str = "10.0.0.10"
+) -> DataFrame:
     """The rows and bytes of each panel about one device's last six hours."""
     data, path = snapshot_of(spark, data_dir, as_of), scratch_output(spark, "device")
     return _panel_sizes(dashboards.device_dashboard(data, _last_six_hours(as_of), path, device))

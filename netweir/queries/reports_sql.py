@@ -48,7 +48,8 @@ FLOW_FINDINGS_SQL = statement(f"""
             WHERE NOT EXISTS (FROM flow WHERE received_at > {NOW} - INTERVAL 15 MINUTE)
         UNION ALL SELECT 'large_outbound_transfer', rank_no, 'info', 5, bytes
             FROM ({top_totals(CONVERSATION, f"{LAST_WEEK} AND outbound", 5)}) WHERE bytes > 524288000
-        UNION ALL SELECT 'udp443_majority', 1, 'note', 0, sum(if(proto = 'UDP' AND dst_port = 443, bytes, 0))::BIGINT AS quic
+        UNION ALL SELECT 'udp443_majority', 1, 'note', 0,
+                sum(if(proto = 'UDP' AND dst_port = 443, bytes, 0))::BIGINT AS quic
             FROM flow WHERE {LAST_WEEK} HAVING 2 * quic > sum(bytes)
         UNION ALL SELECT 'nonstandard_ports', 1, 'note', 0, count(*)
             FROM ({top_totals(CONVERSATION, f"{LAST_WEEK} AND {NONSTANDARD}", 10)}) HAVING count(*) > 0

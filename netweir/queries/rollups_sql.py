@@ -34,7 +34,9 @@ _VALUES = "bytes, packets, flows, first_seen, last_seen"
 _DIRECTED = f"{_labelled('src')}, {_labelled('dst')}, proto, dst_port, {_VALUES}"
 _SIZE = "count(*) AS row_count, coalesce(sum(bytes), 0)::BIGINT AS bytes"
 
-FLOW_SLICES_SQL = statement(f"SELECT bucket_start, {CONVERSATION}, src_port, span_start, span_end, bytes, packets FROM slice")
+FLOW_SLICES_SQL = statement(
+    f"SELECT bucket_start, {CONVERSATION}, src_port, span_start, span_end, bytes, packets FROM slice"
+)
 
 ROLLUP_5M_SQL = statement(f"SELECT bucket_start, {_DIRECTED} FROM ({rollup('5m')})")
 

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from netweir.functions.times import time_of
-from netweir.operators.frames import MEASURES, stack
+from netweir.operators.frames import CONVERSATION, MEASURES, stack
 from netweir.operators.rollups import GRAINS, HOURLY
 from netweir.queries.inputs import AS_OF, landed, scratch_store, snapshot_of
 from netweir.streaming import destinations, dns, ingest, inventory, outages, rollups, volume
 from netweir.streaming.replay import replay
 from netweir.timerange import TimeRange, midnight, utc
 
+_HOURLY_INPUT = ("received_at", *CONVERSATION, "bytes", "packets")
+
 
 def stream_flow_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow table after streaming all of the collector's messages into it."""
@@ -28,11 +30,16 @@ def stream_rollups(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     """The rows and totals per bucket of the four rollups after streaming all flows into them."""
     data, store = snapshot_of(spark, data_dir), scratch_store(spark)
     _replay_flows(
-        data.flows(),
-        lambda stream: rollups.stream_rollups(stream, store, clock=lambda: as_of, read_inventory=lambda: data.inventory),
+        data.flows().select(*_HOURLY_INPUT, "flow_start", "flow_end", "src_port"),
+        lambda stream: rollups.stream_rollups(
+            stream, store, clock=lambda: as_of, read_inventory=lambda: data.inventory
+        ),
     )
     stored = {grain.name: store.table(grain.table).read() for grain in GRAINS}
-    timed = {name: rows.select(time_of(rows, "bucket_start").alias("bucket_start"), *MEASURES) for name, rows in stored.items()}
+    timed = {
+        name: rows.select(time_of(rows, "bucket_start").alias("bucket_start"), *MEASURES)
+        for name, rows in stored.items()
+    }
     buckets = stack("grain", timed).groupBy("grain", "bucket_start")
     return buckets.agg(F.count("*").alias("row_count"), *(F.sum(name).alias(name) for name in MEASURES))
 
@@ -42,7 +49,7 @@ def stream_inventory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark)
     versions = landed(spark, data_dir, "device_inventory")
     replay(lambda stream: inventory.stream_inventory_upsert(stream, store), [(versions, F.hash("ip", "updated_at"))])
-    return store.table(inventory.CURRENT_DEVICES).read()
+    return store.table("current_devices").read()
 
 
 def stream_dns_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +62,7 @@ def stream_dns_labels(spark: SparkSession, data_dir: str) -> DataFrame:
             (landed(spark, data_dir, "dns_events"), F.unix_seconds(F.coalesce("ingested_at", "event_time"))),
         ],
     )
-    return store.table(dns.LABELLED_FLOWS).read()
+    return store.table("labelled_flows").read()
 
 
 def stream_exporter_outages(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -65,22 +72,24 @@ def stream_exporter_outages(spark: SparkSession, data_dir: str, as_of: datetime
         landed(spark, data_dir, "flows").select("sampler_address", "received_at"),
         lambda stream: outages.stream_exporter_outages(stream, store, clock=lambda: as_of),
     )
-    return store.table(outages.EXPORTER_SILENCES).read()
+    return store.table("exporter_silences").read()
 
 
 def stream_new_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour in which a device contacted an outside service that it had not used for 14 days."""
     store = scratch_store(spark)
-    _replay_flows(landed(spark, data_dir, "flows"), lambda stream: destinations.stream_new_destinations(stream, store))
-    return store.table(destinations.DESTINATION_ALERTS).read()
+    flows = landed(spark, data_dir, "flows").select(*_HOURLY_INPUT)
+    _replay_flows(flows, lambda stream: destinations.stream_new_destinations(stream, store))
+    return store.table("destination_alerts").read()
 
 
 def stream_volume_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The volume alerts from streaming today's flows against baselines learned from all earlier days."""
     data, store, today = snapshot_of(spark, data_dir), scratch_store(spark), utc(as_of).date()
     volume.learn_baselines(data.traffic(HOURLY), store, today)
-    _replay_flows(data.flows(TimeRange(start=midnight(today))), lambda stream: volume.stream_volume_alerts(stream, store, today))
-    return store.table(volume.VOLUME_ALERTS).read()
+    flows = data.flows(TimeRange(start=midnight(today))).select(*_HOURLY_INPUT)
+    _replay_flows(flows, lambda stream: volume.stream_volume_alerts(stream, store, today))
+    return store.table("volume_alerts").read()
 
 
 def _replay_flows(flows: DataFrame, start: Callable[[DataFrame], StreamingQuery]) -> None:

@@ -36,4 +36,6 @@ STREAM_NEW_DESTINATIONS_SQL = statement(f"""
             AND f.dst_port = h.dst_port
             AND f.received_at >= h.bucket_start - INTERVAL 14 DAY AND f.received_at < h.bucket_start)""")
 
-STREAM_VOLUME_ALERTS_SQL = statement(volume_alerts(f"past.bucket_start < {NOW}::DATE AND h.bucket_start >= {NOW}::DATE"))
+STREAM_VOLUME_ALERTS_SQL = statement(
+    volume_alerts(f"past.bucket_start < {NOW}::DATE AND h.bucket_start >= {NOW}::DATE")
+)

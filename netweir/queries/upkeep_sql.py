@@ -30,7 +30,8 @@ def _kept(table: str, rows: str, time: str, days: int) -> str:
 
 def _counts(name: str, rows: str, time: str, has_bytes: bool = False) -> str:
     size = "coalesce(sum(bytes), 0)" if has_bytes else "NULL"
-    return f"SELECT '{name}' AS object_name, count(*) AS row_count, max({time}) AS newest, {size}::BIGINT AS bytes FROM {rows}"
+    return f"""SELECT '{name}' AS object_name, count(*) AS row_count, max({time}) AS newest, {size}::BIGINT AS bytes
+        FROM {rows}"""
 
 
 def _all_of(*parts: str) -> str:
@@ -38,7 +39,10 @@ def _all_of(*parts: str) -> str:
 
 
 ROLLUP_REFRESH_SQL = _all_of(
-    *(_written_by(grain, f"({NOW} - INTERVAL 1 DAY)", "true", f"bucket_start < {cut}") for grain, cut in _CUTOFFS.items()),
+    *(
+        _written_by(grain, f"({NOW} - INTERVAL 1 DAY)", "true", f"bucket_start < {cut}")
+        for grain, cut in _CUTOFFS.items()
+    ),
     *(_written_by(grain, NOW, f"received_at >= {cut}", f"bucket_start >= {cut}") for grain, cut in _CUTOFFS.items()),
 )
 

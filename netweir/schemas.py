@@ -107,3 +107,18 @@ def _rollup(bucket: DataType, ends: tuple[str, str], port: str) -> StructType:
 ROLLUP = _rollup(TIME, ("src", "dst"), "dst_port")
 DAILY_ROLLUP = _rollup(DATE, ("src", "dst"), "dst_port")
 CONVERSATION_ROLLUP = _rollup(TIME, ("endpoint_a", "endpoint_b"), "service_port")
+
+CURRENT_DEVICES = columns(columns(ip=TEXT), DEVICE_ATTRIBUTES, last_seen=TIME, latest_updated_at=TIME)
+DNS_ANSWERS = columns(src_addr=TEXT, dst_addr=TEXT, event_time=TIME, query_name=TEXT)
+LABELLED_FLOWS = columns(FLOWS, dst_dns_query_name=TEXT, dst_dns_event_time=TIME)
+EXPORTER_ACTIVITY = columns(sampler_address=TEXT, span_start=TIME, span_end=TIME)
+EXPORTER_SILENCES = columns(sampler_address=TEXT, silent_from=TIME, resumed_at=TIME, silent_seconds=LONG)
+
+_CONTACT = columns(src_addr=TEXT, dst_addr=TEXT, proto=TEXT, dst_port=INT)
+DESTINATION_ALERTS = columns(_CONTACT, bucket_start=TIME, first_seen=TIME, bytes=LONG, flows=LONG)
+# The totals are those of the day's first active hour; `last_seen` is that of the whole day.
+CONTACT_DAYS = columns(DESTINATION_ALERTS, packets=LONG, last_seen=TIME)
+
+_BASELINE = columns(baseline_buckets=LONG, avg_bytes=DOUBLE, p95_bytes=DOUBLE)
+VOLUME_BASELINES = columns(columns(src_addr=TEXT, hour_of_day=INT), _BASELINE)
+VOLUME_ALERTS = columns(columns(src_addr=TEXT, bucket_start=TIME, bytes=LONG), _BASELINE)

@@ -10,7 +10,7 @@ _JSON_FORMAT = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH
 def result_export(rows: DataFrame, path: str) -> DataFrame:
     """Write one JSON object with every field per row to a new folder, and return the rows as read back."""
     rows.write.options(**_JSON_FORMAT).json(path)
-    return rows.sparkSession.read.schema(rows.schema).options(mode="FAILFAST", **_JSON_FORMAT).json(path)
+    return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
 
 
 def json_lines(rows: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ class Folder:
         target = self._at(new_name)
         self._fs.mkdirs(target.getParent())
         if self._fs.exists(target) or not self._fs.rename(self._at(name), target):
-            raise FileExistsError(f"could not move {name} to {new_name} in {self.path}")
+            error = FileExistsError if self._fs.exists(target) else OSError
+            raise error(f"could not move {name} to {new_name} in {self.path}")
 
     def make(self, name: str) -> str:
         self._fs.mkdirs(self._at(name))

@@ -7,52 +7,43 @@ from netweir.sources.table import Table, TableSpec
 
 INVENTORY_KEY = ("ip", "mac", "source")
 OWNERSHIP_KEY = ("ip",)
-_ROLLUP_KEY = ("bucket_start", "src_addr", "dst_addr", "proto", "dst_port")
+_CONTACT = ("src_addr", "dst_addr", "proto", "dst_port")
+_ROLLUP_KEY = ("bucket_start", *_CONTACT)
 _CONVERSATION_KEY = ("bucket_start", "endpoint_a_addr", "endpoint_b_addr", "proto", "service_port")
-_BY_BUCKET = {"time_column": "bucket_start", "date_column": "bucket_date"}
-
-FLOWS = TableSpec(
-    "flows",
-    schemas.FLOWS,
-    sorted_by=("received_at", "src_addr", "dst_addr", "dst_port"),
-    time_column="received_at",
-    date_column="received_date",
-    retention_days=7,
-)
-DNS_EVENTS = TableSpec(
-    "dns_events",
-    schemas.DNS_EVENTS,
-    sorted_by=("client_ip", "answer_ip", "event_time", "normalized_query_name"),
-    time_column="event_time",
-    date_column="event_date",
-    retention_days=30,
+_FLOW_ORDER = ("received_at", "src_addr", "dst_addr", "dst_port")
+_DNS_ORDER = ("client_ip", "answer_ip", "event_time", "normalized_query_name")
+
+# A time column and the partition column that holds its date.
+_BY_RECEIPT = ("received_at", "received_date")
+_BY_START = ("flow_start", "start_date")
+_BY_EVENT = ("event_time", "event_date")
+_BY_BUCKET = ("bucket_start", "bucket_date")
+
+_CORE_TABLES = (
+    TableSpec("flows", schemas.FLOWS, _FLOW_ORDER, *_BY_RECEIPT, retention_days=7),
+    TableSpec("dns_events", schemas.DNS_EVENTS, _DNS_ORDER, *_BY_EVENT, retention_days=30),
+    TableSpec("device_inventory", schemas.DEVICE_INVENTORY, INVENTORY_KEY, "updated_at"),
+    TableSpec("ip_ownership", schemas.IP_OWNERSHIP, OWNERSHIP_KEY, "updated_at", retention_days=30),
+    TableSpec("rollup_5m", schemas.ROLLUP, _ROLLUP_KEY, *_BY_BUCKET, retention_days=30),
+    TableSpec("conversation_5m", schemas.CONVERSATION_ROLLUP, _CONVERSATION_KEY, *_BY_BUCKET, retention_days=30),
+    TableSpec("rollup_1h", schemas.ROLLUP, _ROLLUP_KEY, *_BY_BUCKET, retention_days=180),
+    TableSpec("rollup_1d", schemas.DAILY_ROLLUP, _ROLLUP_KEY, *_BY_BUCKET, retention_days=365),
+    TableSpec("flow_rejects", schemas.FLOW_REJECTS, ("message_id",)),
+    TableSpec("failed_listings", schemas.FAILED_LISTINGS, ("polled_at", "site_id", "kind"), "polled_at"),
 )
-DEVICE_INVENTORY = TableSpec("device_inventory", schemas.DEVICE_INVENTORY, INVENTORY_KEY, "updated_at")
-IP_OWNERSHIP = TableSpec("ip_ownership", schemas.IP_OWNERSHIP, OWNERSHIP_KEY, "updated_at", retention_days=30)
-ROLLUP_5M = TableSpec("rollup_5m", schemas.ROLLUP, _ROLLUP_KEY, retention_days=30, **_BY_BUCKET)
-CONVERSATION_5M = TableSpec(
-    "conversation_5m", schemas.CONVERSATION_ROLLUP, _CONVERSATION_KEY, retention_days=30, **_BY_BUCKET
+_STREAM_TABLES = (
+    TableSpec("current_devices", schemas.CURRENT_DEVICES, ("ip",)),
+    TableSpec("dns_answers", schemas.DNS_ANSWERS, ("src_addr", "dst_addr"), *_BY_EVENT, retention_days=30),
+    TableSpec("labelled_flows", schemas.LABELLED_FLOWS, ("flow_start",), *_BY_START, retention_days=7),
+    TableSpec("exporter_activity", schemas.EXPORTER_ACTIVITY, ("sampler_address", "span_start")),
+    TableSpec("exporter_silences", schemas.EXPORTER_SILENCES, ("sampler_address", "silent_from")),
+    TableSpec("contact_days", schemas.CONTACT_DAYS, _CONTACT, *_BY_BUCKET, retention_days=30),
+    TableSpec("destination_alerts", schemas.DESTINATION_ALERTS, _CONTACT, *_BY_BUCKET),
+    TableSpec("volume_baselines", schemas.VOLUME_BASELINES, ("src_addr", "hour_of_day")),
+    TableSpec("volume_alerts", schemas.VOLUME_ALERTS, ("src_addr", "bucket_start"), "bucket_start"),
 )
-ROLLUP_1H = TableSpec("rollup_1h", schemas.ROLLUP, _ROLLUP_KEY, retention_days=180, **_BY_BUCKET)
-ROLLUP_1D = TableSpec("rollup_1d", schemas.DAILY_ROLLUP, _ROLLUP_KEY, retention_days=365, **_BY_BUCKET)
-FLOW_REJECTS = TableSpec("flow_rejects", schemas.FLOW_REJECTS, ("message_id",))
-FAILED_LISTINGS = TableSpec("failed_listings", schemas.FAILED_LISTINGS, ("polled_at", "site_id", "kind"), "polled_at")
 
-TABLES = {
-    spec.name: spec
-    for spec in (
-        FLOWS,
-        DNS_EVENTS,
-        DEVICE_INVENTORY,
-        IP_OWNERSHIP,
-        ROLLUP_5M,
-        CONVERSATION_5M,
-        ROLLUP_1H,
-        ROLLUP_1D,
-        FLOW_REJECTS,
-        FAILED_LISTINGS,
-    )
-}
+TABLES = {spec.name: spec for spec in _CORE_TABLES + _STREAM_TABLES}
 # The tables whose rows have versions, and the key of each, by which it is also sorted.
 VERSIONED_TABLES = {name: spec.sorted_by for name, spec in TABLES.items() if "updated_at" in spec.schema.names}
 
@@ -64,9 +55,8 @@ class Store:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
-    def table(self, spec: TableSpec | str) -> Table:
-        """One of the standard tables by name, or any table by its description."""
-        return Table(self.spark, self.path, TABLES[spec] if isinstance(spec, str) else spec)
+    def table(self, name: str) -> Table:
+        return Table(self.spark, self.path, TABLES[name])
 
     def checkpoint(self, stream_name: str) -> str:
         """Where the stream of this name saves its position."""

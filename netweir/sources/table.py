@@ -13,17 +13,21 @@ newer version leaves out stay on disk; `Table.obsolete` lists them for whoever m
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
+from functools import partial
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from netweir.functions.times import time_of, utc_date
 from netweir.schemas import DATE, TEXT, columns
+from netweir.session import concurrently
 from netweir.sources.files import Folder
 from netweir.timerange import ALL_TIME, TimeRange, utc
 
@@ -34,6 +38,11 @@ class ConflictingWrite(RuntimeError):
     """Another job changed the same rows first. Nothing was changed, and the job can be run again."""
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
+
+
 def dates_of(rows: DataFrame, time_column: str) -> set[date]:
     """The distinct UTC dates of a column; the calendar limits how many there can be."""
     return {day for (day,) in rows.select(utc_date(time_of(rows, time_column))).distinct().collect()}
@@ -85,14 +94,17 @@ class Version:
         """Only the folders of the dates to which `rows` belong."""
         return self.on(dates_of(rows, self.table.spec.time_column)) if self.folders else self
 
+    def holding(self, search: Callable[[DataFrame], DataFrame]) -> Version:
+        """Only the folders of a divided table in which `search`, a filter or join, finds a row."""
+        if not self.folders:
+            return self
+        division = self.table.spec.date_column
+        found = search(self._files()).select("write", division).distinct().collect()
+        return replace(self, folders=tuple(f"write={write}/{division}={day}" for write, day in found))
+
     def scan(self) -> DataFrame:
         """All rows, with the partition column, by which ad hoc SQL can skip dates."""
-        spark, spec, path = self.table.spark, self.table.spec, self.table.path
-        schema = columns(spec.schema, **{spec.date_column: DATE}) if spec.date_column else spec.schema
-        if not self.folders:
-            return spark.createDataFrame([], schema).limit(0)
-        reader = spark.read.schema(columns(schema, write=TEXT)).option("basePath", path)
-        return reader.parquet(*(f"{path}/{folder}" for folder in self.folders)).select(*schema.names)
+        return self._files().drop("write")
 
     def read(self, window: TimeRange = ALL_TIME) -> DataFrame:
         """The rows whose time lies in `window`. Folders of other dates are not even listed."""
@@ -100,6 +112,14 @@ class Version:
         rows = self.during(window).scan().select(*spec.schema.names)
         return rows if window == ALL_TIME else rows.where(window.holds(time_of(rows, spec.time_column)))
 
+    def _files(self) -> DataFrame:
+        spark, spec, path = self.table.spark, self.table.spec, self.table.path
+        schema = columns(spec.schema, write=TEXT, **({spec.date_column: DATE} if spec.date_column else {}))
+        if not self.folders:
+            return no_rows(spark, schema)
+        reader = spark.read.schema(schema).option("basePath", path)
+        return reader.parquet(*(f"{path}/{folder}" for folder in self.folders))
+
 
 class Table:
     """The table described by `spec` under `root`. It reads as empty until it is first written."""
@@ -124,13 +144,18 @@ class Table:
         if not self.current().includes(marks):
             self._commit(Version(self), self._write(self._laid_out(rows)), marks)
 
-    def replace(self, old: Version, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Put `rows` in the place of the folders of `old`. Rows appended since `old` was read are kept."""
-        rows = self._laid_out(rows)
-        if self.spec.date_column:
+    def replace(self, old: Version, *parts: DataFrame, marks: Marks | None = None) -> None:
+        """Put the rows of `parts` in the place of the folders of `old`. Rows appended since `old` was read are kept.
+
+        Each part gets folders of its own, so that it can later be replaced without the others.
+        """
+
+        def write(part: DataFrame) -> list[str]:
+            rows, division = self._laid_out(part), self.spec.date_column
             # Unlike repartitioning, rebalancing spreads a busy date over many tasks and packs quiet ones together.
-            rows = rows.hint("rebalance", self.spec.date_column)
-        self._commit(old, self._write(rows), marks)
+            return self._write(rows.hint("rebalance", division) if division else rows)
+
+        self._commit(old, chain(*concurrently(self.spark, (partial(write, part) for part in parts))), marks)
 
     def obsolete(self, unused_since: datetime) -> list[str]:
         """The paths that no job started after `unused_since` can need, so that they may be removed."""
@@ -143,16 +168,18 @@ class Table:
             unused += [write] if needed.isdisjoint(folders) else [name for name in folders if name not in needed]
         return [f"{self.path}/{name}" for name in unused]
 
-    def _commit(self, old: Version, written: list[str], marks: Marks | None) -> None:
-        current = self.current()
-        if not set(old.folders) <= set(current.folders):
-            raise ConflictingWrite(f"{self.path} was rewritten after version {old.number} was read")
-        folders = sorted({*current.folders, *written} - set(old.folders))
-        listing = json.dumps({"folders": folders, "marks": {**current.marks, **(marks or {})}}, indent=1)
-        try:
-            self._folder.publish_text(f"_versions/{current.number + 1:012}.json", listing)
-        except FileExistsError as error:
-            raise ConflictingWrite(f"another job wrote version {current.number + 1} of {self.path}") from error
+    def _commit(self, old: Version, written: Iterable[str], marks: Marks | None) -> None:
+        """Publish the next version. If another job takes that number first, build on its version instead."""
+        added, removed = set(written), set(old.folders)
+        while True:
+            current = self.current()
+            if not removed.issubset(current.folders):
+                raise ConflictingWrite(f"{self.path} was rewritten after version {old.number} was read")
+            folders = sorted(added.union(current.folders) - removed)
+            listing = {"folders": folders, "marks": {**current.marks, **(marks or {})}}
+            with suppress(FileExistsError):
+                self._folder.publish_text(f"_versions/{current.number + 1:012}.json", json.dumps(listing, indent=1))
+                return
 
     def _older_than(self, moment: datetime, subfolder: str, names: list[str]) -> list[str]:
         return [name for name in names if self._folder.modified_at(f"{subfolder}/{name}") < moment]
@@ -166,7 +193,9 @@ class Table:
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         spec = self.spec
         rows = rows.select(*spec.schema.names).to(spec.schema)
-        return rows.withColumn(spec.date_column, utc_date(time_of(rows, spec.time_column))) if spec.date_column else rows
+        if not spec.date_column:
+            return rows
+        return rows.withColumn(spec.date_column, utc_date(time_of(rows, spec.time_column)))
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write={uuid4().hex}"

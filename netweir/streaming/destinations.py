@@ -13,21 +13,12 @@ from netweir.functions.traffic import is_outbound
 from netweir.operators.frames import CONVERSATION, time_window
 from netweir.operators.novelty import MEMORY
 from netweir.operators.rollups import HOURLY, bucketed, combine
-from netweir.schemas import INT, LONG, TEXT, TIME, columns
+from netweir.schemas import DESTINATION_ALERTS
 from netweir.sources.store import Store
-from netweir.sources.table import Marks, TableSpec, dates_of
+from netweir.sources.table import Marks, dates_of
 from netweir.streaming.batches import for_each_batch
 from netweir.timerange import DAY, HOUR, SECOND, TimeRange, midnight
 
-_FIRST_HOUR = columns(
-    src_addr=TEXT, dst_addr=TEXT, proto=TEXT, dst_port=INT, bucket_start=TIME, first_seen=TIME, bytes=LONG, flows=LONG
-)
-# The totals are those of the day's first active hour; `last_seen` is that of the whole day.
-CONTACT_DAYS = TableSpec(
-    "contact_days", columns(_FIRST_HOUR, packets=LONG, last_seen=TIME), CONVERSATION, "bucket_start", "bucket_date"
-)
-DESTINATION_ALERTS = TableSpec("destination_alerts", _FIRST_HOUR, CONVERSATION, "bucket_start", "bucket_date")
-
 
 def stream_new_destinations(flows: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep `destination_alerts` current. Late records correct the totals of alerts or withdraw them."""
@@ -35,25 +26,26 @@ def stream_new_destinations(flows: DataFrame, store: Store, every: str | None =
     def apply(batch: DataFrame, marks: Marks) -> None:
         update_alerts(batch, store, marks)
 
-    return for_each_batch(flows.where(is_outbound()), store.checkpoint(DESTINATION_ALERTS.name), apply, every)
+    return for_each_batch(flows.where(is_outbound()), store.checkpoint("destination_alerts"), apply, every)
 
 
 def update_alerts(outbound: DataFrame, store: Store, marks: Marks) -> None:
     """Add outbound flows to the state, then redo the alerts of their contacts on the dates they can affect."""
-    days, alerts = store.table(CONTACT_DAYS), store.table(DESTINATION_ALERTS)
+    days, alerts = store.table("contact_days"), store.table("destination_alerts")
     dates = dates_of(outbound, "received_at")
     if not dates:
         return
     touched = days.current().on(dates)
     if not touched.includes(marks):
-        days.replace(touched, _one_row_per_day(touched.read().unionByName(bucketed(outbound, HOURLY))), marks)
+        days.replace(touched, _one_row_per_day(touched.read().unionByName(bucketed(outbound, HOURLY))), marks=marks)
 
     affected = TimeRange(midnight(min(dates)), midnight(max(dates)) + DAY + MEMORY)
     contacts = outbound.select(*CONVERSATION).distinct()
-    history = days.read(TimeRange(affected.start - MEMORY, affected.end)).join(contacts, list(CONVERSATION), "left_semi")
+    history = days.read(TimeRange(affected.start - MEMORY, affected.end)).join(contacts, contacts.columns, "left_semi")
+    redone = time_window(_new_contacts(history), affected, "bucket_start")
     outdated = alerts.current().during(affected)
-    others = outdated.read().join(contacts, list(CONVERSATION), "left_anti")
-    alerts.replace(outdated, others.unionByName(time_window(_new_contacts(history), affected, "bucket_start")), marks)
+    of_other_contacts = outdated.read().join(contacts, contacts.columns, "left_anti")
+    alerts.replace(outdated, of_other_contacts.unionByName(redone), marks=marks)
 
 
 def _one_row_per_day(hours: DataFrame) -> DataFrame:
@@ -66,4 +58,4 @@ def _new_contacts(days: DataFrame) -> DataFrame:
     last_hour = F.lag(floor_time("last_seen", HOUR)).over(Window.partitionBy(*CONVERSATION).orderBy("bucket_start"))
     idle = days.withColumn("idle_seconds", F.unix_seconds("bucket_start") - F.unix_seconds(last_hour))
     forgotten = F.col("idle_seconds").isNull() | (F.col("idle_seconds") > MEMORY // SECOND)
-    return idle.where(forgotten).select(*_FIRST_HOUR.names)
+    return idle.where(forgotten).select(*DESTINATION_ALERTS.names)

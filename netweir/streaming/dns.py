@@ -1,39 +1,30 @@
 """Labelling one stream of flows from another of DNS events, whichever of the two arrives first."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from netweir.functions.text import or_empty
-from netweir.operators.dns import dns_answers, match_answers
-from netweir.schemas import FLOWS, TEXT, TIME, columns
+from netweir.functions.times import floor_time
+from netweir.operators.dns import DNS_TOLERANCE, dns_answers, match_answers
+from netweir.schemas import FLOWS
 from netweir.session import concurrently
+from netweir.sources.scratch import lookup_side
 from netweir.sources.store import Store
-from netweir.sources.table import Marks, TableSpec, dates_of
+from netweir.sources.table import Marks, Version, dates_of
 from netweir.streaming.batches import for_each_batch
 from netweir.timerange import DAY
 
-DNS_ANSWERS = TableSpec(
-    "dns_answers",
-    columns(src_addr=TEXT, dst_addr=TEXT, event_time=TIME, query_name=TEXT),
-    sorted_by=("src_addr", "dst_addr", "event_time"),
-    time_column="event_time",
-    date_column="event_date",
-)
-LABELLED_FLOWS = TableSpec(
-    "labelled_flows",
-    columns(FLOWS, dst_dns_query_name=TEXT, dst_dns_event_time=TIME),
-    sorted_by=("flow_start",),
-    time_column="flow_start",
-    date_column="start_date",
-)
-
 
 def stream_dns_labels(flows: DataFrame, events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Store each flow in `labelled_flows` as it arrives, and correct its label when a better DNS event follows.
 
     A stream-to-stream join would need a watermark and so lose late rows. Here both sides are remembered in tables
-    divided by date, of which a batch opens only the dates within the match tolerance of its own rows.
+    divided by date. A batch reads only the dates near its own rows, and rewrites only the earlier writes that hold a
+    flow within reach of its DNS events.
     """
     both = flows.select(F.struct("*").alias("flow")).unionByName(
         dns_answers(events).select(F.struct("*").alias("answer")), allowMissingColumns=True
@@ -43,24 +34,42 @@ def stream_dns_labels(flows: DataFrame, events: DataFrame, store: Store, every:
         parts = (batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("flow", "answer"))
         label_batch(*parts, store, marks)
 
-    return for_each_batch(both, store.checkpoint(LABELLED_FLOWS.name), apply, every)
+    return for_each_batch(both, store.checkpoint("labelled_flows"), apply, every)
 
 
 def label_batch(flows: DataFrame, answers: DataFrame, store: Store, marks: Marks) -> None:
-    """Store new answers, then label the new flows and relabel the stored flows that the new answers could reach."""
-    known, labelled = store.table(DNS_ANSWERS), store.table(LABELLED_FLOWS)
+    """Store new answers, then label the new flows and relabel the stored ones that the new answers could change."""
+    known, labelled = store.table("dns_answers"), store.table("labelled_flows")
     current = labelled.current()
     if current.includes(marks):
         return
-    flow_dates, answer_dates, _ = concurrently(
-        store.spark,
-        [lambda: dates_of(flows, "flow_start"), lambda: dates_of(answers, "event_time"), lambda: known.append(answers, marks)],
-    )
-    # An answer can explain flows until shortly after the following midnight.
-    doubtful = current.on(answer_dates | {day + DAY for day in answer_dates})
-    flow_dates.update(doubtful.dates)
-    evidence = known.current().on(flow_dates | {day - DAY for day in flow_dates}).read()
-
-    matched = match_answers(doubtful.read().select(*FLOWS.names).unionByName(flows), evidence)
-    labels = {"dst_dns_query_name": or_empty("match.query_name"), "dst_dns_event_time": F.col("match.event_time")}
-    labelled.replace(doubtful, matched.withColumns(labels), marks)
+    steps = [
+        partial(dates_of, flows, "flow_start"),
+        partial(_within_reach, current, answers),
+        partial(known.append, answers, marks),
+    ]
+    flow_dates, doubtful, _ = concurrently(store.spark, steps)
+
+    def with_labels(rows: DataFrame, dates: set[date]) -> DataFrame:
+        evidence = known.current().on(dates | {day - DAY for day in dates}).read()
+        labels = {"dst_dns_query_name": or_empty("match.query_name"), "dst_dns_event_time": F.col("match.event_time")}
+        return match_answers(rows.select(*FLOWS.names), evidence).withColumns(labels)
+
+    parts = [(flows, flow_dates), (doubtful.read(), set(doubtful.dates))]
+    labelled.replace(doubtful, *(with_labels(rows, dates) for rows, dates in parts if dates), marks=marks)
+
+
+def _within_reach(stored: Version, answers: DataFrame) -> Version:
+    """The folders with a flow that starts in the hour of one of these answers, or the next, and not before it."""
+    if not stored.folders:
+        return stored
+    hour = floor_time("event_time", DNS_TOLERANCE)
+    hours = answers.withColumn("flow_start", F.explode(F.array(hour, hour + DNS_TOLERANCE)))
+    key = ["src_addr", "dst_addr", "hour"]
+    earliest = hours.withColumnRenamed("flow_start", "hour").groupBy(*key).agg(F.min("event_time").alias("earliest"))
+
+    def reached(flows: DataFrame) -> DataFrame:
+        joined = flows.withColumn("hour", floor_time("flow_start", DNS_TOLERANCE)).join(lookup_side(earliest), key)
+        return joined.where(F.col("flow_start") >= F.col("earliest"))
+
+    return stored.touched_by(hours).holding(reached)

@@ -4,23 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from netweir.operators.inventory import inventory_current
-from netweir.schemas import DEVICE_ATTRIBUTES, TEXT, TIME, columns
 from netweir.sources.store import Store
-from netweir.sources.table import Marks, TableSpec
+from netweir.sources.table import Marks
 from netweir.streaming.batches import for_each_batch
 
-CURRENT_DEVICES = TableSpec(
-    "current_devices", columns(columns(ip=TEXT), DEVICE_ATTRIBUTES, last_seen=TIME, latest_updated_at=TIME), ("ip",)
-)
-
 
 def stream_inventory_upsert(versions: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Upsert arriving versions into `current_devices`. The merge takes maxima, so order and repeats do not matter."""
-    table = store.table(CURRENT_DEVICES)
+    table = store.table("current_devices")
 
     def apply(batch: DataFrame, marks: Marks) -> None:
         current = table.current()
         stored = current.read().withColumnRenamed("latest_updated_at", "updated_at")
-        table.replace(current, inventory_current(stored.unionByName(batch.select(*stored.columns))), marks)
+        table.replace(current, inventory_current(stored.unionByName(batch.select(*stored.columns))), marks=marks)
 
-    return for_each_batch(versions, store.checkpoint(CURRENT_DEVICES.name), apply, every)
+    return for_each_batch(versions, store.checkpoint("current_devices"), apply, every)

@@ -8,21 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from netweir.operators.frames import time_window
 from netweir.operators.sessions import exporter_activity, exporter_silences
-from netweir.schemas import LONG, TEXT, TIME, columns
 from netweir.sources.store import Store
-from netweir.sources.table import Marks, TableSpec
+from netweir.sources.table import Marks
 from netweir.streaming.batches import for_each_batch
 from netweir.timerange import TimeRange, now
 
-EXPORTER_ACTIVITY = TableSpec(
-    "exporter_activity", columns(sampler_address=TEXT, span_start=TIME, span_end=TIME), ("sampler_address", "span_start")
-)
-EXPORTER_SILENCES = TableSpec(
-    "exporter_silences",
-    columns(sampler_address=TEXT, silent_from=TIME, resumed_at=TIME, silent_seconds=LONG),
-    ("sampler_address", "silent_from"),
-)
-
 
 def stream_exporter_outages(
     flows: DataFrame, store: Store, every: str | None = None, clock: Callable[[], datetime] = now
@@ -32,11 +22,12 @@ def stream_exporter_outages(
     The state is one row per unbroken span of activity, so it grows with the outages and not with the traffic.
     Merging a batch into the spans twice changes nothing.
     """
-    activity, silences = store.table(EXPORTER_ACTIVITY), store.table(EXPORTER_SILENCES)
+    activity, silences = store.table("exporter_activity"), store.table("exporter_silences")
 
     def apply(batch: DataFrame, marks: Marks) -> None:
         as_of, known = clock(), activity.current()
-        activity.replace(known, exporter_activity(time_window(batch, TimeRange.through(as_of)), known.read()), marks)
-        silences.replace(silences.current(), exporter_silences(activity.read(), as_of), marks)
+        arrived = time_window(batch, TimeRange.through(as_of))
+        activity.replace(known, exporter_activity(arrived, known.read()), marks=marks)
+        silences.replace(silences.current(), exporter_silences(activity.read(), as_of), marks=marks)
 
-    return for_each_batch(flows, store.checkpoint(EXPORTER_SILENCES.name), apply, every)
+    return for_each_batch(flows, store.checkpoint("exporter_silences"), apply, every)

@@ -14,7 +14,9 @@ from netweir.sources.scratch import scratch_folder
 _CUT_ACCURACY = 100
 
 
-def replay(start: Callable[..., StreamingQuery], inputs: Sequence[tuple[DataFrame, Column]], deliveries: int = 3) -> None:
+def replay(
+    start: Callable[..., StreamingQuery], inputs: Sequence[tuple[DataFrame, Column]], deliveries: int = 3
+) -> None:
     """Deliver every row of each input, unchanged, in several parts, and run the job after each delivery.
 
     An input is a table and a number per row that says in which order the rows arrive. `start` takes one stream per
@@ -22,7 +24,9 @@ def replay(start: Callable[..., StreamingQuery], inputs: Sequence[tuple[DataFram
     """
     spark = inputs[0][0].sparkSession
     folder = Folder(spark, scratch_folder(spark, "replay"))
-    concurrently(spark, (partial(_pack, *source, deliveries, f"{folder.path}/packed-{n}") for n, source in enumerate(inputs)))
+    concurrently(
+        spark, (partial(_pack, *source, deliveries, f"{folder.path}/packed-{n}") for n, source in enumerate(inputs))
+    )
     streams = [
         spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(folder.make(f"inbox-{n}"))
         for n, (rows, _) in enumerate(inputs)

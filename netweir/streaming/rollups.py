@@ -37,7 +37,9 @@ def stream_rollups(
     return for_each_batch(flows, store.checkpoint("rollups"), apply, every)
 
 
-def merge_into_rollup(flows: DataFrame, store: Store, names: Directory, as_of: datetime, marks: Marks, grain: Grain) -> None:
+def merge_into_rollup(
+    flows: DataFrame, store: Store, names: Directory, as_of: datetime, marks: Marks, grain: Grain
+) -> None:
     """Add `flows` to one rollup, unless it includes them already. Only the dates they touch are rewritten."""
     table = store.table(grain.table)
     current = table.current()
@@ -46,4 +48,4 @@ def merge_into_rollup(flows: DataFrame, store: Store, names: Directory, as_of: d
     added = bucketed(flows, grain, grain.buckets_as_of(as_of))
     touched = current.touched_by(added)
     merged = combine(touched.read().select(*grain.columns).unionByName(added), grain)
-    table.replace(touched, label_rollup(merged, grain, names).withColumn("updated_at", instant(as_of)), marks)
+    table.replace(touched, label_rollup(merged, grain, names).withColumn("updated_at", instant(as_of)), marks=marks)

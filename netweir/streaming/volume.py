@@ -11,29 +11,22 @@ from netweir.functions.traffic import from_inside
 from netweir.operators.baselines import FLOOR_BYTES, hourly_baseline, is_volume_anomaly
 from netweir.operators.rollups import HOURLY, bucketed, source_totals
 from netweir.plans.maintenance import upsert
-from netweir.schemas import DOUBLE, INT, LONG, TEXT, TIME, columns
 from netweir.session import cached
 from netweir.sources.store import Store
-from netweir.sources.table import Marks, TableSpec
+from netweir.sources.table import Marks
 from netweir.streaming.batches import for_each_batch
 from netweir.timerange import TimeRange, midnight
 
-_BASELINE = columns(baseline_buckets=LONG, avg_bytes=DOUBLE, p95_bytes=DOUBLE)
-_BASELINE_KEY = ("src_addr", "hour_of_day")
 _ALERT_KEY = ("src_addr", "bucket_start")
 
-VOLUME_BASELINES = TableSpec("volume_baselines", columns(columns(src_addr=TEXT, hour_of_day=INT), _BASELINE), _BASELINE_KEY)
-VOLUME_ALERTS = TableSpec(
-    "volume_alerts", columns(columns(src_addr=TEXT, bucket_start=TIME, bytes=LONG), _BASELINE), _ALERT_KEY, "bucket_start"
-)
-
 
 def learn_baselines(hourly: DataFrame, store: Store, day: date) -> None:
     """Store the baselines of the hourly rollup rows before `day`, once per day, so that restarts see the same ones."""
-    table, marks = store.table(VOLUME_BASELINES), {"learned_for_day": day.toordinal()}
+    table, marks = store.table("volume_baselines"), {"learned_for_day": day.toordinal()}
     current = table.current()
     if not current.includes(marks):
-        table.replace(current, hourly_baseline(hourly, midnight(day)).withColumnRenamed("buckets", "baseline_buckets"), marks)
+        learned = hourly_baseline(hourly, midnight(day)).withColumnRenamed("buckets", "baseline_buckets")
+        table.replace(current, learned, marks=marks)
 
 
 def stream_volume_alerts(flows: DataFrame, store: Store, day: date, every: str | None = None) -> StreamingQuery:
@@ -43,15 +36,15 @@ def stream_volume_alerts(flows: DataFrame, store: Store, day: date, every: str |
     belongs to `day`: starting the stream for the next day, after `learn_baselines`, starts with empty state.
     """
     totals = source_totals(bucketed(flows.where(from_inside()), HOURLY, TimeRange(start=midnight(day))))
-    baselines, alerts = store.table(VOLUME_BASELINES).read(), store.table(VOLUME_ALERTS)
+    baselines, alerts = store.table("volume_baselines").read(), store.table("volume_alerts")
 
     def apply(changed: DataFrame, _: Marks) -> None:
         with cached(changed.where(F.col("bytes") > FLOOR_BYTES)) as large:
             # Counting runs every partition, which Spark needs in order to save the state.
             if large.count():
-                compared = baselines.join(large.withColumn("hour_of_day", hour_of_day("bucket_start")), list(_BASELINE_KEY))
-                raised = compared.where(is_volume_anomaly()).select(*VOLUME_ALERTS.schema.names)
+                hours = large.withColumn("hour_of_day", hour_of_day("bucket_start"))
+                raised = baselines.join(hours, ["src_addr", "hour_of_day"]).where(is_volume_anomaly())
                 # Totals only grow, so the greatest is the newest and a repeated batch changes nothing.
-                upsert(alerts, raised, _ALERT_KEY, version=["bytes"])
+                upsert(alerts, raised.drop("hour_of_day"), _ALERT_KEY, version=["bytes"])
 
-    return for_each_batch(totals.select(*_ALERT_KEY, "bytes"), store.checkpoint(f"{VOLUME_ALERTS.name}-{day}"), apply, every)
+    return for_each_batch(totals.select(*_ALERT_KEY, "bytes"), store.checkpoint(f"volume_alerts-{day}"), apply, every)

@@ -133,7 +133,9 @@ def _answers(rng: random.Random) -> dict[str, list[dict]]:
         text = rng.choice(numbers) + rng.choice(endings)
         return rng.choice([None, " ", text, f' "{text}" ', f'"{text[:2]}" "{text[2:]}"', f'"{text} x'])
 
-    lines = (f"{rng.choice(['', ' '])}{rng.choice(numbers)} | {rng.choice(OTHER)}{rng.choice(endings)}" for _ in range(40))
+    lines = (
+        f"{rng.choice(['', ' '])}{rng.choice(numbers)} | {rng.choice(OTHER)}{rng.choice(endings)}" for _ in range(40)
+    )
     return {
         "whois_lines": [{"line_no": number, "line": line} for number, line in enumerate(lines)],
         "origin_txt": [{"ip": rng.choice(OTHER), "answer_no": rng.randrange(2), "txt": txt()} for _ in range(50)],

@@ -28,7 +28,17 @@ def flow(received_at: datetime = NOW, **fields) -> dict:
     times = {"received_at": received_at, "flow_start": received_at, "flow_end": received_at}
     ends = {"sampler_address": "10.255.0.1", "src_addr": INSIDE, "dst_addr": OUTSIDE, "next_hop": ""}
     service = {"proto": "TCP", "src_port": 50000, "dst_port": 443}
-    return {**times, **ends, **service, "bytes": 1000, "packets": 10, "in_if": 1, "out_if": 2, "tcp_flags": 24, **fields}
+    return {
+        **times,
+        **ends,
+        **service,
+        "bytes": 1000,
+        "packets": 10,
+        "in_if": 1,
+        "out_if": 2,
+        "tcp_flags": 24,
+        **fields,
+    }
 
 
 def payload(record: dict) -> str:

@@ -17,7 +17,9 @@ def hourly(spark, *history: int, running: int):
 
 
 def test_the_baseline_of_an_hour_leaves_out_the_running_one(spark):
-    row = only_row(baselines.hourly_baseline(hourly(spark, 100, 200, 300, 400, running=1000), NOW).where("hour_of_day = 14"))
+    row = only_row(
+        baselines.hourly_baseline(hourly(spark, 100, 200, 300, 400, running=1000), NOW).where("hour_of_day = 14")
+    )
     in_millions = [row[f"{name}_bytes"] / MILLION for name in ("avg", "stddev", "p50", "p95", "max")]
     assert (row["buckets"], in_millions) == (4, pytest.approx([250, 111.803399, 250, 385, 400]))
 
@@ -69,7 +71,11 @@ def test_what_counts_as_new(spark, tmp_path):
         flow(at("14:35"), dst_port=5, dst_addr="10.0.0.2", flow_start=at("13:00")),
     ]
     data = snapshot(spark, tmp_path, flows=flows)
-    assert rows_of(watch.new_ports(data), "dst_port", "recent_flows", "significant") == [(1, 1, True), (3, 1, False), (5, 10, True)]
+    assert rows_of(watch.new_ports(data), "dst_port", "recent_flows", "significant") == [
+        (1, 1, True),
+        (3, 1, False),
+        (5, 10, True),
+    ]
     assert rows_of(watch.new_external_destinations(data), "dst_addr", "dst_port", "significant") == [
         ("100.64.0.1", 1, True),
         ("100.64.0.1", 3, False),

@@ -42,7 +42,7 @@ def test_loads_streams_and_queries(run, tmp_path):
     for _ in range(2):
         assert run("load-dns", *both, "--load-id", "noon") == {"stored_events": 1}
     run("stream", "outages", *both)
-    assert list((tmp_path / "store/exporter_silences").rglob("*.parquet"))
+    assert run("sql", "SELECT silent_seconds FROM exporter_silences", *both[:2]) == [{"silent_seconds": 9750}]
     assert run("query", "traffic_by_domain", "--landing", landing)[0]["domain"] == "a.example"
 
 

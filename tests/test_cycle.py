@@ -7,6 +7,7 @@ from netweir.plans.refresh import rebuild_rollups
 from netweir.plans.snapshot import StoreSnapshot
 from netweir.queries import baselines_sql, labels_sql
 from netweir.sources.landing import Landing
+from netweir.sources.store import TABLES
 from tests.awkward import awkward_tables
 from tests.comparing import assert_same, duck, rows_of
 from tests.faults import stop_before_commit_of
@@ -38,7 +39,7 @@ def test_a_cycle_resumes_after_a_stop_and_takes_each_message_once(spark, store,
 
 def test_every_name_of_an_empty_store_can_be_queried(spark, store):
     names = register_views(store, NOW)
-    assert len(names) == 26
+    assert len(set(names) - set(TABLES)) == 16 and set(names) > set(TABLES)
     assert all(spark.sql(f"SELECT * FROM {name}").isEmpty() for name in names)
     assert set(rows_of(deployment_checks(spark), "row_count", "newest", "bytes")) == {(0, None, 0), (0, None, None)}
 
@@ -55,5 +56,7 @@ def test_views_on_a_store_agree_with_the_sql_on_its_inputs(spark, store, tmp_pat
     for name in ("flows_with_devices", "flows_with_owners", "flows_with_dns"):
         expected = duck(folder, getattr(labels_sql, f"{name.upper()}_SQL"))
         assert_same(spark.table(name).select(*expected.column_names), expected)
-    sent, received = (rows_of(spark.sql(f"SELECT sum(bytes) FROM top_{side}_15m")) for side in ("talkers", "destinations"))
+    sent, received = (
+        rows_of(spark.sql(f"SELECT sum(bytes) FROM top_{side}_15m")) for side in ("talkers", "destinations")
+    )
     assert sent == received != [(None,)]

@@ -28,7 +28,8 @@ def test_records_join_across_gaps_of_up_to_one_second(spark):
     ]
 
 
-def test_host_groups_equal_brute_force_on_chains_hubs_and_loops(spark):
+@pytest.mark.parametrize("edges_per_chunk", [40, 10_000])
+def test_host_groups_equal_brute_force_on_chains_hubs_and_loops(spark, edges_per_chunk):
     rng = random.Random(4)
     links = [(22, n, n + 1) for n in range(300)] + [(53, 0, n) for n in range(200)]
     links += [(80, rng.randrange(300), rng.randrange(300)) for _ in range(200)] + [(80, 999, 999)]
@@ -38,10 +39,12 @@ def test_host_groups_equal_brute_force_on_chains_hubs_and_loops(spark):
         if a != b:
             merged = groups.get((port, a), {a}) | groups.get((port, b), {b})
             groups.update({(port, host): merged for host in merged})
-    expected = [(port, f"10.{host}", min(f"10.{n}" for n in group), len(group)) for (port, host), group in groups.items()]
+    expected = [
+        (port, f"10.{host}", min(f"10.{n}" for n in group), len(group)) for (port, host), group in groups.items()
+    ]
 
     flows = [flow(src_addr=f"10.{a}", dst_addr=f"10.{b}", dst_port=port) for port, a, b in links] + [flow()]
-    result = service_host_groups(frame(spark, "flows", flows))
+    result = service_host_groups(frame(spark, "flows", flows), edges_per_chunk)
     assert rows_of(result, "service_port", "addr", "group_id", "group_size") == sorted(expected)
 
 
@@ -69,14 +72,20 @@ def test_ssh_chains_follow_time_and_keep_fewest_hops_and_earliest_arrival_apart(
 def test_fanout_estimates_stay_close_to_the_true_counts(spark):
     rng = random.Random(5)
     scans = [
-        flow(at("12:00", rng.choice([1, 2, 7, 8, 20])), dst_addr=f"100.64.{rng.randrange(9000)}", dst_port=rng.randrange(500))
+        flow(
+            at("12:00", rng.choice([1, 2, 7, 8, 20])),
+            dst_addr=f"100.64.{rng.randrange(9000)}",
+            dst_port=rng.randrange(500),
+        )
         for _ in range(20_000)
     ]
     flows = [*scans, flow(src_addr="10.0.0.2", dst_addr="", proto="", dst_port=0), flow(src_addr=OUTSIDE)]
     estimates = rows_of(approx_device_fanout(frame(spark, "flows", flows)))
     assert len(estimates) == 6
     for source, day, hosts, services in estimates:
-        week = [f for f in flows if f["src_addr"] == source and day - timedelta(days=6) <= f["received_at"].date() <= day]
+        week = [
+            f for f in flows if f["src_addr"] == source and day - timedelta(days=6) <= f["received_at"].date() <= day
+        ]
         assert hosts == pytest.approx(len({f["dst_addr"] for f in week}), rel=0.05)
         assert services == pytest.approx(len({(f["proto"], f["dst_port"]) for f in week}), rel=0.05)
 
@@ -95,8 +104,16 @@ def test_percentile_estimates_hold_ranks_close_to_the_true_ones(spark):
 
 
 def test_heavy_pairs_are_found_exactly_down_to_the_threshold(spark):
-    sizes = {"at the threshold": [60, 40], "just below": [99], "large": [899_801], **{str(n): [20] for n in range(5000)}}
+    sizes = {
+        "at the threshold": [60, 40],
+        "just below": [99],
+        "large": [899_801],
+        **{str(n): [20] for n in range(5000)},
+    }
     flows = [flow(dst_addr=name, bytes=size) for name, parts in sizes.items() for size in parts]
     heavy = approx_heavy_conversations(frame(spark, "flows", flows))
-    assert rows_of(heavy, "dst_addr", "estimated_bytes", "total_bytes") == [("at the threshold", 100, 10**6), ("large", 899_801, 10**6)]
+    assert rows_of(heavy, "dst_addr", "estimated_bytes", "total_bytes") == [
+        ("at the threshold", 100, 10**6),
+        ("large", 899_801, 10**6),
+    ]
     assert approx_heavy_conversations(frame(spark, "flows", [flow(bytes=0)])).isEmpty()

@@ -44,11 +44,22 @@ def test_address_parsing_agrees_with_the_standard_library(spark):
     groups = ["0", "1", "2001", "dB8", "00ff"] * 5 + ["", "", "", "12345", "g", "1.2.3.4", "1.2.3.04", "1\n"]
     texts = {":".join(rng.choices(groups, k=rng.randint(1, 10))) for _ in range(6000)}
     texts |= {".".join(rng.choices(["0", "9", "255", "256", "01", ""], k=rng.randint(3, 5))) for _ in range(500)}
-    texts |= {"::", "::1", "1::", "1:2:3:4:5:6:7::", "::1.2.3.4", "1:2:3:4:5:6:1.2.3.4", "1:2:3:4:5:6::1.2.3.4", "١.1.1.1"}
+    texts |= {
+        "::",
+        "::1",
+        "1::",
+        "1:2:3:4:5:6:7::",
+        "::1.2.3.4",
+        "1:2:3:4:5:6:1.2.3.4",
+        "1:2:3:4:5:6::1.2.3.4",
+        "١.1.1.1",
+    }
 
     digits = evaluate(spark, lambda text: F.coalesce(addresses.ipv4_hex(text), addresses.ipv6_hex(text)), texts)
     assert digits == {text: parsed(text) and parsed(text).packed.hex() for text in texts}
-    assert evaluate(spark, addresses.ip_version, texts) == {text: parsed(text) and parsed(text).version for text in texts}
+    assert evaluate(spark, addresses.ip_version, texts) == {
+        text: parsed(text) and parsed(text).version for text in texts
+    }
 
 
 def test_public_addresses_at_both_edges_of_every_block(spark):
@@ -66,7 +77,9 @@ def test_public_addresses_at_both_edges_of_every_block(spark):
     ]
     expected = {str(a): within(a, exceptions) or (within(a, routable) and not within(a, set_aside)) for a in edges}
     expected |= dict.fromkeys(["100.64.0.13", "172.32.0.1", "192.0.0.9", "3D00::A", "fec0::5", "2001:20::9"], True)
-    expected |= dict.fromkeys(["127.0.0.1", "203.0.113.5", "fd00::1", "::ffff:100.64.0.1", "1.2.3.256", "junk", ""], False)
+    expected |= dict.fromkeys(
+        ["127.0.0.1", "203.0.113.5", "fd00::1", "::ffff:100.64.0.1", "1.2.3.256", "junk", ""], False
+    )
     assert evaluate(spark, addresses.is_public, expected) == expected
 
 
@@ -116,7 +129,9 @@ def test_loose_timestamps(spark):
         "1742465472999": at("10:11:12"),
         "10000000000": datetime(2286, 11, 20, 17, 46, 40),
         "10000000001": datetime(1970, 4, 26, 17, 46, 40),
-        **dict.fromkeys(["", "0", "never", "-5", "1.5", "2025-03", "2025-02-30", "2025-03-20T25:00", "9" * 18, "9" * 30], LONG_AGO),
+        **dict.fromkeys(
+            ["", "0", "never", "-5", "1.5", "2025-03", "2025-02-30", "2025-03-20T25:00", "9" * 18, "9" * 30], LONG_AGO
+        ),
     }
     assert evaluate(spark, loose_timestamp, times) == times
 

@@ -65,7 +65,12 @@ def test_absent_null_and_unknown_fields_never_reject(spark):
 
 
 def test_ingest_divides_by_date_sorts_and_quarantines(spark, store, tmp_path):
-    flows = [flow(at("23:59:59.999999", 19)), flow(at("09:00")), flow(at("00:00"), src_addr="b"), flow(at("00:00"), src_addr="a")]
+    flows = [
+        flow(at("23:59:59.999999", 19)),
+        flow(at("09:00")),
+        flow(at("00:00"), src_addr="b"),
+        flow(at("00:00"), src_addr="a"),
+    ]
     batch = frame(spark, "flow_messages", messages(*map(payload, flows), "{")).coalesce(1)
     assert ingest_messages(batch, store) == IngestReport(messages=5, stored=4, rejected=1)
 

@@ -1,7 +1,13 @@
 import json
 
 from netweir.operators.devices import unknown_devices
-from netweir.operators.inventory import inventory_clients, inventory_current, inventory_devices, inventory_sites, parse_pages
+from netweir.operators.inventory import (
+    inventory_clients,
+    inventory_current,
+    inventory_devices,
+    inventory_sites,
+    parse_pages,
+)
 from netweir.plans.sync import sync_inventory
 from tests.comparing import only_row, rows_of
 from tests.rows import LONG_AGO, at, device, flow, frame, page

@@ -16,7 +16,9 @@ def directory(spark, devices=(), owners=()) -> Directory:
 
 
 def test_device_labels_keep_every_flow_and_fall_back_to_the_address(spark):
-    known = directory(spark, [device(name="old"), device(vendor="Acme", updated_at=at("10:00")), device("", name="nobody")])
+    known = directory(
+        spark, [device(name="old"), device(vendor="Acme", updated_at=at("10:00")), device("", name="nobody")]
+    )
     labelled = enrich_inventory(frame(spark, "flows", [flow(), flow(), flow(src_addr="", dst_addr=" 10.0.0.1")]), known)
     assert rows_of(labelled, "src_name", "src_vendor", "dst_name", "dst_vendor") == [
         ("", "", " 10.0.0.1", ""),
@@ -25,9 +27,18 @@ def test_device_labels_keep_every_flow_and_fall_back_to_the_address(spark):
 
 
 def test_a_blank_newest_owner_hides_an_older_one(spark):
-    owners = [owner(asn=64500, as_name="ONE-AS"), owner(INSIDE, asn=1, as_name="GONE"), owner(INSIDE, updated_at=at("10:00"))]
+    owners = [
+        owner(asn=64500, as_name="ONE-AS"),
+        owner(INSIDE, asn=1, as_name="GONE"),
+        owner(INSIDE, updated_at=at("10:00")),
+    ]
     row = only_row(enrich_ownership(frame(spark, "flows", [flow()]), directory(spark, [device(name="laptop")], owners)))
-    assert (row["src_asn"], row["src_org_or_name"], row["dst_asn"], row["dst_org_or_name"]) == (0, "laptop", 64500, "ONE-AS")
+    assert (row["src_asn"], row["src_org_or_name"], row["dst_asn"], row["dst_org_or_name"]) == (
+        0,
+        "laptop",
+        64500,
+        "ONE-AS",
+    )
 
 
 @pytest.mark.parametrize(
@@ -38,7 +49,11 @@ def test_a_blank_newest_owner_hides_an_older_one(spark):
         ([lookup(at("11:00"), "one-hour")], "one-hour", 3600),
         ([lookup(at("12:00:00.001"), "later"), lookup(at("10:59:59.999"), "stale")], "", None),
         ([lookup(at("11:59"), "a", client_ip="10.0.0.2"), lookup(at("11:59"), "b", answer_ip="100.64.0.2")], "", None),
-        ([lookup(at("11:30"), "z.example"), lookup(at("11:45"), "a.example"), lookup(at("11:45"), "b.example")], "b.example", 900),
+        (
+            [lookup(at("11:30"), "z.example"), lookup(at("11:45"), "a.example"), lookup(at("11:45"), "b.example")],
+            "b.example",
+            900,
+        ),
         ([lookup(at("11:30"), "expired", ttl=60, response_code="SERVFAIL")], "expired", 1800),
     ],
 )
@@ -54,7 +69,9 @@ def test_destination_names_fall_back_in_order(spark):
         owner("100.64.0.3", as_name="ONE-AS"),
     ]
     flows = frame(spark, "flows", [flow(dst_addr=address) for address in ("", *(f"100.64.0.{n}" for n in range(1, 6)))])
-    events = frame(spark, "dns_events", [lookup(at("14:30"), "Raw.Example."), lookup(at("14:30"), "failed", answer_ip="")])
+    events = frame(
+        spark, "dns_events", [lookup(at("14:30"), "Raw.Example."), lookup(at("14:30"), "failed", answer_ip="")]
+    )
     known = directory(spark, [device("100.64.0.4", name="gateway")], owners)
     labelled = destination_label(enrich_ownership(correlate_dns(flows, events), known))
     assert rows_of(labelled, "dst_addr", "dst_label_source", "dst_dns_or_org_name") == [
@@ -72,7 +89,9 @@ def test_the_as_of_join_equals_brute_force_with_and_without_lanes(spark, rows_pe
     rng = random.Random(2)
 
     def moment():
-        return rng.choice([at("12:00"), LONG_AGO]) + timedelta(minutes=10 * rng.randint(-20, 20), microseconds=rng.choice([0, 0, 1]))
+        return rng.choice([at("12:00"), LONG_AGO]) + timedelta(
+            minutes=10 * rng.randint(-20, 20), microseconds=rng.choice([0, 0, 1])
+        )
 
     flows = [flow(flow_start=moment(), src_addr=rng.choice("aaab")) for _ in range(400)] + [flow(src_addr="a")] * 200
     events = [lookup(moment(), rng.choice("xyz"), client_ip=rng.choice("aaabc")) for _ in range(50)]
@@ -81,7 +100,9 @@ def test_the_as_of_join_equals_brute_force_with_and_without_lanes(spark, rows_pe
 
     def best(record: dict) -> tuple:
         start = record["flow_start"]
-        fitting = (e for e in events if e["client_ip"] == record["src_addr"] and start - HOUR <= e["event_time"] <= start)
+        fitting = (
+            e for e in events if e["client_ip"] == record["src_addr"] and start - HOUR <= e["event_time"] <= start
+        )
         return max(((e["event_time"], e["query_name"]) for e in fitting), default=(None, None))
 
     answers = dns_answers(frame(spark, "dns_events", events))

@@ -45,7 +45,8 @@ def test_only_training_labels_are_ever_predicted(spark, trained_type, expected):
 def test_peer_groups_are_tight_and_devices_sit_in_the_nearest(realistic):
     counts = statement("""
         WITH sent AS (FROM flow WHERE from_inside),
-        leading_services AS (SELECT proto, service_port, row_number() OVER (ORDER BY count(*) DESC, proto, service_port) AS place
+        leading_services AS (
+            SELECT proto, service_port, row_number() OVER (ORDER BY count(*) DESC, proto, service_port) AS place
             FROM sent GROUP BY proto, service_port)
         SELECT dense_rank() OVER (ORDER BY src_addr) - 1, least(place, 11) - 1, count(*)
         FROM sent JOIN leading_services USING (proto, service_port) GROUP BY src_addr, least(place, 11)""")
@@ -75,8 +76,12 @@ def test_the_forecast_clearly_beats_a_flat_one(realistic):
 def test_the_forecast_never_looks_at_the_day_it_predicts(spark):
     history = [flow(at("09:30", day)) for day in (12, 17, 18) for _ in range(5)]
     history += [flow(at("09:30", day), dst_port=22) for day in (17, 18)]
-    future = [flow(at(clock, day), dst_port=port) for clock, day in (("00:00", 19), ("09:00", 20)) for port in (22, 443)]
-    blind, informed = (forecast_service_load(frame(spark, "flows", rows), WEDNESDAY) for rows in (history, history + future))
+    future = [
+        flow(at(clock, day), dst_port=port) for clock, day in (("00:00", 19), ("09:00", 20)) for port in (22, 443)
+    ]
+    blind, informed = (
+        forecast_service_load(frame(spark, "flows", rows), WEDNESDAY) for rows in (history, history + future)
+    )
     assert_same(blind.drop("actual_flows"), informed.drop("actual_flows"))
 
     hours = rows_of(informed, "bucket_start", "service_port", "actual_flows", "predicted_flows")
@@ -87,7 +92,12 @@ def test_the_forecast_never_looks_at_the_day_it_predicts(spark):
 def test_a_quiet_scan_and_a_bulk_upload_are_the_greatest_outliers(spark):
     rng = random.Random(7)
     usual = [
-        flow(at(f"{hour:02}:10", day), src_addr=f"10.0.0.{n}", dst_addr=f"100.64.0.{rng.randrange(3)}", bytes=rng.randint(500, 5000))
+        flow(
+            at(f"{hour:02}:10", day),
+            src_addr=f"10.0.0.{n}",
+            dst_addr=f"100.64.0.{rng.randrange(3)}",
+            bytes=rng.randint(500, 5000),
+        )
         for n in range(5)
         for day in range(1, 11)
         for hour in range(8, 16)
@@ -96,7 +106,10 @@ def test_a_quiet_scan_and_a_bulk_upload_are_the_greatest_outliers(spark):
     scan = [flow(at("03:00"), src_addr="10.0.0.1", dst_port=port, bytes=60) for port in range(1, 150)]
     upload = [flow(at("04:00"), src_addr="10.0.0.2", bytes=10**8)]
     newcomer = [flow(src_addr="10.0.0.9", dst_addr="", bytes=0)]
-    known = Directory(frame(spark, "device_inventory", [device("10.0.0.9", device_type="sensor")]), frame(spark, "ip_ownership", [owner(asn=1)]))
+    known = Directory(
+        frame(spark, "device_inventory", [device("10.0.0.9", device_type="sensor")]),
+        frame(spark, "ip_ownership", [owner(asn=1)]),
+    )
 
     scored = device_hour_outliers(frame(spark, "flows", usual + scan + upload + newcomer), known)
     assert all(np.isfinite(row["score"]) for row in dicts_of(scored))

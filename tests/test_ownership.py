@@ -85,7 +85,9 @@ def test_sync_prefers_bulk_then_txt_then_blanks_and_can_be_repeated(spark, store
     for _ in range(2):
         report = sync_ownership(Landing(spark, answers), store, NOW)
         assert (report.status, report.addresses_found, report.rows_inserted) == ("ok", 3, 3)
-        assert rows_of(store.table("ip_ownership").read(), "ip", "asn", "as_name", "bgp_prefix", "reverse_dns", "source") == [
+        assert rows_of(
+            store.table("ip_ownership").read(), "ip", "asn", "as_name", "bgp_prefix", "reverse_dns", "source"
+        ) == [
             ("100.64.0.1", 64500, "ONE AS", "p", "", "team-cymru-dns+ptr"),
             ("100.64.0.2", 64501, "", "q", "", "team-cymru-dns+ptr"),
             ("100.64.0.3", 0, "", "", "Host 3.example", "ptr-only"),

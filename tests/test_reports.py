@@ -30,7 +30,11 @@ def findings(document: dict) -> list[tuple]:
 def test_a_silent_network_scores_85(spark, tmp_path):
     document = written(flow_report(snapshot(spark, tmp_path), NOW - HOUR, NOW), tmp_path / "report")
     assert findings(document) == [("no_flows", 20, None), ("ingestion_stale", 25, None), ("no_exporter", 40, None)]
-    assert (document["risk_score"], document["top_talkers"], document["summary"]["total_bytes_readable"]) == (85, [], "0.00 B")
+    assert (document["risk_score"], document["top_talkers"], document["summary"]["total_bytes_readable"]) == (
+        85,
+        [],
+        "0.00 B",
+    )
 
 
 def test_only_five_large_transfers_score_and_lists_keep_their_order(spark, tmp_path):
@@ -61,11 +65,19 @@ def test_the_baseline_score_caps_each_kind_of_finding(spark, tmp_path):
     history = [flow(at("14:10", day)) for day in (17, 18, 19)]
     novel = [flow(dst_addr=f"100.64.1.{n}", dst_port=8000 + n % 3, bytes=10**8) for n in range(7)]
     document = written(baseline_report(snapshot(spark, tmp_path, flows=history + novel)), tmp_path / "report")
-    assert findings(document) == [("volume_vs_baseline", 20, 1), ("new_external_destinations", 20, 7), ("new_ports", 6, 3)]
+    assert findings(document) == [
+        ("volume_vs_baseline", 20, 1),
+        ("new_external_destinations", 20, 7),
+        ("new_ports", 6, 3),
+    ]
     assert document["risk_score"] == 46
     assert document["volume_anomalies"][0]["z_bytes"] is None
     assert document["volume_anomalies"][0]["p95_bytes_readable"] == "1000.00 B"
-    assert [(row["grain"], row["row_count"]) for row in document["rollup_health"]] == [("1d", 10), ("1h", 10), ("5m", 10)]
+    assert [(row["grain"], row["row_count"]) for row in document["rollup_health"]] == [
+        ("1d", 10),
+        ("1h", 10),
+        ("5m", 10),
+    ]
 
 
 def test_the_baseline_report_notes_immature_baselines(spark, tmp_path):
@@ -100,6 +112,8 @@ def landed_and_stored(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", ["overview", "security", "device", "health", "wallboard"])
 def test_dashboards_show_the_same_from_a_store_as_from_landed_tables(landed_and_stored, tmp_path, name):
     dashboard, extra = getattr(dashboards, f"{name}_dashboard"), ["10.0.0.10"] if name == "device" else []
-    landed, stored = (dashboard(data, SIX_HOURS, str(tmp_path / str(n)), *extra) for n, data in enumerate(landed_and_stored))
+    landed, stored = (
+        dashboard(data, SIX_HOURS, str(tmp_path / str(n)), *extra) for n, data in enumerate(landed_and_stored)
+    )
     for panel in landed:
         assert_same(stored[panel], landed[panel])

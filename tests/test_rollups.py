@@ -2,7 +2,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from netweir.functions.times import instant
-from netweir.operators.rollups import CONVERSATIONS, DAILY, FIVE_MINUTES, GRAINS, HOURLY, combine, conversation_view, rollup
+from netweir.operators.rollups import (
+    CONVERSATIONS,
+    DAILY,
+    FIVE_MINUTES,
+    GRAINS,
+    HOURLY,
+    combine,
+    conversation_view,
+    rollup,
+)
 from netweir.operators.slices import flow_slices, with_slice_totals
 from tests.awkward import awkward_tables
 from tests.comparing import assert_same, only_row, rows_of
@@ -62,7 +71,9 @@ def test_a_request_and_its_reply_make_one_conversation(spark):
 
 def test_reversing_every_flow_leaves_the_conversations_unchanged(spark):
     flows = frame(spark, "flows", AWKWARD_FLOWS)
-    swapped = {f"{a}_{part}": F.col(f"{b}_{part}") for a, b in (("src", "dst"), ("dst", "src")) for part in ("addr", "port")}
+    swapped = {
+        f"{a}_{part}": F.col(f"{b}_{part}") for a, b in (("src", "dst"), ("dst", "src")) for part in ("addr", "port")
+    }
     assert_same(rollup(flows.withColumns(swapped), CONVERSATIONS, BUCKETS), rollup(flows, CONVERSATIONS, BUCKETS))
 
 
@@ -83,7 +94,9 @@ def test_rollups_of_parts_combine_to_the_rollup_of_the_whole(spark, grain):
 
 def test_the_conversation_view_shows_only_the_newest_version(spark):
     older, newer = (
-        rollup(frame(spark, "flows", [flow(bytes=size)]), CONVERSATIONS, BUCKETS).withColumn("updated_at", instant(written))
+        rollup(
+            frame(spark, "flows", [flow(bytes=size)]), CONVERSATIONS, BUCKETS
+        ).withColumn("updated_at", instant(written))
         for size, written in ((900, at("14:45")), (100, at("14:50")))
     )
     assert only_row(conversation_view(older.unionByName(newer)))["bytes"] == 100

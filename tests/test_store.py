@@ -88,7 +88,9 @@ def test_expiry_compares_whole_seconds_survives_a_stop_and_can_be_repeated(store
 def test_each_rollup_has_its_own_retention(store):
     add_flows(store, flow())
     rebuild_rollups(StoreSnapshot(store, NOW), store)
-    losses = [{name for name, lost in retention_sweep(store, NOW + days * DAY).items() if lost} for days in (29, 30, 180, 365)]
+    losses = [
+        {name for name, lost in retention_sweep(store, NOW + days * DAY).items() if lost} for days in (29, 30, 180, 365)
+    ]
     assert losses == [{"flows"}, {"rollup_5m", "conversation_5m"}, {"rollup_1h"}, {"rollup_1d"}]
 
 
@@ -109,7 +111,9 @@ def test_obsolete_paths_are_listed_but_left_in_place(store):
 
 def test_a_refresh_replaces_recent_buckets_and_leaves_older_ones(spark, store):
     earlier = NOW - HOUR
-    store.table("device_inventory").append(frame(spark, "device_inventory", [device(name="old"), device(name="new", updated_at=NOW)]))
+    store.table("device_inventory").append(
+        frame(spark, "device_inventory", [device(name="old"), device(name="new", updated_at=NOW)])
+    )
     add_flows(store, flow(at("02:39", 19)), flow(at("02:41", 19)))
     refresh_rollups(StoreSnapshot(store, earlier), store)
 
@@ -123,7 +127,10 @@ def test_a_refresh_replaces_recent_buckets_and_leaves_older_ones(spark, store):
             (at("02:35", 19), 1000, "old", earlier),
             (at("02:40", 19), 1300, "new", NOW),
         ]
-        assert rows_of(store.table("rollup_1h").read(), "bucket_start", "bytes") == [(at("02:00", 19), 2000), (at("14:00"), 600)]
+        assert rows_of(store.table("rollup_1h").read(), "bucket_start", "bytes") == [
+            (at("02:00", 19), 2000),
+            (at("14:00"), 600),
+        ]
         assert rows_of(store.table("rollup_1d").read(), "bytes", "updated_at") == [(2000, earlier)]
 
 

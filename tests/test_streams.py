@@ -35,7 +35,9 @@ def deliver_shuffled(folder, start, inputs: list[str], stop_at: str) -> None:
 
 
 def test_ingest_stores_a_repeated_batch_once(landing, store, tmp_path):
-    deliver_shuffled(tmp_path, lambda: stream_ingest(landing.stream("flow_messages"), store), ["flow_messages"], "flows")
+    deliver_shuffled(
+        tmp_path, lambda: stream_ingest(landing.stream("flow_messages"), store), ["flow_messages"], "flows"
+    )
     flows, rejects = store.table("flows").read(), store.table("flow_rejects").read()
     assert_same(flows, duck(tmp_path, streams_sql.STREAM_FLOW_INGEST_SQL))
     assert flows.count() + rejects.count() == len(TABLES["flow_messages"])
@@ -55,15 +57,21 @@ def test_a_running_ingest_picks_up_new_files_and_sources_do_not_share_a_position
 
 def test_streamed_rollups_equal_the_batch_ones(spark, landing, store, tmp_path):
     store.table("device_inventory").append(frame(spark, "device_inventory", TABLES["device_inventory"]))
-    deliver_shuffled(tmp_path, lambda: stream_rollups(landing.stream("flows"), store, clock=lambda: NOW), ["flows"], "rollup_1h")
+    deliver_shuffled(
+        tmp_path, lambda: stream_rollups(landing.stream("flows"), store, clock=lambda: NOW), ["flows"], "rollup_1h"
+    )
     data = snapshot(spark, tmp_path, device_inventory=TABLES["device_inventory"])
     for grain in GRAINS:
-        assert_same(store.table(grain.table).read().drop("updated_at"), label_rollup(data.rollup(grain), grain, data.devices))
+        assert_same(
+            store.table(grain.table).read().drop("updated_at"), label_rollup(data.rollup(grain), grain, data.devices)
+        )
 
 
 def test_an_updated_rollup_row_carries_the_current_name(spark, landing, store, tmp_path):
     for name, updated in (("old", at("10:00")), ("new", at("11:00"))):
-        store.table("device_inventory").append(frame(spark, "device_inventory", [device(name=name, updated_at=updated)]))
+        store.table("device_inventory").append(
+            frame(spark, "device_inventory", [device(name=name, updated_at=updated)])
+        )
         land(tmp_path, flows=[flow()])
         stream_rollups(landing.stream("flows"), store, clock=lambda: NOW).awaitTermination()
     assert rows_of(store.table("rollup_5m").read(), "src_name", "flows") == [("new", 2)]
@@ -74,7 +82,7 @@ def test_the_streamed_inventory_ignores_the_order_of_versions(landing, store, tm
         return inventory.stream_inventory_upsert(landing.stream("device_inventory"), store)
 
     deliver_shuffled(tmp_path, start, ["device_inventory"], "current_devices")
-    assert_same(store.table(inventory.CURRENT_DEVICES).read(), duck(tmp_path, streams_sql.STREAM_INVENTORY_UPSERT_SQL))
+    assert_same(store.table("current_devices").read(), duck(tmp_path, streams_sql.STREAM_INVENTORY_UPSERT_SQL))
 
 
 def test_streamed_dns_labels_equal_the_batch_ones(landing, store, tmp_path):
@@ -82,7 +90,7 @@ def test_streamed_dns_labels_equal_the_batch_ones(landing, store, tmp_path):
         return dns.stream_dns_labels(landing.stream("flows"), landing.stream("dns_events"), store)
 
     deliver_shuffled(tmp_path, start, ["flows", "dns_events"], "labelled_flows")
-    assert_same(store.table(dns.LABELLED_FLOWS).read(), duck(tmp_path, streams_sql.STREAM_DNS_LABELS_SQL))
+    assert_same(store.table("labelled_flows").read(), duck(tmp_path, streams_sql.STREAM_DNS_LABELS_SQL))
 
 
 def test_late_dns_events_correct_a_label_across_midnight(landing, store, tmp_path):
@@ -95,7 +103,7 @@ def test_late_dns_events_correct_a_label_across_midnight(landing, store, tmp_pat
     for tables, names in arrivals:
         land(tmp_path, **tables)
         dns.stream_dns_labels(landing.stream("flows"), landing.stream("dns_events"), store).awaitTermination()
-        assert [name for (name,) in rows_of(store.table(dns.LABELLED_FLOWS).read(), "dst_dns_query_name")] == names
+        assert [name for (name,) in rows_of(store.table("labelled_flows").read(), "dst_dns_query_name")] == names
 
 
 def test_streamed_outages_equal_the_batch_ones(landing, store, tmp_path):
@@ -103,7 +111,7 @@ def test_streamed_outages_equal_the_batch_ones(landing, store, tmp_path):
         return outages.stream_exporter_outages(landing.stream("flows"), store, clock=lambda: NOW)
 
     deliver_shuffled(tmp_path, start, ["flows"], "exporter_silences")
-    assert_same(store.table(outages.EXPORTER_SILENCES).read(), duck(tmp_path, streams_sql.STREAM_EXPORTER_OUTAGES_SQL))
+    assert_same(store.table("exporter_silences").read(), duck(tmp_path, streams_sql.STREAM_EXPORTER_OUTAGES_SQL))
 
 
 def test_late_records_split_and_remove_a_silence(landing, store, tmp_path):
@@ -115,7 +123,7 @@ def test_late_records_split_and_remove_a_silence(landing, store, tmp_path):
     for clocks, silences in arrivals:
         land(tmp_path, flows=[flow(at(clock)) for clock in clocks])
         outages.stream_exporter_outages(landing.stream("flows"), store, clock=lambda: NOW).awaitTermination()
-        assert rows_of(store.table(outages.EXPORTER_SILENCES).read(), "silent_from", "resumed_at") == silences
+        assert rows_of(store.table("exporter_silences").read(), "silent_from", "resumed_at") == silences
 
 
 def test_streamed_destination_alerts_equal_the_batch_ones(landing, store, tmp_path):
@@ -124,7 +132,7 @@ def test_streamed_destination_alerts_equal_the_batch_ones(landing, store, tmp_pa
 
     deliver_shuffled(tmp_path, start, ["flows"], "destination_alerts")
     expected = duck(tmp_path, streams_sql.STREAM_NEW_DESTINATIONS_SQL)
-    assert_same(store.table(destinations.DESTINATION_ALERTS).read(), expected)
+    assert_same(store.table("destination_alerts").read(), expected)
 
 
 def test_late_records_correct_and_withdraw_a_destination_alert(landing, store, tmp_path):
@@ -137,7 +145,7 @@ def test_late_records_correct_and_withdraw_a_destination_alert(landing, store, t
     for received, alerts in arrivals:
         land(tmp_path, flows=[flow(received)])
         destinations.stream_new_destinations(landing.stream("flows"), store).awaitTermination()
-        assert rows_of(store.table(destinations.DESTINATION_ALERTS).read(), "first_seen", "flows") == alerts
+        assert rows_of(store.table("destination_alerts").read(), "first_seen", "flows") == alerts
 
 
 def test_a_volume_alert_is_raised_on_crossing_and_then_kept_current(spark, landing, store, tmp_path):
@@ -145,13 +153,16 @@ def test_a_volume_alert_is_raised_on_crossing_and_then_kept_current(spark, landi
         return volume.stream_volume_alerts(landing.stream("flows"), store, NOW.date())
 
     def alerts():
-        return rows_of(store.table(volume.VOLUME_ALERTS).read(), "bucket_start", "bytes", "baseline_buckets")
+        return rows_of(store.table("volume_alerts").read(), "bucket_start", "bytes", "baseline_buckets")
 
     history = [flow(at("09:00", day)) for day in (17, 18, 19)]
     for known in (history, []):
         volume.learn_baselines(bucketed(frame(spark, "flows", known), HOURLY), store, NOW.date())
 
-    land(tmp_path, flows=[flow(at("09:10"), bytes=10**8), flow(at("10:10"), bytes=10**9), flow(at("09:10", 19), bytes=10**9)])
+    land(
+        tmp_path,
+        flows=[flow(at("09:10"), bytes=10**8), flow(at("10:10"), bytes=10**9), flow(at("09:10", 19), bytes=10**9)],
+    )
     start().awaitTermination()
     assert alerts() == []
 
