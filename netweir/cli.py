@@ -15,6 +15,7 @@ from netweir.operators.rollups import HOURLY
 from netweir.plans import dashboards, ingest, maintenance, refresh, reports, sync
 from netweir.plans.catalog import deployment_checks, register_views
 from netweir.plans.cycle import CycleFailed, run_cycle
+from netweir.plans.digest import digest
 from netweir.plans.snapshot import LandingSnapshot, Snapshot, StoreSnapshot
 from netweir.queries.index import all_queries
 from netweir.session import build_session
@@ -46,8 +47,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one job and return the exit code."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    if options.job is _list_queries:
+        return _list_queries()
     _resolve_times(options)
-    if "since" in options and options.since >= options.until:
+    if "until" in options and options.since >= options.until:
         parser.error("--since must be before --until")
     if getattr(options, "dashboard", None) == "device" and not options.device:
         parser.error("the device dashboard needs --device")
@@ -165,7 +168,7 @@ def _obsolete(options: Options) -> None:
 
 def _sql(options: Options) -> None:
     """Run SQL on the store's tables and views; without a statement, run the deployment checks."""
-    register_views(options.store, options.as_of)
+    register_views(options.store, options.as_of, TimeRange(start=options.since))
     _show_rows(options.spark.sql(options.statement) if options.statement else deployment_checks(options.spark), options)
 
 
@@ -208,6 +211,12 @@ def _query(options: Options) -> None:
     _show_rows(query(options.spark, options.landing.path, **timed), options)
 
 
+def _list_queries() -> int:
+    """List the ready-made queries."""
+    _show({name: query.__doc__ for name, query in all_queries().items()})
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="netweir",
@@ -222,6 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     out = ["--out"], {"metavar": "PATH", "help": "a new folder for the result, as JSON lines"}
     every = ["--every"], {"metavar": "INTERVAL", "help": "such as '30 seconds'; by default, stop when caught up"}
     load_id = ["--load-id"], {"help": "a name for this load; repeating a named load stores nothing twice"}
+    text = ["--text"], {"action": "store_true", "help": "print a short digest instead of the JSON document"}
     rows = ["--rows"], {"type": int, "default": 50, "help": "how many rows to print if there is no --out"}
 
     def job(
@@ -259,10 +269,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--skip-daily", action="store_true")
     command.add_argument("--rebuild", action="store_true", help="recompute from all flows on hand")
 
-    command = job("flow-report", _flow_report, one_of=[store, landing], optional=[out], since="15m")
+    command = job("flow-report", _flow_report, one_of=[store, landing], optional=[out, text], since="15m")
     command.add_argument("--limit", type=int, default=10, help="the length of each list")
 
-    command = job("baseline-report", _baseline_report, one_of=[store, landing], optional=[out])
+    command = job("baseline-report", _baseline_report, one_of=[store, landing], optional=[out, text])
     command.add_argument("--limit", type=int, default=10, help="the length of each list")
     command.add_argument("--min-buckets", type=int, default=3, help="days of history that make a baseline mature")
 
@@ -281,7 +291,10 @@ def _parser() -> argparse.ArgumentParser:
     command = job("obsolete", _obsolete, [store])
     command.add_argument("--unused-since", type=_time, default="1d", metavar="TIME", help="default: 1d")
 
-    job("sql", _sql, [store], optional=[out, rows]).add_argument("statement", nargs="?")
+    command = job("sql", _sql, [store], optional=[out, rows])
+    command.add_argument("statement", nargs="?")
+    command.add_argument("--since", type=_time, metavar="TIME", help="show only the flows received from then on")
+
     job("cycle", _cycle, [store, landing])
 
     command = job("stream-ingest", _stream_ingest, [store], one_of=[landing, lines, kafka], optional=[every])
@@ -289,6 +302,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job("stream", _stream, [store, landing], optional=[every]).add_argument("stream", choices=_STREAMS)
     job("query", _query, [landing], optional=[out, rows]).add_argument("query", choices=all_queries(), metavar="NAME")
+    jobs.add_parser("queries", help=_list_queries.__doc__).set_defaults(job=_list_queries)
     return parser
 
 
@@ -325,7 +339,11 @@ def _show(document: dict | list) -> None:
 
 
 def _show_report(report: DataFrame, options: Options) -> None:
-    _show(_records(result_export(report, options.out) if options.out else report)[0])
+    (document,) = _records(result_export(report, options.out) if options.out else report)
+    if options.text:
+        print(digest(document))
+    else:
+        _show(document)
 
 
 def _show_rows(rows: DataFrame, options: Options) -> None:

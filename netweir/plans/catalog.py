@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from netweir.operators.dns import correlate_dns, destination_label
+from netweir.operators.frames import time_window
 from netweir.operators.health import HEALTH_WINDOW, table_counts
 from netweir.operators.inventory import inventory_current
 from netweir.operators.labels import DEVICE_LABELS, enrich_inventory, enrich_ownership
@@ -14,7 +15,7 @@ from netweir.operators.toplists import endpoint_totals
 from netweir.plans import watch
 from netweir.plans.snapshot import StoreSnapshot
 from netweir.sources.store import Store
-from netweir.timerange import TimeRange
+from netweir.timerange import ALL_TIME, TimeRange
 
 # The objects that a deployment check looks at, and the column that tells how recent each is.
 CHECKED_OBJECTS = {
@@ -26,16 +27,19 @@ CHECKED_OBJECTS = {
 }
 
 
-def register_views(store: Store, as_of: datetime) -> list[str]:
+def register_views(store: Store, as_of: datetime, received: TimeRange = ALL_TIME) -> list[str]:
     """Register every table and view as a temporary view, and return their names. No data is touched.
 
     A table that was never written is empty. The views show the store as it is now; call again to move them on.
+    `received` narrows `flows` and the three labelled views of it, which a filter on `flows_with_dns` cannot do cheaply.
     """
     snapshot = StoreSnapshot(store, as_of)
-    tables = {name: version.scan() for name, version in snapshot.versions.items()}
-    flows, devices, directory = tables["flows"], snapshot.devices, snapshot.directory
+    tables = {name: version.scan() for name, version in snapshot.versions.items() if name != "flows"}
+    flows = time_window(snapshot.versions["flows"].during(received).scan(), received)
+    devices, directory = snapshot.devices, snapshot.directory
     live = snapshot.flows(TimeRange.after(snapshot.as_of - HEALTH_WINDOW))
     views = {
+        "flows": flows,
         **tables,
         "inventory_current": inventory_current(snapshot.inventory),
         "ownership_current": ownership_current(snapshot.ownership),

@@ -15,7 +15,7 @@ def flow_overview(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     return health.flow_overview(landed(spark, data_dir, "flows"), TimeRange.between(as_of - 7 * DAY, as_of))
 
 
-def pipeline_health(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def ingest_health(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Whether flows are arriving: recent records, reporting exporters and ingest lag."""
     return health.pipeline_health(landed(spark, data_dir, "flows"), as_of)
 

@@ -49,7 +49,7 @@ INGEST_STATE = f"""
         (SELECT {seconds(NOW)} - coalesce({seconds("max(received_at)")}, 0) FROM flow
          WHERE received_at > {NOW} - INTERVAL 1 DAY) AS ingest_lag_seconds
     FROM flow WHERE received_at > {NOW} - INTERVAL 15 MINUTE"""
-PIPELINE_HEALTH_SQL = statement(INGEST_STATE)
+INGEST_HEALTH_SQL = statement(INGEST_STATE)
 
 THROUGHPUT = f"""
     SELECT bucket_start, sum(bytes)::BIGINT AS bytes, sum(bytes) * 8 / 300 AS bits_per_sec,

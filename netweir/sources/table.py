@@ -3,7 +3,7 @@
 Overwriting Parquet in place deletes the old files before the new ones are safe, and cannot read what it
 replaces. So every write goes to a new folder, and a small JSON file then names the folders that count:
 
-    <table>/write=<id>/<date column>=2025-03-20/part-....parquet
+    <table>/write=<start time>-<id>/<date column>=2025-03-20/part-....parquet
     <table>/_versions/000000000007.json
 
 A job that stops half way has changed nothing, and a reader keeps the version it started with. Folders that a
@@ -29,7 +29,7 @@ from netweir.functions.times import time_of, utc_date
 from netweir.schemas import DATE, TEXT, columns
 from netweir.session import concurrently
 from netweir.sources.files import Folder
-from netweir.timerange import ALL_TIME, TimeRange, utc
+from netweir.timerange import ALL_TIME, TimeRange, now, utc
 
 Marks = Mapping[str, int]
 
@@ -159,13 +159,15 @@ class Table:
 
     def obsolete(self, unused_since: datetime) -> list[str]:
         """The paths that no job started after `unused_since` can need, so that they may be removed."""
-        settled = self._older_than(utc(unused_since), "_versions", self._folder.names("_versions"))
-        needed = {*self._version(settled[-1] if settled else None).folders, *self.current().folders}
-        writes = [name for name in self._folder.names() if name.startswith("write=")]
-        unused = [f"_versions/{name}" for name in settled[:-1]]
-        for write in self._older_than(utc(unused_since), ".", writes):
-            folders = self._folders_of(write)
-            unused += [write] if needed.isdisjoint(folders) else [name for name in folders if name not in needed]
+        versions = self._folder.names("_versions")
+        settled = [name for name in versions if self._folder.modified_at(f"_versions/{name}") < utc(unused_since)]
+        superseded = settled[:-1]
+        needed = {folder for name in set(versions).difference(superseded) for folder in self._version(name).folders}
+        unused = [f"_versions/{name}" for name in superseded]
+        for write in self._folder.names():
+            if write.startswith("write=") and write < _write_prefix(unused_since):
+                folders = self._folders_of(write)
+                unused += [write] if needed.isdisjoint(folders) else [name for name in folders if name not in needed]
         return [f"{self.path}/{name}" for name in unused]
 
     def _commit(self, old: Version, written: Iterable[str], marks: Marks | None) -> None:
@@ -181,9 +183,6 @@ class Table:
                 self._folder.publish_text(f"_versions/{current.number + 1:012}.json", json.dumps(listing, indent=1))
                 return
 
-    def _older_than(self, moment: datetime, subfolder: str, names: list[str]) -> list[str]:
-        return [name for name in names if self._folder.modified_at(f"{subfolder}/{name}") < moment]
-
     def _version(self, file_name: str | None) -> Version:
         if file_name is None:
             return Version(self)
@@ -198,7 +197,7 @@ class Table:
         return rows.withColumn(spec.date_column, utc_date(time_of(rows, spec.time_column)))
 
     def _write(self, rows: DataFrame) -> list[str]:
-        write = f"write={uuid4().hex}"
+        write = f"{_write_prefix(now())}-{uuid4().hex}"
         division = [self.spec.date_column] if self.spec.date_column else []
         in_order = rows.sortWithinPartitions(*division, *self.spec.sorted_by)
         in_order.write.partitionBy(*division).parquet(f"{self.path}/{write}")
@@ -208,3 +207,8 @@ class Table:
         if not self.spec.date_column:
             return [write]
         return [f"{write}/{name}" for name in self._folder.names(write) if name.startswith(self.spec.date_column)]
+
+
+def _write_prefix(started_at: datetime) -> str:
+    """Names sort by age, because object stores keep no reliable modification time for a folder."""
+    return f"write={utc(started_at):%Y%m%dT%H%M%SZ}"

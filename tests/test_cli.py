@@ -33,6 +33,7 @@ def test_from_collector_lines_to_a_report_and_an_export(run, tmp_path):
     assert (talker["src_name"], talker["flows"]) == ("laptop", 1)
     assert run("export", *store, "--since", "2025-03-20T15:00+01:00", "--out", tmp_path / "export") == {"flows": 2}
     assert run("sql", "SELECT sum(flows) AS flows FROM device_rollup_1h", *store) == [{"flows": 3}]
+    assert run("sql", "SELECT count(*) AS flows FROM flows_with_dns", *store, "--since", "15m") == [{"flows": 1}]
     assert "status" in run("dashboard", "health", *store, "--out", tmp_path / "health")["panels"]
 
 
@@ -46,6 +47,22 @@ def test_loads_streams_and_queries(run, tmp_path):
     assert run("query", "traffic_by_domain", "--landing", landing)[0]["domain"] == "a.example"
 
 
+def test_a_report_can_be_printed_as_a_digest(spark, capsys, tmp_path):
+    landing = land(
+        tmp_path, flows=[flow(at("14:40"), dst_port=22, bytes=1536)], device_inventory=[device(name="laptop")]
+    )
+    main(["flow-report", "--landing", str(landing), "--as-of", NOW.isoformat(), "--text"], spark)
+    lines = capsys.readouterr().out.splitlines()
+    assert lines[:3] == ["Risk 0 of 100", "1 flows, 1.50 KiB, 13.65 bps on average", "note: SSH connections listed: 1."]
+    assert lines[-1] == "  1.    1.50 KiB  laptop [10.0.0.1] > 100.64.0.1  TCP/22"
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    main(["queries"])
+    listed = json.loads(capsys.readouterr().out)
+    assert "top_talkers" in listed and all(listed.values())
+
+
 def test_a_sync_without_rows_signals_failure(run, tmp_path):
     arguments = ("sync-inventory", "--store", tmp_path / "store", "--landing", land(tmp_path / "landing"))
     assert run(*arguments, exit_code=EXIT_NOTHING_SYNCED)["status"] == "empty"

@@ -43,7 +43,7 @@ def final_plan(result) -> str:
 
 
 def test_a_time_window_and_the_column_list_reach_the_scan(session, tables):
-    scan = re.search(r"FileScan.*flows\.parquet.*", final_plan(traffic.pipeline_health(session, tables)))[0]
+    scan = re.search(r"FileScan.*flows\.parquet.*", final_plan(traffic.ingest_health(session, tables)))[0]
     assert "GreaterThanOrEqual(received_at" in scan
     assert "ReadSchema: struct<received_at:timestamp,sampler_address:string>" in scan
 

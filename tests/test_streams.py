@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from netweir.operators.decode import accepted_flows, flow_decode
 from netweir.operators.rollups import GRAINS, HOURLY, bucketed, label_rollup
 from netweir.queries import streams_sql
 from netweir.sources.landing import Landing
@@ -67,6 +68,13 @@ def test_streamed_rollups_equal_the_batch_ones(spark, landing, store, tmp_path):
         )
 
 
+def test_rollups_can_be_streamed_straight_from_messages(landing, store, tmp_path):
+    land(tmp_path, flow_messages=messages(payload(flow()), "{", payload(flow())))
+    flows = accepted_flows(flow_decode(landing.stream("flow_messages")))
+    stream_rollups(flows, store, clock=lambda: NOW).awaitTermination()
+    assert rows_of(store.table("rollup_1d").read(), "bytes", "flows") == [(2000, 2)]
+
+
 def test_an_updated_rollup_row_carries_the_current_name(spark, landing, store, tmp_path):
     for name, updated in (("old", at("10:00")), ("new", at("11:00"))):
         store.table("device_inventory").append(
