@@ -202,6 +202,8 @@ def _stream(options: Options) -> None:
             volume.learn_baselines(store.table(HOURLY.table).read(), store, today)
             query = volume.stream_volume_alerts(landing.stream("flows"), store, today, every)
     query.awaitTermination()
+    if options.stream == "outages":
+        outages.update_silences(store, clock())
 
 
 def _query(options: Options) -> None:

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from netweir.functions.times import floor_time
 from netweir.operators import health, slices
 from netweir.operators.frames import CONVERSATION, stack
 from netweir.operators.rollups import (
@@ -51,7 +52,9 @@ def rollup_1d(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_rollups(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """What each source sent per five minutes, hour and day."""
     data = snapshot_of(spark, data_dir, as_of)
-    totals = stack("grain", {grain.name: source_totals(data.traffic(grain)) for grain in DIRECTED_GRAINS})
+    five_minute, hourly = (source_totals(data.traffic(grain)) for grain in (FIVE_MINUTES, HOURLY))
+    daily = source_totals(hourly.withColumn("bucket_start", floor_time("bucket_start", DAILY.width)))
+    totals = stack("grain", {FIVE_MINUTES.name: five_minute, HOURLY.name: hourly, DAILY.name: daily})
     return data.devices.label(totals, after="src_addr", src=ROLLUP_LABELS)
 
 

@@ -1,6 +1,10 @@
 """The few file operations that DataFrames do not offer, on whatever file system Spark is set up to reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from copy import copy
 from datetime import datetime, timedelta
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -19,6 +23,11 @@ class Folder:
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def subfolder(self, name: str) -> Self:
+        subfolder = copy(self)
+        subfolder.path = f"{self.path}/{name}"
+        return subfolder
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
@@ -70,3 +79,13 @@ class Folder:
         path = self.make(name)
         self._fs.deleteOnExit(self._at(name))
         return path
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Create a uniquely named subfolder, which is removed when the block ends."""
+        name = f"{prefix}-{uuid4().hex}"
+        path = self.make(name)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._at(name), True)

@@ -20,7 +20,7 @@ LANDED_SCHEMAS = {
 
 
 class Landing:
-    """A folder with one `<name>.parquet`, a file or a folder of files, per input. It is only ever read."""
+    """A folder with one `<name>.parquet`, a file or a tree of files, per input. It is only ever read."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -30,11 +30,12 @@ class Landing:
         return Folder(self.spark, self.path).has(f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(LANDED_SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
+        reader = self.spark.read.schema(LANDED_SCHEMAS[name]).option("recursiveFileLookup", "true")
+        return reader.parquet(f"{self.path}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The same input as a stream, which takes each file once."""
-        reader = self.spark.readStream.schema(LANDED_SCHEMAS[name])
+        reader = self.spark.readStream.schema(LANDED_SCHEMAS[name]).option("recursiveFileLookup", "true")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but accepts a glob that matches it.

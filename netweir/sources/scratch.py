@@ -1,22 +1,37 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from netweir.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A thread-local Spark property, so that the threads of `concurrently` inherit it.
+_SCOPE_PROPERTY = "netweir.scratch.scope"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that every executor can reach and that lasts as long as the application."""
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        shared = f"file://{tempfile.gettempdir()}"
-    return Folder(spark, shared).make_temporary(f"netweir-{purpose}")
+    """A new, empty folder that every executor can reach. It lasts as long as the `scratch_scope` or application."""
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY):
+        return Folder(spark, scope).make(f"{purpose}-{uuid4().hex}")
+    return _shared_folder(spark).make_temporary(f"netweir-{purpose}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give up the scratch folders that a block makes when it ends, so that a long-running job does not pile them up."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with _shared_folder(spark).temporary("netweir-scope") as scope:
+        context.setLocalProperty(_SCOPE_PROPERTY, scope)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,3 +55,10 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return rows if estimate <= threshold else materialize(rows)
+
+
+def _shared_folder(spark: SparkSession) -> Folder:
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return Folder(spark, shared or f"file://{tempfile.gettempdir()}")

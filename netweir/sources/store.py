@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from netweir import schemas
+from netweir.sources.files import Folder
 from netweir.sources.table import Table, TableSpec
 
 INVENTORY_KEY = ("ip", "mac", "source")
@@ -53,10 +54,11 @@ class Store:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path).rstrip("/")
+        self._root = Folder(spark, path)
+        self.path = self._root.path
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, self.path, TABLES[name])
+        return Table(self.spark, self._root, TABLES[name])
 
     def checkpoint(self, stream_name: str) -> str:
         """Where the stream of this name saves its position."""

@@ -33,6 +33,8 @@ from netweir.timerange import ALL_TIME, TimeRange, now, utc
 
 Marks = Mapping[str, int]
 
+_COMMIT_ATTEMPTS = 20
+
 
 class ConflictingWrite(RuntimeError):
     """Another job changed the same rows first. Nothing was changed, and the job can be run again."""
@@ -124,11 +126,11 @@ class Version:
 class Table:
     """The table described by `spec` under `root`. It reads as empty until it is first written."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, root: Folder, spec: TableSpec):
         self.spark = spark
         self.spec = spec
-        self.path = f"{root}/{spec.name}"
-        self._folder = Folder(spark, self.path)
+        self._folder = root.subfolder(spec.name)
+        self.path = self._folder.path
 
     def current(self) -> Version:
         return self._version(self._folder.last_name("_versions/*.json"))
@@ -173,7 +175,7 @@ class Table:
     def _commit(self, old: Version, written: Iterable[str], marks: Marks | None) -> None:
         """Publish the next version. If another job takes that number first, build on its version instead."""
         added, removed = set(written), set(old.folders)
-        while True:
+        for _ in range(_COMMIT_ATTEMPTS):
             current = self.current()
             if not removed.issubset(current.folders):
                 raise ConflictingWrite(f"{self.path} was rewritten after version {old.number} was read")
@@ -182,6 +184,7 @@ class Table:
             with suppress(FileExistsError):
                 self._folder.publish_text(f"_versions/{current.number + 1:012}.json", json.dumps(listing, indent=1))
                 return
+        raise ConflictingWrite(f"other jobs kept taking the next version of {self.path}")
 
     def _version(self, file_name: str | None) -> Version:
         if file_name is None:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from netweir.sources.scratch import scratch_scope
 from netweir.sources.table import Marks
 
 
@@ -19,7 +20,8 @@ def for_each_batch(
 
     def apply_with_marks(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(rows, {f"stream:{query_id or checkpoint}": number})
+        with scratch_scope(rows.sparkSession):
+            apply(rows, {f"stream:{query_id or checkpoint}": number})
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     trigger = {"processingTime": every} if every else {"availableNow": True}

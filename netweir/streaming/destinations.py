@@ -10,14 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from netweir.functions.times import floor_time, utc_date
 from netweir.functions.traffic import is_outbound
-from netweir.operators.frames import CONVERSATION, time_window
+from netweir.operators.frames import CONVERSATION
 from netweir.operators.novelty import MEMORY
 from netweir.operators.rollups import HOURLY, bucketed, combine
 from netweir.schemas import DESTINATION_ALERTS
 from netweir.sources.store import Store
 from netweir.sources.table import Marks, dates_of
 from netweir.streaming.batches import for_each_batch
-from netweir.timerange import DAY, HOUR, SECOND, TimeRange, midnight
+from netweir.timerange import DAY, HOUR, SECOND
 
 
 def stream_new_destinations(flows: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -39,11 +39,12 @@ def update_alerts(outbound: DataFrame, store: Store, marks: Marks) -> None:
     if not touched.includes(marks):
         days.replace(touched, _one_row_per_day(touched.read().unionByName(bucketed(outbound, HOURLY))), marks=marks)
 
-    affected = TimeRange(midnight(min(dates)), midnight(max(dates)) + DAY + MEMORY)
+    affected = {day + later * DAY for day in dates for later in range(MEMORY.days + 1)}
+    remembered = days.current().on(affected | {day - MEMORY for day in affected}).read()
     contacts = outbound.select(*CONVERSATION).distinct()
-    history = days.read(TimeRange(affected.start - MEMORY, affected.end)).join(contacts, contacts.columns, "left_semi")
-    redone = time_window(_new_contacts(history), affected, "bucket_start")
-    outdated = alerts.current().during(affected)
+    history = remembered.join(contacts, contacts.columns, "left_semi")
+    redone = _new_contacts(history).where(utc_date("bucket_start").isin(sorted(affected)))
+    outdated = alerts.current().on(affected)
     of_other_contacts = outdated.read().join(contacts, contacts.columns, "left_anti")
     alerts.replace(outdated, of_other_contacts.unionByName(redone), marks=marks)
 

@@ -22,12 +22,18 @@ def stream_exporter_outages(
     The state is one row per unbroken span of activity, so it grows with the outages and not with the traffic.
     Merging a batch into the spans twice changes nothing.
     """
-    activity, silences = store.table("exporter_activity"), store.table("exporter_silences")
+    activity = store.table("exporter_activity")
 
     def apply(batch: DataFrame, marks: Marks) -> None:
         as_of, known = clock(), activity.current()
         arrived = time_window(batch, TimeRange.through(as_of))
         activity.replace(known, exporter_activity(arrived, known.read()), marks=marks)
-        silences.replace(silences.current(), exporter_silences(activity.read(), as_of), marks=marks)
+        update_silences(store, as_of)
 
     return for_each_batch(flows, store.checkpoint("exporter_silences"), apply, every)
+
+
+def update_silences(store: Store, as_of: datetime) -> None:
+    """Derive the silences from the stored spans. When all exporters are silent no batch comes to do it."""
+    silences = store.table("exporter_silences")
+    silences.replace(silences.current(), exporter_silences(store.table("exporter_activity").read(), as_of))

@@ -26,13 +26,14 @@ def folders(data_root, tmp_path_factory):
 @pytest.fixture(scope="module")
 def outcomes(request, spark, folders):
     """The rows and plan of each selected case. Small queries mostly wait on planning, so several run at a time."""
+    sessions = {tables: spark.newSession() for tables in folders}
 
     def run(name: str, tables: str):
-        result = QUERIES[name](spark.newSession(), str(folders[tables]))
+        result = QUERIES[name](sessions[tables], str(folders[tables]))
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

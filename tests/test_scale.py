@@ -1,6 +1,8 @@
 """The properties of plans that keep them working on large and skewed data."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,8 @@ from netweir.operators.labels import enrich_inventory
 from netweir.operators.ranking import largest, top
 from netweir.queries import baselines, labels, rankings, rollups, traffic
 from netweir.queries.index import restatement
-from netweir.sources.scratch import materialize
+from netweir.session import concurrently
+from netweir.sources.scratch import materialize, scratch_folder, scratch_scope
 from tests.comparing import assert_same, duck, rows_of
 from tests.rows import device, flow, land, snapshot
 
@@ -57,6 +60,10 @@ def test_flows_are_scanned_once(session, tables, query):
     assert len(re.findall(r"FileScan.*flows\.parquet", final_plan(query(session, tables)))) == 1
 
 
+def test_daily_device_totals_reuse_the_hourly_ones(session, tables):
+    assert len(re.findall(r"FileScan.*flows\.parquet", final_plan(rollups.device_rollups(session, tables)))) == 2
+
+
 def test_per_device_lists_are_cut_before_their_shuffle(session, tables):
     assert re.search(r"WindowGroupLimit.*Partial", final_plan(rankings.device_top_conversations(session, tables)))
 
@@ -88,3 +95,14 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
     assert shared.removeprefix("file:").strip("/") in file
+
+
+def test_a_scope_gives_up_only_the_scratch_folders_made_within_it(spark):
+    def make() -> Path:
+        return Path(urlparse(scratch_folder(spark, "test")).path)
+
+    before = make()
+    with scratch_scope(spark):
+        within = [make(), *concurrently(spark, [make])]
+        assert all(folder.exists() for folder in within)
+    assert [folder.exists() for folder in (before, *within, make())] == [True, False, False, True]
