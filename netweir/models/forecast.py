@@ -17,7 +17,7 @@ MIN_DAYS_SEEN = 3
 FLAT_FORECAST_HISTORY = 14 * DAY
 
 _HALF_LIFE = 28 * DAY
-# How much a weekend day says about a working day, and the other way round.
+# How much a weekend day says about a working day, and the reverse.
 _OTHER_KIND_OF_DAY_WEIGHT = 0.01
 # The number of flows in an hour at which a service's own rhythm counts as much as the whole network's.
 _PRIOR_FLOWS = 10

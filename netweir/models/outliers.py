@@ -8,7 +8,8 @@ from netweir.functions.times import floor_time
 from netweir.functions.traffic import from_inside, service_port
 from netweir.operators.frames import traffic_totals
 from netweir.operators.labels import Directory
-from netweir.sources.scratch import lookup_side, materialize
+from netweir.operators.lookups import Lookup
+from netweir.sources.scratch import materialize
 from netweir.timerange import HOUR
 
 TRAITS = ("bytes", "flows", "ports", "peers", "networks")
@@ -26,7 +27,7 @@ def device_hours(flows: DataFrame, directory: Directory) -> DataFrame:
     """Per internal source and hour: bytes, flows, and distinct service ports, peers and destination networks."""
     derived = {"bucket_start": floor_time("received_at", HOUR), "port": service_port()}
     contacts = traffic_totals(flows.where(from_inside()).withColumns(derived), "src_addr", "dst_addr", *derived)
-    return directory.label(contacts, dst=["asn"]).groupBy("src_addr", "bucket_start").agg(
+    return directory.label(contacts, salt=["src_addr"], dst=["asn"]).groupBy("src_addr", "bucket_start").agg(
         F.sum("bytes").alias("bytes"),
         F.sum("flows").alias("flows"),
         F.count_distinct("port").alias("ports"),
@@ -71,13 +72,14 @@ def _usual_levels(hours: DataFrame) -> DataFrame:
     devices = hours.groupBy("src_addr", "src_device_type").agg(
         F.count("*").alias("hours"), *(value.alias(name) for name, value in moments.items())
     )
-    types = devices.groupBy("src_device_type").agg(*(F.avg(name).alias(f"type_{name}") for name in moments))
+    by_type = devices.groupBy(F.col("src_device_type").alias("type"))
+    types = Lookup(by_type.agg(*(F.avg(name).alias(f"type_{name}") for name in moments)))
     trust = F.col("hours") / (F.col("hours") + _PRIOR_HOURS)
 
     def blended(moment: str) -> Column:
         return trust * F.col(moment) + (1 - trust) * F.col(f"type_{moment}")
 
-    return devices.join(lookup_side(types), "src_device_type").select(
+    return types.join(devices, F.col("src_device_type") == F.col("type"), salt=["src_addr"]).select(
         "src_addr",
         *(blended(f"mean_{name}").alias(f"mean_{name}") for name in TRAITS),
         *(F.sqrt(blended(f"variance_{name}") + _LEAST_VARIANCE).alias(f"spread_{name}") for name in TRAITS),

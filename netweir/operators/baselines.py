@@ -50,7 +50,7 @@ def baseline_coverage(baselines: DataFrame, min_buckets: int = MATURE_BUCKETS) -
 def current_vs_baseline(hourly: DataFrame, as_of: datetime) -> DataFrame:
     """Each device's running hour, not scaled up, beside its history for that hour of the day.
 
-    Only that hour of each day is read, and present and past meet in one aggregation rather than in a join.
+    Only that hour of each day is used, and present and past meet in one aggregation rather than in a join.
     """
     this_hour = round_down(as_of, HOUR)
     totals = _device_totals(hourly.where(hour_of_day("bucket_start") == this_hour.hour), TimeRange.through(this_hour))

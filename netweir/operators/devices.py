@@ -37,7 +37,7 @@ def unknown_devices(flows: DataFrame, inventory: DataFrame) -> DataFrame:
 def outbound_by_owner(flows: DataFrame, directory: Directory) -> DataFrame:
     """Outbound traffic per site, destination network and destination country."""
     pairs = traffic_totals(flows.where(is_outbound()), "src_addr", "dst_addr")
-    labelled = directory.label(pairs, src=["site_id"], dst=["asn", "country_code"])
+    labelled = directory.label(pairs, salt=["src_addr", "dst_addr"], src=["site_id"], dst=["asn", "country_code"])
     return labelled.groupBy(F.col("src_site_id").alias("site_id"), "dst_asn", "dst_country_code").agg(
         F.sum("bytes").alias("bytes"),
         F.sum("flows").alias("flows"),

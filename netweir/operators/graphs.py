@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netweir.functions.traffic import SSH_PORT, from_inside, service_port, to_inside
+from netweir.operators.lookups import Lookup
 from netweir.operators.slices import flow_interval
-from netweir.sources.scratch import lookup_side, materialize
+from netweir.sources.scratch import materialize
 
 EDGES_PER_CHUNK = 500_000
 
@@ -85,10 +86,12 @@ def service_host_groups(flows: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK
         "proto", service_port().alias("service_port"), F.col("src_addr").alias("a"), F.col("dst_addr").alias("b")
     )
     members = connected_components(edges, service, edges_per_chunk)
+    identity = F.struct(*service, "component")
     groups = members.groupBy(*service, "component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    grouped = members.join(lookup_side(groups), [*service, "component"])
+    by_identity = Lookup(groups.select(identity.alias("identity"), "group_id", "group_size"))
+    grouped = by_identity.join(members, identity == F.col("identity"), salt=["node"])
     return grouped.select(*service, F.col("node").alias("addr"), "group_id", "group_size")
 
 

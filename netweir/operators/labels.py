@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netweir.functions.text import first_non_empty, or_empty
-from netweir.sources.scratch import lookup_side
+from netweir.operators.lookups import Lookup
 
 DEVICE_LABELS = ("name", "mac", "vendor", "device_type", "network")
 OWNER_LABELS = ("asn", "as_name", "bgp_prefix", "country_code", "reverse_dns", "org_or_name")
@@ -29,7 +29,7 @@ class Directory:
         self.ownership = ownership
 
     @cached_property
-    def entries(self) -> DataFrame:
+    def _entries(self) -> Lookup:
         """Per `ip`, the newest whole `device` and `owner` versions as structs."""
         versions = []
         if self.inventory is not None:
@@ -38,19 +38,21 @@ class Directory:
         if self.ownership is not None:
             versions.append(self.ownership.select("ip", F.struct("updated_at", *_OWNER_COLUMNS).alias("owner")))
         stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), versions)
-        newest = stacked.groupBy("ip").agg(*(F.max(kind).alias(kind) for kind in stacked.columns[1:]))
-        return lookup_side(newest)
+        return Lookup(stacked.groupBy("ip").agg(*(F.max(kind).alias(kind) for kind in stacked.columns[1:])))
 
-    def label(self, rows: DataFrame, after: str | None = None, **labels_by_end: Sequence[str]) -> DataFrame:
+    def label(
+        self, rows: DataFrame, after: str | None = None, salt: Sequence[str] = (), **labels_by_end: Sequence[str]
+    ) -> DataFrame:
         """Add labels for each end, keeping every row: `src=["name"]` looks up `src_addr` and adds `src_name`.
 
         The labels go behind the column `after`, by default the last. None of them is null: `name` falls back to
-        the address, `org_or_name` is the owner or else the name, and any other missing label is '' or 0.
+        the address, `org_or_name` is the owner or else the name, and any other missing label is '' or 0. Give a `salt`,
+        as for `Lookup.join`, if one address can have very many rows.
         """
         original = rows.columns
         for end, labels in labels_by_end.items():
             address = F.col(f"{end}_addr")
-            joined = rows.join(self.entries.alias("entry"), address == F.col("entry.ip"), "left")
+            joined = self._entries.join(rows, address == F.col("entry.ip"), "left", salt)
             rows = joined.select(*rows.columns, *(_label(name, address).alias(f"{end}_{name}") for name in labels))
         if after is None:
             return rows
@@ -70,10 +72,10 @@ def _label(name: str, address: Column) -> Column:
 
 def enrich_inventory(flows: DataFrame, directory: Directory) -> DataFrame:
     """Label both ends of every flow from today's inventory, not from the one at the time of the flow."""
-    return directory.label(flows, src=DEVICE_LABELS, dst=DEVICE_LABELS)
+    return directory.label(flows, salt=["received_at"], src=DEVICE_LABELS, dst=DEVICE_LABELS)
 
 
 def enrich_ownership(flows: DataFrame, directory: Directory, device_labels: Sequence[str] = ("name",)) -> DataFrame:
     """Label both ends of every flow with their network owner, matched on the exact address."""
     labels = (*device_labels, *OWNER_LABELS)
-    return directory.label(flows, src=labels, dst=labels)
+    return directory.label(flows, salt=["received_at"], src=labels, dst=labels)

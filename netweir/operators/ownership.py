@@ -9,10 +9,10 @@ from netweir.functions.addresses import IPV4_PATTERN, ip_version, ipv4_number, i
 from netweir.functions.text import is_blank, or_empty, strip
 from netweir.functions.times import instant
 from netweir.operators.frames import address_bytes
+from netweir.operators.lookups import Lookup
 from netweir.operators.ranking import largest, top
 from netweir.operators.versions import latest_version
 from netweir.schemas import IP_OWNERSHIP
-from netweir.sources.scratch import lookup_side
 
 # The pipe-separated fields of a bulk whois line and of an origin TXT answer.
 WHOIS_FIELDS = ("asn", "ip", "bgp_prefix", "country_code", "registry", "allocated", "as_name")
@@ -71,9 +71,10 @@ def asn_txt_load(origin_txt: DataFrame, asn_name_txt: DataFrame) -> DataFrame:
     origins = origins.select("ip", *_named_fields(fields, ORIGIN_FIELDS))
     origins = origins.withColumn("asn", _as_number(F.regexp_extract("asn", r"(?U)\A\S*", 0)))
     as_name = strip(F.element_at(fields, F.least(F.size(fields), F.lit(AS_NAME_FIELD_NO))))
-    names = _first_answers(asn_name_txt.where(F.col("asn") != 0), "asn").select("asn", as_name.alias("as_name"))
-    named = origins.join(lookup_side(names), "asn", "left").withColumn("as_name", or_empty("as_name"))
-    return named.select("ip", "asn", *_OWNER_TEXTS)
+    names = _first_answers(asn_name_txt.where(F.col("asn") != 0), "asn")
+    by_number = Lookup(names.select(F.col("asn").alias("number"), as_name.alias("name")))
+    named = by_number.join(origins, F.col("asn") == F.col("number"), "left", salt=["ip"])
+    return named.withColumn("as_name", or_empty("name")).select("ip", "asn", *_OWNER_TEXTS)
 
 
 def resolve_owners(
@@ -119,7 +120,7 @@ def owner_by_prefix(flows: DataFrame, ownership: DataFrame) -> DataFrame:
     unknown = address_bytes(flows).join(ownership.select(F.col("ip").alias("addr")).distinct(), "addr", "left_anti")
     lengths = F.explode(F.sequence(F.lit(0), F.lit(_IPV4_BITS)))
     probes = unknown.withColumn("number", ipv4_number(F.col("addr"))).withColumn("length", lengths)
-    matches = probes.withColumn("block", _block(F.col("number"), F.col("length"))).join(lookup_side(blocks), "block")
+    matches = Lookup(blocks).join(probes, _block(F.col("number"), F.col("length")) == F.col("block"), salt=["addr"])
     longest = matches.groupBy("addr", "bytes").agg(F.max("claim").alias("claim"))
     return longest.select("addr", "claim.bgp_prefix", "claim.asn", "bytes")
 

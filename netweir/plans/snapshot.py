@@ -5,15 +5,17 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from netweir.functions.times import hour_of_day
 from netweir.operators.dns import dns_normalize
 from netweir.operators.frames import time_window
 from netweir.operators.labels import Directory
-from netweir.operators.rollups import Grain, bucketed, combine
+from netweir.operators.rollups import HOURLY, Grain, bucketed, combine
 from netweir.plans.maintenance import expired_before
 from netweir.sources.landing import Landing
 from netweir.sources.store import TABLES, Store
-from netweir.timerange import ALL_TIME, TimeRange, utc
+from netweir.timerange import ALL_TIME, HOUR, TimeRange, midnight, utc
 
 
 class Snapshot(ABC):
@@ -39,6 +41,10 @@ class Snapshot(ABC):
         """The same rollup for callers that only sum it further, and so do not need one row per key."""
         return self.rollup(grain, buckets)
 
+    def traffic_at_hour(self, hour: int) -> DataFrame:
+        """The hourly `traffic` of this hour of the day, on every day."""
+        return self.traffic(HOURLY).where(hour_of_day("bucket_start") == hour)
+
     @cached_property
     def devices(self) -> Directory:
         """For inventory labels only."""
@@ -82,6 +88,11 @@ class StoreSnapshot(Snapshot):
     def rollup(self, grain: Grain, buckets: TimeRange = ALL_TIME) -> DataFrame:
         return self.versions[grain.table].read(buckets & grain.buckets_as_of(self.as_of)).select(*grain.columns)
 
+    def traffic_at_hour(self, hour: int) -> DataFrame:
+        # Spelled out as a list of buckets, the filter lets Parquet skip the other 23 hours.
+        buckets = {midnight(day) + hour * HOUR for day in self.versions[HOURLY.table].dates}
+        return self.traffic(HOURLY).where(F.col("bucket_start").isin(sorted(buckets)))
+
 
 class LandingSnapshot(Snapshot):
     """Landed tables used where they lie, without a store. Rollups are computed for just the buckets asked for."""

@@ -32,7 +32,7 @@ def baseline_coverage(snapshot: Snapshot, min_buckets: int = baselines.MATURE_BU
 
 def current_vs_baseline(snapshot: Snapshot) -> DataFrame:
     """Each device's running hour beside its baseline, with names."""
-    rows = baselines.current_vs_baseline(snapshot.traffic(HOURLY), snapshot.as_of)
+    rows = baselines.current_vs_baseline(snapshot.traffic_at_hour(snapshot.as_of.hour), snapshot.as_of)
     return snapshot.devices.label(rows, after="src_addr", src=ROLLUP_LABELS)
 
 

@@ -24,7 +24,7 @@ def flows_with_dns(spark: SparkSession, data_dir: str) -> DataFrame:
     data = snapshot_of(spark, data_dir)
     fallbacks = ("reverse_dns", "as_name", "org_or_name")
     matched = dns.correlate_dns(data.flows(), landed(spark, data_dir, "dns_events"))
-    labelled = dns.destination_label(data.directory.label(matched, dst=fallbacks))
+    labelled = dns.destination_label(data.directory.label(matched, salt=["received_at"], dst=fallbacks))
     return labelled.drop(*(f"dst_{name}" for name in fallbacks))
 
 

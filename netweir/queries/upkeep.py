@@ -70,8 +70,8 @@ def scheduled_cycle(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
     final = StoreSnapshot(store, as_of)
     sent = final.flows().where(from_inside()).withColumn("received_date", utc_date("received_at"))
-    pairs = final.owners.label(traffic_totals(sent, "src_addr", "received_date", "dst_addr"), dst=["asn"])
-    days = pairs.groupBy("src_addr", "received_date").agg(
+    pairs = traffic_totals(sent, "src_addr", "received_date", "dst_addr")
+    days = final.owners.label(pairs, salt=["src_addr"], dst=["asn"]).groupBy("src_addr", "received_date").agg(
         F.sum("bytes").alias("bytes"),
         F.sum("flows").alias("flows"),
         total("bytes", F.col("dst_asn") != 0).alias("owned_bytes"),

@@ -18,7 +18,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every column expression costs several JVM round trips each.
+    # Recording the Python call site of every column expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

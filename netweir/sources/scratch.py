@@ -45,18 +45,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """Prepare an aggregate for being joined to a far larger table that has hot keys.
-
-    Within the session's broadcast threshold it is returned as it is, and Spark broadcasts it. Beyond that it is
-    written out first. Spark then checks the threshold against its true size, and if the join has to shuffle after
-    all, adaptive execution can split the hot keys, which it cannot do when one side ends in an aggregation.
-    """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows if estimate <= threshold else materialize(rows)
-
-
 def _shared_folder(spark: SparkSession) -> Folder:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared and not spark.sparkContext.master.startswith("local"):

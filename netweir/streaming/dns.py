@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from netweir.functions.text import or_empty
 from netweir.functions.times import floor_time
 from netweir.operators.dns import DNS_TOLERANCE, dns_answers, match_answers
+from netweir.operators.lookups import Lookup
 from netweir.schemas import FLOWS
 from netweir.session import concurrently
-from netweir.sources.scratch import lookup_side
 from netweir.sources.store import Store
 from netweir.sources.table import Marks, Version, dates_of
 from netweir.streaming.batches import for_each_batch
@@ -65,11 +65,11 @@ def _within_reach(stored: Version, answers: DataFrame) -> Version:
         return stored
     hour = floor_time("event_time", DNS_TOLERANCE)
     hours = answers.withColumn("flow_start", F.explode(F.array(hour, hour + DNS_TOLERANCE)))
-    key = ["src_addr", "dst_addr", "hour"]
-    earliest = hours.withColumnRenamed("flow_start", "hour").groupBy(*key).agg(F.min("event_time").alias("earliest"))
+    cell = F.xxhash64("src_addr", "dst_addr", floor_time("flow_start", DNS_TOLERANCE))
+    earliest = Lookup(hours.groupBy(cell.alias("cell")).agg(F.min("event_time").alias("earliest")))
 
     def reached(flows: DataFrame) -> DataFrame:
-        joined = flows.withColumn("hour", floor_time("flow_start", DNS_TOLERANCE)).join(lookup_side(earliest), key)
-        return joined.where(F.col("flow_start") >= F.col("earliest"))
+        same_cell = earliest.join(flows, cell == F.col("cell"), salt=["received_at"])
+        return same_cell.where(F.col("flow_start") >= F.col("earliest"))
 
     return stored.touched_by(hours).holding(reached)

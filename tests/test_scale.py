@@ -7,14 +7,16 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from netweir.operators import lookups
 from netweir.operators.labels import enrich_inventory
 from netweir.operators.ranking import largest, top
-from netweir.queries import baselines, labels, rankings, rollups, traffic
+from netweir.queries import baselines, discovery, labels, ownership, rankings, rollups, traffic
 from netweir.queries.index import restatement
 from netweir.session import concurrently
 from netweir.sources.scratch import materialize, scratch_folder, scratch_scope
+from netweir.timerange import SECOND
 from tests.comparing import assert_same, duck, rows_of
-from tests.rows import device, flow, land, snapshot
+from tests.rows import NOW, device, flow, land, snapshot
 
 
 @pytest.fixture
@@ -68,7 +70,7 @@ def test_per_device_lists_are_cut_before_their_shuffle(session, tables):
     assert re.search(r"WindowGroupLimit.*Partial", final_plan(rankings.device_top_conversations(session, tables)))
 
 
-def test_a_large_directory_is_not_broadcast_and_its_hot_key_is_split(without_broadcasts, tmp_path):
+def test_a_hot_key_that_no_salt_can_spread_is_split_at_run_time(without_broadcasts, tmp_path):
     for part in range(4):
         land(tmp_path, flows=[flow(bytes=part * 5000 + n, dst_addr=f"100.64.{n}") for n in range(5000)])
     data = snapshot(without_broadcasts, tmp_path, device_inventory=[device(name="proxy")])
@@ -78,7 +80,31 @@ def test_a_large_directory_is_not_broadcast_and_its_hot_key_is_split(without_bro
     assert rows_of(labelled.groupBy("src_name").count()) == [("proxy", 20_000)]
 
 
-@pytest.mark.parametrize("query", [labels.flows_with_dns, rollups.conversation_5m, rankings.large_outbound])
+@pytest.mark.parametrize("most_bytes, join", [(10**6, "BroadcastHashJoin"), (10, r"SortMergeJoin.*_salt")])
+def test_a_directory_beyond_the_threshold_is_measured_and_then_broadcast_or_salted(
+    session, tmp_path, monkeypatch, most_bytes, join
+):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    monkeypatch.setattr(lookups, "MOST_BYTES_TO_BROADCAST", most_bytes)
+    flows = [flow(NOW - n * SECOND) for n in range(100)]
+    data = snapshot(session, tmp_path, flows=flows, device_inventory=[device(name="proxy")])
+    labelled = enrich_inventory(data.flows(), data.devices)
+    assert len(re.findall(join, final_plan(labelled))) == 2
+    assert rows_of(labelled, "src_name") == [("proxy",)] * 100
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        labels.flows_with_dns,
+        labels.outbound_by_owner,
+        rollups.conversation_5m,
+        rankings.large_outbound,
+        ownership.origin_txt_parse,
+        ownership.owner_by_prefix,
+        discovery.service_host_groups,
+    ],
+)
 def test_results_do_not_depend_on_broadcasts(without_broadcasts, tables, query):
     assert_same(query(without_broadcasts, tables), duck(tables, restatement(query)))
 

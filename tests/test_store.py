@@ -30,6 +30,14 @@ def test_a_range_reads_only_the_files_of_its_dates(store):
     assert {Path(file).parent.name for file in files} == {"received_date=2025-03-18", "received_date=2025-03-19"}
 
 
+def test_one_hour_of_every_day_is_asked_of_parquet_by_name(store):
+    add_flows(store, *(flow(at(clock, day)) for clock in ("13:59", "14:10") for day in (19, 20)))
+    rebuild_rollups(StoreSnapshot(store, NOW), store)
+    rows = StoreSnapshot(store, NOW).traffic_at_hour(14)
+    assert rows_of(rows, "bucket_start") == [(at("14:00", 19),), (at("14:00"),)]
+    assert "PushedFilters: [In(bucket_start" in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_reader_keeps_its_version_while_the_table_changes(spark, store):
     table = add_flows(store, flow(bytes=1))
     before = StoreSnapshot(store, NOW)
