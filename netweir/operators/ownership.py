@@ -118,9 +118,9 @@ def owner_by_prefix(flows: DataFrame, ownership: DataFrame) -> DataFrame:
     blocks = known.groupBy(_block(network, F.col("length")).alias("block")).agg(F.max(claim).alias("claim"))
 
     unknown = address_bytes(flows).join(ownership.select(F.col("ip").alias("addr")).distinct(), "addr", "left_anti")
-    lengths = F.explode(F.sequence(F.lit(0), F.lit(_IPV4_BITS)))
-    probes = unknown.withColumn("number", ipv4_number(F.col("addr"))).withColumn("length", lengths)
-    matches = Lookup(blocks).join(probes, _block(F.col("number"), F.col("length")) == F.col("block"), salt=["addr"])
+    its_blocks = F.transform(F.sequence(F.lit(0), F.lit(_IPV4_BITS)), lambda length: _block(F.col("number"), length))
+    probes = unknown.withColumn("number", ipv4_number(F.col("addr"))).withColumn("probe", F.explode(its_blocks))
+    matches = Lookup(blocks).join(probes, F.col("probe") == F.col("block"), salt=["addr"])
     longest = matches.groupBy("addr", "bytes").agg(F.max("claim").alias("claim"))
     return longest.select("addr", "claim.bgp_prefix", "claim.asn", "bytes")
 

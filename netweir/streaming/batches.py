@@ -16,6 +16,9 @@ def for_each_batch(
 
     After a failure Spark repeats the last batch. Its marks are then the same, so a table that was written with them
     can tell that it already includes the batch. They name the query's id, which lives as long as the checkpoint.
+
+    The rows are not cached: reading a batch of Parquet files again costs less than filling a cache. To feed several
+    jobs from a source that is dear to read, land it as Parquet first.
     """
 
     def apply_with_marks(rows: DataFrame, number: int) -> None:

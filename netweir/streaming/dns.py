@@ -31,8 +31,8 @@ def stream_dns_labels(flows: DataFrame, events: DataFrame, store: Store, every:
     )
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        parts = (batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("flow", "answer"))
-        label_batch(*parts, store, marks)
+        arrived, answers = (batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("flow", "answer"))
+        label_batch(arrived, answers, store, marks)
 
     return for_each_batch(both, store.checkpoint("labelled_flows"), apply, every)
 

@@ -3,6 +3,7 @@ import json
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from netweir.operators.decode import accepted_flows, flow_decode, rejected_messages
 from netweir.plans.ingest import IngestReport, export_flows, ingest_messages, load_dns_log
@@ -118,6 +119,13 @@ def test_adjoining_exports_share_no_flow_and_miss_none(spark, store, tmp_path):
         export_flows(store, NOW, NOW, str(tmp_path / "nothing"))
 
 
+def test_an_export_never_overwrites_a_folder(store, tmp_path):
+    (tmp_path / "precious.txt").write_text("keep")
+    with pytest.raises(AnalysisException, match="already exists"):
+        export_flows(store, LONG_AGO, NOW, str(tmp_path))
+    assert (tmp_path / "precious.txt").exists()
+
+
 def test_messages_can_come_from_text_files_and_kafka_records(spark, tmp_path):
     (tmp_path / "collector.log").write_text(f"{payload(flow())}\nnot json\n")
     lines = flow_decode(text_messages(spark.read, str(tmp_path)))

@@ -96,6 +96,12 @@ def test_a_sync_without_rows_says_so_and_keeps_what_is_stored(spark, store):
     assert store.table("device_inventory").read().count() == 1
 
 
+def test_placeholder_times_at_both_ends_of_the_calendar_can_be_stored(spark, store):
+    entries = ({"mac": "aa", "lastSeen": "0001-01-01T00:00:00Z"}, {"mac": "bb", "lastSeen": "9999-12-31 23:59:59"})
+    sync_inventory(pages(spark, page(1, "clients", *entries)), store)
+    assert [seen.year for (seen,) in rows_of(store.table("device_inventory").read(), "last_seen")] == [1, 9999]
+
+
 def test_any_version_makes_a_device_known(spark):
     flows = [flow(), flow(src_addr="10.0.0.2"), flow(src_addr="10.0.0.2", dst_addr=""), flow(src_addr="100.64.0.9")]
     unknown = unknown_devices(frame(spark, "flows", flows), frame(spark, "device_inventory", [device(name="")]))

@@ -6,6 +6,7 @@ import pytest
 from netweir.plans.maintenance import compact, expire, merge_small_writes, retention_sweep
 from netweir.plans.refresh import rebuild_rollups, refresh_rollups
 from netweir.plans.snapshot import StoreSnapshot
+from netweir.sources.files import Folder
 from netweir.sources.store import INVENTORY_KEY, OWNERSHIP_KEY
 from netweir.sources.table import ConflictingWrite
 from netweir.timerange import DAY, HOUR, SECOND, TICK, TimeRange
@@ -55,6 +56,19 @@ def test_a_rewrite_keeps_rows_appended_meanwhile_but_refuses_to_repeat_another(s
     assert rows_of(table.read(), "bytes") == [(1,), (2,)]
 
 
+def test_an_append_that_loses_the_race_for_a_version_takes_the_next(store, monkeypatch):
+    publish = Folder.publish_text
+
+    def let_a_rival_go_first(folder: Folder, name: str, text: str) -> None:
+        monkeypatch.undo()
+        add_flows(store, flow(bytes=1))
+        publish(folder, name, text)
+
+    monkeypatch.setattr(Folder, "publish_text", let_a_rival_go_first)
+    table = add_flows(store, flow(bytes=2))
+    assert (table.current().number, rows_of(table.read(), "bytes")) == (2, [(1,), (2,)])
+
+
 def test_compaction_keeps_the_newest_row_of_each_key_even_after_a_stop(spark, store):
     newest = [device(mac="aa", name="b", updated_at=at("10:00")), device(mac="AA"), device("", mac="")]
     table = store.table("device_inventory")

@@ -3,13 +3,16 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from netweir.operators.decode import accepted_flows, flow_decode
 from netweir.operators.rollups import GRAINS, HOURLY, bucketed, label_rollup
 from netweir.queries import streams_sql
 from netweir.sources.landing import Landing
 from netweir.streaming import destinations, dns, inventory, outages, volume
+from netweir.streaming.batches import for_each_batch
 from netweir.streaming.ingest import stream_ingest
+from netweir.streaming.replay import replay
 from netweir.streaming.rollups import stream_rollups
 from tests.awkward import awkward_tables
 from tests.comparing import assert_same, duck, rows_of
@@ -44,6 +47,17 @@ def test_ingest_stores_a_repeated_batch_once(landing, store, tmp_path):
     assert flows.count() + rejects.count() == len(TABLES["flow_messages"])
 
 
+def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, store):
+    rows, batches = spark.range(30).union(spark.range(30)), []
+
+    def start(stream):
+        return for_each_batch(stream, store.checkpoint("test"), lambda batch, _: batches.append(rows_of(batch)))
+
+    replay(start, [(rows, F.nullifzero("id"))])
+    assert len(batches) == 3
+    assert [row for batch in batches for row in batch] == rows_of(rows)
+
+
 def test_a_running_ingest_picks_up_new_files_and_sources_do_not_share_a_position(landing, store, tmp_path):
     query = stream_ingest(landing.stream("flow_messages", files_per_batch=1), store, every="100 milliseconds")
     for _ in range(2):
