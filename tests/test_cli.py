@@ -47,6 +47,34 @@ def test_loads_streams_and_queries(run, tmp_path):
     assert run("query", "traffic_by_domain", "--landing", landing)[0]["domain"] == "a.example"
 
 
+@pytest.mark.parametrize(
+    "stream, table",
+    [
+        ("rollups", "conversation_5m"),
+        ("inventory", "current_devices"),
+        ("dns-labels", "labelled_flows"),
+        ("new-destinations", "destination_alerts"),
+    ],
+)
+def test_each_stream_fills_its_table(run, store, tmp_path, stream, table):
+    landing = land(tmp_path / "landing", flows=[flow()], device_inventory=[device()])
+    run("stream", stream, "--store", store.path, "--landing", landing)
+    assert store.table(table).read().count() == 1
+
+
+def test_from_streamed_lines_to_owners_and_volume_alerts(run, store, tmp_path):
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines/collector.log").write_text("\n".join(payload(flow(at("09:00", day))) for day in (17, 18, 19)))
+    both = ("--store", store.path, "--landing", land(tmp_path / "landing", flows=[flow(at("09:30"), bytes=10**9)]))
+
+    run("stream-ingest", "--store", store.path, "--lines", tmp_path / "lines")
+    assert run("compact", "flows", "--store", store.path)["rows"] == 3
+    assert run("sync-ownership", *both, "--hours", "48")["rows_inserted"] == 1
+    run("refresh-rollups", "--store", store.path, "--rebuild")
+    run("stream", "volume-alerts", *both)
+    assert store.table("volume_alerts").read().count() == 1
+
+
 def test_a_report_can_be_printed_as_a_digest(spark, capsys, tmp_path):
     landing = land(
         tmp_path, flows=[flow(at("14:40"), dst_port=22, bytes=1536)], device_inventory=[device(name="laptop")]
