@@ -18,7 +18,7 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from netweir.llm.batches import PerWorker, binary_array, bounds_of, by_slices, flat_bytes
-from netweir.llm.columns import text_or_empty
+from netweir.llm.columns import text_or_empty, with_fields
 from netweir.llm.vocabularies import read_ranks
 from netweir.llm.words import WordCache, in_runs
 
@@ -39,8 +39,7 @@ def encode_texts(rows: DataFrame, ranks_path: str | Path, column: str = "text")
     encoder = PerWorker(rows.sparkSession, _word_encoder, sentencepiece_model(read_ranks(ranks_path)))
 
     def bpe_ids(texts: pa.Array) -> pa.Array:
-        ids, bounds = encoder.get()(texts)
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
+        return _encoded(texts, encoder.get())
 
     return rows.withColumn("token_ids", by_slices(bpe_ids, text_or_empty(column), "array<int>"))
 
@@ -54,15 +53,24 @@ def decode_ids(rows: DataFrame, ranks_path: str | Path, column: str = "token_ids
     vocabulary = PerWorker(rows.sparkSession, _token_bytes, sentencepiece_model(read_ranks(ranks_path)))
 
     def bpe_bytes(lists: pa.Array) -> pa.Array:
-        tokens = vocabulary.get()
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        data, bounds = flat_bytes(tokens.take(np.where((ids < 0) | (ids >= len(tokens)), len(tokens) - 1, ids)))
-        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-        return binary_array(data, bounds[bounds_of(sizes)]).cast(pa.binary())
+        return _decoded(lists, vocabulary.get())
 
     return rows.withColumn("decoded", by_slices(bpe_bytes, F.col(column), "binary"))
 
 
+def encode_and_decode(rows: DataFrame, ranks_path: str | Path, column: str = "text") -> DataFrame:
+    """`decode_ids` of `encode_texts`, in one Python worker per task instead of two."""
+    model = sentencepiece_model(read_ranks(ranks_path))
+    encoder, vocabulary = (PerWorker(rows.sparkSession, build, model) for build in (_word_encoder, _token_bytes))
+
+    def bpe_ids_and_bytes(texts: pa.Array) -> pa.Array:
+        lists = _encoded(texts, encoder.get())
+        return pa.StructArray.from_arrays([lists, _decoded(lists, vocabulary.get())], ["token_ids", "decoded"])
+
+    both = by_slices(bpe_ids_and_bytes, text_or_empty(column), "struct<token_ids: array<int>, decoded: binary>")
+    return with_fields(rows, both)
+
+
 def sentencepiece_model(ranks: dict[bytes, int]) -> bytes:
     """A serialised sentencepiece model in which each token's id is its rank. Nothing is trained."""
     if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -102,6 +110,18 @@ def _pieces(processor: SentencePieceProcessor) -> list[str]:
     return processor.id_to_piece(list(range(processor.get_piece_size())))
 
 
+def _encoded(texts: pa.Array, encode: WordCache) -> pa.Array:
+    ids, bounds = encode(texts)
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
+
+
+def _decoded(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    data, bounds = flat_bytes(tokens.take(np.where((ids < 0) | (ids >= len(tokens)), len(tokens) - 1, ids)))
+    sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return binary_array(data, bounds[bounds_of(sizes)]).cast(pa.binary())
+
+
 def _word_encoder(model: bytes) -> WordCache:
     processor = SentencePieceProcessor(model_proto=model)
     pieces = _pieces(processor)

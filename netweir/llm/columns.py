@@ -1,5 +1,6 @@
 """Column expressions that the operators share."""
 
+import json
 from string import ascii_lowercase, ascii_uppercase
 from uuid import uuid4
 
@@ -17,6 +18,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested literal; the optimizer parses it once."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def document_key() -> Column:
     """Tells documents apart even if their `doc_id` repeats or is null. Sorts by `doc_id`, nulls last."""
     doc_id = F.col("doc_id").cast("long")

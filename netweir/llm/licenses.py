@@ -5,7 +5,6 @@ A word of a document that has postings thus proposes where the template would st
 propose is verified. Since both are mandatory, no match is missed whatever the corpus makes rare.
 """
 
-import json
 import math
 import re
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netweir.llm.columns import ascii_lower, text_or_empty, with_fields
+from netweir.llm.columns import ascii_lower, constant, text_or_empty, with_fields
 from netweir.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES, Template
 
 TEMPLATES = LICENSE_NAMES + LICENSE_NOTICES
@@ -32,7 +31,7 @@ _CATALOGUE_TYPE = (
 def word_rarity(rows: DataFrame, templates: Sequence[Template] = TEMPLATES, column: str = "text") -> dict[str, float]:
     """The inverse document frequency over all rows of each word of the templates. Repeated rows count each."""
     vocabulary = sorted({word for template in templates for word in _words(template.text)})
-    present = F.array_intersect(_text_words(column), _constant(vocabulary, "array<string>"))
+    present = F.array_intersect(_text_words(column), constant(vocabulary, "array<string>"))
     # The empty word stands for the document itself, which counts the documents in the same pass.
     words = rows.select(F.explode(F.array_append(present, "")).alias("word"))
     frequency = dict(words.groupBy("word").count().collect())
@@ -61,8 +60,8 @@ def scan_licenses(
     rarity = word_rarity(rows, templates, column) if rarity is None else rarity
     entries = [_entry(template, rarity) for template in templates]
     postings = _postings(entries, rarity)
-    index, catalogue = _constant(postings, _INDEX_TYPE), _constant(entries, _CATALOGUE_TYPE)
-    is_posted = _constant(sorted(postings), "array<string>")
+    index, catalogue = constant(postings, _INDEX_TYPE), constant(entries, _CATALOGUE_TYPE)
+    is_posted = constant(sorted(postings), "array<string>")
 
     def scan(words: Column) -> Column:
         places = _agreed_places(words, index, list(postings), len(entries))
@@ -154,11 +153,6 @@ def _text_words(column: str) -> Column:
     return F.regexp_extract_all(ascii_lower(text_or_empty(column)), F.lit(WORD), 0)
 
 
-def _constant(value: list | dict, data_type: str) -> Column:
-    """A nested literal; the optimizer parses it once."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once per row however often `use` refers to it."""
     return F.get(F.transform(F.array(value), use), 0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from netweir.llm import url_filter
 from netweir.llm.batches import bounds_of, by_slices
-from netweir.llm.byte_bpe import decode_ids, encode_texts
+from netweir.llm.byte_bpe import encode_and_decode
 from netweir.llm.columns import text_or_empty
 from netweir.llm.decontamination import find_leaks
 from netweir.llm.language import fit_languages, identify_languages
@@ -63,8 +63,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again: the number of ids, and digests of them and of the decoded bytes."""
-    ranks = tokenizer_file(RANKS)
-    return decode_ids(encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks).select(
+    return encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_file(RANKS)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
