@@ -7,7 +7,7 @@ folder and read from there by the next, so a lost executor never sends the job b
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netweir.llm.byte_bpe import decode_ids, encode_texts
+from netweir.llm.byte_bpe import encode_and_decode
 from netweir.llm.columns import text_or_empty
 from netweir.llm.decontamination import drop_contaminated
 from netweir.llm.language import fit_languages, keep_languages
@@ -47,9 +47,8 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Every row stays, a null text has no ids, and the added columns replace their namesakes.
     """
-    ranks = tokenizer_file(RANKS)
     round_trip = F.col("decoded") == text_or_empty("text").cast("binary")
-    coded = decode_ids(encode_texts(docs, ranks), ranks)
+    coded = encode_and_decode(docs, tokenizer_file(RANKS))
     checked = coded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip})
     return checked.drop("text", "decoded")
 
