@@ -10,12 +10,9 @@ from netweir.functions.traffic import from_inside, to_inside
 from netweir.models.profiles import service_shares, share, with_service_slot
 from netweir.operators.inventory import CLIENTS, EQUIPMENT
 from netweir.operators.labels import Directory
-from netweir.operators.ranking import largest
 from netweir.sources.scratch import materialize
 
 GENERIC_TYPES = ("", CLIENTS.defaults["device_type"], EQUIPMENT.defaults["device_type"])
-# Types are free text, so the forest learns to tell apart only the commonest ones.
-_MOST_TYPES = 100
 _SERVICES = 24
 _HOURS_PER_PERIOD = 4
 
@@ -42,7 +39,8 @@ def classify_devices(flows: DataFrame, directory: Directory, seed: int = 1) -> D
     """A `predicted_type` and `confidence` for every internal source, from a random forest.
 
     `role` is 'unlabelled' without a specific type in the inventory. Of the others, the addresses that end in 0 or 5
-    are held out as 'test' and the rest are 'train'. With nothing to train on, the predictions are null.
+    are held out as 'test' and the rest are 'train'. Every training row counts, however rare its type. With nothing
+    to train on, the predictions are null.
     """
     known = F.when(~F.col("src_device_type").isin(*GENERIC_TYPES), F.col("src_device_type"))
     role = F.when(known.isNull(), "unlabelled").when(F.col("src_addr").rlike(r"[05]\z"), "test").otherwise("train")
@@ -51,14 +49,16 @@ def classify_devices(flows: DataFrame, directory: Directory, seed: int = 1) -> D
     devices = devices.withColumn("features", array_to_vector(F.col("traits")))
 
     training = devices.where(F.col("role") == "train")
-    commonest = training.groupBy("known_type").count().orderBy(*largest("count", "known_type")).limit(_MOST_TYPES)
-    types = [row.known_type for row in commonest.collect()]
+    types = sorted(row.known_type for row in training.select("known_type").distinct().collect())
     predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     if types:
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(types), 2)}}
         label = (F.array_position(F.lit(types), F.col("known_type")) - 1.0).alias("label", metadata=classes)
-        examples = training.where(F.col("known_type").isin(types)).select("features", label)
-        devices = RandomForestClassifier(numTrees=40, maxDepth=8, seed=seed).fit(examples).transform(devices)
+        # More types need more leaves, up to Spark's depth of 30. Every split may use every trait, because a branch
+        # would end wherever a random few happened not to tell its devices apart.
+        depth = min(max(8, 3 * len(types).bit_length() - 4), 30)
+        forest = RandomForestClassifier(numTrees=40, maxDepth=depth, featureSubsetStrategy="all", seed=seed)
+        devices = forest.fit(training.select("features", label)).transform(devices)
         predicted = F.get(F.lit(types), F.col("prediction").cast("int"))
         confidence = F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0))
     return devices.select(

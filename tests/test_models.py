@@ -42,6 +42,16 @@ def test_only_training_labels_are_ever_predicted(spark, trained_type, expected):
     ]
 
 
+def test_the_rarest_of_very_many_types_is_still_learned(spark):
+    devices = {f"10.0.{kind}.{n}1": kind for kind in range(121) for n in range(3 if kind == 120 else 5)}
+    flows = [flow(src_addr=ip, bytes=4 ** (kind // 11), packets=4 ** (kind % 11)) for ip, kind in devices.items()]
+    inventory = frame(spark, "device_inventory", [device(ip, device_type=f"t{kind}") for ip, kind in devices.items()])
+    predictions = classify_devices(frame(spark, "flows", flows), Directory(inventory))
+    found = rows_of(predictions, "known_type", "predicted_type")
+    assert len({predicted for _, predicted in found}) == 121
+    assert found.count(("t120", "t120")) == 3
+
+
 def test_peer_groups_are_tight_and_devices_sit_in_the_nearest(realistic):
     counts = statement("""
         WITH sent AS (FROM flow WHERE from_inside),
