@@ -1,16 +1,24 @@
 """Strict JSON parsing and the reading of loosely typed JSON values."""
 
+import json
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from netweir.functions.numbers import quotient
 from netweir.functions.times import floor_time, or_epoch
-from netweir.schemas import TEXT, columns
+from netweir.schemas import INT, TEXT, columns
 from netweir.timerange import SECOND
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _EMPTY_JSON = ("null", '""', "[]", "{}")
+# No input can contain this, and no result does.
+_SECRET = f"_{uuid4().hex}_"
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r"""\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)"""
 
 # Epoch numbers above this are milliseconds; as seconds they would lie beyond the year 2286.
 LARGEST_EPOCH_SECONDS = 10**10
@@ -24,16 +32,33 @@ _ISO_TIME = (
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: StructType) -> DataFrame:
     """Add `text` parsed as a struct, or null unless it is exactly one JSON object whose values fit `fields`.
 
-    `from_json` stops at the end of the first value and ignores the rest. Parsing the text as the first of two
-    array elements turns anything that trails it into an error.
+    `from_json` stops at the end of the first value and ignores the rest. So the text is parsed as the middle of an
+    array, between two guards that it cannot imitate. Of a repeated key the last value counts; for variant fields
+    that takes a setting, which is switched on in the session of `rows`.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    envelope = F.from_json(wrapped, columns(items=ArrayType(fields), corrupt=TEXT), _STRICT_JSON)
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    guard = json.dumps({_SECRET: 1})
+    wrapped = F.concat(F.lit(f'{{"items":[{guard},'), text, F.lit(f",{guard}]}}"))
+    shape = columns(items=ArrayType(columns(fields, **{_SECRET: INT})), corrupt=TEXT)
     items = F.col("_envelope.items")
-    intact = F.col("_envelope.corrupt").isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
+    guarded = (F.size(items) == 3) & F.get(items, 0)[_SECRET].isNotNull() & F.get(items, 2)[_SECRET].isNotNull()
+    value = F.when(F.col("_envelope.corrupt").isNull() & guarded, F.get(items, 1))
     # Behind a generator the parse runs once per row; as a projection it would be copied into each later filter.
-    parsed = rows.withColumn("_envelope", F.explode(F.array(envelope)))
-    return parsed.withColumn(name, F.when(intact, F.get(items, 0))).drop("_envelope")
+    parsed = rows.withColumn("_envelope", F.explode(F.array(F.from_json(wrapped, shape, _STRICT_JSON))))
+    return parsed.withColumn(name, F.explode(F.array(value))).drop("_envelope")
+
+
+def may_be_respelled(value: Column) -> Column:
+    """Whether text that `from_json` gave for a field could be its own spelling of a number, such as 1.5 for 1.50."""
+    return value.rlike(r"""\A(?:[\[{"]|0\z|-?\d++\.\d++(?:E|\z))""")
+
+
+def with_verbatim_texts(rows: DataFrame, name: str, text: Column, keys: Sequence[str]) -> DataFrame:
+    """Add a struct of these keys of a valid JSON object as text, with every number spelled as in the source."""
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_SECRET}$2"')
+    marked = F.from_json(quoted, columns(**dict.fromkeys(keys, TEXT)))
+    restored = (F.regexp_replace(F.col(name)[key], f'"?{_SECRET}([^"]*)"?', "$1").alias(key) for key in keys)
+    return rows.withColumn(name, F.explode(F.array(marked))).withColumn(name, F.struct(*restored))
 
 
 def filled_values(value: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from netweir.functions.numbers import quotient
-from netweir.functions.payloads import with_json_object
+from netweir.functions.payloads import may_be_respelled, with_json_object, with_verbatim_texts
 from netweir.functions.text import is_blank
 from netweir.schemas import FLOW_ATTRIBUTES, LONG, TEXT, columns
 
@@ -35,22 +35,29 @@ _UNTYPED_NUMBERS = columns(**dict.fromkeys(NUMERIC_LIMITS, VariantType()))
 
 
 def flow_decode(messages: DataFrame) -> DataFrame:
-    """Parse and validate each message once; `accepted_flows` and `rejected_messages` then divide the result.
+    """Parse and validate each message; `accepted_flows` and `rejected_messages` then divide the result.
 
-    A message is accepted if it is a single JSON object whose numeric fields are absent, null or integers
-    within their limits. Only rejected messages keep their payload, so the result is cheap to cache.
+    A message is accepted if it is a single JSON object whose numeric fields are absent, null or integers within
+    their limits. Of a repeated key the last value counts. An ordinary message is parsed once; only one that does
+    not fit the types, or has a number in a text field, is looked at again. Only rejected messages keep their
+    payload, so the result is cheap to cache.
     """
-    parsed = with_json_object(messages, "record", F.col("payload"), _MESSAGE)
-    record = F.col("record")
-    values = {name: F.coalesce(record[name], F.lit(0 if name in NUMERIC_LIMITS else "")) for name in _MESSAGE.names}
-    in_range = (values[name].between(0, limit) for name, limit in NUMERIC_LIMITS.items())
-    checked = parsed.withColumn("accepted", reduce(operator.and_, in_range, record.isNotNull()))
-    return checked.select(
+    payload, typed, untyped = F.col("payload"), F.col("typed"), F.col("untyped")
+    parsed = with_json_object(messages, "typed", payload, _MESSAGE)
+    parsed = with_json_object(parsed, "untyped", F.when(typed.isNull(), payload), _UNTYPED_NUMBERS)
+    unusual = reduce(operator.or_, (may_be_respelled(typed[name]) for name in TEXT_FIELDS), untyped.isNotNull())
+    parsed = with_verbatim_texts(parsed, "verbatim", F.when(unusual, payload), TEXT_FIELDS)
+    values = parsed.select(
         "message_id",
-        "accepted",
-        F.when(~F.col("accepted"), F.col("payload")).alias("payload"),
-        *(value.alias(name) for name, value in values.items()),
+        "payload",
+        (typed.isNotNull() | untyped.isNotNull()).alias("is_object"),
+        *(F.coalesce(typed[name], _integer_or_minus_one(untyped[name])).alias(name) for name in NUMERIC_LIMITS),
+        *(F.coalesce(F.col("verbatim")[name], typed[name], F.lit("")).alias(name) for name in TEXT_FIELDS),
     )
+    faults = (F.when(~F.col(name).between(0, limit), name) for name, limit in NUMERIC_LIMITS.items())
+    accepted = F.col("is_object") & F.col("bad_field").isNull()
+    checked = values.withColumn("bad_field", F.coalesce(*faults))
+    return checked.withColumns({"accepted": accepted, "payload": F.when(~accepted, payload)})
 
 
 def accepted_flows(decoded: DataFrame) -> DataFrame:
@@ -62,18 +69,12 @@ def accepted_flows(decoded: DataFrame) -> DataFrame:
 
 
 def rejected_messages(decoded: DataFrame) -> DataFrame:
-    """The other messages with a `reason` ('empty', 'not_object' or 'bad_number') and the first `bad_field`.
-
-    Only these few are parsed a second time, without types, to find out what is wrong with them.
-    """
-    rejected = decoded.where(~F.col("accepted")).select("message_id", "payload")
-    reparsed = with_json_object(rejected, "numbers", F.col("payload"), _UNTYPED_NUMBERS)
-    numbers = F.col("numbers")
-    reason = F.when(is_blank("payload"), "empty").when(numbers.isNull(), "not_object").otherwise("bad_number")
-    faults = (F.when(_is_bad_number(numbers[name], limit), name) for name, limit in NUMERIC_LIMITS.items())
-    return reparsed.select("message_id", reason.alias("reason"), F.coalesce(*faults).alias("bad_field"), "payload")
+    """The other messages with a `reason` ('empty', 'not_object' or 'bad_number') and the first `bad_field`."""
+    reason = F.when(F.col("is_object"), "bad_number").when(is_blank("payload"), "empty").otherwise("not_object")
+    return decoded.where(~F.col("accepted")).select("message_id", reason.alias("reason"), "bad_field", "payload")
 
 
-def _is_bad_number(value: Column, limit: int) -> Column:
+def _integer_or_minus_one(value: Column) -> Column:
+    """A variant as a number: 0 if it is absent or null, and out of every range if it is no 64-bit integer."""
     json_type = F.schema_of_variant(value)
-    return F.when(json_type == "BIGINT", ~value.try_cast("long").between(0, limit)).otherwise(json_type != "VOID")
+    return F.when(json_type == "BIGINT", value.try_cast("long")).when(json_type != "VOID", -1).otherwise(0)

@@ -1,11 +1,12 @@
 import json
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from netweir.operators.decode import accepted_flows, flow_decode, rejected_messages
+from netweir.operators.decode import NUMERIC_LIMITS, accepted_flows, flow_decode, rejected_messages
 from netweir.plans.ingest import IngestReport, export_flows, ingest_messages, load_dns_log
 from netweir.sources.messages import from_kafka_records, text_messages
 from tests.comparing import assert_same, only_row, rows_of
@@ -27,6 +28,11 @@ BAD_PAYLOADS = {
     '{"bytes": 1}{"bytes": 2}': ("not_object", None),
     '{"bytes": 1},{"bytes": 2}': ("not_object", None),
     '{"bytes": 1}]}': ("not_object", None),
+    '{"bytes":7},null]} junk': ("not_object", None),
+    '{"bytes":7},null],"x":[1': ("not_object", None),
+    '{"bytes":7},{}]} junk': ("not_object", None),
+    '{}],"items":[{},{"bytes":7}': ("not_object", None),
+    '{"proto": 1.5, 2.5: 1}': ("not_object", None),
     "{'bytes': 1}": ("not_object", None),
     '{"bytes": NaN}': ("not_object", None),
     '{"bytes": -1}': ("bad_number", "bytes"),
@@ -34,6 +40,8 @@ BAD_PAYLOADS = {
     '{"bytes": ""}': ("bad_number", "bytes"),
     '{"bytes": 1.0}': ("bad_number", "bytes"),
     '{"bytes": 1e3}': ("bad_number", "bytes"),
+    '{"bytes": 1, "bytes": "x"}': ("bad_number", "bytes"),
+    '{"bytes": {"a": 1, "a": 2}}': ("bad_number", "bytes"),
     '{"bytes": true}': ("bad_number", "bytes"),
     '{"bytes": [3], "packets": {"n": 1}}': ("bad_number", "bytes"),
     '{"bytes": 9223372036854775808}': ("bad_number", "bytes"),
@@ -65,6 +73,49 @@ def test_absent_null_and_unknown_fields_never_reject(spark):
     assert (row["proto"], row["next_hop"]) == ("6", '[1,"a"]')
 
 
+def test_the_last_of_a_repeated_key_counts_in_any_session(spark):
+    text = '{"bytes": "x", "bytes": 1, "proto": "a", "proto": "b"}'
+    assert rows_of(accepted_flows(decoded(spark.newSession(), text)), "bytes", "proto") == [(1, "b")]
+
+
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    spellings = ["1.50", "1e3", "12345678901234567890.123", "-0", "1E+999", '[1.50,{"2.0":"3.0 \\"4.0","a":-5e-1}]']
+    extra = json.dumps('"1.0\\' * 20_000)
+    texts = (f'{{"bytes": {n}, "x": {extra}, "proto": {text}, "next_hop": "1.0"}}' for n, text in enumerate(spellings))
+    found = rows_of(accepted_flows(decoded(spark, *texts)), "bytes", "proto", "next_hop")
+    assert found == [(number, spelling, "1.0") for number, spelling in enumerate(spellings)]
+
+
+def test_mutated_payloads_are_judged_as_pythons_parser_would(spark):
+    dice = random.Random(7)
+    splinters = [*'{}[]",:\\ -.0e\n', "null", "true", '"bytes":', "},null]}", '],"items":[', "},{"]
+
+    def mutated() -> str:
+        """A deliberately corrupted payload, made up for this test."""
+        text = '{"bytes":7,"proto":"TCP","x":[1,{"y":null}],"dst_port":6553}'
+        for _ in range(dice.randint(1, 3)):
+            place = dice.randint(0, len(text))
+            text = text[:place] + dice.choice([*splinters, ""]) + text[place + dice.choice([0, 0, 1, 4]) :]
+        return text
+
+    def verdict(text: str) -> tuple[str, str | None] | None:
+        try:
+            record = json.loads(text)
+        except ValueError:
+            record = None
+        if not isinstance(record, dict):
+            return "not_object", None
+        given = ((name, record[name], limit) for name, limit in NUMERIC_LIMITS.items() if record.get(name) is not None)
+        bad = (name for name, value, limit in given if type(value) is not int or not 0 <= value <= limit)
+        return next((("bad_number", name) for name in bad), None)
+
+    texts = [mutated() for _ in range(4000)]
+    rejected = rows_of(rejected_messages(decoded(spark, *texts)), "payload", "reason", "bad_field")
+    expected = {text: fault for text in texts if (fault := verdict(text))}
+    assert {text: (reason, field) for text, reason, field in rejected} == expected
+    assert len(set(texts) - set(expected)) > 100
+
+
 def test_ingest_divides_by_date_sorts_and_quarantines(spark, store, tmp_path):
     flows = [
         flow(at("23:59:59.999999", 19)),

@@ -106,3 +106,12 @@ def test_any_version_makes_a_device_known(spark):
     flows = [flow(), flow(src_addr="10.0.0.2"), flow(src_addr="10.0.0.2", dst_addr=""), flow(src_addr="100.64.0.9")]
     unknown = unknown_devices(frame(spark, "flows", flows), frame(spark, "device_inventory", [device(name="")]))
     assert rows_of(unknown, "src_addr", "flows", "destinations") == [("10.0.0.2", 2, 2)]
+
+
+def test_a_page_may_repeat_a_key_but_not_go_on_after_its_end(spark):
+    # Deliberately odd bodies, made up for this test.
+    repeating = '{"data":[{"ip":"10.0.0.1"},{"ip":"10.0.0.9","ip":"10.0.0.2","x":1,"x":2}]}'
+    trailing = '{"data":[{"ip":"10.0.0.3"}]},null]} junk'
+    both = pages(spark.newSession(), page(1, "clients", body=repeating), page(2, "clients", body=trailing))
+    assert rows_of(inventory_clients(parse_pages(both)), "ip") == [("10.0.0.1",), ("10.0.0.2",)]
+    assert rows_of(parse_pages(both).select("page_id", "failure")) == [(1, None), (2, "unreadable body")]
