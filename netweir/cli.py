@@ -4,6 +4,7 @@ import argparse
 import json
 import logging
 import re
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime, timedelta
@@ -110,19 +111,33 @@ def _sync_ownership(options: Options) -> None:
 
 def _refresh_rollups(options: Options) -> None:
     """Recompute the recent buckets of the four rollups."""
-    store, source = options.store, StoreSnapshot(options.store, options.as_of)
+    store = options.store
+    lookbacks = {name: getattr(options, name) for name in ("hours", "hourly_days", "daily_days", "skip_daily")}
     if options.rebuild:
-        refresh.rebuild_rollups(source, store)
+        refresh.rebuild_rollups(StoreSnapshot(store, options.as_of), store)
+    elif options.expire_flows is not None:
+        refresh.refresh_after_expiry(store, options.as_of, options.expire_flows, **lookbacks)
     else:
-        refresh.refresh_rollups(
-            source, store, options.hours, options.hourly_days, options.daily_days, options.skip_daily
-        )
+        refresh.refresh_rollups(StoreSnapshot(store, options.as_of), store, **lookbacks)
     _show({"refreshed_at": options.as_of, "rollups": _records(refresh.stored_rollup_summary(store))})
 
 
+def _count_once(options: Options) -> None:
+    """Store the flows again with repeated deliveries and reports by several exporters counted once."""
+    _show(ingest.count_flows_once(options.store.table("flows").read(), options.store))
+
+
 def _flow_report(options: Options) -> None:
     """Summarise the traffic of a time window and score its risk."""
-    _show_report(reports.flow_report(_snapshot(options), options.since, options.until, options.limit), options)
+    report = reports.flow_report(_snapshot(options), options.since, options.until, options.limit, options.zone)
+    _show_report(report, options)
+
+
+def _archive_reports(options: Options) -> None:
+    """Keep a flow report for every calendar day of a time zone in the table daily_reports."""
+    archived = reports.archive_daily_reports(_snapshot(options), options.store, options.zone, options.since)
+    documents = result_export(archived, options.out) if options.out else archived
+    _show(_records(documents.select("report_date", "risk_score").orderBy("report_date")))
 
 
 def _baseline_report(options: Options) -> None:
@@ -144,15 +159,19 @@ def _export(options: Options) -> None:
 
 
 def _expire(options: Options) -> None:
-    """Take the rows that are past their retention period out of every table."""
-    _show({"lost_rows": maintenance.retention_sweep(options.store, options.as_of)})
+    """Take the rows that are past their retention period out of every table, and list the folders that this frees."""
+    before = maintenance.stored_paths(options.store)
+    lost_rows = maintenance.retention_sweep(options.store, options.as_of)
+    _show({"lost_rows": lost_rows, "awaiting_removal": sorted(before - maintenance.stored_paths(options.store))})
 
 
 def _compact(options: Options) -> None:
-    """Reduce a versioned table to its newest rows, or merge the many small writes of any other."""
+    """Fold a stream's increments into a table, reduce a versioned one to its newest rows, or merge small writes."""
     table = options.store.table(options.table)
     key = options.key or VERSIONED_TABLES.get(options.table)
-    if key:
+    if table.current().unmerged_dates and not options.key:
+        maintenance.settle(table)
+    elif key:
         maintenance.compact(table, key, options.version)
     else:
         maintenance.merge_small_writes(table)
@@ -168,7 +187,7 @@ def _obsolete(options: Options) -> None:
 
 def _sql(options: Options) -> None:
     """Run SQL on the store's tables and views; without a statement, run the deployment checks."""
-    register_views(options.store, options.as_of, TimeRange(start=options.since))
+    register_views(options.store, options.as_of, TimeRange(start=options.since), options.source)
     _show_rows(options.spark.sql(options.statement) if options.statement else deployment_checks(options.spark), options)
 
 
@@ -202,8 +221,6 @@ def _stream(options: Options) -> None:
             volume.learn_baselines(store.table(HOURLY.table).read(), store, today)
             query = volume.stream_volume_alerts(landing.stream("flows"), store, today, every)
     query.awaitTermination()
-    if options.stream == "outages":
-        outages.update_silences(store, clock())
 
 
 def _query(options: Options) -> None:
@@ -234,6 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     every = ["--every"], {"metavar": "INTERVAL", "help": "such as '30 seconds'; by default, stop when caught up"}
     load_id = ["--load-id"], {"help": "a name for this load; repeating a named load stores nothing twice"}
     text = ["--text"], {"action": "store_true", "help": "print a short digest instead of the JSON document"}
+    zone = ["--zone"], {"default": "UTC", "help": "the operator's time zone, such as America/New_York"}
     rows = ["--rows"], {"type": int, "default": 50, "help": "how many rows to print if there is no --out"}
 
     def job(
@@ -269,11 +287,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--hourly-days", type=int, default=14, help="look-back of the hourly rollup")
     command.add_argument("--daily-days", type=int, default=60, help="look-back of the daily rollup")
     command.add_argument("--skip-daily", action="store_true")
-    command.add_argument("--rebuild", action="store_true", help="recompute from all flows on hand")
+    extent = command.add_mutually_exclusive_group()
+    extent.add_argument("--rebuild", action="store_true", help="recompute from all flows on hand")
+    extent.add_argument("--expire-flows", type=int, metavar="DAYS", help="first expire the flows older than this")
 
-    command = job("flow-report", _flow_report, one_of=[store, landing], optional=[out, text], since="15m")
+    command = job("flow-report", _flow_report, one_of=[store, landing], optional=[out, text, zone], since="15m")
     command.add_argument("--limit", type=int, default=10, help="the length of each list")
 
+    command = job("archive-reports", _archive_reports, [store], optional=[out, zone])
+    command.add_argument("--since", type=_time, metavar="TIME", help="redo only the days that began from then on")
+
     command = job("baseline-report", _baseline_report, one_of=[store, landing], optional=[out, text])
     command.add_argument("--limit", type=int, default=10, help="the length of each list")
     command.add_argument("--min-buckets", type=int, default=3, help="days of history that make a baseline mature")
@@ -283,6 +306,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--device", help="the address that the device dashboard is about")
 
     job("export", _export, [store, out], since="1d")
+    job("count-once", _count_once, [store])
     job("expire", _expire, [store])
 
     command = job("compact", _compact, [store])
@@ -296,6 +320,7 @@ def _parser() -> argparse.ArgumentParser:
     command = job("sql", _sql, [store], optional=[out, rows])
     command.add_argument("statement", nargs="?")
     command.add_argument("--since", type=_time, metavar="TIME", help="show only the flows received from then on")
+    command.add_argument("--source", metavar="ADDRESS", help="show only the flows that this address sent")
 
     job("cycle", _cycle, [store, landing])
 
@@ -352,4 +377,7 @@ def _show_rows(rows: DataFrame, options: Options) -> None:
     if options.out:
         _show({"folder": options.out, "rows": result_export(rows, options.out).count()})
     else:
-        _show(_records(rows.limit(options.rows)))
+        records = _records(rows.limit(options.rows + 1))
+        _show(records[: options.rows])
+        if len(records) > options.rows:
+            print(f"Only the first {options.rows} rows are shown; --out writes all of them.", file=sys.stderr)

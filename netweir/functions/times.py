@@ -28,6 +28,22 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(periods_since_epoch(timestamp, DAY).cast("int"))
 
 
+def local_date(timestamp: Column | str, zone: str) -> Column:
+    return utc_date(F.from_utc_timestamp(timestamp, zone))
+
+
+def local_midnight(day: Column, zone: str) -> Column:
+    """The first instant of a date in a time zone."""
+    return F.to_utc_timestamp(F.timestamp_seconds(F.unix_date(day).cast("long") * (DAY // SECOND)), zone)
+
+
+def local_text(timestamp: Column, zone: str) -> Column:
+    """An instant as ISO text with the zone's offset, such as '2025-03-09T00:00:00-05:00'."""
+    spelling = {"timeZone": zone, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssxxx"}
+    # Unlike date_format, to_json takes a zone of its own.
+    return F.btrim(F.to_json(F.array(timestamp), spelling), F.lit('["]'))
+
+
 def hour_of_day(timestamp: Column | str) -> Column:
     return F.pmod(periods_since_epoch(timestamp, HOUR), F.lit(24)).cast("int")
 

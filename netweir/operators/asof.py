@@ -1,9 +1,10 @@
 """A backward as-of join in one shuffle.
 
 Rows and events are sorted into one sequence per key, and each row takes the last event before it, so no pairs are
-multiplied out. Two things keep a hot key from landing in one task. Time is cut into cells one tolerance wide, and
-each event is copied into the next cell. And a cell that still holds too many rows, such as a mass of identical
-ones, is split into lanes that each get a copy of the cell's events.
+multiplied out. Three things keep a hot key from landing in one task. Time is cut into cells one tolerance wide, and
+each event is copied into the next cell. A cell with too many events is cut into shorter parts, which inherit only the
+last event of each earlier part. And a cell with too many rows, such as a mass of identical ones, is split into lanes
+that each get a copy of the events.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,8 @@ from netweir.timerange import TICK
 ROWS_PER_LANE = 250_000
 # Cells are counted in this many hash slots, which bounds the table of hot ones however large the input is.
 _SLOTS = 2**18
+# At one event per millisecond, this part of an hour has 56,250.
+_PARTS = 64
 
 
 def as_of_join(
@@ -41,34 +44,55 @@ def as_of_join(
     def cell_of(time: str) -> Column:
         return F.unix_micros(floor_time(time, tolerance))
 
-    placed_rows = rows.withColumn("_cell", cell_of(row_time)).withColumns(placement)
-    placed_events = events.distinct().select(
-        *key,
-        F.col(event_time).alias(row_time),
-        F.struct(event_time, *(name for name in events.columns if name not in (*key, event_time))).alias("_event"),
-        F.explode(F.array(cell_of(event_time), cell_of(event_time) + reach)).alias("_cell"),
-    )
-    both = placed_rows.unionByName(placed_events.withColumns(placement), allowMissingColumns=True)
-
-    # The hash leads because Spark sorts far faster on a leading number than on texts that begin alike.
-    sequence = Window.partitionBy("_hash", "_lane", "_cell", *key).orderBy(row_time, F.asc_nulls_last("_event"))
-    latest = F.last("_event", ignorenulls=True).over(sequence.rowsBetween(Window.unboundedPreceding, 0))
-    matched = _with_lane(both, _hot_slots(placed_rows, rows_per_lane)).withColumn("_latest", latest)
+    def in_both_cells(timed: DataFrame) -> DataFrame:
+        cells = F.explode(F.array(cell_of(event_time), cell_of(event_time) + reach))
+        return timed.select(*key, F.col(event_time).alias(row_time), "_event", cells.alias("_cell"))
+
+    def together(timed: DataFrame) -> DataFrame:
+        placed_rows = rows.withColumn("_cell", cell_of(row_time))
+        return placed_rows.unionByName(in_both_cells(timed), allowMissingColumns=True).withColumns(placement)
+
+    # Hashes lead because Spark sorts far faster on a leading number than on texts that begin alike.
+    event = F.struct(event_time, *(name for name in events.columns if name not in (*key, event_time)))
+    one_per_instant = events.groupBy(F.xxhash64(*key, event_time), *key, event_time).agg(F.max(event).alias("_event"))
+    hot_slots = _hot_slots(together(events.withColumn("_event", F.lit(True))), rows_per_lane)
+    both = together(one_per_instant).join(F.broadcast(hot_slots), "_slot", "left")
+    spread = _with_lane(_with_part(both, key, row_time, event_time, reach))
+
+    group = Window.partitionBy("_hash", "_lane", "_part", "_cell", *key)
+    so_far = group.orderBy(row_time, F.asc_nulls_last("_event")).rowsBetween(Window.unboundedPreceding, 0)
+    matched = spread.withColumn("_latest", F.last("_event", ignorenulls=True).over(so_far))
     in_reach = F.unix_micros(row_time) - F.unix_micros(f"_latest.{event_time}") <= reach
     return matched.where(F.isnull("_event")).select(*rows.columns, F.when(in_reach, F.col("_latest")).alias("match"))
 
 
-def _hot_slots(rows: DataFrame, rows_per_lane: int) -> DataFrame:
-    """The number of `_lanes` for each slot that needs more than one. Slots of ordinary size are never split."""
-    load = rows.groupBy("_slot").count().withColumn("mean", rows.agg(F.count("*")).scalar() / _SLOTS)
-    lane_size = F.greatest(F.lit(rows_per_lane), 2 * F.col("mean"))
-    return load.select("_slot", F.ceil(F.col("count") / lane_size).alias("_lanes")).where(F.col("_lanes") > 1)
+def _hot_slots(both: DataFrame, rows_per_lane: int) -> DataFrame:
+    """The slots that need several `_lanes`, or are `_parted`. Slots of ordinary size are never split."""
+
+    def tasks_for(name: str) -> Column:
+        mean = F.sum(name).over(Window.partitionBy()) / _SLOTS
+        return F.greatest(F.ceil(F.col(name) / F.greatest(F.lit(rows_per_lane), 2 * mean)), F.lit(1))
+
+    load = both.groupBy("_slot").agg(F.count_if(F.isnull("_event")).alias("rows"), F.count("_event").alias("events"))
+    needs = load.select("_slot", tasks_for("rows").alias("_lanes"), (tasks_for("events") > 1).alias("_parted"))
+    return needs.where((F.col("_lanes") > 1) | F.col("_parted"))
+
+
+def _with_part(both: DataFrame, key: Sequence[str], row_time: str, event_time: str, reach: int) -> DataFrame:
+    """Place everything in a part of its cell. Events from the cell before form part -1, which only hands one on."""
+    part = F.greatest(F.floor((F.unix_micros(row_time) - F.col("_cell")) * _PARTS / reach), F.lit(-1))
+    parted = both.withColumn("_part", F.when(F.col("_parted"), part).otherwise(0))
+    handing_on = parted.where(F.col("_parted") & F.isnotnull("_event") & (F.col("_part") < _PARTS - 1))
+    last = handing_on.groupBy("_hash", "_lanes", "_part", "_cell", *key).agg(F.max("_event").alias("_event"))
+    later_parts = F.explode(F.sequence(F.col("_part") + 1, F.lit(_PARTS - 1)))
+    inherited = last.withColumn(row_time, F.col("_event")[event_time]).withColumn("_part", later_parts)
+    return parted.where(F.col("_part") >= 0).unionByName(inherited, allowMissingColumns=True)
 
 
-def _with_lane(both: DataFrame, hot_slots: DataFrame) -> DataFrame:
+def _with_lane(both: DataFrame) -> DataFrame:
     """Send each row to one lane of its cell, and each event to all of them."""
     lanes = F.coalesce("_lanes", F.lit(1))
     # Identical rows can only be told apart by their partition. Unlike a random number, it is the same on a retry.
     own_lane = F.pmod(F.spark_partition_id(), lanes)
     chosen = F.when(F.isnull("_event"), F.array(own_lane)).otherwise(F.sequence(F.lit(0), lanes - 1))
-    return both.join(F.broadcast(hot_slots), "_slot", "left").withColumn("_lane", F.explode(chosen))
+    return both.withColumn("_lane", F.explode(chosen))

@@ -1,6 +1,8 @@
 """Naming destinations by what the client looked up just before it connected."""
 
+import operator
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +11,10 @@ from netweir.functions.text import first_non_empty, normalize_domain, or_empty
 from netweir.functions.times import floor_time, instant, utc_date
 from netweir.functions.traffic import is_outbound
 from netweir.operators.asof import as_of_join
-from netweir.operators.frames import traffic_totals
+from netweir.operators.frames import time_window, traffic_totals
 from netweir.operators.labels import Directory
 from netweir.schemas import DNS_EVENTS
-from netweir.timerange import HOUR, SECOND
+from netweir.timerange import ALL_TIME, EPOCH, HOUR, SECOND, TICK, TimeRange
 
 # How long an answer explains new flows. Clients cache answers beyond their TTL, so the TTL is not used.
 DNS_TOLERANCE = HOUR
@@ -45,8 +47,23 @@ def match_answers(flows: DataFrame, answers: DataFrame, tolerance: timedelta = D
     return as_of_join(flows, answers, ("src_addr", "dst_addr"), "flow_start", "event_time", tolerance)
 
 
-def correlate_dns(flows: DataFrame, events: DataFrame, tolerance: timedelta = DNS_TOLERANCE) -> DataFrame:
-    """Add the `dst_dns_*` columns of each flow's DNS match. Without one, time and age are null and the texts ''."""
+def correlate_dns(
+    flows: DataFrame,
+    events: DataFrame,
+    tolerance: timedelta = DNS_TOLERANCE,
+    received: TimeRange = ALL_TIME,
+    source: str | None = None,
+) -> DataFrame:
+    """Add the `dst_dns_*` columns of each flow's DNS match. Without one, time and age are null and the texts ''.
+
+    To ask about the flows `received` in a range or sent by one `source`, say so here instead of filtering the
+    result: the rows are the same, but both scans are narrowed. A range costs a first look at those flows' starts.
+    """
+    if source is not None:
+        flows, events = flows.where(F.col("src_addr") == source), events.where(F.col("client_ip") == source)
+    if received != ALL_TIME:
+        flows = time_window(flows, received)
+        events = events.where(_shortly_before(flows, tolerance))
     match = F.col("match")
     return match_answers(flows, dns_answers(events, "source", "resolver"), tolerance).select(
         *flows.columns,
@@ -89,6 +106,14 @@ def label_coverage_daily(flows: DataFrame, events: DataFrame, directory: Directo
     return traffic_totals(sourced, *key).select(*key, "flows", "bytes")
 
 
+def _shortly_before(flows: DataFrame, tolerance: timedelta) -> Column:
+    """Bounds on `event_time` for these flows. Each year has its own, so that a start in 1970 does not widen them."""
+    start = F.unix_micros("flow_start")
+    years = flows.groupBy(F.year("flow_start")).agg(F.min(start), F.max(start)).collect()
+    spans = (TimeRange.closed(EPOCH + first * TICK - tolerance, EPOCH + last * TICK) for _, first, last in years)
+    return reduce(operator.or_, (span.holds(F.col("event_time")) for span in spans), F.lit(False))
+
+
 def _label_source(looked_up: Column) -> Column:
     return (
         F.when(looked_up, "dns-query")

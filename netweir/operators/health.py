@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netweir.functions.numbers import readable_bps, readable_bytes, total
@@ -22,26 +22,32 @@ HEALTHY_ROLLUP_AGE_SECONDS = 900
 
 def flow_overview(flows: DataFrame, window: TimeRange) -> DataFrame:
     """One row about the flows received in `window`: volume, distinct hosts, mean rates, QUIC and SSH."""
-    seconds = max((window.end - window.start) // SECOND, 1)
-    quic, ssh = is_quic("dst_port"), is_ssh()
-    totals = time_window(flows, window).agg(
-        F.count("*").alias("flows"),
+    received = F.col("received_at")
+    records = time_window(flows, window).withColumns({"flows": F.lit(1), "first_seen": received, "last_seen": received})
+    return overview_of_sums(records, F.lit((window.end - window.start) // SECOND))
+
+
+def overview_of_sums(sums: DataFrame, seconds: Column, *by: str) -> DataFrame:
+    """The same from rows that have `flows`, `first_seen` and `last_seen`, optionally divided by further columns."""
+    quic, ssh, seconds = is_quic("dst_port"), is_ssh(), F.greatest(seconds, F.lit(1)).cast("long")
+    totals = sums.groupBy(*by).agg(
+        total("flows").alias("flows"),
         F.count_distinct("src_addr").alias("unique_sources"),
         F.count_distinct("dst_addr").alias("unique_destinations"),
         F.count_distinct("sampler_address").alias("exporters"),
         total("bytes").alias("total_bytes"),
         total("packets").alias("total_packets"),
-        or_epoch(F.min("received_at")).alias("first_seen"),
-        or_epoch(F.max("received_at")).alias("last_seen"),
-        F.count_if(quic).alias("udp443_flows"),
+        or_epoch(F.min("first_seen")).alias("first_seen"),
+        or_epoch(F.max("last_seen")).alias("last_seen"),
+        total("flows", quic).alias("udp443_flows"),
         total("bytes", quic).alias("udp443_bytes"),
-        F.count_if(ssh).alias("ssh_flows"),
+        total("flows", ssh).alias("ssh_flows"),
         total("bytes", ssh).alias("ssh_bytes"),
     )
     bit_rate = F.bround(bits_per_second(F.col("total_bytes"), seconds), 2)
     return totals.withColumns(
         {
-            "duration_seconds": F.lit(seconds).cast("long"),
+            "duration_seconds": seconds,
             "avg_bits_per_sec": bit_rate,
             "avg_packets_per_sec": F.bround(F.col("total_packets") / seconds, 2),
             "total_bytes_readable": readable_bytes(F.col("total_bytes")),
@@ -104,6 +110,17 @@ def rollup_summary(rollups: Mapping[str, DataFrame], *by: str) -> DataFrame:
     return stack("grain", {name: summary(rows) for name, rows in rollups.items()})
 
 
+def bucket_totals(rollups: Mapping[str, DataFrame], *by: str) -> DataFrame:
+    """Rows, bytes, packets and flows of each named rollup per bucket, optionally divided by further columns."""
+
+    def timed(rows: DataFrame) -> DataFrame:
+        return rows.select(time_of(rows, "bucket_start").alias("bucket_start"), *by, *MEASURES)
+
+    stacked = stack("grain", {name: timed(rows) for name, rows in rollups.items()})
+    totals = (F.sum(name).alias(name) for name in MEASURES)
+    return stacked.groupBy("grain", "bucket_start", *by).agg(F.count("*").alias("row_count"), *totals)
+
+
 def rollup_freshness(summary: DataFrame, as_of: datetime) -> DataFrame:
     """The size and age of each rollup of a `rollup_summary`."""
     latest = or_epoch(F.col("last_bucket"))

@@ -1,9 +1,12 @@
 """Traffic summed by time bucket, pair of hosts and service."""
 
+import operator
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netweir.functions.times import floor_time, time_of, utc_date
@@ -12,6 +15,7 @@ from netweir.operators.frames import MEASURES, time_window, traffic_totals
 from netweir.operators.labels import Directory
 from netweir.operators.slices import SLICE_WIDTH, flow_slices
 from netweir.operators.versions import latest_version
+from netweir.sources.scratch import materialize
 from netweir.timerange import ALL_TIME, DAY, HOUR, TimeRange
 
 FIVE_MINUTE_HISTORY = 30 * DAY
@@ -60,6 +64,8 @@ DAILY = Grain("1d", "rollup_1d", DAY, spread=False)
 GRAINS = (FIVE_MINUTES, CONVERSATIONS, HOURLY, DAILY)
 SPREAD_GRAINS = (FIVE_MINUTES, CONVERSATIONS)
 DIRECTED_GRAINS = (FIVE_MINUTES, HOURLY, DAILY)
+# The grains that place a flow in time in the same way.
+FAMILIES = (SPREAD_GRAINS, (HOURLY, DAILY))
 
 
 def conversation_key(flows: DataFrame) -> DataFrame:
@@ -78,21 +84,12 @@ def bucketed(flows: DataFrame, grain: Grain, buckets: TimeRange = ALL_TIME) -> D
 
     Whatever only sums rollup rows can take these instead, which saves the shuffle on the full key.
     """
-    if not grain.directed:
-        flows = conversation_key(flows)
-    if grain.spread:
-        seen = {"span_start": "first_seen", "span_end": "last_seen"}
-        return flow_slices(flows, buckets, grain.width).withColumnsRenamed(seen).select(*grain.columns)
-    received = F.col("received_at")
-    bucket = utc_date(received) if grain.width == DAY else floor_time(received, grain.width)
-    counted = {"bucket_start": bucket, "flows": F.lit(1).cast("long"), "first_seen": received, "last_seen": received}
-    return time_window(flows, buckets.whole_buckets(grain.width)).withColumns(counted).select(*grain.columns)
+    return _contributions(flows if grain.directed else conversation_key(flows), grain, buckets).select(*grain.columns)
 
 
 def combine(rows: DataFrame, grain: Grain) -> DataFrame:
     """Merge rollup-shaped rows to one per key. The order and grouping of merges do not matter."""
-    seen = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
-    return rows.groupBy(*grain.key).agg(*(F.sum(name).alias(name) for name in MEASURES), *seen)
+    return _merged(rows, grain.key)
 
 
 def rollup(flows: DataFrame, grain: Grain, buckets: TimeRange = ALL_TIME) -> DataFrame:
@@ -100,6 +97,33 @@ def rollup(flows: DataFrame, grain: Grain, buckets: TimeRange = ALL_TIME) -> Dat
     return combine(bucketed(flows, grain, buckets), grain)
 
 
+def sibling_rollups(flows: DataFrame, buckets: Mapping[Grain, TimeRange]) -> dict[Grain, DataFrame]:
+    """The `rollup` of several grains of one of the `FAMILIES`, computed now in one scan and one shuffle."""
+    finest = FIVE_MINUTES if all(grain.spread for grain in buckets) else HOURLY
+    covered = reduce(operator.or_, (wanted.whole_buckets(grain.width) for grain, wanted in buckets.items()))
+    shared_key = ("grain", "bucket_start", "first_addr", "second_addr", "proto", "port")
+
+    def key_in(grain: Grain) -> Column:
+        start = floor_time("bucket_start", grain.width)
+        values = F.when(buckets[grain].holds(start), GRAINS.index(grain)), start, *map(F.col, grain.key[1:])
+        return F.struct(*(value.alias(name) for value, name in zip(values, shared_key)))
+
+    def rows_of(grain: Grain) -> DataFrame:
+        rows = sums.where(F.col("grain") == GRAINS.index(grain)).drop("grain").toDF(*grain.columns)
+        return rows.withColumn("bucket_start", utc_date("bucket_start")) if grain.width == DAY else rows
+
+    added = _contributions(conversation_key(flows), finest, covered)
+    keyed = added.select(F.inline(F.array(*map(key_in, buckets))), *_VALUES).where(F.col("grain").isNotNull())
+    sums = materialize(_merged(keyed, shared_key))
+    return {grain: rows_of(grain) for grain in buckets}
+
+
+def by_family(buckets: Mapping[Grain, TimeRange]) -> list[dict[Grain, TimeRange]]:
+    """The wanted rollups in the groups that `sibling_rollups` takes."""
+    families = ({grain: buckets[grain] for grain in family if grain in buckets} for family in FAMILIES)
+    return [family for family in families if family]
+
+
 def label_rollup(rows: DataFrame, grain: Grain, directory: Directory) -> DataFrame:
     """Add the current name and type of both ends. Doing it after the sums keeps text out of the shuffle."""
     endpoints = (f"{end}_{column}" for end in grain.ends for column in ("addr", *ROLLUP_LABELS))
@@ -121,3 +145,18 @@ def device_rollup(rows: DataFrame, directory: Directory) -> DataFrame:
 def conversation_view(versions: DataFrame) -> DataFrame:
     """The current rows of a conversation table that was appended to, and so holds several versions of a key."""
     return latest_version(versions, CONVERSATIONS.key).drop("updated_at")
+
+
+def _contributions(flows: DataFrame, grain: Grain, buckets: TimeRange) -> DataFrame:
+    if grain.spread:
+        seen = {"span_start": "first_seen", "span_end": "last_seen"}
+        return flow_slices(flows, buckets, grain.width).withColumnsRenamed(seen)
+    received = F.col("received_at")
+    bucket = utc_date(received) if grain.width == DAY else floor_time(received, grain.width)
+    counted = {"bucket_start": bucket, "flows": F.lit(1).cast("long"), "first_seen": received, "last_seen": received}
+    return time_window(flows, buckets.whole_buckets(grain.width)).withColumns(counted)
+
+
+def _merged(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    seen = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in MEASURES), *seen)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from netweir.functions.numbers import ratio
+
 MAX_RISK = 100
 STALE_AFTER_SECONDS = 300
 LARGE_TRANSFER_BYTES = 500 * 1024 * 1024
@@ -23,7 +25,7 @@ _WORDING = {
     "ingestion_stale": ("warning", "Nothing has been received for %d seconds."),
     "no_exporter": ("critical", "Every exporter has been silent for 15 minutes."),
     "large_outbound_transfer": ("info", "%s left the network from %s for %s [%s] on %s/%d."),
-    "udp443_majority": ("note", "Most bytes went to UDP port 443, as QUIC streaming does."),
+    "udp443_majority": ("note", "%d%% of all bytes went to UDP port 443, as QUIC streaming does."),
     "nonstandard_ports": ("note", "Outbound conversations listed on unusual ports: %d."),
     "ssh_activity": ("note", "SSH connections listed: %d."),
     "volume_vs_baseline": ("warning", "Devices listed as far above their normal volume: %d."),
@@ -56,13 +58,19 @@ def flow_signals(overview: Column, health: Column, outbound: Column) -> Column:
 def flow_observations(overview: Column, nonstandard: Column, ssh: Column) -> Column:
     """The notes of a flow report, which score nothing."""
     quic = overview["udp443_bytes"]
+    percent = F.bround(udp443_percent(overview)).cast("int")
     return _those_that_apply(
-        (quic > overview["total_bytes"] - quic, _finding("udp443_majority", 0, amount=quic)),
+        (quic > overview["total_bytes"] - quic, _finding("udp443_majority", 0, percent, amount=quic)),
         _about_list("nonstandard_ports", nonstandard, 0),
         _about_list("ssh_activity", ssh, 0),
     )
 
 
+def udp443_percent(overview: Column) -> Column:
+    """The share of all bytes that went to UDP port 443; null without any bytes."""
+    return ratio(100.0 * overview["udp443_bytes"], overview["total_bytes"])
+
+
 def baseline_signals(coverage: Column, anomalies: Column, destinations: Column, ports: Column) -> Column:
     """The findings of a baseline report. Only the rows that the report lists are counted."""
     destination_points = F.least(NEW_DESTINATION_POINTS * F.size(destinations), F.lit(NEW_DESTINATIONS_MAX_POINTS))

@@ -14,7 +14,7 @@ BUCKET_SECONDS = SLICE_WIDTH // SECOND
 COLLECTOR_BUCKET_SECONDS = 30
 
 
-def bits_per_second(size: Column, seconds: int = BUCKET_SECONDS) -> Column:
+def bits_per_second(size: Column, seconds: Column | int = BUCKET_SECONDS) -> Column:
     return size * 8.0 / seconds
 
 

@@ -51,9 +51,10 @@ def exporter_activity(flows: DataFrame, known: DataFrame | None = None) -> DataF
 
 
 def exporter_silences(activity: DataFrame, as_of: datetime) -> DataFrame:
-    """The gaps between spans of activity. One that still lasts at `as_of` has a null `resumed_at`."""
+    """The gaps between the spans of activity begun by `as_of`. One that still lasts has a null `resumed_at`."""
     next_start = F.lead("span_start").over(Window.partitionBy("sampler_address").orderBy("span_start"))
-    gaps = activity.select("sampler_address", F.col("span_end").alias("silent_from"), next_start.alias("resumed_at"))
+    begun = activity.where(F.col("span_start") <= instant(as_of))
+    gaps = begun.select("sampler_address", F.col("span_end").alias("silent_from"), next_start.alias("resumed_at"))
     silences = gaps.where(F.col("resumed_at").isNotNull() | (F.col("silent_from") < instant(as_of - HEALTH_WINDOW)))
     until = F.coalesce("resumed_at", instant(as_of))
     return silences.withColumn("silent_seconds", F.unix_seconds(until) - F.unix_seconds("silent_from"))

@@ -1,4 +1,7 @@
-"""Top lists over flow records. Each sums first, keeps the first rows, and only then looks up their names."""
+"""Top lists over flow records. Each sums first, keeps the first rows, and only then looks up their names.
+
+Rows that were summed beforehand serve as well as records. With `per`, there is one list for each value of that column.
+"""
 
 from collections.abc import Sequence
 
@@ -15,36 +18,40 @@ _OWNER = ("asn", "as_name", "country_code", "reverse_dns")
 _BYTES_AND_FLOWS = ("bytes", "flows")
 
 
-def top_talkers(flows: DataFrame, directory: Directory, limit: int = 10, prefer_owner: bool = False) -> DataFrame:
+def top_talkers(
+    flows: DataFrame, directory: Directory, limit: int = 10, prefer_owner: bool = False, per: str | None = None
+) -> DataFrame:
     """The sources that sent the most bytes, named from the inventory or, if preferred, by their owner."""
     name = "org_or_name" if prefer_owner else "name"
-    return _top_list(flows, directory, ["src_addr"], MEASURES, limit, src=[name, "device_type"])
+    return _top_list(flows, directory, ["src_addr"], MEASURES, limit, per, src=[name, "device_type"])
 
 
-def top_destinations(flows: DataFrame, directory: Directory, limit: int = 10) -> DataFrame:
+def top_destinations(flows: DataFrame, directory: Directory, limit: int = 10, per: str | None = None) -> DataFrame:
     """The destinations that received the most bytes, with their owners."""
-    return _top_list(flows, directory, ["dst_addr"], MEASURES, limit, dst=["org_or_name", "device_type", *_OWNER])
+    return _top_list(flows, directory, ["dst_addr"], MEASURES, limit, per, dst=["org_or_name", "device_type", *_OWNER])
 
 
-def top_conversations(flows: DataFrame, directory: Directory, limit: int = 10) -> DataFrame:
+def top_conversations(flows: DataFrame, directory: Directory, limit: int = 10, per: str | None = None) -> DataFrame:
     """The largest one-way conversations."""
-    return _top_pairs(flows, directory, CONVERSATION, MEASURES, limit)
+    return _top_pairs(flows, directory, CONVERSATION, MEASURES, limit, per)
 
 
-def large_outbound(flows: DataFrame, directory: Directory, limit: int = 10) -> DataFrame:
+def large_outbound(flows: DataFrame, directory: Directory, limit: int = 10, per: str | None = None) -> DataFrame:
     """The largest transfers from internal devices to outside hosts."""
-    return top_conversations(flows.where(is_outbound()), directory, limit)
+    return top_conversations(flows.where(is_outbound()), directory, limit, per)
 
 
-def nonstandard_ports(flows: DataFrame, directory: Directory, limit: int = 10) -> DataFrame:
+def nonstandard_ports(flows: DataFrame, directory: Directory, limit: int = 10, per: str | None = None) -> DataFrame:
     """The largest outbound conversations on ports other than those of web, DNS, time and SSH."""
-    return _top_pairs(flows.where(is_nonstandard()), directory, CONVERSATION, _BYTES_AND_FLOWS, limit)
+    return _top_pairs(flows.where(is_nonstandard()), directory, CONVERSATION, _BYTES_AND_FLOWS, limit, per)
 
 
-def ssh_activity(flows: DataFrame, directory: Directory, limit: int = 10, merge_protocols: bool = False) -> DataFrame:
+def ssh_activity(
+    flows: DataFrame, directory: Directory, limit: int = 10, merge_protocols: bool = False, per: str | None = None
+) -> DataFrame:
     """The largest connections with port 22 at either end."""
     key = ["src_addr", "dst_addr", *([] if merge_protocols else ["proto"]), "src_port", "dst_port"]
-    return _top_pairs(flows.where(is_ssh()), directory, key, _BYTES_AND_FLOWS, limit)
+    return _top_pairs(flows.where(is_ssh()), directory, key, _BYTES_AND_FLOWS, limit, per)
 
 
 def top_internal_sources(flows: DataFrame, directory: Directory, limit: int = 20) -> DataFrame:
@@ -69,16 +76,16 @@ def quic_by_device(flows: DataFrame, directory: Directory, limit: int = 25) -> D
     return _top_list(quic, directory, ["src_addr"], _BYTES_AND_FLOWS, limit, src=["name"])
 
 
-def top_ports(flows: DataFrame, limit: int = 10) -> DataFrame:
+def top_ports(flows: DataFrame, limit: int = 10, per: str | None = None) -> DataFrame:
     """The destination ports that received the most bytes, with the exact numbers of hosts that use them.
 
     Replies scatter over all ephemeral ports, so hosts are counted in a second pass, for the winners only.
     """
-    key = ["proto", "dst_port"]
-    winners = top(traffic_totals(flows, *key), largest("bytes", *key), limit)
-    their_flows = flows.select(*key, "src_addr", "dst_addr").join(F.broadcast(winners), key)
+    key = [*filter(None, [per]), "proto", "dst_port"]
+    winners = _largest(flows, ["proto", "dst_port"], MEASURES, limit, per)
+    their_flows = flows.select(*key, "src_addr", "dst_addr").join(winners if per else F.broadcast(winners), key)
     hosts = F.count_distinct("src_addr").alias("sources"), F.count_distinct("dst_addr").alias("destinations")
-    return _in_rank_order(their_flows.groupBy(*key, "rank_no", *MEASURES).agg(*hosts), limit)
+    return _in_rank_order(their_flows.groupBy(*key, "rank_no", *MEASURES).agg(*hosts), limit, per)
 
 
 def recent_flows(flows: DataFrame, directory: Directory, limit: int = 50) -> DataFrame:
@@ -120,9 +127,9 @@ def device_top_conversations(flows: DataFrame, directory: Directory, limit: int
 
 
 def _top_pairs(
-    flows: DataFrame, directory: Directory, key: Sequence[str], measures: Sequence[str], limit: int
+    flows: DataFrame, directory: Directory, key: Sequence[str], measures: Sequence[str], limit: int, per: str | None
 ) -> DataFrame:
-    return _top_list(flows, directory, key, measures, limit, src=["org_or_name"], dst=["org_or_name", *_OWNER])
+    return _top_list(flows, directory, key, measures, limit, per, src=["org_or_name"], dst=["org_or_name", *_OWNER])
 
 
 def _top_list(
@@ -131,12 +138,22 @@ def _top_list(
     key: Sequence[str],
     measures: Sequence[str],
     limit: int,
+    per: str | None = None,
     by: str = "bytes",
     **labels_by_end: Sequence[str],
 ) -> DataFrame:
     """The `limit` largest keys as: key, rank, labels, measures."""
-    ranked = top(traffic_totals(rows, *key), largest(by, *key), limit).select(*key, "rank_no", *measures)
-    return _in_rank_order(_named(ranked, directory, **labels_by_end), limit)
+    ranked = _largest(rows, key, measures, limit, per, by)
+    return _in_rank_order(_named(ranked, directory, **labels_by_end), limit, per)
+
+
+def _largest(
+    rows: DataFrame, key: Sequence[str], measures: Sequence[str], limit: int, per: str | None, by: str = "bytes"
+) -> DataFrame:
+    columns, order = [*filter(None, [per]), *key], largest(by, *key)
+    totals = traffic_totals(rows, *columns)
+    ranked = top_per_group(totals, per, order, limit) if per else top(totals, order, limit)
+    return ranked.select(*columns, "rank_no", *measures)
 
 
 def _named(rows: DataFrame, directory: Directory, **labels_by_end: Sequence[str]) -> DataFrame:
@@ -145,6 +162,6 @@ def _named(rows: DataFrame, directory: Directory, **labels_by_end: Sequence[str]
     return directory.label(rows, after="rank_no", **labels_by_end).withColumnsRenamed(shown_as)
 
 
-def _in_rank_order(rows: DataFrame, limit: int) -> DataFrame:
-    """Restore the order after a join. Repeating the limit spares Spark a range shuffle for these few rows."""
-    return rows.orderBy("rank_no").limit(limit)
+def _in_rank_order(rows: DataFrame, limit: int, per: str | None = None) -> DataFrame:
+    """Restore one list's order after a join. Repeating the limit spares Spark a range shuffle for these few rows."""
+    return rows if per else rows.orderBy("rank_no").limit(limit)

@@ -4,8 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from netweir.functions.times import instant
 from netweir.operators.dns import correlate_dns, destination_label
-from netweir.operators.frames import time_window
+from netweir.operators.frames import device_scope, time_window
 from netweir.operators.health import HEALTH_WINDOW, table_counts
 from netweir.operators.inventory import inventory_current
 from netweir.operators.labels import DEVICE_LABELS, enrich_inventory, enrich_ownership
@@ -15,7 +16,7 @@ from netweir.operators.toplists import endpoint_totals
 from netweir.plans import watch
 from netweir.plans.snapshot import StoreSnapshot
 from netweir.sources.store import Store
-from netweir.timerange import ALL_TIME, TimeRange
+from netweir.timerange import ALL_TIME, HOUR, TimeRange, round_down
 
 # The objects that a deployment check looks at, and the column that tells how recent each is.
 CHECKED_OBJECTS = {
@@ -27,15 +28,22 @@ CHECKED_OBJECTS = {
 }
 
 
-def register_views(store: Store, as_of: datetime, received: TimeRange = ALL_TIME) -> list[str]:
-    """Register every table and view as a temporary view, and return their names. No data is touched.
+def register_views(
+    store: Store, as_of: datetime, received: TimeRange = ALL_TIME, source: str | None = None
+) -> list[str]:
+    """Register every table and view as a temporary view, and return their names. No data is changed.
 
     A table that was never written is empty. The views show the store as it is now; call again to move them on.
-    `received` narrows `flows` and the three labelled views of it, which a filter on `flows_with_dns` cannot do cheaply.
+    `received` and a `source` address narrow `flows` and its three labelled views, and with them the DNS events that
+    are read, which a filter on `flows_with_dns` cannot do.
     """
     snapshot = StoreSnapshot(store, as_of)
     tables = {name: version.scan() for name, version in snapshot.versions.items() if name != "flows"}
     flows = time_window(snapshot.versions["flows"].during(received).scan(), received)
+    if source is not None:
+        flows = device_scope(flows, source, ends=("src",))
+    with_dns = correlate_dns(flows, snapshot.dns_events, received=received, source=source)
+    running_hour = instant(round_down(snapshot.as_of, HOUR)).alias("bucket_start")
     devices, directory = snapshot.devices, snapshot.directory
     live = snapshot.flows(TimeRange.after(snapshot.as_of - HEALTH_WINDOW))
     views = {
@@ -45,16 +53,14 @@ def register_views(store: Store, as_of: datetime, received: TimeRange = ALL_TIME
         "ownership_current": ownership_current(snapshot.ownership),
         "flows_with_devices": enrich_inventory(flows, devices),
         "flows_with_owners": enrich_ownership(flows, directory, DEVICE_LABELS),
-        "flows_with_dns": destination_label(
-            enrich_ownership(correlate_dns(flows, snapshot.dns_events), directory, DEVICE_LABELS)
-        ),
+        "flows_with_dns": destination_label(enrich_ownership(with_dns, directory, DEVICE_LABELS)),
         **{f"device_rollup_{grain.name}": device_rollup(snapshot.rollup(grain), devices) for grain in DIRECTED_GRAINS},
-        "conversations": conversation_view(snapshot.versions[CONVERSATIONS.table].read()),
+        "conversation_view": conversation_view(snapshot.versions[CONVERSATIONS.table].read()),
         "top_talkers_15m": endpoint_totals(live, devices, "src").orderBy("bytes", ascending=False),
         "top_destinations_15m": endpoint_totals(live, devices, "dst").orderBy("bytes", ascending=False),
         "hourly_baseline": watch.hourly_baseline(snapshot),
         "daily_baseline": watch.daily_baseline(snapshot),
-        "current_vs_baseline": watch.current_vs_baseline(snapshot),
+        "current_vs_baseline": watch.current_vs_baseline(snapshot).select(running_hour, "*"),
         "new_ports": watch.new_ports(snapshot),
         "new_external_destinations": watch.new_external_destinations(snapshot),
     }

@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass
 from datetime import datetime
 from uuid import uuid4
 
+from netweir.plans.maintenance import stored_paths
 from netweir.plans.refresh import refresh_rollups, stored_rollup_summary
 from netweir.plans.reports import baseline_report, flow_report
 from netweir.plans.snapshot import StoreSnapshot
@@ -28,6 +29,8 @@ class StageReport:
     # The stage's own status, 'failed' if it raised an error, or 'skipped' after an earlier stage failed.
     status: str
     details: dict
+    # The folders that the stage took out of the tables. They stay on disk until the store's owner removes them.
+    awaiting_removal: tuple[str, ...] = ()
 
 
 class CycleFailed(RuntimeError):
@@ -50,7 +53,7 @@ def run_cycle(landing: Landing, store: Store, as_of: datetime) -> list[StageRepo
         "rollups": lambda: _refresh(store, as_of),
         "reports": lambda: _write_reports(store, as_of),
     }
-    reports = []
+    reports, paths = [], stored_paths(store)
     for stage, run in stages.items():
         try:
             details = run()
@@ -58,7 +61,8 @@ def run_cycle(landing: Landing, store: Store, as_of: datetime) -> list[StageRepo
             reports.append(StageReport(stage, "failed", {"error": str(error)}))
             reports += [StageReport(later, "skipped", {}) for later in list(stages)[len(reports) :]]
             raise CycleFailed(stage, reports) from error
-        reports.append(StageReport(stage, details.pop("status", "ok"), details))
+        before, paths = paths, stored_paths(store)
+        reports.append(StageReport(stage, details.pop("status", "ok"), details, tuple(sorted(before - paths))))
         log.info("%s", reports[-1])
     return reports
 

@@ -20,7 +20,7 @@ from netweir.plans import watch
 from netweir.plans.snapshot import Snapshot
 from netweir.session import cached, concurrently
 from netweir.sources.exports import result_export
-from netweir.timerange import HOUR, TimeRange
+from netweir.timerange import ALL_TIME, HOUR, TimeRange
 
 Panels = dict[str, DataFrame]
 
@@ -81,6 +81,7 @@ def device_dashboard(snapshot: Snapshot, window: TimeRange, path: str, device: s
 
 def health_dashboard(snapshot: Snapshot, window: TimeRange, path: str) -> Panels:
     """Whether flows, exporters, the inventory and the rollups are up to date. `status` is the one-row verdict."""
+    snapshot = snapshot.with_rollups({**dict.fromkeys(DIRECTED_GRAINS, ALL_TIME), CONVERSATIONS: window})
     as_of = snapshot.as_of
     ingest = watch.pipeline_health(snapshot)
     inventory = health.inventory_health(inventory_current(snapshot.inventory), as_of).select(F.struct("*")).scalar()
@@ -100,6 +101,7 @@ def health_dashboard(snapshot: Snapshot, window: TimeRange, path: str) -> Panels
 
 def wallboard_dashboard(snapshot: Snapshot, window: TimeRange, path: str) -> Panels:
     """Rates, trend and mixes from the two five-minute rollups. `status` is the newest bucket and its freshness."""
+    snapshot = snapshot.with_rollups(dict.fromkeys(SPREAD_GRAINS, window | TimeRange(start=snapshot.as_of - HOUR)))
     five_minute, conversations = (snapshot.rollup(grain, window) for grain in SPREAD_GRAINS)
     newest = (_newest_rows(snapshot, grain) for grain in SPREAD_GRAINS)
     panels = {

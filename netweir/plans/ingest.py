@@ -8,6 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netweir.functions.numbers import total
+from netweir.operators.copies import flows_counted_once
 from netweir.operators.decode import accepted_flows, flow_decode, rejected_messages
 from netweir.operators.dns import dns_normalize
 from netweir.session import cached, concurrently
@@ -53,17 +55,23 @@ def import_tables(landing: Landing, store: Store, as_of: datetime, names: Iterab
     """Copy existing tables into the store, each only once, and return the names of those that the folder has."""
 
     def copy(name: str) -> None:
-        once = {f"import:{landing.path}": 1}
-        if name == "dns_events":
-            load_dns_log(landing.read(name), store, as_of, once)
-        else:
-            store.table(name).append(landing.read(name), once)
+        rows = dns_normalize(landing.read(name), as_of) if name == "dns_events" else landing.read(name)
+        store.table(name).append(rows, {f"import:{landing.path}": 1}, in_time_order=False)
 
     present = [name for name in names if landing.has(name)]
     concurrently(store.spark, (partial(copy, name) for name in present))
     return present
 
 
+def count_flows_once(flows: DataFrame, store: Store) -> dict[str, int]:
+    """Make `flows_counted_once` hold one row per record of `flows`, and tell what had been counted more than once."""
+    table, surplus = store.table("flows_counted_once"), F.col("copies") - 1
+    table.replace(table.current(), flows_counted_once(flows))
+    records = table.read().withColumns({"repeated_rows": surplus, "repeated_bytes": surplus * F.col("bytes")})
+    repeats = (total(name).alias(name) for name in ("repeated_rows", "repeated_bytes"))
+    return records.agg(F.count("*").alias("records"), *repeats).first().asDict()
+
+
 def export_flows(store: Store, since: datetime, until: datetime, path: str) -> DataFrame:
     """Write the flows received from `since` up to but not including `until` as JSON lines, and read them back."""
     return result_export(store.table("flows").read(TimeRange.between(since, until)), path)

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from netweir.operators.frames import time_window
 from netweir.operators.versions import latest_version
 from netweir.session import concurrently
 from netweir.sources.store import TABLES, Store
@@ -38,19 +39,52 @@ def merge_small_writes(table: Table, tolerated: int = 8) -> None:
         table.replace(scattered, scattered.read())
 
 
+def merge_increments(table: Table, per_tier: int = 8) -> None:
+    """Merge a date's increments whenever `per_tier` of one tier have gathered.
+
+    So a date with n increments has about log n folders, and each row is rewritten about log n times.
+    """
+    current = table.current()
+    tiers = current.increments
+    gathered = Counter(zip(current.only(tiers).dates, tiers.values()))
+    if full := [(tier, day) for (day, tier), folders in gathered.items() if folders >= per_tier]:
+        highest = max(full)[0]
+        up_to_highest = current.only(folder for folder, tier in tiers.items() if tier <= highest)
+        table.merge(up_to_highest.on({day for tier, day in full if tier == highest}))
+
+
+def settle(table: Table) -> None:
+    """Rewrite in one piece the dates that have increments, so that reading them needs no merging any more."""
+    current = table.current()
+    if unmerged := current.unmerged_dates:
+        table.replace(current.on(unmerged), current.on(unmerged).read())
+
+
+def live_range(as_of: datetime, days: int) -> TimeRange:
+    """The times that, in whole seconds, lie less than `days` before `as_of`."""
+    return TimeRange(start=round_down(as_of - days * DAY, SECOND) + SECOND)
+
+
 def expire(table: Table, as_of: datetime, days: int | None = None) -> bool:
     """Take out the rows whose time, in whole seconds, lies `days` or more before `as_of`; True if there were any.
 
     Dates that are over are let go without being read. Only the date on the boundary is rewritten.
     """
-    days = table.spec.retention_days if days is None else days
-    live = TimeRange(start=round_down(as_of - days * DAY, SECOND) + SECOND)
+    current = table.current()
+    if not current.folders:
+        return False
+    live = live_range(as_of, table.spec.retention_days if days is None else days)
     dead = TimeRange(end=live.start)
-    old = table.current().during(dead)
-    if not old.folders or (old == old.during(live) and old.read(dead).isEmpty()):
+    if column := table.spec.expires_by:
+        old = current.holding(lambda rows: time_window(rows, dead, column))
+        kept, is_due = time_window(old.read(), live, column), bool(old.folders)
+    else:
+        old = current.during(dead)
+        kept, is_due = old.read(live), old.folders and (old != old.during(live) or not old.read(dead).isEmpty())
+    if not is_due:
         return False
     horizon = max(epoch_seconds(live.start), old.marks.get(_EXPIRED_BEFORE, 0))
-    table.replace(old, old.read(live), marks={_EXPIRED_BEFORE: horizon})
+    table.replace(old, kept, marks={_EXPIRED_BEFORE: horizon})
     return True
 
 
@@ -60,6 +94,11 @@ def retention_sweep(store: Store, as_of: datetime) -> dict[str, bool]:
     return dict(zip(names, concurrently(store.spark, (partial(expire, store.table(name), as_of) for name in names))))
 
 
+def stored_paths(store: Store) -> set[str]:
+    """The folders that the tables consist of. Those that a job takes out of this set await removal."""
+    return {f"{table.path}/{folder}" for table in map(store.table, TABLES) for folder in table.current().folders}
+
+
 def expired_before(version: Version) -> datetime | None:
     """The time before which `expire` has taken rows out of this table, if it ever has."""
     return EPOCH + version.marks[_EXPIRED_BEFORE] * SECOND if _EXPIRED_BEFORE in version.marks else None

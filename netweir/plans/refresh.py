@@ -3,8 +3,10 @@
 Rollups outlive the flows they come from, so a bucket whose flows have expired, wholly or in part, is never touched.
 """
 
-from datetime import timedelta
-from functools import partial
+import operator
+from collections.abc import Mapping
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -12,8 +14,20 @@ from netweir.functions.times import instant
 from netweir.operators.frames import time_window
 from netweir.operators.health import rollup_summary
 from netweir.operators.labels import Directory
-from netweir.operators.rollups import CONVERSATIONS, DAILY, FIVE_MINUTES, GRAINS, HOURLY, Grain, label_rollup, rollup
-from netweir.plans.snapshot import Snapshot
+from netweir.operators.rollups import (
+    CONVERSATIONS,
+    DAILY,
+    FIVE_MINUTES,
+    GRAINS,
+    HOURLY,
+    Grain,
+    by_family,
+    label_rollup,
+    rollup,
+    sibling_rollups,
+)
+from netweir.plans.maintenance import expire, live_range
+from netweir.plans.snapshot import Snapshot, StoreSnapshot
 from netweir.session import concurrently
 from netweir.sources.store import Store
 from netweir.timerange import ALL_TIME, DAY, HOUR, TimeRange, round_down, round_up
@@ -37,21 +51,36 @@ def refresh_rollups(
         lookbacks[DAILY] = daily_days * DAY
     so_far = TimeRange.through(source.as_of)
     names = Directory(time_window(source.inventory, so_far, "updated_at"))
+    buckets = {grain: TimeRange(round_down(source.as_of - back, grain.width)) for grain, back in lookbacks.items()}
+    buckets |= {grain: ALL_TIME for grain in lookbacks if not store.table(grain.table).current().number}
+    _recompute(source, store, names, buckets, so_far)
 
-    def refresh(grain: Grain, lookback: timedelta) -> None:
-        exists = store.table(grain.table).current().number > 0
-        recent = TimeRange(start=round_down(source.as_of - lookback, grain.width)) if exists else ALL_TIME
-        _recompute(source, store, names, grain, recent, so_far)
 
-    concurrently(store.spark, (partial(refresh, grain, lookback) for grain, lookback in lookbacks.items()))
+def refresh_after_expiry(store: Store, as_of: datetime, retention_days: int | None = None, **lookbacks) -> None:
+    """Expire the stored flows, then `refresh_rollups` from those that are left, never reaching into expired time."""
+    flows = store.table("flows")
+    days = flows.spec.retention_days if retention_days is None else retention_days
+    expire(flows, as_of, days)
+    source = StoreSnapshot(store, as_of)
+    source.complete_from = (live_range(as_of, days) & TimeRange(start=source.complete_from)).start
+    refresh_rollups(source, store, **lookbacks)
 
 
 def rebuild_rollups(source: Snapshot, store: Store) -> None:
     """Recompute all four rollups from every flow on hand, as after an import."""
-    names = source.devices
-    concurrently(
-        store.spark, (partial(_recompute, source, store, names, grain, ALL_TIME, ALL_TIME) for grain in GRAINS)
-    )
+    _recompute(source, store, source.devices, dict.fromkeys(GRAINS, ALL_TIME), ALL_TIME)
+
+
+def append_conversations(source: Snapshot, store: Store, since: datetime | None = None) -> None:
+    """Append a new version of the conversation buckets from `since` on, for a store in which nothing is replaced.
+
+    Read such a table through `conversation_view`, which shows each key's newest version, or compact it.
+    """
+    recent, so_far = TimeRange(start=since), TimeRange.through(source.as_of)
+    names = Directory(time_window(source.inventory, so_far, "updated_at"))
+    sums = rollup(source.flows(recent & so_far), CONVERSATIONS, recent & CONVERSATIONS.buckets_as_of(source.as_of))
+    rows = label_rollup(sums, CONVERSATIONS, names).withColumn("updated_at", instant(source.as_of))
+    store.table(CONVERSATIONS.table).append(rows, in_time_order=False)
 
 
 def stored_rollup_summary(store: Store, *by: str) -> DataFrame:
@@ -60,16 +89,23 @@ def stored_rollup_summary(store: Store, *by: str) -> DataFrame:
 
 
 def _recompute(
-    source: Snapshot, store: Store, names: Directory, grain: Grain, buckets: TimeRange, received: TimeRange
+    source: Snapshot, store: Store, names: Directory, buckets: Mapping[Grain, TimeRange], received: TimeRange
 ) -> None:
-    if source.complete_from:
-        buckets &= TimeRange(start=round_up(source.complete_from, grain.width))
-    sums = rollup(source.flows(buckets & received), grain, buckets & grain.buckets_as_of(source.as_of))
-    rows = label_rollup(sums, grain, names).withColumn("updated_at", instant(source.as_of))
-
-    table = store.table(grain.table)
-    outdated = table.current().during(buckets)
-    if buckets.start:
-        # Dates are replaced whole, so the first one brings its earlier buckets along unchanged.
-        rows = rows.unionByName(outdated.read(TimeRange(end=buckets.start)))
-    table.replace(outdated, rows)
+    """Replace these buckets of each rollup. The flows are read once for each family of grains."""
+    if intact := source.complete_from:
+        buckets = {grain: wanted & TimeRange(start=round_up(intact, grain.width)) for grain, wanted in buckets.items()}
+    outdated = {grain: store.table(grain.table).current().during(wanted) for grain, wanted in buckets.items()}
+
+    def replace(grain: Grain, sums: DataFrame) -> None:
+        rows = label_rollup(sums, grain, names).withColumn("updated_at", instant(source.as_of))
+        if start := buckets[grain].start:
+            # Dates are replaced whole, so the first one brings its earlier buckets along unchanged.
+            rows = rows.unionByName(outdated[grain].read(TimeRange(end=start)))
+        store.table(grain.table).replace(outdated[grain], rows)
+
+    def recompute(family: dict[Grain, TimeRange]) -> None:
+        flows = source.flows(reduce(operator.or_, family.values()) & received)
+        counted = {grain: wanted & grain.buckets_as_of(source.as_of) for grain, wanted in family.items()}
+        concurrently(store.spark, (partial(replace, *built) for built in sibling_rollups(flows, counted).items()))
+
+    concurrently(store.spark, (partial(recompute, family) for family in by_family(buckets)))

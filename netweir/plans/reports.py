@@ -1,6 +1,7 @@
 """The two reports. A report is a DataFrame of one nested row, which `result_export` writes as one JSON document.
 
 Each section is a subquery of that row, so Spark computes the sections side by side and scores them in one plan.
+The sections start from sums that are made once, and not from the flows.
 """
 
 from datetime import datetime
@@ -8,16 +9,21 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netweir.functions.times import instant
+from netweir.functions.times import instant, local_date, local_midnight, local_text, or_epoch
+from netweir.functions.traffic import is_ssh
 from netweir.operators import scoring, toplists
 from netweir.operators.baselines import MATURE_BUCKETS, baseline_ranking, volume_anomalies
-from netweir.operators.frames import with_readable_sizes
-from netweir.operators.health import flow_overview, rollup_summary
+from netweir.operators.frames import CONVERSATION, with_readable_sizes
+from netweir.operators.health import HEALTH_WINDOW, overview_of_sums, rollup_summary
+from netweir.operators.labels import Directory
 from netweir.operators.novelty import recent_buckets, top_novelties
 from netweir.operators.rollups import DIRECTED_GRAINS, FIVE_MINUTES
 from netweir.plans import watch
 from netweir.plans.snapshot import Snapshot
-from netweir.timerange import TimeRange
+from netweir.sources.exports import as_json
+from netweir.sources.scratch import materialize
+from netweir.sources.store import Store
+from netweir.timerange import ALL_TIME, SECOND, TICK, TimeRange
 
 BASELINE_LISTS = (
     "current_vs_baseline",
@@ -28,34 +34,79 @@ BASELINE_LISTS = (
 )
 
 
-def flow_report(snapshot: Snapshot, since: datetime, until: datetime, limit: int = 10) -> DataFrame:
+def flow_report(snapshot: Snapshot, since: datetime, until: datetime, limit: int = 10, zone: str = "UTC") -> DataFrame:
     """The traffic received from `since` up to but not including `until`, with ingest health and a risk score.
 
-    Ingest health is judged at the snapshot's time, whatever the window.
+    Ingest health is judged at the snapshot's time, whatever the window. The window is also shown in `zone`.
     """
     window = TimeRange.between(since, until)
-    flows, directory, as_of = snapshot.flows(window), snapshot.directory, snapshot.as_of
+    sums = _summed(snapshot.flows(window))
     sections = {
-        "window": _record(since=instant(since), until=instant(until)),
-        "parameters": _record(as_of=instant(as_of), limit=F.lit(limit)),
-        "summary": _only_row(flow_overview(flows, window)),
+        **_window_sections(instant(since), instant(until), instant(snapshot.as_of), limit, zone),
+        "summary": _only_row(overview_of_sums(sums, F.lit((window.end - window.start) // SECOND))),
         "pipeline_health": _only_row(watch.pipeline_health(snapshot)),
-        "top_talkers": _listed(toplists.top_talkers(flows, directory, limit)),
-        "top_destinations": _listed(toplists.top_destinations(flows, directory, limit)),
-        "top_conversations": _listed(toplists.top_conversations(flows, directory, limit)),
-        "top_ports": _listed(toplists.top_ports(flows, limit)),
-        "large_outbound": _listed(toplists.large_outbound(flows, directory, limit)),
-        "nonstandard_ports": _listed(toplists.nonstandard_ports(flows, directory, limit)),
-        "ssh_activity": _listed(toplists.ssh_activity(flows, directory, limit)),
+        **{name: _listed(rows) for name, rows in _flow_lists(sums, snapshot.directory, limit).items()},
     }
-    signals = scoring.flow_signals(*map(F.col, ("summary", "pipeline_health", "large_outbound")))
-    notes = scoring.flow_observations(*map(F.col, ("summary", "nonstandard_ports", "ssh_activity")))
-    return _document(snapshot, sections, F.concat(signals, notes))
+    return _document(snapshot, sections, _flow_findings())
+
+
+def daily_reports(snapshot: Snapshot, zone: str, limit: int = 10, received: TimeRange = ALL_TIME) -> DataFrame:
+    """The `flow_report` of each `report_date` in `zone` that has a flow, as it would have been at the end of that day.
+
+    The last day ends at the snapshot's time. All days are computed together, from one sum of the flows.
+    """
+    day, as_of = F.col("report_date"), instant(snapshot.as_of)
+    since, until = local_midnight(day, zone), F.least(local_midnight(day + 1, zone), as_of)
+    flows = snapshot.flows(received & TimeRange(end=snapshot.as_of))
+    flows = flows.withColumn("report_date", local_date("received_at", zone))
+    sums = _summed(flows, "report_date")
+
+    overviews = overview_of_sums(sums, F.unix_seconds(until) - F.unix_seconds(since), "report_date")
+    days = overviews.select(day, F.struct(*overviews.columns[1:]).alias("summary"))
+    # Just after midnight, the last minutes of the day before still count as recent for the running day.
+    candidates = flows.withColumn("report_date", F.explode(F.array_distinct(F.array(day, local_date(as_of, zone)))))
+    age = F.unix_micros(until) - F.unix_micros("received_at")
+    recent = candidates.where(age < HEALTH_WINDOW // TICK).groupBy(day)
+    counts = {"recent_rows": F.count("*"), "exporter_count": F.count_distinct("sampler_address")}
+    days = days.join(recent.agg(*(count.alias(name) for name, count in counts.items())), "report_date", "left")
+    lists = _flow_lists(sums, snapshot.directory, limit, per="report_date")
+    for name, rows in lists.items():
+        days = days.join(_gathered(rows, "rank_no", "report_date").toDF("report_date", name), "report_date", "left")
+
+    newest = F.col("summary.last_seen")
+    health = _record(
+        checked_at=until,
+        **{name: F.coalesce(name, F.lit(0)) for name in counts},
+        latest_flow_received_at=or_epoch(F.when(F.col("recent_rows") > 0, newest)),
+        ingest_lag_seconds=F.unix_seconds(until) - F.unix_seconds(newest),
+    )
+    sections = {
+        **_window_sections(since, until, until, limit, zone),
+        "summary": F.col("summary"),
+        "pipeline_health": health,
+        **{name: F.coalesce(name, F.array()) for name in lists},
+    }
+    return _scored(days.select(day, *(value.alias(name) for name, value in sections.items())), _flow_findings())
+
+
+def archive_daily_reports(snapshot: Snapshot, store: Store, zone: str, since: datetime | None = None) -> DataFrame:
+    """Keep the `daily_reports` in the store, one JSON document per zone and date, and return the zone's as read back.
+
+    Days that began before `since`, or whose flows have partly expired, keep the documents they have.
+    """
+    received = TimeRange(start=since) & TimeRange(start=snapshot.complete_from)
+    reports = daily_reports(snapshot, zone, received=received).where(received.holds(F.col("window.since")))
+    new = materialize(reports.select(F.lit(zone).alias("zone"), "report_date", as_json().alias("document")))
+    table = store.table("daily_reports")
+    current = table.current()
+    table.replace(current, current.read().join(new, ["zone", "report_date"], "left_anti").unionByName(new))
+    archived = table.read().where(F.col("zone") == zone)
+    return archived.select(F.inline(F.array(F.from_json("document", reports.schema))))
 
 
 def baseline_report(snapshot: Snapshot, limit: int = 10, min_buckets: int = MATURE_BUCKETS) -> DataFrame:
     """What is unusual at the snapshot's time, with a risk score. It reads the 5m, hourly and daily rollups only."""
-    as_of = snapshot.as_of
+    snapshot, as_of = snapshot.with_rollups(dict.fromkeys(DIRECTED_GRAINS, ALL_TIME)), snapshot.as_of
     compared = watch.current_vs_baseline(snapshot)
     last_hour = snapshot.traffic(FIVE_MINUTES, recent_buckets(as_of))
     rollups = {grain.name: snapshot.rollup(grain) for grain in DIRECTED_GRAINS}
@@ -76,9 +127,47 @@ def baseline_report(snapshot: Snapshot, limit: int = 10, min_buckets: int = MATU
     return _document(snapshot, sections, scoring.baseline_signals(*judged))
 
 
+def _summed(flows: DataFrame, *by: str) -> DataFrame:
+    """The flows summed once, by all that any section of a flow report tells apart."""
+    ssh_port = F.when(is_ssh(), F.col("src_port")).otherwise(0).alias("src_port")
+    sums = F.sum("bytes").alias("bytes"), F.sum("packets").alias("packets"), F.count("*").alias("flows")
+    seen = F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen")
+    return materialize(flows.groupBy(*by, *CONVERSATION, ssh_port, "sampler_address").agg(*sums, *seen))
+
+
+def _window_sections(since: Column, until: Column, as_of: Column, limit: int, zone: str) -> dict[str, Column]:
+    return {
+        "window": _record(since=since, until=until),
+        "local_window": _record(zone=F.lit(zone), since=local_text(since, zone), until=local_text(until, zone)),
+        "parameters": _record(as_of=as_of, limit=F.lit(limit)),
+    }
+
+
+def _flow_lists(sums: DataFrame, directory: Directory, limit: int, per: str | None = None) -> dict[str, DataFrame]:
+    return {
+        "top_talkers": toplists.top_talkers(sums, directory, limit, per=per),
+        "top_destinations": toplists.top_destinations(sums, directory, limit, per),
+        "top_conversations": toplists.top_conversations(sums, directory, limit, per),
+        "top_ports": toplists.top_ports(sums, limit, per),
+        "large_outbound": toplists.large_outbound(sums, directory, limit, per),
+        "nonstandard_ports": toplists.nonstandard_ports(sums, directory, limit, per),
+        "ssh_activity": toplists.ssh_activity(sums, directory, limit, per=per),
+    }
+
+
+def _flow_findings() -> Column:
+    signals = scoring.flow_signals(*map(F.col, ("summary", "pipeline_health", "large_outbound")))
+    notes = scoring.flow_observations(*map(F.col, ("summary", "nonstandard_ports", "ssh_activity")))
+    return F.concat(signals, notes)
+
+
 def _document(snapshot: Snapshot, sections: dict[str, Column], findings: Column) -> DataFrame:
     row = snapshot.spark.range(1, numPartitions=1).select(*(value.alias(name) for name, value in sections.items()))
-    return row.withColumn("findings", findings).withColumn("risk_score", scoring.risk_score(F.col("findings")))
+    return _scored(row, findings)
+
+
+def _scored(documents: DataFrame, findings: Column) -> DataFrame:
+    return documents.withColumn("findings", findings).withColumn("risk_score", scoring.risk_score(F.col("findings")))
 
 
 def _record(**fields: Column) -> Column:
@@ -91,6 +180,10 @@ def _only_row(row: DataFrame) -> Column:
 
 def _listed(rows: DataFrame, order: str = "rank_no") -> Column:
     """A result of limited length as an array in the given order, with readable sizes."""
+    return _gathered(rows, order).scalar()
+
+
+def _gathered(rows: DataFrame, order: str, *by: str) -> DataFrame:
     shown = with_readable_sizes(rows)
-    entry = F.struct(order, *(name for name in shown.columns if name != order))
-    return shown.agg(F.sort_array(F.collect_list(entry))).scalar()
+    entry = F.struct(order, *(name for name in shown.columns if name not in (order, *by)))
+    return shown.groupBy(*by).agg(F.sort_array(F.collect_list(entry)))

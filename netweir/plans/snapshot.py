@@ -1,18 +1,22 @@
 """One unchanging state of all tables, so that every part of a report or dashboard sees the same data."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from copy import copy
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netweir.functions.times import hour_of_day
+from netweir.functions.times import hour_of_day, time_of
 from netweir.operators.dns import dns_normalize
 from netweir.operators.frames import time_window
 from netweir.operators.labels import Directory
-from netweir.operators.rollups import HOURLY, Grain, bucketed, combine
+from netweir.operators.rollups import HOURLY, Grain, bucketed, by_family, combine, sibling_rollups
 from netweir.plans.maintenance import expired_before
+from netweir.session import concurrently
 from netweir.sources.landing import Landing
 from netweir.sources.store import TABLES, Store
 from netweir.timerange import ALL_TIME, HOUR, TimeRange, midnight, utc
@@ -41,6 +45,10 @@ class Snapshot(ABC):
         """The same rollup for callers that only sum it further, and so do not need one row per key."""
         return self.rollup(grain, buckets)
 
+    def with_rollups(self, buckets: Mapping[Grain, TimeRange]) -> Self:
+        """The same data, with these ranges of rollups at hand for a job that reads them several times."""
+        return self
+
     def traffic_at_hour(self, hour: int) -> DataFrame:
         """The hourly `traffic` of this hour of the day, on every day."""
         return self.traffic(HOURLY).where(hour_of_day("bucket_start") == hour)
@@ -101,6 +109,7 @@ class LandingSnapshot(Snapshot):
         self.spark = landing.spark
         self.as_of = utc(as_of)
         self.landing = landing
+        self._built: dict[Grain, tuple[TimeRange, DataFrame]] = {}
 
     @cached_property
     def inventory(self) -> DataFrame:
@@ -122,7 +131,18 @@ class LandingSnapshot(Snapshot):
         return time_window(self._flows, received)
 
     def rollup(self, grain: Grain, buckets: TimeRange = ALL_TIME) -> DataFrame:
-        return combine(self.traffic(grain, buckets), grain)
+        return self._at_hand(grain, buckets) or combine(self.traffic(grain, buckets), grain)
 
     def traffic(self, grain: Grain, buckets: TimeRange = ALL_TIME) -> DataFrame:
-        return bucketed(self._flows, grain, buckets & grain.buckets_as_of(self.as_of))
+        return self._at_hand(grain, buckets) or bucketed(self._flows, grain, buckets & grain.buckets_as_of(self.as_of))
+
+    def with_rollups(self, buckets: Mapping[Grain, TimeRange]) -> Self:
+        counted = {grain: wanted & grain.buckets_as_of(self.as_of) for grain, wanted in buckets.items()}
+        built = concurrently(self.spark, (partial(sibling_rollups, self._flows, each) for each in by_family(counted)))
+        prepared = copy(self)
+        prepared._built = {grain: (buckets[grain], rows) for family in built for grain, rows in family.items()}
+        return prepared
+
+    def _at_hand(self, grain: Grain, buckets: TimeRange) -> DataFrame | None:
+        held, rows = self._built.get(grain, (None, None))
+        return rows.where(buckets.holds(time_of(rows, "bucket_start"))) if held and held & buckets == buckets else None

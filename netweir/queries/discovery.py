@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from netweir.models import device_types, forecast, outliers, peer_groups
-from netweir.operators import graphs, sessions, sketches
+from netweir.operators import graphs, probes, sessions, sketches
 from netweir.queries.inputs import AS_OF, landed, snapshot_of
 from netweir.sources.scratch import materialize
 from netweir.timerange import DAY, utc
@@ -19,6 +19,12 @@ def long_flow_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.long_flow_sessions(landed(spark, data_dir, "flows"))
 
 
+def inbound_probes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outside hosts whose attempts to connect to internal addresses got no reply, with their reach and owner."""
+    data = snapshot_of(spark, data_dir)
+    return probes.inbound_probes(data.flows(), data.owners)
+
+
 def service_host_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of internal hosts that each service links, directly or through others."""
     return graphs.service_host_groups(landed(spark, data_dir, "flows"))

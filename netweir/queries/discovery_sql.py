@@ -1,6 +1,6 @@
 """The discovery queries that have one right answer, restated in DuckDB's SQL."""
 
-from netweir.queries.shared_sql import statement
+from netweir.queries.shared_sql import owner, statement
 
 _SERIES = "sampler_address, src_addr, dst_addr, proto, src_port, dst_port"
 
@@ -38,3 +38,20 @@ APPROX_HEAVY_CONVERSATIONS_SQL = statement("""
     SELECT *, sum(estimated_bytes) OVER ()::BIGINT AS total_bytes
     FROM (SELECT src_addr, dst_addr, sum(bytes)::BIGINT AS estimated_bytes FROM flow GROUP BY ALL)
     QUALIFY total_bytes > 0 AND estimated_bytes::HUGEINT * 10000 >= total_bytes""")
+
+INBOUND_PROBES_SQL = statement(f"""
+    WITH attempts AS (
+        SELECT *, NOT EXISTS (
+            FROM flow reply
+            WHERE reply.proto = 'TCP' AND reply.src_addr = call.dst_addr AND reply.dst_addr = call.src_addr
+                AND reply.src_port = call.dst_port AND reply.dst_port = call.src_port
+                AND abs(epoch_us(reply.flow_start) - epoch_us(call.flow_start)) <= 60000000) AS ignored
+        FROM flow call WHERE proto = 'TCP' AND to_inside AND NOT from_inside AND tcp_flags & 18 = 2),
+    sources AS (
+        SELECT src_addr, count(*) AS attempts, count(*) FILTER (ignored) AS unanswered,
+            count(DISTINCT dst_addr) FILTER (ignored) AS targets, count(DISTINCT dst_port) FILTER (ignored) AS ports,
+            min(received_at) FILTER (ignored) AS first_seen, max(received_at) FILTER (ignored) AS last_seen
+        FROM attempts GROUP BY src_addr HAVING unanswered > 0)
+    SELECT src_addr, {owner("asn", "src_addr")} AS asn, {owner("as_name", "src_addr")} AS as_name,
+        {owner("country_code", "src_addr")} AS country_code, * EXCLUDE (src_addr)
+    FROM sources""")

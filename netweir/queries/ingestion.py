@@ -1,14 +1,17 @@
 """Loading and exporting flows and DNS events."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from netweir.operators.decode import flow_decode, rejected_messages
-from netweir.plans.ingest import export_flows, ingest_messages, load_dns_log
+from netweir.plans.ingest import count_flows_once, export_flows, ingest_messages, load_dns_log
 from netweir.queries.inputs import AS_OF, landed, scratch_output, scratch_store
 from netweir.timerange import DAY
 
+log = logging.getLogger(__name__)
+
 
 def flow_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow table after loading the collector's messages into an empty store, bad ones set aside."""
@@ -34,3 +37,10 @@ def flow_range_export(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     store = scratch_store(spark)
     store.table("flows").append(landed(spark, data_dir, "flows"))
     return export_flows(store, as_of - 7 * DAY, as_of, scratch_output(spark, "flows"))
+
+
+def flows_counted_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored flow table in which records delivered twice, or reported by several exporters, count once."""
+    store = scratch_store(spark)
+    log.info("%s", count_flows_once(landed(spark, data_dir, "flows"), store))
+    return store.table("flows_counted_once").read()

@@ -1,6 +1,6 @@
 """The ingestion queries restated in DuckDB's SQL."""
 
-from netweir.queries.shared_sql import FLOW_COLUMNS, NOW, statement
+from netweir.queries.shared_sql import EPOCH, FLOW_COLUMNS, NOW, statement
 
 _LIMITS = {
     **dict.fromkeys(("time_received_ns", "time_flow_start_ns", "time_flow_end_ns"), 2**63 - 1),
@@ -60,3 +60,10 @@ DNS_EVENT_LOAD_SQL = statement(f"""
 FLOW_RANGE_EXPORT_SQL = statement(
     f"SELECT {FLOW_COLUMNS} FROM flow WHERE received_at >= {NOW} - INTERVAL 7 DAY AND received_at < {NOW}"
 )
+
+FLOWS_COUNTED_ONCE_SQL = statement(f"""
+    SELECT {FLOW_COLUMNS}, count(*) OVER record AS copies, count(DISTINCT sampler_address) OVER record AS exporters
+    FROM flow
+    WINDOW record AS (PARTITION BY flow_start, flow_end, src_addr, dst_addr, proto, src_port, dst_port, bytes, packets,
+        if(flow_start = {EPOCH} AND flow_end = {EPOCH}, received_at, NULL))
+    QUALIFY row_number() OVER (record ORDER BY {FLOW_COLUMNS}) = 1""")

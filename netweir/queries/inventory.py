@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netweir.operators import devices, inventory
+from netweir.operators import devices, inventory, tenures
 from netweir.plans.maintenance import compact
 from netweir.plans.sync import sync_inventory
 from netweir.queries.inputs import landed, scratch_store
@@ -48,6 +48,11 @@ def unknown_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.unknown_devices(landed(spark, data_dir, "flows"), landed(spark, data_dir, "device_inventory"))
 
 
+def address_holder_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which device held each address when, with the traffic attributed to the holder at the time."""
+    return tenures.address_holder_history(landed(spark, data_dir, "device_inventory"), landed(spark, data_dir, "flows"))
+
+
 def inventory_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the inventory after the polled pages have been synced into it."""
     store = _store_with_inventory(spark, data_dir)

@@ -99,3 +99,20 @@ INVENTORY_SYNC_SQL = statement(SYNCED_INVENTORY)
 INVENTORY_COMPACTION_SQL = statement("""
     SELECT * FROM device_version v
     QUALIFY row_number() OVER (PARTITION BY ip, mac, source ORDER BY updated_at DESC, v DESC) = 1""")
+
+_DURING_TENURE = "received_at >= valid_from AND (valid_to IS NULL OR received_at < valid_to)"
+ADDRESS_HOLDER_HISTORY_SQL = statement(f"""
+    WITH runs AS (
+        SELECT *, row_number() OVER (PARTITION BY ip ORDER BY updated_at)
+            - row_number() OVER (PARTITION BY ip, mac ORDER BY updated_at) AS run
+        FROM ({newest_devices("device_version WHERE ip <> ''", "ip, updated_at")})),
+    tenures AS (
+        SELECT ip, min(updated_at) AS valid_from,
+            lead(min(updated_at)) OVER (PARTITION BY ip ORDER BY min(updated_at)) AS valid_to,
+            mac, arg_max(name, updated_at) AS name, arg_max(device_type, updated_at) AS device_type
+        FROM runs GROUP BY ip, mac, run),
+    sent AS (
+        SELECT tenures.*, coalesce(sum(bytes), 0)::BIGINT AS sent_bytes, count(bytes) AS sent_flows
+        FROM tenures LEFT JOIN flow ON src_addr = ip AND {_DURING_TENURE} GROUP BY ALL)
+    SELECT sent.*, coalesce(sum(bytes), 0)::BIGINT AS received_bytes, count(bytes) AS received_flows
+    FROM sent LEFT JOIN flow ON dst_addr = ip AND {_DURING_TENURE} GROUP BY ALL""")

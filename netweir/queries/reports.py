@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweir.operators.frames import CONVERSATION, stack
+from netweir.operators.scoring import udp443_percent
 from netweir.plans import dashboards, reports
-from netweir.queries.inputs import AS_OF, scratch_output, snapshot_of
+from netweir.queries.inputs import AS_OF, scratch_output, scratch_store, snapshot_of
 from netweir.sources.exports import result_export
 from netweir.timerange import DAY, HOUR, MINUTE, TimeRange
 
@@ -28,9 +29,25 @@ def flow_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     return document.select(F.inline("findings")).unionByName(score, allowMissingColumns=True)
 
 
+def daily_report_archive(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, zone: str = "America/New_York"
+) -> DataFrame:
+    """The window, headline figures and risk score of the archived flow report of each calendar day in `zone`."""
+    return reports.archive_daily_reports(snapshot_of(spark, data_dir, as_of), scratch_store(spark), zone).select(
+        "report_date",
+        *(F.col(f"window.{end}").alias(f"{end}_utc") for end in ("since", "until")),
+        *(F.col(f"local_window.{end}").alias(f"{end}_local") for end in ("since", "until")),
+        *(f"summary.{name}" for name in ("duration_seconds", "flows", "total_bytes")),
+        udp443_percent(F.col("summary")).alias("udp443_percent"),
+        F.get("top_talkers", 0)["src_addr"].alias("top_talker"),
+        "risk_score",
+    )
+
+
 def baseline_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The five lists and the risk score of the baseline report."""
-    document = _baseline_document(spark, data_dir, as_of)
+    report = reports.baseline_report(snapshot_of(spark, data_dir, as_of))
+    document = result_export(report, scratch_output(spark, "baseline_report"))
     lists = {
         name: document.select(F.inline(name)).withColumnsRenamed(_RECENT_AS_OWN) for name in reports.BASELINE_LISTS
     }
@@ -41,7 +58,7 @@ def baseline_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def baseline_signals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The warnings and notes of the baseline report, with their points."""
-    return _baseline_document(spark, data_dir, as_of).select(F.inline("findings"))
+    return reports.baseline_report(snapshot_of(spark, data_dir, as_of)).select(F.inline("findings"))
 
 
 def overview_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -79,11 +96,6 @@ def wallboard_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return dashboards.wallboard_dashboard(data, _last_six_hours(as_of), path)["status"]
 
 
-def _baseline_document(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    report = reports.baseline_report(snapshot_of(spark, data_dir, as_of))
-    return result_export(report, scratch_output(spark, "baseline_report"))
-
-
 def _last_six_hours(as_of: datetime) -> TimeRange:
     return TimeRange.closed(as_of - 6 * HOUR, as_of)
 

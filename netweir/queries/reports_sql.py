@@ -58,6 +58,42 @@ FLOW_FINDINGS_SQL = statement(f"""
     FROM findings
     UNION ALL SELECT 'risk_score', 1, 'total', least(coalesce(sum(points), 0), 100)::INT, NULL FROM findings""")
 
+_ZONE = "'America/New_York'"
+
+
+def _local_midnight(day: str) -> str:
+    return f"timezone('UTC', timezone({_ZONE}, ({day})::TIMESTAMP))"
+
+
+def _local_text(time: str) -> str:
+    local = f"timezone({_ZONE}, timezone('UTC', {time}))"
+    return f"strftime({local}, '%Y-%m-%dT%H:%M:%S') || printf('%+03d:00', date_diff('hour', {time}, {local}))"
+
+
+DAILY_REPORT_ARCHIVE_SQL = statement(f"""
+    WITH dated AS (
+        SELECT *, timezone({_ZONE}, timezone('UTC', received_at))::DATE AS report_date
+        FROM flow WHERE received_at < {NOW}),
+    days AS (
+        SELECT report_date, {_local_midnight("report_date")} AS since_utc,
+            least({_local_midnight("report_date + 1")}, {NOW}) AS until_utc, count(*) AS flows,
+            sum(bytes)::BIGINT AS total_bytes, sum(if(proto = 'UDP' AND dst_port = 443, bytes, 0)) AS quic,
+            max(received_at) AS newest
+        FROM dated GROUP BY report_date),
+    talkers AS (
+        SELECT DISTINCT ON (report_date) report_date, src_addr AS top_talker
+        FROM dated GROUP BY report_date, src_addr ORDER BY report_date, sum(bytes) DESC, src_addr),
+    uploads AS (
+        SELECT report_date, least(count(*), 5) AS scored
+        FROM (SELECT report_date FROM dated WHERE outbound GROUP BY 1, {CONVERSATION} HAVING sum(bytes) > 524288000)
+        GROUP BY report_date)
+    SELECT report_date, since_utc, until_utc, {_local_text("since_utc")} AS since_local,
+        {_local_text("until_utc")} AS until_local, date_diff('second', since_utc, until_utc) AS duration_seconds,
+        flows, total_bytes, 100 * quic / nullif(total_bytes, 0) AS udp443_percent, top_talker,
+        (25 * (newest < until_utc - INTERVAL 300 SECOND)::INT + 40 * (newest <= until_utc - INTERVAL 15 MINUTE)::INT
+            + 5 * coalesce(scored, 0))::INT AS risk_score
+    FROM days NATURAL JOIN talkers NATURAL LEFT JOIN uploads""")
+
 _BASELINE_LISTS = _stacked(
     "section",
     current_vs_baseline=ranked(COMPARED, BY_RATIO, 10),

@@ -19,8 +19,11 @@ from netweir.operators.rollups import (
     label_rollup,
     source_totals,
 )
+from netweir.plans.catalog import register_views
+from netweir.plans.refresh import append_conversations
 from netweir.plans.snapshot import Snapshot
-from netweir.queries.inputs import AS_OF, landed, snapshot_of
+from netweir.queries.inputs import AS_OF, landed, scratch_store, snapshot_of
+from netweir.timerange import DAY, HOUR, round_down
 
 
 def flow_slices(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -39,6 +42,15 @@ def conversation_5m(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return _labelled(snapshot_of(spark, data_dir, as_of), CONVERSATIONS)
 
 
+def conversation_view(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The newest version of each conversation, after appending a full run of a day ago and the last 36 hours of now."""
+    store, since = scratch_store(spark), round_down(as_of - 36 * HOUR, CONVERSATIONS.width)
+    append_conversations(snapshot_of(spark, data_dir, as_of - DAY), store)
+    append_conversations(snapshot_of(spark, data_dir, as_of), store, since)
+    register_views(store, as_of)
+    return spark.table("conversation_view")
+
+
 def rollup_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic per hour of receive time."""
     return _labelled(snapshot_of(spark, data_dir), HOURLY)

@@ -1,6 +1,17 @@
 """The rollup queries restated in DuckDB's SQL."""
 
-from netweir.queries.shared_sql import CONVERSATION, EPOCH, NOW, TOTALS, device, name, seconds, slices, statement
+from netweir.queries.shared_sql import (
+    CONVERSATION,
+    EPOCH,
+    NOW,
+    TOTALS,
+    device,
+    name,
+    newest_devices,
+    seconds,
+    slices,
+    statement,
+)
 
 GRAINS = ("5m", "conversation_5m", "1h", "1d")
 DIRECTED_GRAINS = ("5m", "1h", "1d")
@@ -34,6 +45,15 @@ _VALUES = "bytes, packets, flows, first_seen, last_seen"
 _DIRECTED = f"{_labelled('src')}, {_labelled('dst')}, proto, dst_port, {_VALUES}"
 _SIZE = "count(*) AS row_count, coalesce(sum(bytes), 0)::BIGINT AS bytes"
 
+
+def _conversation_run(run_at: str, since: str) -> str:
+    seen = f"(FROM span WHERE received_at BETWEEN {since} AND {run_at})"
+    return f"""(
+    WITH device AS ({newest_devices(f"device_version WHERE ip <> '' AND updated_at <= {run_at}")})
+    SELECT bucket_start, {_labelled("endpoint_a")}, {_labelled("endpoint_b")}, proto, service_port, {_VALUES}
+    FROM ({rollup("conversation_5m", sliced=f"({slices(seen, run_at)})")}) WHERE bucket_start >= {since})"""
+
+
 FLOW_SLICES_SQL = statement(
     f"SELECT bucket_start, {CONVERSATION}, src_port, span_start, span_end, bytes, packets FROM slice"
 )
@@ -44,6 +64,12 @@ CONVERSATION_5M_SQL = statement(f"""
     SELECT bucket_start, {_labelled("endpoint_a")}, {_labelled("endpoint_b")}, proto, service_port, {_VALUES}
     FROM ({rollup("conversation_5m")})""")
 
+CONVERSATION_VIEW_SQL = statement(f"""
+    WITH earlier AS {_conversation_run(f"({NOW} - INTERVAL 1 DAY)", "TIMESTAMP '-infinity'")},
+    later AS {_conversation_run(NOW, f"time_bucket(INTERVAL 5 MINUTE, {NOW} - INTERVAL 36 HOUR)")}
+    FROM later UNION ALL
+    FROM earlier ANTI JOIN later USING (bucket_start, endpoint_a_addr, endpoint_b_addr, proto, service_port)""")
+
 ROLLUP_1H_SQL = statement(f"SELECT bucket_start, {_DIRECTED} FROM ({rollup('1h')})")
 
 ROLLUP_1D_SQL = statement(f"SELECT bucket_start::DATE AS bucket_start, {_DIRECTED} FROM ({rollup('1d')})")

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from netweir.functions.times import time_of
-from netweir.operators.frames import CONVERSATION, MEASURES, stack
+from netweir.operators.frames import CONVERSATION
+from netweir.operators.health import bucket_totals
 from netweir.operators.rollups import GRAINS, HOURLY
 from netweir.queries.inputs import AS_OF, landed, scratch_store, snapshot_of
 from netweir.streaming import destinations, dns, ingest, inventory, outages, rollups, volume
@@ -35,13 +35,7 @@ def stream_rollups(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
             stream, store, clock=lambda: as_of, read_inventory=lambda: data.inventory
         ),
     )
-    stored = {grain.name: store.table(grain.table).read() for grain in GRAINS}
-    timed = {
-        name: rows.select(time_of(rows, "bucket_start").alias("bucket_start"), *MEASURES)
-        for name, rows in stored.items()
-    }
-    buckets = stack("grain", timed).groupBy("grain", "bucket_start")
-    return buckets.agg(F.count("*").alias("row_count"), *(F.sum(name).alias(name) for name in MEASURES))
+    return bucket_totals({grain.name: store.table(grain.table).read() for grain in GRAINS})
 
 
 def stream_inventory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netweir.operators import health, mixes, series
+from netweir.operators import health, interfaces, mixes, series
 from netweir.operators.rollups import CONVERSATIONS, FIVE_MINUTES
 from netweir.queries.inputs import AS_OF, landed, snapshot_of
 from netweir.timerange import DAY, TimeRange
@@ -55,3 +55,8 @@ def protocol_service_mix(spark: SparkSession, data_dir: str, as_of: datetime = A
 def traffic_classes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic per day and direction, with its SSH, QUIC and non-standard parts."""
     return mixes.traffic_classes_daily(landed(spark, data_dir, "flows"))
+
+
+def interface_load_daily(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The mean, 95th percentile and peak bit rate of every exporter interface, per direction and day."""
+    return interfaces.interface_load_daily(landed(spark, data_dir, "flows"), FIVE_MINUTES.buckets_as_of(as_of))

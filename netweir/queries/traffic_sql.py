@@ -86,3 +86,20 @@ TRAFFIC_CLASSES_DAILY_SQL = statement(f"""
         sum(if({SSH}, bytes, 0))::BIGINT AS ssh_bytes, sum(if({QUIC}, bytes, 0))::BIGINT AS quic_bytes,
         sum(if({NONSTANDARD}, bytes, 0))::BIGINT AS nonstandard_bytes
     FROM flow GROUP BY ALL""")
+
+INTERFACE_LOAD_DAILY_SQL = statement(f"""
+    WITH busy AS (
+        SELECT sampler_address, if(direction = 'in', in_if, out_if) AS if_index, direction,
+            bucket_start::DATE AS bucket_date, bucket_start, sum(bytes) AS size
+        FROM slice, (VALUES ('in'), ('out')) ways(direction) GROUP BY ALL),
+    counted AS (
+        SELECT bucket_start::DATE AS bucket_date, bucket_start
+        FROM generate_series(date_trunc('day', {NOW} - INTERVAL 30 DAY), {NOW}, INTERVAL 5 MINUTE) buckets(bucket_start)
+        WHERE bucket_start > {NOW} - INTERVAL 30 DAY),
+    rates AS (
+        SELECT *, coalesce(size, 0) * 8 / 300 AS rate
+        FROM (SELECT DISTINCT sampler_address, if_index, direction, bucket_date FROM busy)
+        NATURAL JOIN counted NATURAL LEFT JOIN busy)
+    SELECT sampler_address, if_index, direction, bucket_date, sum(size)::BIGINT AS bytes, avg(rate) AS avg_bits_per_sec,
+        quantile_cont(rate, 0.95) AS p95_bits_per_sec, max(rate) AS max_bits_per_sec
+    FROM rates GROUP BY ALL""")

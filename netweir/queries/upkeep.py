@@ -10,11 +10,11 @@ from netweir.functions.times import utc_date
 from netweir.functions.traffic import from_inside
 from netweir.operators import health
 from netweir.operators.frames import stack, traffic_totals
-from netweir.plans import maintenance
+from netweir.operators.rollups import DAILY, GRAINS, bucketed
+from netweir.plans import maintenance, refresh
 from netweir.plans.catalog import deployment_checks, register_views
 from netweir.plans.cycle import run_cycle
 from netweir.plans.ingest import IMPORTABLE, import_tables
-from netweir.plans.refresh import rebuild_rollups, refresh_rollups, stored_rollup_summary
 from netweir.plans.snapshot import StoreSnapshot
 from netweir.queries.inputs import AS_OF, landed, scratch_store, snapshot_of
 from netweir.session import concurrently
@@ -27,8 +27,19 @@ def rollup_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     """Build the rollups as of a day ago and refresh them now; then tell, per rollup, which run wrote how much."""
     store = scratch_store(spark)
     for run_at in (as_of - DAY, as_of):
-        refresh_rollups(snapshot_of(spark, data_dir, run_at), store)
-    return stored_rollup_summary(store, "updated_at")
+        refresh.refresh_rollups(snapshot_of(spark, data_dir, run_at), store)
+    return refresh.stored_rollup_summary(store, "updated_at")
+
+
+def refresh_after_expiry(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The totals per bucket of rollups built a day ago and refreshed after expiry, and per date of the flows left."""
+    store = scratch_store(spark)
+    import_tables(Landing(spark, data_dir), store, as_of, ("flows", "device_inventory"))
+    refresh.refresh_rollups(StoreSnapshot(store, as_of - DAY), store)
+    refresh.refresh_after_expiry(store, as_of)
+    raw = bucketed(store.table("flows").read(), DAILY).withColumn("updated_at", F.lit(None).cast("timestamp"))
+    stored = {grain.name: store.table(grain.table).read() for grain in GRAINS}
+    return health.bucket_totals({**stored, "raw": raw}, "updated_at")
 
 
 def retention_sweep(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -51,7 +62,8 @@ def retention_sweep(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def catalog_setup(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Fill a store, register its tables and views for SQL, and run the deployment checks through them."""
     data, store = snapshot_of(spark, data_dir, as_of), scratch_store(spark)
-    concurrently(spark, [lambda: import_tables(data.landing, store, as_of), lambda: rebuild_rollups(data, store)])
+    fills = lambda: import_tables(data.landing, store, as_of), lambda: refresh.rebuild_rollups(data, store)
+    concurrently(spark, fills)
     register_views(store, as_of)
     return deployment_checks(spark)
 

@@ -12,14 +12,30 @@ _CUTOFFS = {
     "1h": f"date_trunc('hour', {NOW} - INTERVAL 14 DAY)",
     "1d": f"date_trunc('day', {NOW} - INTERVAL 60 DAY)",
 }
+_CUTOFFS_AFTER_EXPIRY = {
+    **_CUTOFFS,
+    "1h": f"date_trunc('hour', {NOW} - INTERVAL 167 HOUR)",
+    "1d": f"date_trunc('day', {NOW} - INTERVAL 6 DAY)",
+}
 
 
 def _written_by(grain: str, run_at: str, flows: str, buckets: str) -> str:
     seen = f"(FROM span WHERE received_at <= {run_at} AND {flows})"
     return f"""
-    SELECT '{grain}' AS grain, {run_at} AS updated_at, count(*) AS row_count, min(bucket_start) AS first_bucket,
-        max(bucket_start) AS last_bucket, sum(bytes)::BIGINT AS bytes
-    FROM ({rollup(grain, seen, f"({slices(seen, run_at)})")}) WHERE {buckets} HAVING count(*) > 0"""
+    SELECT '{grain}' AS grain, bucket_start, {run_at} AS updated_at, bytes, packets, flows
+    FROM ({rollup(grain, seen, f"({slices(seen, run_at)})")}) WHERE {buckets}"""
+
+
+def _after_two_runs(cutoffs: dict[str, str]) -> str:
+    """The rollup rows left by a full build a day ago and a refresh from these cutoffs now."""
+    return " UNION ALL ".join(
+        _written_by(grain, *run)
+        for grain, cut in cutoffs.items()
+        for run in (
+            (f"({NOW} - INTERVAL 1 DAY)", "true", f"bucket_start < {cut}"),
+            (NOW, f"received_at >= {cut}", f"bucket_start >= {cut}"),
+        )
+    )
 
 
 def _kept(table: str, rows: str, time: str, days: int) -> str:
@@ -38,13 +54,18 @@ def _all_of(*parts: str) -> str:
     return statement(" UNION ALL ".join(parts))
 
 
-ROLLUP_REFRESH_SQL = _all_of(
-    *(
-        _written_by(grain, f"({NOW} - INTERVAL 1 DAY)", "true", f"bucket_start < {cut}")
-        for grain, cut in _CUTOFFS.items()
-    ),
-    *(_written_by(grain, NOW, f"received_at >= {cut}", f"bucket_start >= {cut}") for grain, cut in _CUTOFFS.items()),
-)
+ROLLUP_REFRESH_SQL = statement(f"""
+    SELECT grain, updated_at, count(*) AS row_count, min(bucket_start) AS first_bucket,
+        max(bucket_start) AS last_bucket, sum(bytes)::BIGINT AS bytes
+    FROM ({_after_two_runs(_CUTOFFS)}) GROUP BY ALL""")
+
+REFRESH_AFTER_EXPIRY_SQL = statement(f"""
+    SELECT grain, bucket_start, updated_at, count(*) AS row_count, sum(COLUMNS('^(bytes|packets|flows)$'))::BIGINT
+    FROM (
+        {_after_two_runs(_CUTOFFS_AFTER_EXPIRY)}
+        UNION ALL SELECT 'raw', date_trunc('day', received_at), NULL, bytes, packets, 1
+        FROM flow WHERE date_trunc('second', received_at) > {NOW} - INTERVAL 7 DAY)
+    GROUP BY ALL""")
 
 RETENTION_SWEEP_SQL = _all_of(
     _kept("flows", "flow", "received_at", 7),

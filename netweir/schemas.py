@@ -36,7 +36,9 @@ FLOW_ATTRIBUTES = columns(
     tcp_flags=LONG,
     next_hop=TEXT,
 )
-FLOWS = columns(columns(received_at=TIME, flow_start=TIME, flow_end=TIME), FLOW_ATTRIBUTES)
+_FLOW_TIMES = columns(received_at=TIME, flow_start=TIME, flow_end=TIME)
+FLOWS = columns(_FLOW_TIMES, FLOW_ATTRIBUTES)
+FLOWS_COUNTED_ONCE = columns(FLOWS, copies=LONG, exporters=LONG)
 FLOW_MESSAGES = columns(message_id=LONG, payload=TEXT)
 FLOW_REJECTS = columns(message_id=LONG, reason=TEXT, bad_field=TEXT, payload=TEXT)
 
@@ -107,6 +109,7 @@ def _rollup(bucket: DataType, ends: tuple[str, str], port: str) -> StructType:
 ROLLUP = _rollup(TIME, ("src", "dst"), "dst_port")
 DAILY_ROLLUP = _rollup(DATE, ("src", "dst"), "dst_port")
 CONVERSATION_ROLLUP = _rollup(TIME, ("endpoint_a", "endpoint_b"), "service_port")
+DAILY_REPORTS = columns(zone=TEXT, report_date=DATE, document=TEXT)
 
 CURRENT_DEVICES = columns(columns(ip=TEXT), DEVICE_ATTRIBUTES, last_seen=TIME, latest_updated_at=TIME)
 DNS_ANSWERS = columns(src_addr=TEXT, dst_addr=TEXT, event_time=TIME, query_name=TEXT)
@@ -116,8 +119,8 @@ EXPORTER_SILENCES = columns(sampler_address=TEXT, silent_from=TIME, resumed_at=T
 
 _CONTACT = columns(src_addr=TEXT, dst_addr=TEXT, proto=TEXT, dst_port=INT)
 DESTINATION_ALERTS = columns(_CONTACT, bucket_start=TIME, first_seen=TIME, bytes=LONG, flows=LONG)
-# The totals are those of the day's first active hour; `last_seen` is that of the whole day.
-CONTACT_DAYS = columns(DESTINATION_ALERTS, packets=LONG, last_seen=TIME)
+CONTACT_DAYS = columns(_CONTACT, bucket_start=DATE, first_seen=TIME, last_seen=TIME)
+FLOWS_AHEAD = columns(_CONTACT, _FLOW_TIMES, src_port=INT, bytes=LONG, packets=LONG)
 
 _BASELINE = columns(baseline_buckets=LONG, avg_bytes=DOUBLE, p95_bytes=DOUBLE)
 VOLUME_BASELINES = columns(columns(src_addr=TEXT, hour_of_day=INT), _BASELINE)

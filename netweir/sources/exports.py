@@ -1,6 +1,6 @@
 """Results as JSON lines, for tools that do not read Parquet."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # By default Spark would leave null fields out and cut times to milliseconds.
@@ -15,4 +15,9 @@ def result_export(rows: DataFrame, path: str) -> DataFrame:
 
 def json_lines(rows: DataFrame) -> DataFrame:
     """The same lines as a DataFrame with one column, `value`."""
-    return rows.select(F.to_json(F.struct("*"), _JSON_FORMAT).alias("value"))
+    return rows.select(as_json().alias("value"))
+
+
+def as_json() -> Column:
+    """The whole row as such a line."""
+    return F.to_json(F.struct("*"), _JSON_FORMAT)

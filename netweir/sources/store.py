@@ -1,6 +1,8 @@
 """The store: the tables that the jobs maintain, under one root folder."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from netweir import schemas
 from netweir.sources.files import Folder
@@ -12,6 +14,7 @@ _CONTACT = ("src_addr", "dst_addr", "proto", "dst_port")
 _ROLLUP_KEY = ("bucket_start", *_CONTACT)
 _CONVERSATION_KEY = ("bucket_start", "endpoint_a_addr", "endpoint_b_addr", "proto", "service_port")
 _FLOW_ORDER = ("received_at", "src_addr", "dst_addr", "dst_port")
+_START_ORDER = ("flow_start",)
 _DNS_ORDER = ("client_ip", "answer_ip", "event_time", "normalized_query_name")
 
 # A time column and the partition column that holds its date.
@@ -20,26 +23,39 @@ _BY_START = ("flow_start", "start_date")
 _BY_EVENT = ("event_time", "event_date")
 _BY_BUCKET = ("bucket_start", "bucket_date")
 
+_MERGES = {"bytes": F.sum, "packets": F.sum, "flows": F.sum, "first_seen": F.min, "last_seen": F.max}
+
+
+def _totals(name: str, schema: StructType, key: tuple[str, ...], retention_days: int | None = None) -> TableSpec:
+    merges = {column: merge for column, merge in _MERGES.items() if column in schema.names}
+    return TableSpec(name, schema, key, *_BY_BUCKET, retention_days=retention_days, merged_by=merges)
+
+
 _CORE_TABLES = (
     TableSpec("flows", schemas.FLOWS, _FLOW_ORDER, *_BY_RECEIPT, retention_days=7),
     TableSpec("dns_events", schemas.DNS_EVENTS, _DNS_ORDER, *_BY_EVENT, retention_days=30),
     TableSpec("device_inventory", schemas.DEVICE_INVENTORY, INVENTORY_KEY, "updated_at"),
     TableSpec("ip_ownership", schemas.IP_OWNERSHIP, OWNERSHIP_KEY, "updated_at", retention_days=30),
-    TableSpec("rollup_5m", schemas.ROLLUP, _ROLLUP_KEY, *_BY_BUCKET, retention_days=30),
-    TableSpec("conversation_5m", schemas.CONVERSATION_ROLLUP, _CONVERSATION_KEY, *_BY_BUCKET, retention_days=30),
-    TableSpec("rollup_1h", schemas.ROLLUP, _ROLLUP_KEY, *_BY_BUCKET, retention_days=180),
-    TableSpec("rollup_1d", schemas.DAILY_ROLLUP, _ROLLUP_KEY, *_BY_BUCKET, retention_days=365),
+    _totals("rollup_5m", schemas.ROLLUP, _ROLLUP_KEY, retention_days=30),
+    _totals("conversation_5m", schemas.CONVERSATION_ROLLUP, _CONVERSATION_KEY, retention_days=30),
+    _totals("rollup_1h", schemas.ROLLUP, _ROLLUP_KEY, retention_days=180),
+    _totals("rollup_1d", schemas.DAILY_ROLLUP, _ROLLUP_KEY, retention_days=365),
     TableSpec("flow_rejects", schemas.FLOW_REJECTS, ("message_id",)),
     TableSpec("failed_listings", schemas.FAILED_LISTINGS, ("polled_at", "site_id", "kind"), "polled_at"),
+    TableSpec("flows_counted_once", schemas.FLOWS_COUNTED_ONCE, _FLOW_ORDER, *_BY_RECEIPT, retention_days=7),
+    TableSpec("daily_reports", schemas.DAILY_REPORTS, ("zone", "report_date"), "report_date"),
 )
 _STREAM_TABLES = (
     TableSpec("current_devices", schemas.CURRENT_DEVICES, ("ip",)),
     TableSpec("dns_answers", schemas.DNS_ANSWERS, ("src_addr", "dst_addr"), *_BY_EVENT, retention_days=30),
-    TableSpec("labelled_flows", schemas.LABELLED_FLOWS, ("flow_start",), *_BY_START, retention_days=7),
+    TableSpec(
+        "labelled_flows", schemas.LABELLED_FLOWS, _START_ORDER, *_BY_START, retention_days=7, expires_by="received_at"
+    ),
+    TableSpec("flows_ahead", schemas.FLOWS_AHEAD, _START_ORDER),
     TableSpec("exporter_activity", schemas.EXPORTER_ACTIVITY, ("sampler_address", "span_start")),
     TableSpec("exporter_silences", schemas.EXPORTER_SILENCES, ("sampler_address", "silent_from")),
-    TableSpec("contact_days", schemas.CONTACT_DAYS, _CONTACT, *_BY_BUCKET, retention_days=30),
-    TableSpec("destination_alerts", schemas.DESTINATION_ALERTS, _CONTACT, *_BY_BUCKET),
+    _totals("contact_days", schemas.CONTACT_DAYS, (*_CONTACT, "bucket_start"), retention_days=30),
+    _totals("destination_alerts", schemas.DESTINATION_ALERTS, (*_CONTACT, "bucket_start")),
     TableSpec("volume_baselines", schemas.VOLUME_BASELINES, ("src_addr", "hour_of_day")),
     TableSpec("volume_alerts", schemas.VOLUME_ALERTS, ("src_addr", "bucket_start"), "bucket_start"),
 )

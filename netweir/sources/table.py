@@ -3,25 +3,28 @@
 Overwriting Parquet in place deletes the old files before the new ones are safe, and cannot read what it
 replaces. So every write goes to a new folder, and a small JSON file then names the folders that count:
 
-    <table>/write=<start time>-<id>/<date column>=2025-03-20/part-....parquet
+    <table>/write=<start time>-<id>-<kind>/<date column>=2025-03-20/part-....parquet
     <table>/_versions/000000000007.json
 
 A job that stops half way has changed nothing, and a reader keeps the version it started with. Folders that a
 newer version leaves out stay on disk; `Table.obsolete` lists them for whoever manages the storage.
+
+A table of totals can also be added to. The increments lie in folders of their own and are merged when they are read.
 """
 
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
 from contextlib import suppress
 from dataclasses import dataclass, field, replace
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 from itertools import chain
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -29,11 +32,13 @@ from netweir.functions.times import time_of, utc_date
 from netweir.schemas import DATE, TEXT, columns
 from netweir.session import concurrently
 from netweir.sources.files import Folder
-from netweir.timerange import ALL_TIME, TimeRange, now, utc
+from netweir.timerange import ALL_TIME, TimeRange, utc
 
 Marks = Mapping[str, int]
 
 _COMMIT_ATTEMPTS = 20
+# The name of a write ends in its kind.
+_APPEND, _REWRITE, _INCREMENT = "append", "rewrite", "increment"
 
 
 class ConflictingWrite(RuntimeError):
@@ -61,6 +66,10 @@ class TableSpec:
     # The partition column, which holds the UTC date of `time_column`. Without it the table is not divided.
     date_column: str | None = None
     retention_days: int | None = None
+    # The column by which rows expire, if that is not `time_column`.
+    expires_by: str | None = None
+    # For a table of totals keyed by `sorted_by`, the aggregate that merges each measure. Of the rest, the newest holds.
+    merged_by: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -80,13 +89,28 @@ class Version:
         """The date of each folder of a divided table."""
         return [date.fromisoformat(folder.rpartition("=")[2]) for folder in self.folders]
 
+    @property
+    def increments(self) -> dict[str, int]:
+        """The folders that `Table.add` wrote, each with its tier: how many times its rows have been merged."""
+        tiers = {folder: folder.partition("/")[0].partition(f"-{_INCREMENT}")[2] for folder in self.folders}
+        return {folder: int(tier) for folder, tier in tiers.items() if tier}
+
+    @property
+    def unmerged_dates(self) -> set[date]:
+        """The dates on which a key may have rows in several folders that add up."""
+        crowded = {day for day, folders in Counter(self.dates).items() if folders > 1} if self.increments else set()
+        return crowded.intersection(self.only(self.increments).dates)
+
     def includes(self, marks: Marks | None) -> bool:
         """Whether a write that carried these marks, or later ones, has already been made."""
         return bool(marks) and all(name in self.marks and self.marks[name] >= value for name, value in marks.items())
 
+    def only(self, folders: Iterable[str]) -> Version:
+        return replace(self, folders=tuple(folders))
+
     def on(self, dates: Collection[date]) -> Version:
         """Only the folders of these dates."""
-        return replace(self, folders=tuple(folder for folder, day in zip(self.folders, self.dates) if day in dates))
+        return self.only(folder for folder, day in zip(self.folders, self.dates) if day in dates)
 
     def during(self, window: TimeRange) -> Version:
         """Only the folders that can hold rows of `window`."""
@@ -102,11 +126,18 @@ class Version:
             return self
         division = self.table.spec.date_column
         found = search(self._files()).select("write", division).distinct().collect()
-        return replace(self, folders=tuple(f"write={write}/{division}={day}" for write, day in found))
+        return self.only(f"write={write}/{division}={day}" for write, day in found)
 
     def scan(self) -> DataFrame:
         """All rows, with the partition column, by which ad hoc SQL can skip dates."""
-        return self._files().drop("write")
+        if not (unmerged := self.unmerged_dates):
+            return self._files().drop("write")
+        spec = self.table.spec
+        others = [name for name in spec.schema.names if name not in (*spec.sorted_by, *spec.merged_by)]
+        measures = [merge(name).alias(name) for name, merge in spec.merged_by.items()]
+        newest = [F.max(F.struct("write", *others))[name].alias(name) for name in others]
+        merged = self.on(unmerged)._files().groupBy(*spec.sorted_by, spec.date_column).agg(*measures, *newest)
+        return self.on(set(self.dates) - unmerged).scan().unionByName(merged)
 
     def read(self, window: TimeRange = ALL_TIME) -> DataFrame:
         """The rows whose time lies in `window`. Folders of other dates are not even listed."""
@@ -138,26 +169,32 @@ class Table:
     def read(self, window: TimeRange = ALL_TIME) -> DataFrame:
         return self.current().read(window)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows. If they carry marks, repeating the call adds nothing.
+    def append(self, rows: DataFrame, marks: Marks | None = None, in_time_order: bool = True) -> None:
+        """Add rows. If they carry marks, repeating the call adds nothing, even while the first call is running.
 
-        Arriving rows are roughly in time order already, so each task writes its few dates without a shuffle.
+        Rows that arrive roughly `in_time_order` need no shuffle, since each task then writes only a few dates.
         """
         if not self.current().includes(marks):
-            self._commit(Version(self), self._write(self._laid_out(rows)), marks)
+            self._commit(Version(self), self._write(rows, _APPEND, not in_time_order), marks, once=True)
+
+    def add(self, totals: DataFrame, marks: Marks) -> None:
+        """Add increments, one row per key, to a table of totals. Nothing stored is read. Marks work as in `append`."""
+        if not self.current().includes(marks):
+            self._commit(Version(self), self._write(totals, f"{_INCREMENT}0"), marks, once=True)
+
+    def merge(self, increments: Version) -> None:
+        """Replace folders of increments by one for each date, of the next tier."""
+        kind = f"{_INCREMENT}{max(increments.increments.values()) + 1}"
+        self._commit(increments, self._write(increments.read(), kind), None)
 
     def replace(self, old: Version, *parts: DataFrame, marks: Marks | None = None) -> None:
         """Put the rows of `parts` in the place of the folders of `old`. Rows appended since `old` was read are kept.
 
-        Each part gets folders of its own, so that it can later be replaced without the others.
+        If another job has meanwhile replaced rows of the same dates, this one fails, even if there was nothing to
+        remove. Each part gets folders of its own, so that it can later be replaced without the others.
         """
-
-        def write(part: DataFrame) -> list[str]:
-            rows, division = self._laid_out(part), self.spec.date_column
-            # Unlike repartitioning, rebalancing spreads a busy date over many tasks and packs quiet ones together.
-            return self._write(rows.hint("rebalance", division) if division else rows)
-
-        self._commit(old, chain(*concurrently(self.spark, (partial(write, part) for part in parts))), marks)
+        written = concurrently(self.spark, (partial(self._write, part, _REWRITE) for part in parts))
+        self._commit(old, chain(*written), marks)
 
     def obsolete(self, unused_since: datetime) -> list[str]:
         """The paths that no job started after `unused_since` can need, so that they may be removed."""
@@ -172,12 +209,17 @@ class Table:
                 unused += [write] if needed.isdisjoint(folders) else [name for name in folders if name not in needed]
         return [f"{self.path}/{name}" for name in unused]
 
-    def _commit(self, old: Version, written: Iterable[str], marks: Marks | None) -> None:
-        """Publish the next version. If another job takes that number first, build on its version instead."""
+    def _commit(self, old: Version, written: Iterable[str], marks: Marks | None, once: bool = False) -> None:
+        """Publish the next version. If another job takes that number first, build on its version instead.
+
+        A write that is to happen `once` depends on nothing stored, and gives way to another with the same marks.
+        """
         added, removed = set(written), set(old.folders)
         for _ in range(_COMMIT_ATTEMPTS):
             current = self.current()
-            if not removed.issubset(current.folders):
+            if once and current.includes(marks):
+                return
+            if not once and current.number != old.number and self._overtaken(old, current, added):
                 raise ConflictingWrite(f"{self.path} was rewritten after version {old.number} was read")
             folders = sorted(added.union(current.folders) - removed)
             listing = {"folders": folders, "marks": {**current.marks, **(marks or {})}}
@@ -186,6 +228,14 @@ class Table:
                 return
         raise ConflictingWrite(f"other jobs kept taking the next version of {self.path}")
 
+    def _overtaken(self, old: Version, current: Version, added: set[str]) -> bool:
+        """Whether another job has removed folders of `old`, or rewritten a date that this one removes or adds."""
+        known = self._version(f"{old.number:012}.json" if old.number else None).folders
+        own_dates = {folder.partition("/")[2] for folder in added.union(old.folders)}
+        rivals = (folder.partition("/") for folder in set(current.folders).difference(known))
+        rewritten = any(write.endswith(_REWRITE) and day in own_dates for write, _, day in rivals)
+        return rewritten or not set(old.folders).issubset(current.folders)
+
     def _version(self, file_name: str | None) -> Version:
         if file_name is None:
             return Version(self)
@@ -199,9 +249,13 @@ class Table:
             return rows
         return rows.withColumn(spec.date_column, utc_date(time_of(rows, spec.time_column)))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        write = f"{_write_prefix(now())}-{uuid4().hex}"
-        division = [self.spec.date_column] if self.spec.date_column else []
+    def _write(self, rows: DataFrame, kind: str, regroup: bool = True) -> list[str]:
+        started = datetime.now(UTC)
+        write = f"{_write_prefix(started)}-{started:%f}{uuid4().hex}-{kind}"
+        rows, division = self._laid_out(rows), [self.spec.date_column] if self.spec.date_column else []
+        if regroup and division:
+            # Unlike repartitioning, rebalancing spreads a busy date over many tasks and packs quiet ones together.
+            rows = rows.hint("rebalance", *division)
         in_order = rows.sortWithinPartitions(*division, *self.spec.sorted_by)
         in_order.write.partitionBy(*division).parquet(f"{self.path}/{write}")
         return self._folders_of(write)

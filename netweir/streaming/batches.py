@@ -9,6 +9,12 @@ from netweir.sources.scratch import scratch_scope
 from netweir.sources.table import Marks
 
 
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The same rows, but with a batch at every trigger even if it is empty, for jobs that follow the clock."""
+    ticks = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return stream.unionByName(ticks.where("value < 0").select(), allowMissingColumns=True)
+
+
 def for_each_batch(
     stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, Marks], None], every: str | None = None
 ) -> StreamingQuery:

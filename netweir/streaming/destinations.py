@@ -1,23 +1,23 @@
 """Alerts for outside services that a device has not used for 14 days.
 
-Only a contact's first hour of a day can be new, and only its last hour of a day can make a later one known. So the
-state is one row per contact and day, from which the alerts can be worked out again whenever a late record comes.
+The state is the first and last time of each contact on each day. More data can make an hour known but never new
+again, so a batch only has to add its own new hours to the alerts and withdraw the alerts that it precedes.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from netweir.functions.times import floor_time, utc_date
 from netweir.functions.traffic import is_outbound
 from netweir.operators.frames import CONVERSATION
 from netweir.operators.novelty import MEMORY
-from netweir.operators.rollups import HOURLY, bucketed, combine
-from netweir.schemas import DESTINATION_ALERTS
+from netweir.operators.rollups import DAILY, HOURLY, rollup
+from netweir.plans.maintenance import merge_increments
+from netweir.sources.scratch import materialize
 from netweir.sources.store import Store
 from netweir.sources.table import Marks, dates_of
 from netweir.streaming.batches import for_each_batch
-from netweir.timerange import DAY, HOUR, SECOND
+from netweir.timerange import DAY, TICK
 
 
 def stream_new_destinations(flows: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -30,33 +30,34 @@ def stream_new_destinations(flows: DataFrame, store: Store, every: str | None =
 
 
 def update_alerts(outbound: DataFrame, store: Store, marks: Marks) -> None:
-    """Add outbound flows to the state, then redo the alerts of their contacts on the dates they can affect."""
+    """Add outbound flows to the state and the alerts. Stored rows are rewritten only to withdraw an alert.
+
+    Most contacts are known from their own day or the one before. The other days are read only for the rest.
+    """
     days, alerts = store.table("contact_days"), store.table("destination_alerts")
-    dates = dates_of(outbound, "received_at")
-    if not dates:
+    arrived = materialize(rollup(outbound, HOURLY))
+    if not (dates := dates_of(arrived, "bucket_start")):
         return
-    touched = days.current().on(dates)
-    if not touched.includes(marks):
-        days.replace(touched, _one_row_per_day(touched.read().unionByName(bucketed(outbound, HOURLY))), marks=marks)
-
-    affected = {day + later * DAY for day in dates for later in range(MEMORY.days + 1)}
-    remembered = days.current().on(affected | {day - MEMORY for day in affected}).read()
-    contacts = outbound.select(*CONVERSATION).distinct()
-    history = remembered.join(contacts, contacts.columns, "left_semi")
-    redone = _new_contacts(history).where(utc_date("bucket_start").isin(sorted(affected)))
-    outdated = alerts.current().on(affected)
-    of_other_contacts = outdated.read().join(contacts, contacts.columns, "left_anti")
-    alerts.replace(outdated, of_other_contacts.unionByName(redone), marks=marks)
-
-
-def _one_row_per_day(hours: DataFrame) -> DataFrame:
-    of_first_hour = (F.min_by(name, "bucket_start").alias(name) for name in ("first_seen", "bytes", "packets", "flows"))
-    days = combine(hours, HOURLY).groupBy(*CONVERSATION, utc_date("bucket_start"))
-    return days.agg(F.min("bucket_start").alias("bucket_start"), *of_first_hour, F.max("last_seen").alias("last_seen"))
-
-
-def _new_contacts(days: DataFrame) -> DataFrame:
-    last_hour = F.lag(floor_time("last_seen", HOUR)).over(Window.partitionBy(*CONVERSATION).orderBy("bucket_start"))
-    idle = days.withColumn("idle_seconds", F.unix_seconds("bucket_start") - F.unix_seconds(last_hour))
-    forgotten = F.col("idle_seconds").isNull() | (F.col("idle_seconds") > MEMORY // SECOND)
-    return idle.where(forgotten).select(*DESTINATION_ALERTS.names)
+    days.add(rollup(outbound, DAILY), marks)
+
+    later = alerts.current().on({day + ahead * DAY for day in dates for ahead in range(MEMORY.days + 1)})
+    outdated = later.touched_by(_preceded(later.read(), arrived, "left_semi"))
+    if outdated.folders:
+        alerts.replace(outdated, _preceded(outdated.read(), arrived, "left_anti"))
+
+    near, far = ({day - back * DAY for day in dates for back in range(reach + 1)} for reach in (1, MEMORY.days))
+    new = arrived
+    for state in (days.current().on(near), days.current().on(far - near)):
+        if state.folders and not new.isEmpty():
+            new = materialize(_preceded(new, state.read().join(new, list(CONVERSATION), "left_semi"), "left_anti"))
+    alerts.add(new, marks)
+    for table in (days, alerts):
+        merge_increments(table)
+
+
+def _preceded(hours: DataFrame, activity: DataFrame, how: str) -> DataFrame:
+    """Join hours with the hours or days in which their contact was active during the 14 days before."""
+    contact, start = F.struct(*CONVERSATION), F.unix_micros("bucket_start")
+    seen = activity.select(contact, "first_seen", "last_seen").toDF("contact", "first", "last")
+    in_memory = (F.unix_micros("first") < start) & (F.unix_micros("last") >= start - MEMORY // TICK)
+    return hours.join(seen, (contact == F.col("contact")) & in_memory, how)

@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,8 +23,8 @@ def stream_dns_labels(flows: DataFrame, events: DataFrame, store: Store, every:
     """Store each flow in `labelled_flows` as it arrives, and correct its label when a better DNS event follows.
 
     A stream-to-stream join would need a watermark and so lose late rows. Here both sides are remembered in tables
-    divided by date. A batch reads only the dates near its own rows, and rewrites only the earlier writes that hold a
-    flow within reach of its DNS events.
+    divided by date. A batch reads only the dates near its own rows, shuffles only the answers of its own hours and
+    address pairs, and rewrites only the earlier writes that hold a flow within reach of its DNS events.
     """
     both = flows.select(F.struct("*").alias("flow")).unionByName(
         dns_answers(events).select(F.struct("*").alias("answer")), allowMissingColumns=True
@@ -51,7 +51,7 @@ def label_batch(flows: DataFrame, answers: DataFrame, store: Store, marks: Marks
     flow_dates, doubtful, _ = concurrently(store.spark, steps)
 
     def with_labels(rows: DataFrame, dates: set[date]) -> DataFrame:
-        evidence = known.current().on(dates | {day - DAY for day in dates}).read()
+        evidence = _bearing_on(rows, known.current().on(dates | {day - DAY for day in dates}).read())
         labels = {"dst_dns_query_name": or_empty("match.query_name"), "dst_dns_event_time": F.col("match.event_time")}
         return match_answers(rows.select(*FLOWS.names), evidence).withColumns(labels)
 
@@ -59,13 +59,25 @@ def label_batch(flows: DataFrame, answers: DataFrame, store: Store, marks: Marks
     labelled.replace(doubtful, *(with_labels(rows, dates) for rows, dates in parts if dates), marks=marks)
 
 
+def _cell(hour: Column) -> Column:
+    return F.xxhash64("src_addr", "dst_addr", hour)
+
+
+def _bearing_on(flows: DataFrame, answers: DataFrame) -> DataFrame:
+    """The answers for these flows' address pairs from the hours in which they start, or the hours before."""
+    hour = floor_time("flow_start", DNS_TOLERANCE)
+    cells = flows.select(F.explode(F.array(_cell(hour), _cell(hour - DNS_TOLERANCE))).alias("cell")).distinct()
+    wanted = _cell(floor_time("event_time", DNS_TOLERANCE)) == F.col("cell")
+    return Lookup(cells).join(answers, wanted, "left_semi", salt=["event_time"])
+
+
 def _within_reach(stored: Version, answers: DataFrame) -> Version:
     """The folders with a flow that starts in the hour of one of these answers, or the next, and not before it."""
     if not stored.folders:
         return stored
     hour = floor_time("event_time", DNS_TOLERANCE)
     hours = answers.withColumn("flow_start", F.explode(F.array(hour, hour + DNS_TOLERANCE)))
-    cell = F.xxhash64("src_addr", "dst_addr", floor_time("flow_start", DNS_TOLERANCE))
+    cell = _cell(floor_time("flow_start", DNS_TOLERANCE))
     earliest = Lookup(hours.groupBy(cell.alias("cell")).agg(F.min("event_time").alias("earliest")))
 
     def reached(flows: DataFrame) -> DataFrame:

@@ -6,12 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from netweir.operators.frames import time_window
 from netweir.operators.sessions import exporter_activity, exporter_silences
 from netweir.sources.store import Store
 from netweir.sources.table import Marks
-from netweir.streaming.batches import for_each_batch
-from netweir.timerange import TimeRange, now
+from netweir.streaming.batches import for_each_batch, with_heartbeat
+from netweir.timerange import now
 
 
 def stream_exporter_outages(
@@ -19,21 +18,18 @@ def stream_exporter_outages(
 ) -> StreamingQuery:
     """Keep `exporter_silences` current. A late record splits or removes the silence it falls into.
 
+    Every trigger looks at the clock, whether or not anything has arrived, so an outage of all exporters shows too.
+    A record from ahead of the clock counts once the clock reaches it.
+
     The state is one row per unbroken span of activity, so it grows with the outages and not with the traffic.
     Merging a batch into the spans twice changes nothing.
     """
-    activity = store.table("exporter_activity")
+    activity, silences = store.table("exporter_activity"), store.table("exporter_silences")
 
     def apply(batch: DataFrame, marks: Marks) -> None:
         as_of, known = clock(), activity.current()
-        arrived = time_window(batch, TimeRange.through(as_of))
-        activity.replace(known, exporter_activity(arrived, known.read()), marks=marks)
-        update_silences(store, as_of)
-
-    return for_each_batch(flows, store.checkpoint("exporter_silences"), apply, every)
-
+        if not batch.isEmpty():
+            activity.replace(known, exporter_activity(batch, known.read()), marks=marks)
+        silences.replace(silences.current(), exporter_silences(activity.read(), as_of))
 
-def update_silences(store: Store, as_of: datetime) -> None:
-    """Derive the silences from the stored spans. When all exporters are silent no batch comes to do it."""
-    silences = store.table("exporter_silences")
-    silences.replace(silences.current(), exporter_silences(store.table("exporter_activity").read(), as_of))
+    return for_each_batch(with_heartbeat(flows), store.checkpoint("exporter_silences"), apply, every)

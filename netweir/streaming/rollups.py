@@ -1,20 +1,31 @@
-"""The four rollups, kept current by adding each batch to the buckets it falls into."""
+"""The four rollups, kept current by adding each batch to the buckets it falls into.
 
-from collections.abc import Callable
+A batch costs what its own rows cost: its sums are stored as increments, which readers see merged. Five-minute buckets
+count only once the clock has reached them, so a flow that reaches further waits in `flows_ahead` for the rest of its
+slices.
+"""
+
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from netweir.functions.times import instant
 from netweir.operators.labels import Directory
-from netweir.operators.rollups import GRAINS, Grain, bucketed, combine, label_rollup
+from netweir.operators.rollups import GRAINS, SPREAD_GRAINS, Grain, bucketed, combine, label_rollup
+from netweir.operators.slices import flow_interval
+from netweir.plans.maintenance import merge_increments
+from netweir.schemas import FLOWS_AHEAD
 from netweir.session import concurrently
 from netweir.sources.store import Store
-from netweir.sources.table import Marks
-from netweir.streaming.batches import for_each_batch
-from netweir.timerange import now
+from netweir.sources.table import Marks, Version
+from netweir.streaming.batches import for_each_batch, with_heartbeat
+from netweir.timerange import EPOCH, SECOND, TimeRange, epoch_seconds, now
+
+_SLICED_UNTIL = "sliced_until"
 
 
 def stream_rollups(
@@ -24,28 +35,56 @@ def stream_rollups(
     clock: Callable[[], datetime] = now,
     read_inventory: Callable[[], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Merge arriving flows into the stored rollups. The inventory, by default the store's, is read anew per batch.
+    """Add arriving flows to the stored rollups. The inventory, by default the store's, is read anew per batch.
 
-    The tables are the only state, so there is no watermark and a record counts however late it is.
+    The tables are the only state, so there is no watermark and a record counts however late or early it is.
     """
     read_inventory = read_inventory or store.table("device_inventory").read
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        merge = partial(merge_into_rollup, batch, store, Directory(read_inventory()), clock(), marks)
-        concurrently(store.spark, (partial(merge, grain) for grain in GRAINS))
+        ahead = store.table("flows_ahead").current()
+        if ahead.includes(marks):
+            return
+        if not batch.isEmpty():
+            _add_batch(batch, ahead, store, Directory(read_inventory()), clock(), marks, GRAINS)
+        elif not ahead.read().isEmpty():
+            _add_batch(batch, ahead, store, Directory(read_inventory()), clock(), marks, SPREAD_GRAINS)
 
-    return for_each_batch(flows, store.checkpoint("rollups"), apply, every)
+    return for_each_batch(with_heartbeat(flows.select(*FLOWS_AHEAD.names)), store.checkpoint("rollups"), apply, every)
 
 
-def merge_into_rollup(
-    flows: DataFrame, store: Store, names: Directory, as_of: datetime, marks: Marks, grain: Grain
+def _add_batch(
+    flows: DataFrame,
+    ahead: Version,
+    store: Store,
+    names: Directory,
+    as_of: datetime,
+    marks: Marks,
+    grains: Sequence[Grain],
 ) -> None:
-    """Add `flows` to one rollup, unless it includes them already. Only the dates they touch are rewritten."""
-    table = store.table(grain.table)
-    current = table.current()
-    if current.includes(marks):
-        return
-    added = bucketed(flows, grain, grain.buckets_as_of(as_of))
-    touched = current.touched_by(added)
-    merged = combine(touched.read().select(*grain.columns).unionByName(added), grain)
-    table.replace(touched, label_rollup(merged, grain, names).withColumn("updated_at", instant(as_of)), marks=marks)
+    """Each table notes how far it has sliced, so a batch that is repeated under a later clock still counts once."""
+
+    def add(grain: Grain) -> None:
+        table = store.table(grain.table)
+        current = table.current()
+        if current.includes(marks):
+            return
+        if grain.spread:
+            counted, done = grain.buckets_as_of(as_of).whole_buckets(grain.width), _sliced_until(current)
+            buckets = TimeRange(counted.start, max(counted.end, done))
+            rows = bucketed(flows, grain, buckets).union(bucketed(ahead.read(), grain, buckets & TimeRange(start=done)))
+            progress = {**marks, _SLICED_UNTIL: epoch_seconds(buckets.end)}
+        else:
+            rows, progress = bucketed(flows, grain), marks
+        table.add(label_rollup(combine(rows, grain), grain, names).withColumn("updated_at", instant(as_of)), progress)
+        merge_increments(table)
+
+    concurrently(store.spark, (partial(add, grain) for grain in grains))
+    horizon = min(_sliced_until(store.table(grain.table).current()) for grain in SPREAD_GRAINS)
+    still_ahead = flow_interval(ahead.read().unionByName(flows)).where(F.col("span_end") > instant(horizon))
+    ahead.table.replace(ahead, still_ahead, marks=marks)
+
+
+def _sliced_until(version: Version) -> datetime:
+    """The start of the first bucket that the table's earlier flows have not been added to."""
+    return EPOCH + version.marks.get(_SLICED_UNTIL, 0) * SECOND

@@ -82,6 +82,13 @@ class TimeRange:
             min(filter(None, (self.end, other.end)), default=None),
         )
 
+    def __or__(self, other: TimeRange) -> TimeRange:
+        """The least range that holds both."""
+        return TimeRange(
+            self.start and other.start and min(self.start, other.start),
+            self.end and other.end and max(self.end, other.end),
+        )
+
     def whole_buckets(self, width: timedelta) -> TimeRange:
         """All instants of the buckets that start in this range."""
         return TimeRange(self.start and round_up(self.start, width), self.end and round_up(self.end, width))

@@ -26,7 +26,9 @@ def test_from_collector_lines_to_a_report_and_an_export(run, tmp_path):
     assert run("ingest", *store, "--lines", lines) == {"messages": 3, "stored": 2, "rejected": 1}
     assert [row["row_count"] for row in run("refresh-rollups", *store, "--skip-daily")["rollups"]] == [3, 3, 2, 0]
     assert run("compact", "device_inventory", *store)["rows"] == 1
-    assert run("expire", *store)["lost_rows"]["flows"]
+    expiry = run("expire", *store)
+    assert expiry["lost_rows"]["flows"]
+    assert [path.rpartition("/")[2] for path in expiry["awaiting_removal"]] == ["received_date=2025-03-01"]
     assert run("obsolete", *store) is None
 
     (talker,) = run("flow-report", *store, "--since", "15m")["top_talkers"]
@@ -75,6 +77,22 @@ def test_from_streamed_lines_to_owners_and_volume_alerts(run, store, tmp_path):
     assert store.table("volume_alerts").read().count() == 1
 
 
+def test_copies_archives_and_a_refresh_after_expiry(run, tmp_path):
+    store, flows = ("--store", tmp_path / "store"), [flow(at("12:00", 1)), flow(at("14:40")), flow(at("14:40"))]
+    run("import", *store, "--landing", land(tmp_path / "landing", flows=flows))
+    assert run("count-once", *store) == {"records": 2, "repeated_rows": 1, "repeated_bytes": 1000}
+    assert [row["bytes"] for row in run("refresh-rollups", *store, "--expire-flows", "7")["rollups"]] == [2000] * 4
+    assert run("archive-reports", *store, "--zone", "Asia/Tokyo") == [{"report_date": "2025-03-20", "risk_score": 0}]
+
+
+def test_a_result_that_is_cut_says_so(spark, capsys, tmp_path):
+    landing = str(land(tmp_path, flows=[flow(dst_port=1), flow(dst_port=2)]))
+    for rows in (1, 2):
+        main(["query", "top_ports", "--landing", landing, "--rows", str(rows)], spark)
+        printed = capsys.readouterr()
+        assert (len(json.loads(printed.out)), "Only the first" in printed.err) == (rows, rows == 1)
+
+
 def test_a_report_can_be_printed_as_a_digest(spark, capsys, tmp_path):
     landing = land(
         tmp_path, flows=[flow(at("14:40"), dst_port=22, bytes=1536)], device_inventory=[device(name="laptop")]

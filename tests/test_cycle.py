@@ -52,7 +52,8 @@ def test_views_on_a_store_agree_with_the_sql_on_its_inputs(spark, store, tmp_pat
     register_views(store, NOW)
 
     for name in ("hourly_baseline", "daily_baseline", "current_vs_baseline", "new_ports", "new_external_destinations"):
-        assert_same(spark.table(name), duck(folder, getattr(baselines_sql, f"{name.upper()}_SQL")))
+        assert_same(spark.table(name).drop("bucket_start"), duck(folder, getattr(baselines_sql, f"{name.upper()}_SQL")))
+    assert set(rows_of(spark.table("current_vs_baseline"), "bucket_start")) == {(at("14:00"),)}
     for name in ("flows_with_devices", "flows_with_owners", "flows_with_dns"):
         expected = duck(folder, getattr(labels_sql, f"{name.upper()}_SQL"))
         assert_same(spark.table(name).select(*expected.column_names), expected)

@@ -1,6 +1,8 @@
-"""Every ready-made query against its SQL, on realistic tables, on awkward ones and on empty ones."""
+"""Every ready-made query against its SQL, on realistic, odd, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import nullcontext
+from threading import Lock
 
 import pytest
 
@@ -8,39 +10,59 @@ from netweir.queries.index import all_queries, restatement
 from netweir.queries.reports_sql import FLOW_FINDINGS_SQL
 from tests.awkward import awkward_tables
 from tests.comparing import assert_same, duck
+from tests.plans import written_plans
 from tests.rows import land
 
 QUERIES = all_queries()
 SLOW_PATHS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+REGISTERING_VIEWS = ("catalog_setup", "conversation_view")
 
 
 @pytest.fixture(scope="module")
 def folders(data_root, tmp_path_factory):
     return {
         "realistic": data_root / "sf0.01",
+        "odd": data_root / "odd",
         "awkward": land(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
         "empty": land(tmp_path_factory.mktemp("empty")),
     }
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, folders):
+def sessions(spark, folders):
+    return {tables: spark.newSession() for tables in folders}
+
+
+@pytest.fixture(scope="module")
+def writes(sessions):
+    """The plans of what the jobs write from the awkward tables, and of what the batches of all streams write."""
+    unwatched = [session for tables, session in sessions.items() if tables != "awkward"]
+    with written_plans(lambda session: session not in unwatched) as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, sessions, folders, writes):
     """The rows and plan of each selected case. Small queries mostly wait on planning, so several run at a time."""
-    sessions = {tables: spark.newSession() for tables in folders}
+    catalogs = {tables: Lock() for tables in folders}
 
     def run(name: str, tables: str):
-        result = QUERIES[name](sessions[tables], str(folders[tables]))
+        with catalogs[tables] if name in REGISTERING_VIEWS else nullcontext():
+            result = QUERIES[name](sessions[tables], str(folders[tables]))
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    own_items = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in own_items if hasattr(item, "callspec")]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["realistic", "awkward", "empty"])
+@pytest.mark.parametrize("tables", ["realistic", "odd", "awkward", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_agrees_with_its_sql_and_avoids_slow_paths(outcomes, folders, name, tables):
+    if tables == "odd" and not folders[tables].exists():
+        pytest.skip("TEST_DATA_DIR has no tables with nulls and repeats")
     rows, plan = outcomes[name, tables].result()
     assert [operator for operator in SLOW_PATHS if operator in plan] == []
     if name == "flow_report":
@@ -49,3 +71,9 @@ def test_query_agrees_with_its_sql_and_avoids_slow_paths(outcomes, folders, name
         assert_same(rows, duck(folders[tables], sql))
     if tables == "realistic":
         assert rows.num_rows > 0
+
+
+def test_nothing_that_the_jobs_write_takes_a_slow_path(outcomes, writes):
+    wait(outcomes.values())
+    assert writes or ("flow_report", "awkward") not in outcomes
+    assert [plan for plan in writes if any(operator in plan for operator in SLOW_PATHS)] == []

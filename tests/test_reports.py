@@ -4,8 +4,9 @@ import pytest
 
 from netweir.plans import dashboards
 from netweir.plans.ingest import import_tables
+from netweir.plans.maintenance import expire
 from netweir.plans.refresh import rebuild_rollups
-from netweir.plans.reports import baseline_report, flow_report
+from netweir.plans.reports import archive_daily_reports, baseline_report, flow_report
 from netweir.plans.snapshot import StoreSnapshot
 from netweir.sources.exports import result_export
 from netweir.sources.store import Store
@@ -56,6 +57,28 @@ def test_only_five_large_transfers_score_and_lists_keep_their_order(spark, tmp_p
     assert (document["parameters"]["limit"], document["pipeline_health"]["ingest_lag_seconds"]) == (7, 300)
 
 
+def test_a_report_gives_its_window_in_the_operators_zone_and_the_udp_share(spark, tmp_path):
+    data = snapshot(spark, tmp_path, flows=[flow(at("14:40"), proto="UDP", bytes=2000), flow(at("14:40"))])
+    document = written(flow_report(data, NOW - HOUR, NOW, zone="Asia/Kolkata"), tmp_path / "report")
+    local = {"zone": "Asia/Kolkata", "since": "2025-03-20T19:12:30+05:30", "until": "2025-03-20T20:12:30+05:30"}
+    assert document["local_window"] == local
+    assert document["findings"][0]["message"].startswith("67% of all bytes")
+
+
+def test_the_archive_has_one_flow_report_per_local_day_even_after_expiry(spark, store, tmp_path):
+    zone, short_day = "America/New_York", (at("05:00", 9), at("04:00", 10))
+    flows = [flow(short_day[0] - SECOND), flow(short_day[0], bytes=2**30), flow(short_day[1] - SECOND, dst_port=22)]
+    data = snapshot(spark, tmp_path / "landing", short_day[1], flows=flows)
+    import_tables(data.landing, store, NOW)
+    archive_daily_reports(StoreSnapshot(store, NOW), store, zone)
+    expire(store.table("flows"), at("12:00", 16))
+    archived = archive_daily_reports(StoreSnapshot(store, NOW), store, zone)
+    assert rows_of(archived.select("summary.duration_seconds", "risk_score")) == [(23 * 3600, 5), (24 * 3600, 0)]
+    _, (document,) = rows_of(store.table("daily_reports").read(), "document")
+    expected = written(flow_report(data, *short_day, zone=zone), tmp_path / "report")
+    assert json.loads(document) == {"report_date": "2025-03-09", **expected}
+
+
 def test_a_report_refuses_a_backward_window(spark, tmp_path):
     with pytest.raises(ValueError):
         flow_report(snapshot(spark, tmp_path), NOW, NOW - HOUR)

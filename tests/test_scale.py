@@ -7,15 +7,24 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from netweir.operators import lookups
+from netweir.operators import asof, lookups
+from netweir.operators.dns import correlate_dns
+from netweir.operators.frames import time_window
 from netweir.operators.labels import enrich_inventory
 from netweir.operators.ranking import largest, top
+from netweir.plans.dashboards import wallboard_dashboard
+from netweir.plans.refresh import refresh_rollups
+from netweir.plans.reports import baseline_report, flow_report
 from netweir.queries import baselines, discovery, labels, ownership, rankings, rollups, traffic
 from netweir.queries.index import restatement
+from netweir.queries.inputs import snapshot_of
 from netweir.session import concurrently
+from netweir.sources.exports import result_export
 from netweir.sources.scratch import materialize, scratch_folder, scratch_scope
-from netweir.timerange import SECOND
+from netweir.sources.store import Store
+from netweir.timerange import DAY, HOUR, SECOND, TimeRange
 from tests.comparing import assert_same, duck, rows_of
+from tests.plans import written_plans
 from tests.rows import NOW, device, flow, land, snapshot
 
 
@@ -66,6 +75,50 @@ def test_daily_device_totals_reuse_the_hourly_ones(session, tables):
     assert len(re.findall(r"FileScan.*flows\.parquet", final_plan(rollups.device_rollups(session, tables)))) == 2
 
 
+@pytest.mark.parametrize(
+    "job, scans",
+    [
+        (lambda data, path: result_export(flow_report(data, NOW - 7 * DAY, NOW), path), 2),
+        (lambda data, path: result_export(baseline_report(data), path), 2),
+        (lambda data, path: refresh_rollups(data, Store(data.spark, path)), 2),
+        (lambda data, path: wallboard_dashboard(data, TimeRange.closed(NOW - DAY, NOW), path), 2),
+    ],
+)
+def test_jobs_with_many_parts_share_their_scans_of_the_flows(session, tables, tmp_path, job, scans):
+    with written_plans() as plans:
+        job(snapshot_of(session, tables), str(tmp_path / "out"))
+    assert sum(len(set(re.findall(r"FileScan.*flows\.parquet", plan))) for plan in plans) == scans
+
+
+def test_a_range_and_a_source_reach_both_scans_of_the_dns_match_and_change_no_row(session, tables):
+    data, last_days, proxy = snapshot_of(session, tables), TimeRange(NOW - 2 * DAY, NOW), "10.0.0.10"
+    events = data.landing.read("dns_events")
+    narrowed = correlate_dns(data.flows(), events, received=last_days, source=proxy)
+    plan = final_plan(narrowed)
+    of_flows, of_events = (re.findall(rf"{name}\.parquet.*PushedFilters(.*)", plan) for name in ("flows", "dns_events"))
+    assert 1 <= len(of_flows) <= 2 and of_events
+    assert all("EqualTo(src_addr" in pushed and "GreaterThanOrEqual(received_at" in pushed for pushed in of_flows)
+    assert all("EqualTo(client_ip" in pushed and "GreaterThanOrEqual(event_time" in pushed for pushed in of_events)
+    assert_same(narrowed, time_window(correlate_dns(data.flows(), events), last_days).where(F.col("src_addr") == proxy))
+
+
+def test_a_pair_with_a_third_of_all_dns_events_is_spread_over_many_tasks(session, monkeypatch):
+    def timed(count: int, step: int, name: str):
+        key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 50).alias("key")
+        return session.range(count).select(key, F.timestamp_millis(F.col("id") * step).alias(name))
+
+    spread, with_lane = [], asof._with_lane
+    monkeypatch.setattr(asof, "_with_lane", lambda both: spread.append(with_lane(both)) or spread[0])
+    rows, events = timed(200, 40_000, "start"), timed(9000, 400, "at")
+    joined = asof.as_of_join(rows, events, ["key"], "start", "at", HOUR, rows_per_lane=500)
+    known = rows_of(events)
+    assert rows_of(joined.select("key", "start", "match.at")) == [
+        (key, start, max((at for other, at in known if other == key and start - HOUR <= at <= start), default=None))
+        for key, start in rows_of(rows)
+    ]
+    assert spread[0].groupBy("_hash", "_lane", "_part").count().agg(F.max("count")).first()[0] < 200
+
+
 def test_per_device_lists_are_cut_before_their_shuffle(session, tables):
     assert re.search(r"WindowGroupLimit.*Partial", final_plan(rankings.device_top_conversations(session, tables)))
 

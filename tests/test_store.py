@@ -1,9 +1,20 @@
+from contextlib import suppress
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
-from netweir.plans.maintenance import compact, expire, merge_small_writes, retention_sweep
+from netweir.operators.dns import correlate_dns
+from netweir.operators.rollups import GRAINS, HOURLY, rollup
+from netweir.plans.maintenance import (
+    compact,
+    expire,
+    merge_increments,
+    merge_small_writes,
+    retention_sweep,
+    settle,
+    stored_paths,
+)
 from netweir.plans.refresh import rebuild_rollups, refresh_rollups
 from netweir.plans.snapshot import StoreSnapshot
 from netweir.sources.files import Folder
@@ -12,7 +23,7 @@ from netweir.sources.table import ConflictingWrite
 from netweir.timerange import DAY, HOUR, SECOND, TICK, TimeRange
 from tests.comparing import assert_same, rows_of
 from tests.faults import stop_before_commit_of
-from tests.rows import NOW, at, device, flow, frame, owner
+from tests.rows import LONG_AGO, NOW, at, device, flow, frame, owner
 
 
 def add_flows(store, *flows):
@@ -69,6 +80,69 @@ def test_an_append_that_loses_the_race_for_a_version_takes_the_next(store, monke
     assert (table.current().number, rows_of(table.read(), "bytes")) == (2, [(1,), (2,)])
 
 
+def let_rival_commit_first(monkeypatch, table_name: str, rival) -> None:
+    publish = Folder.publish_text
+
+    def publish_second(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(f"/{table_name}"):
+            monkeypatch.undo()
+            rival()
+        publish(folder, name, text)
+
+    monkeypatch.setattr(Folder, "publish_text", publish_second)
+
+
+def test_of_two_overlapping_first_refreshes_one_fails_and_no_row_is_doubled(store, monkeypatch):
+    def rival():
+        with suppress(ConflictingWrite):
+            refresh_rollups(StoreSnapshot(store, NOW), store)
+
+    add_flows(store, flow())
+    let_rival_commit_first(monkeypatch, "rollup_1h", rival)
+    with pytest.raises(ConflictingWrite):
+        refresh_rollups(StoreSnapshot(store, NOW), store)
+    assert [store.table(grain.table).read().count() for grain in GRAINS] == [1] * 4
+
+
+def test_overlapping_loads_of_one_name_are_stored_once(spark, store, monkeypatch):
+    def load():
+        store.table("flows").append(frame(spark, "flows", [flow()]), {"load:noon": 1})
+
+    let_rival_commit_first(monkeypatch, "flows", load)
+    load()
+    assert store.table("flows").read().count() == 1
+
+
+def test_rewrites_of_different_dates_may_overlap(store):
+    table = add_flows(store, flow(at("12:00", 19)), flow())
+    for day in [table.current().on({day}) for day in table.current().dates]:
+        table.replace(day, day.read())
+    assert table.read().count() == 2
+
+
+def test_increments_add_up_however_far_they_have_been_merged(spark, store):
+    table, totals = store.table("destination_alerts"), rollup(frame(spark, "flows", [flow()]), HOURLY)
+    tiers = []
+    for number in (0, 1, 1, 2, 3):
+        table.add(totals, {"batch": number})
+        merge_increments(table, per_tier=2)
+        tiers.append(sorted(table.current().increments.values()))
+        assert rows_of(table.read(), "flows") == [(number + 1,)]
+    assert tiers == [[0], [1], [1], [0, 1], [1, 1]]
+    settle(table)
+    assert (len(table.current().folders), rows_of(table.read(), "flows")) == (1, [(4,)])
+
+
+def test_labelled_flows_expire_with_the_flows_whatever_their_start(spark, store):
+    skewed = [flow(NOW, flow_start=LONG_AGO), flow(NOW - 8 * DAY, flow_start=NOW), flow(NOW - 8 * DAY), flow()]
+    flows, labelled = add_flows(store, *skewed), store.table("labelled_flows")
+    labelled.append(correlate_dns(flows.read(), frame(spark, "dns_events", [])))
+    before = stored_paths(store)
+    assert [retention_sweep(store, NOW)["labelled_flows"] for _ in range(2)] == [True, False]
+    assert_same(labelled.read().select(*flows.read().columns), flows.read())
+    assert len(before - stored_paths(store)) == 3
+
+
 def test_compaction_keeps_the_newest_row_of_each_key_even_after_a_stop(spark, store):
     newest = [device(mac="aa", name="b", updated_at=at("10:00")), device(mac="AA"), device("", mac="")]
     table = store.table("device_inventory")

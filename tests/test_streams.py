@@ -1,6 +1,8 @@
 """Streams must end up where the batch answer is, whatever the order of arrival and wherever they are stopped."""
 
 import random
+from functools import partial
+from time import monotonic
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +84,44 @@ def test_streamed_rollups_equal_the_batch_ones(spark, landing, store, tmp_path):
         )
 
 
+def test_slices_ahead_of_a_running_clock_are_added_when_it_reaches_them(spark, landing, store, tmp_path):
+    def run_at(clock: str) -> None:
+        stream_rollups(landing.stream("flows"), store, clock=lambda: at(clock)).awaitTermination()
+
+    def fast(clock: str, end: str) -> dict:
+        return flow(at(clock), flow_start=at("14:39"), flow_end=at(end), bytes=6010)
+
+    land(tmp_path, flows=[fast("14:44:40", "14:45:20"), fast("14:44:40", "15:30")])
+    run_at("14:44:40")
+    land(tmp_path, flows=[fast("14:49", "15:02")])
+    with stop_before_commit_of("conversation_5m"):
+        run_at("14:49")
+    for clock in ("14:56", "15:31"):
+        run_at(clock)
+        for grain in GRAINS:
+            stored = store.table(grain.table).read().select(*grain.columns)
+            assert_same(stored, snapshot(spark, tmp_path, at(clock)).rollup(grain))
+    assert store.table("flows_ahead").read().isEmpty()
+
+
+@pytest.mark.parametrize(
+    "start, tables",
+    [
+        (partial(stream_rollups, clock=lambda: NOW), [grain.table for grain in GRAINS]),
+        (destinations.stream_new_destinations, ["contact_days", "destination_alerts"]),
+    ],
+)
+def test_a_batch_of_one_row_writes_one_row_and_rewrites_nothing(landing, store, tmp_path, start, tables):
+    versions = []
+    for ports in (range(50), [50]):
+        land(tmp_path, flows=[flow(dst_port=port) for port in ports])
+        start(landing.stream("flows"), store).awaitTermination()
+        versions.append([store.table(name).current() for name in tables])
+    for before, after in zip(*versions):
+        assert set(before.folders) < set(after.folders)
+        assert after.only(set(after.folders) - set(before.folders)).read().count() == 1
+
+
 def test_rollups_can_be_streamed_straight_from_messages(landing, store, tmp_path):
     land(tmp_path, flow_messages=messages(payload(flow()), "{", payload(flow())))
     flows = accepted_flows(flow_decode(landing.stream("flow_messages")))
@@ -148,6 +188,24 @@ def test_late_records_split_and_remove_a_silence(landing, store, tmp_path):
         assert rows_of(store.table("exporter_silences").read(), "silent_from", "resumed_at") == silences
 
 
+def test_a_running_stream_reports_an_outage_while_nothing_arrives(landing, store, tmp_path):
+    def silences_at(clock: str) -> list[tuple]:
+        clocks.append(at(clock))
+        wanted, deadline = silences.current().number + 2, monotonic() + 120
+        while silences.current().number < wanted:
+            assert not query.awaitTermination(0.1) and monotonic() < deadline
+        return rows_of(silences.read(), "silent_from", "resumed_at")
+
+    clocks, silences = [at("12:00")], store.table("exporter_silences")
+    land(tmp_path, flows=[flow(at("12:00")), flow(at("12:00:30"))])
+    query = outages.stream_exporter_outages(landing.stream("flows"), store, "200 milliseconds", lambda: clocks[-1])
+    try:
+        assert silences_at("12:00") == silences_at("12:15:30") == []
+        assert silences_at("12:15:31") == [(at("12:00:30"), None)]
+    finally:
+        query.stop()
+
+
 def test_streamed_destination_alerts_equal_the_batch_ones(landing, store, tmp_path):
     def start():
         return destinations.stream_new_destinations(landing.stream("flows"), store)
