@@ -2,6 +2,9 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the cluster's shared checkpoint
 folder and read from there by the next, so a lost executor never sends the job back further than one stage.
+
+Every stage judges a text of any length whole and leaves an empty table empty. The first three return the rows they
+keep with all their columns, whatever those are called.
 """
 
 from pyspark.sql import DataFrame, SparkSession
