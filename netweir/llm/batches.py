@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 Built = TypeVar("Built")
 
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 
 
 class PerWorker(Generic[Built]):
@@ -39,6 +39,8 @@ def slices(values: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     while start < len(values):
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] - sizes[start] + most_bytes, "right")))
         yield slice(start, stop)
+        # Arrow would keep the run's freed buffers to itself, where numpy cannot use them for the next one.
+        pa.default_memory_pool().release_unused()
         start = stop
 
 
