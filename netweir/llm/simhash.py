@@ -90,13 +90,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the `simhash_groups`, with all its columns: one with the least `doc_id`.
 
-    If texts share that id, their hashes decide, and among rows that agree in both, any one stays. The documents are
-    shuffled once, on their keys.
+    If texts share that id, their hashes decide, and among rows that agree in both, any one stays. Only the keys of the
+    rows that go are joined back, which shuffles the documents once at most unless one that stays is repeated.
     """
     key = unused_name()
-    groups = simhash_groups(docs, shingle_words, max_distance)
-    leaders = groups.where(F.col("key") == F.col("leader")).select(F.col("key").alias(key)).distinct()
-    return docs.withColumn(key, document_key()).dropDuplicates([key]).join(leaders, key, "left_semi").drop(key)
+    groups = simhash_groups(docs, shingle_words, max_distance).groupBy(F.col("key").alias(key))
+    keys = groups.agg(F.count("*").alias("rows"), F.bool_or(F.col("key") == F.col("leader")).alias("leads"))
+    surplus = materialize(keys.where(~F.col("leads") | (F.col("rows") > 1)))
+    keyed, repeated = docs.withColumn(key, document_key()), surplus.where("leads")
+    kept = keyed.join(surplus, key, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def close_pairs(distinct: DataFrame, max_distance: int, probes_per_bucket: int = PROBES_PER_BUCKET) -> DataFrame:
