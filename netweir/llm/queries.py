@@ -4,16 +4,10 @@ The folder holds `documents`, `benchmark`, `pages` and `embeddings` as `<name>.p
 folder that the environment variable TOKENIZER_DIR names.
 """
 
-from itertools import pairwise
-from zlib import crc32
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweir.llm import url_filter
-from netweir.llm.batches import bounds_of, by_slices
 from netweir.llm.byte_bpe import encode_and_decode
 from netweir.llm.columns import text_or_empty
 from netweir.llm.decontamination import find_leaks
@@ -46,18 +40,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files and read them back: each document's position, length and CRC-32."""
-
-    def checksums(lists: pa.Array) -> pa.Array:
-        ids, bounds = lists.flatten().to_numpy().astype("<u4"), bounds_of(pc.list_value_length(lists).to_numpy())
-        return pa.array([crc32(ids[start:stop]) for start, stop in pairwise(bounds)], pa.int64())
-
     path = scratch_folder(spark, "tokens")
     write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_file(TOKENIZER), END_ID)
-    return read_token_files(spark, path).select(
+    return read_token_files(spark, path, packed=True).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        by_slices(checksums, F.col("token_ids"), "long").alias("ids_crc32"),
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
 
 

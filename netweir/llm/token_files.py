@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from netweir.llm import varbyte
-from netweir.llm.batches import PerWorker, bounds_of, slices, strings
+from netweir.llm.batches import PerWorker, binary_array, bounds_of, slices, strings
 from netweir.llm.columns import document_key, text_or_empty
 from netweir.llm.vocabularies import is_plain_byte_level, read_definition
 from netweir.llm.words import Encoder, WordCache, in_runs
@@ -75,12 +75,20 @@ def write_token_files(
     return manifest
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per stored document: `doc_id`, `start` (the number of ids before it in the corpus) and `token_ids`."""
+def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
+    """Per stored document: `doc_id`, `start` (the number of ids before it in the corpus) and `token_ids`.
+
+    The ids are an array or, if `packed`, the bytes of little-endian uint32, which Spark moves far more cheaply.
+    """
     path = str(path)
     manifest = json.loads(Folder(spark, path).read_text(MANIFEST))
     files = [(entry["name"], entry["start"]) for entry in manifest["files"]]
-    ranking = np.array(manifest["ids_by_rank"], np.int32)
+    ranking = np.array(manifest["ids_by_rank"], "<i4")
+
+    def as_column(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        if packed:
+            return binary_array(ids, bounds * ids.itemsize).cast(pa.binary())
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
 
     def read(numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = _locate(path)
@@ -90,12 +98,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 for documents, ranks in _read_blocks(source):
                     bounds = bounds_of(documents["tokens"])
                     doc_ids = pa.array(documents["doc_id"].copy(), mask=~documents["has_id"])
-                    ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ranking.take(ranks))
+                    ids = as_column(ranking.take(ranks), bounds)
                     yield pa.record_batch({"doc_id": doc_ids, "start": start + bounds[:-1], "token_ids": ids})
                     start += len(ranks)
 
     one_file_each = spark.range(len(files), numPartitions=max(len(files), 1))
-    return one_file_each.mapInArrow(read, "doc_id long, start long, token_ids array<int>")
+    return one_file_each.mapInArrow(read, f"doc_id long, start long, token_ids {'binary' if packed else 'array<int>'}")
 
 
 def _library_encoder(definition: str) -> Encoder:
