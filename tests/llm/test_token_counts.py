@@ -8,7 +8,7 @@ from tokenizers.models import BPE
 from netweir.llm.queries import TOKENIZER, document_lengths
 from netweir.llm.token_counts import count_merges, count_tokens
 from netweir.llm.vocabularies import tokenizer_file
-from tests.llm.samples import LONG_TEXT, ODD_TEXTS, by_id, documents, given, plan_of
+from tests.llm.samples import LONG_TEXT, ODD_TEXTS, documents, given, plan_of
 
 MERGES = [("a", "a"), ("b", "a"), ("aa", "b"), ("a", "b"), ("aa", "aa"), ("ab", "ba"), ("b", "b"), ("aa", "a")]
 
