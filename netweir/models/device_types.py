@@ -54,10 +54,10 @@ def classify_devices(flows: DataFrame, directory: Directory, seed: int = 1) -> D
     if types:
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(types), 2)}}
         label = (F.array_position(F.lit(types), F.col("known_type")) - 1.0).alias("label", metadata=classes)
-        # More types need more leaves, up to Spark's depth of 30. Every split may use every trait, because a branch
-        # would end wherever a random few happened not to tell its devices apart.
-        depth = min(max(8, 3 * len(types).bit_length() - 4), 30)
-        forest = RandomForestClassifier(numTrees=40, maxDepth=depth, featureSubsetStrategy="all", seed=seed)
+        # More types need more leaves, up to Spark's depth of 30. They also need more traits to choose from at each
+        # split, because a branch ends wherever none of those tells its devices apart.
+        depth, traits = min(max(8, 3 * len(types).bit_length() - 4), 30), max(7, len(types) // 2)
+        forest = RandomForestClassifier(numTrees=40, maxDepth=depth, featureSubsetStrategy=str(traits), seed=seed)
         devices = forest.fit(training.select("features", label)).transform(devices)
         predicted = F.get(F.lit(types), F.col("prediction").cast("int"))
         confidence = F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0))

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from netweir.operators import asof, lookups
+from netweir.operators import asof, graphs, lookups
 from netweir.operators.dns import correlate_dns
 from netweir.operators.frames import time_window
 from netweir.operators.labels import enrich_inventory
@@ -133,6 +133,15 @@ def test_a_hot_key_that_no_salt_can_spread_is_split_at_run_time(without_broadcas
     assert rows_of(labelled.groupBy("src_name").count()) == [("proxy", 20_000)]
 
 
+def test_the_edges_of_a_hub_are_split_at_run_time_when_it_is_renamed(without_broadcasts):
+    numbers = without_broadcasts.range(20_000, numPartitions=4)
+    star = materialize(numbers.select(F.lit(0).cast("long").alias("a"), F.xxhash64("id").alias("b")))
+    leaders = materialize(numbers.where("id < 50").select(F.col("id").alias("node"), (F.col("id") - 1).alias("leader")))
+    renamed = graphs._renamed(star, "a", leaders, [])
+    assert "SortMergeJoin(skew=true)" in final_plan(renamed)
+    assert rows_of(renamed.groupBy("a").count()) == [(-1, 20_000)]
+
+
 @pytest.mark.parametrize("most_bytes, join", [(10**6, "BroadcastHashJoin"), (10, r"SortMergeJoin.*_salt")])
 def test_a_directory_beyond_the_threshold_is_measured_and_then_broadcast_or_salted(
     session, tmp_path, monkeypatch, most_bytes, join
