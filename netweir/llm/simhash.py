@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from netweir.llm.batches import by_slices
-from netweir.llm.columns import document_key, text_or_empty, unused_name
+from netweir.llm.columns import constant, document_key, text_or_empty, unused_name
 from netweir.operators.graphs import connected_components
 from netweir.sources.scratch import materialize
 
@@ -29,6 +29,7 @@ _SEED = 42
 _SHINGLES_AT_ONCE = 65_536
 _SALTS = 1024
 _BUCKET = ["mask", "bits"]
+_STEPS_TYPE = "map<string, array<struct<finer: long, flips: long>>>"
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -131,25 +132,30 @@ def _split_tables(
 
     A probe looks for a `target`: its own fingerprint with the bits flipped that it has spent so far.
     """
-    tables = [(mask, mask | sum(half), side, half) for mask in masks for side, half in enumerate(_open_halves(mask))]
-    splits = [(_signed(mask), _signed(finer)) for mask, finer, _, _ in tables]
+    splits = {mask: [(mask | sum(half), half) for half in _open_halves(mask)] for mask in masks}
+    finer_masks = {_signed(mask): [_signed(finer) for finer, _ in halves] for mask, halves in splits.items()}
     # If d bits may still differ, the first half has at most d // 2 of them or the second at most (d - 1) // 2.
-    balls = [
-        (_signed(mask), spent, _signed(finer), _signed(flips))
-        for mask, finer, side, half in tables
+    steps = {
+        f"{_signed(mask)} {spent}": [
+            {"finer": _signed(finer), "flips": _signed(flips)}
+            for side, (finer, half) in enumerate(halves)
+            for flips in _ball(half, (max_distance - spent - side) // 2)
+        ]
+        for mask, halves in splits.items()
         for spent in range(max_distance + 1 if mask else 1)
-        for flips in _ball(half, (max_distance - spent - side) // 2)
-    ]
-    splits = _constant_table(entries, splits, "mask", "finer")
-    balls = _constant_table(entries, balls, "mask", "spent", "finer", "flips")
-    own, finer = F.col("fingerprint"), F.col("finer")
-    entries = entries.join(splits, "mask").select(finer.alias("mask"), own.bitwiseAND(finer).alias("bits"), own)
-    probes = probes.withColumn("spent", _distance(own, F.col("target"))).join(balls, ["mask", "spent"])
-    target = F.col("target").bitwiseXOR(F.col("flips"))
+    }
+    own, finer, target = F.col("fingerprint"), F.col("finer"), F.col("target")
+    own_masks = constant(finer_masks, "map<string, array<long>>")[F.col("mask").cast("string")]
+    own_steps = constant(steps, _STEPS_TYPE)[F.concat_ws(" ", "mask", _distance(own, target))]
+    moved = target.bitwiseXOR(F.col("flips"))
+    entries = entries.withColumn("finer", F.explode(own_masks))
     # Until their first difference, both ends of a pair probe alike, so only the greater one needs to go on.
-    probes = probes.where((F.col("spent") > 0) | (target <= own))
-    probes = probes.select(finer.alias("mask"), target.bitwiseAND(finer).alias("bits"), own, target.alias("target"))
-    return entries, probes, [finer_mask for _, finer_mask, _, _ in tables]
+    probes = probes.select("*", F.inline(own_steps)).where((target != own) | (moved <= own))
+    return (
+        entries.select(finer.alias("mask"), own.bitwiseAND(finer).alias("bits"), own),
+        probes.select(finer.alias("mask"), moved.bitwiseAND(finer).alias("bits"), own, moved.alias("target")),
+        [finer_mask for halves in splits.values() for finer_mask, _ in halves],
+    )
 
 
 def _verified(entries: DataFrame, probes: DataFrame, max_distance: int) -> DataFrame:
@@ -173,12 +179,7 @@ def _signed(bits: int) -> int:
 
 
 def _distance(a: Column, b: Column) -> Column:
-    return F.bit_count(a.bitwiseXOR(b)).cast("long")
-
-
-def _constant_table(like: DataFrame, rows: list[tuple[int, ...]], *names: str) -> DataFrame:
-    """Rows that follow from the parameters alone, whatever the data, and so may be broadcast."""
-    return F.broadcast(like.sparkSession.createDataFrame(pa.table(list(np.array(rows, np.int64).T), names)))
+    return F.bit_count(a.bitwiseXOR(b))
 
 
 def _salt() -> Column:
