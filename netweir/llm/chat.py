@@ -4,12 +4,13 @@ A turn's content is an array of `PART`. A visitor walks it in order: text is esc
 leaves a placeholder and a record of what it refers to and how many tokens the model will expand it to.
 """
 
+from codecs import BOM_UTF32_BE
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netweir.llm.columns import text_or_empty
+from netweir.llm.columns import once, text_or_empty
 
 PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 SEGMENT_TURNS = 1024
@@ -141,7 +142,14 @@ def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Co
 
 def read_loss_text(formatted: Column, spans: Column, template: ChatTemplate = ChatTemplate()) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
-    pieces = F.transform(spans, lambda span: template.unescape(formatted.substr(span["start"] + 1, span["length"])))
+
+    def covered(code_points: Column, span: Column) -> Column:
+        # The added byte order mark keeps one at the start of the text from being swallowed.
+        piece = F.concat(F.lit(BOM_UTF32_BE), code_points.substr(4 * span["start"] + 1, 4 * span["length"]))
+        return template.unescape(F.decode(piece, "UTF-32"))
+
+    # In a code of fixed width, a span is found without counting the characters before it.
+    pieces = once(F.encode(formatted, "UTF-32"), lambda wide: F.transform(spans, lambda span: covered(wide, span)))
     return F.array_join(pieces, "")
 
 

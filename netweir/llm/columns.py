@@ -1,6 +1,7 @@
 """Column expressions that the operators share."""
 
 import json
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 from uuid import uuid4
 
@@ -23,6 +24,11 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once per row however often `use` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def document_key() -> Column:
     """Tells documents apart even if their `doc_id` repeats or is null. Sorts by `doc_id`, nulls last."""
     doc_id = F.col("doc_id").cast("long")

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netweir.llm.columns import ascii_lower, constant, text_or_empty, with_fields
+from netweir.llm.columns import ascii_lower, constant, once, text_or_empty, with_fields
 from netweir.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES, Template
 
 TEMPLATES = LICENSE_NAMES + LICENSE_NOTICES
@@ -70,7 +70,7 @@ def scan_licenses(
         found = F.when(F.arrays_overlap(words, is_posted), notices).otherwise(F.array())
         return F.struct(F.size(words).cast("long").alias("n_words"), found.alias("notices"))
 
-    return with_fields(rows, _once(_text_words(column), scan))
+    return with_fields(rows, once(_text_words(column), scan))
 
 
 def _agreed_places(words: Column, index: Column, posted: list[str], n_templates: int) -> Column:
@@ -90,7 +90,7 @@ def _agreed_places(words: Column, index: Column, posted: list[str], n_templates:
         return F.array_intersect(by(0), by(1))
 
     positions = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(posted), at)))
-    return _once(F.flatten(F.transform(positions, proposals)), agreed)
+    return once(F.flatten(F.transform(positions, proposals)), agreed)
 
 
 def _verified(words: Column, place: Column, catalogue: Column, n_templates: int) -> Column:
@@ -111,7 +111,7 @@ def _verified(words: Column, place: Column, catalogue: Column, n_templates: int)
         first_word.cast("long").alias("first_word"),
         number.alias("template"),
         template["label"].alias("label"),
-        F.when(has_lead, _once(F.slice(words, start + 1, stop - start), score)).alias("score"),
+        F.when(has_lead, once(F.slice(words, start + 1, stop - start), score)).alias("score"),
     )
 
 
@@ -151,8 +151,3 @@ def _words(text: str) -> list[str]:
 
 def _text_words(column: str) -> Column:
     return F.regexp_extract_all(ascii_lower(text_or_empty(column)), F.lit(WORD), 0)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once per row however often `use` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)

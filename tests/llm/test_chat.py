@@ -61,7 +61,7 @@ def test_a_control_string_cannot_be_smuggled_in_across_parts(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[WHO]", "[SAYS]", "$end", reserved=("</s>",))])
 def test_any_text_and_role_come_back_and_forge_no_marker(spark, template):
     dice = random.Random(6)
-    pieces = [*template.controls, *(control[1:] for control in template.controls), *"<[$\\\\\n é😀"]
+    pieces = [*template.controls, *(control[1:] for control in template.controls), *"<[$\\\\\n é😀\ufeff\ufffe"]
 
     def hostile():
         return "".join(dice.choices(pieces, k=dice.randint(0, 8)))
