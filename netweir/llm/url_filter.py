@@ -35,6 +35,8 @@ SEED_WORDS = (
 _LONGEST_WORD = 24
 _LETTERS = re.compile(r"[^\W\d_]+")
 _UNKNOWN_LETTER_COST = math.log(26)
+# Counted as if this many other words had been seen too, so that a small sample does not make each of its own common.
+_UNSEEN_WORDS = 1000
 _BUCKETS = 1 << 20
 _SMOOTHING = 0.1
 _CACHED_NAMES = 100_000
@@ -171,12 +173,13 @@ def judge_urls(
 class Segmenter:
     """Splits run-together names into their likeliest words.
 
-    A known word costs its negative log-probability. Any other stretch costs as much as a word seen once, plus a
-    random choice for each letter, so an unknown name stays whole unless known words explain a good part of it.
+    A known word costs its negative log-probability. An unknown name costs as much as a word seen once, plus a random
+    choice for each letter, and an unknown fragment of a name costs a second such word. So known words must explain a
+    good part of a name to break it up, and "roads" does not turn into "ro" and "ads".
     """
 
     def __init__(self, word_counts: dict[str, int]):
-        self.unknown_cost = math.log(sum(word_counts.values()) + 2)
+        self.unknown_cost = math.log(sum(word_counts.values()) + _UNSEEN_WORDS)
         self.costs = {word: self.unknown_cost - math.log(uses) for word, uses in word_counts.items()}
         self._lengths = sorted(set(map(len, word_counts)) - {0})
         self._remembered = lru_cache(_CACHED_NAMES)(self.split)
@@ -191,11 +194,13 @@ class Segmenter:
         best = [(0.0, 0)]
         unknown = (math.inf, 0)
         for end in range(1, len(name) + 1):
-            cost, start = min(unknown, (best[-1][0] + self.unknown_cost, end - 1))
+            cost, start = min(unknown, (best[-1][0] + 2 * self.unknown_cost, end - 1))
             unknown = cost + _UNKNOWN_LETTER_COST, start
             starts = (end - length for length in self._lengths if length <= end)
             known = [(best[at][0] + self.costs[name[at:end]], at) for at in starts if name[at:end] in self.costs]
             best.append(min([unknown, *known]))
+        if best[-1][0] > self.unknown_cost + len(name) * _UNKNOWN_LETTER_COST:
+            return [name]
         words, end = [], len(name)
         while end:
             words.append(name[best[end][1] : end])

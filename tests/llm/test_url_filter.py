@@ -53,7 +53,7 @@ def test_viterbi_finds_the_cheapest_of_all_splits(name):
     segmenter = Segmenter({"a": 3, "ab": 9, "bab": 2, "cc": 1, "abca": 5})
 
     def cost(words):
-        spelled = [segmenter.unknown_cost + len(word) * math.log(26) for word in words]
+        spelled = [min(len(words), 2) * segmenter.unknown_cost + len(word) * math.log(26) for word in words]
         return sum(segmenter.costs.get(word, unknown) for word, unknown in zip(words, spelled))
 
     def splits(rest):
@@ -69,6 +69,7 @@ def test_unseen_run_together_hosts_are_split_and_judged(spark, model):
         "https://luckycheap24.example/bonus%2Dspins": (["lucky", "cheap", "example"], "block"),
         "https://citygardennews.example/": (["city", "garden", "news", "example"], "allow"),
         "https://cityroads.example/": (["city", "roads", "example"], "allow"),
+        "https://threads.example/": (["threads", "example"], "allow"),
         "https://quorvith.example/": (["quorvith", "example"], "allow"),
     }
     judged = judge_urls(pages(spark, expected), model).collect()
