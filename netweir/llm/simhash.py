@@ -7,9 +7,10 @@ joined but indexed again in the same way, on the bits that its key leaves open.
 has more than a fixed number of rows.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import combinations, islice, repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 PROBES_PER_BUCKET = 512
 _SEED = 42
-_SHINGLES_AT_ONCE = 65_536
+# A long text is hashed in stretches that end where a word does.
+_STRETCH = re.compile(rb"(?s).{1,250000}\S*")
 _SALTS = 1024
 _BUCKET = ["mask", "bits"]
 _STEPS_TYPE = "map<string, array<struct<finer: long, flips: long>>>"
@@ -38,15 +40,12 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     Words are cut at ASCII white space, with A to Z lower-cased. A bit is set if it is set in the XXH64 of more than
     half the shingles, repeats included. Too few words form one shingle, and no words give 0.
     """
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.int32)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
+    votes, total = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+        total += len(hashes)
+    return int.from_bytes(np.packbits(2 * votes > total).tobytes(), "little", signed=True)
 
 
 def simhash_groups(
@@ -125,6 +124,17 @@ def close_pairs(distinct: DataFrame, max_distance: int, probes_per_bucket: int =
     return reduce(DataFrame.union, found, _verified(entries, probes, max_distance))
 
 
+def _shingles(text: bytes, width: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, a stretch at a time."""
+    carried, is_short = [], True
+    for stretch in _STRETCH.finditer(text):
+        words = carried + stretch[0].lower().split()
+        yield map(b" ".join, zip(*(words[skip:] for skip in range(width))))
+        carried, is_short = words[max(len(words) - width + 1, 0) :], is_short and len(words) < width
+    if is_short and carried:
+        yield [b" ".join(carried)]
+
+
 def _split_tables(
     entries: DataFrame, probes: DataFrame, masks: list[int], max_distance: int
 ) -> tuple[DataFrame, DataFrame, list[int]]:
