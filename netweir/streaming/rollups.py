@@ -23,7 +23,7 @@ from netweir.session import concurrently
 from netweir.sources.store import Store
 from netweir.sources.table import Marks, Version
 from netweir.streaming.batches import for_each_batch, with_heartbeat
-from netweir.timerange import EPOCH, SECOND, TimeRange, epoch_seconds, now
+from netweir.timerange import EPOCH, SECOND, TimeRange, epoch_seconds, now, utc
 
 _SLICED_UNTIL = "sliced_until"
 
@@ -42,13 +42,13 @@ def stream_rollups(
     read_inventory = read_inventory or store.table("device_inventory").read
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        ahead = store.table("flows_ahead").current()
+        ahead, as_of = store.table("flows_ahead").current(), utc(clock())
         if ahead.includes(marks):
             return
         if not batch.isEmpty():
-            _add_batch(batch, ahead, store, Directory(read_inventory()), clock(), marks, GRAINS)
-        elif not ahead.read().isEmpty():
-            _add_batch(batch, ahead, store, Directory(read_inventory()), clock(), marks, SPREAD_GRAINS)
+            _add_batch(batch, ahead, store, Directory(read_inventory()), as_of, marks, GRAINS)
+        elif as_of >= _sliced_until(ahead) and not ahead.read().isEmpty():
+            _add_batch(batch, ahead, store, Directory(read_inventory()), as_of, marks, SPREAD_GRAINS)
 
     return for_each_batch(with_heartbeat(flows.select(*FLOWS_AHEAD.names)), store.checkpoint("rollups"), apply, every)
 
@@ -82,7 +82,7 @@ def _add_batch(
     concurrently(store.spark, (partial(add, grain) for grain in grains))
     horizon = min(_sliced_until(store.table(grain.table).current()) for grain in SPREAD_GRAINS)
     still_ahead = flow_interval(ahead.read().unionByName(flows)).where(F.col("span_end") > instant(horizon))
-    ahead.table.replace(ahead, still_ahead, marks=marks)
+    ahead.table.replace(ahead, still_ahead, marks={**marks, _SLICED_UNTIL: epoch_seconds(horizon)})
 
 
 def _sliced_until(version: Version) -> datetime:
