@@ -25,6 +25,7 @@ from netweir.sources.scratch import scratch_folder
 TOKENIZER, RANKS = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
 END_ID = 2
 CONTEXT_TOKENS = 1024
+_SMALL_TABLE_BYTES = 256 * 1024 * 1024
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
     Rule(BLOCK, "example.org", "/es/"),
@@ -38,10 +39,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `documents` table. A small one in a few files is dealt to all cores, which its scan could not keep busy."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    is_small = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _SMALL_TABLE_BYTES
+    return docs.repartition(cores) if is_small and len(docs.inputFiles()) < cores else docs
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files and read them back: each document's position, length and CRC-32."""
     path = scratch_folder(spark, "tokens")
-    write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_file(TOKENIZER), END_ID)
+    write_token_files(read_documents(spark, data_dir), path, tokenizer_file(TOKENIZER), END_ID)
     return read_token_files(spark, path, packed=True).select(
         "doc_id",
         "start",
@@ -52,7 +60,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again: the number of ids, and digests of them and of the decoded bytes."""
-    return encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_file(RANKS)).select(
+    return encode_and_decode(read_documents(spark, data_dir), tokenizer_file(RANKS)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -83,7 +91,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.array_distinct(notices["label"])), ",")
 
     base = F.filter("notices", lambda notice: notice["template"] < len(LICENSE_NAMES))
-    return scan_licenses(read_table(spark, data_dir, "documents"), LICENSE_NAMES + LICENSE_NOTICES).select(
+    return scan_licenses(read_documents(spark, data_dir), LICENSE_NAMES + LICENSE_NOTICES).select(
         "doc_id",
         "n_words",
         F.size(base).cast("long").alias("n_base"),
@@ -97,13 +105,13 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than `CONTEXT_TOKENS`."""
-    counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER))
+    counted = count_tokens(read_documents(spark, data_dir), tokenizer_file(TOKENIZER))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's languages, by a model that has not seen the `held_out` quarter, nor rows without an id."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     fold = F.crc32(F.col("doc_id").cast("string")) % 4
     judged = identify_languages(docs.select("doc_id", "text"), fit_languages(docs.where(fold != 2)))
     return judged.select("doc_id", fold.eqNullSafe(2).alias("held_out"), "lang_pred", "score", "mixture")
@@ -111,11 +119,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds benchmark items, and which ones where."""
-    judged = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    judged = find_leaks(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return judged.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id in its group of near duplicates."""
-    groups = simhash_groups(read_table(spark, data_dir, "documents"))
+    groups = simhash_groups(read_documents(spark, data_dir))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
