@@ -14,7 +14,7 @@ from netweir.llm.byte_bpe import encode_and_decode
 from netweir.llm.columns import text_or_empty
 from netweir.llm.decontamination import drop_contaminated
 from netweir.llm.language import fit_languages, keep_languages
-from netweir.llm.queries import RANKS, read_table
+from netweir.llm.queries import RANKS, read_documents, read_table
 from netweir.llm.simhash import drop_near_duplicates
 from netweir.llm.vocabularies import tokenizer_file
 from netweir.sources.scratch import materialize
@@ -66,7 +66,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table in the folder `sf_dir`. An empty table gives an empty result."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
