@@ -44,21 +44,18 @@ def as_of_join(
     def cell_of(time: str) -> Column:
         return F.unix_micros(floor_time(time, tolerance))
 
-    def in_both_cells(timed: DataFrame) -> DataFrame:
-        cells = F.explode(F.array(cell_of(event_time), cell_of(event_time) + reach))
-        return timed.select(*key, F.col(event_time).alias(row_time), "_event", cells.alias("_cell"))
-
-    def together(timed: DataFrame) -> DataFrame:
+    def together(timed: DataFrame, event: Column) -> DataFrame:
+        cells = F.explode(F.array(cell_of(event_time), cell_of(event_time) + reach)).alias("_cell")
+        placed_events = timed.select(*key, F.col(event_time).alias(row_time), event.alias("_event"), cells)
         placed_rows = rows.withColumn("_cell", cell_of(row_time))
-        return placed_rows.unionByName(in_both_cells(timed), allowMissingColumns=True).withColumns(placement)
+        return placed_rows.unionByName(placed_events, allowMissingColumns=True).withColumns(placement)
 
-    # Hashes lead because Spark sorts far faster on a leading number than on texts that begin alike.
-    event = F.struct(event_time, *(name for name in events.columns if name not in (*key, event_time)))
-    one_per_instant = events.groupBy(F.xxhash64(*key, event_time), *key, event_time).agg(F.max(event).alias("_event"))
-    hot_slots = _hot_slots(together(events.withColumn("_event", F.lit(True))), rows_per_lane)
-    both = together(one_per_instant).join(F.broadcast(hot_slots), "_slot", "left")
+    details = F.struct(event_time, *(name for name in events.columns if name not in (*key, event_time)))
+    hot_slots = _hot_slots(together(events, F.lit(True)), rows_per_lane)
+    both = together(events.distinct(), details).join(F.broadcast(hot_slots), "_slot", "left")
     spread = _with_lane(_with_part(both, key, row_time, event_time, reach))
 
+    # The hash leads because Spark sorts far faster on a leading number than on texts that begin alike.
     group = Window.partitionBy("_hash", "_lane", "_part", "_cell", *key)
     so_far = group.orderBy(row_time, F.asc_nulls_last("_event")).rowsBetween(Window.unboundedPreceding, 0)
     matched = spread.withColumn("_latest", F.last("_event", ignorenulls=True).over(so_far))

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netweir.functions.numbers import readable_bps, readable_bytes, total
-from netweir.functions.times import age_seconds, instant, or_epoch, time_of, utc_date
+from netweir.functions.times import age_seconds, floor_time, hour_of_day, instant, or_epoch, time_of, utc_date
 from netweir.functions.traffic import is_quic, is_ssh
-from netweir.operators.frames import MEASURES, stack, time_window, traffic_totals
+from netweir.operators.frames import CONVERSATION, MEASURES, stack, time_window, traffic_totals
+from netweir.operators.rollups import DAILY, HOURLY
 from netweir.operators.series import BUCKET_SECONDS, bits_per_second
 from netweir.operators.slices import with_slice_totals
 from netweir.timerange import DAY, MINUTE, SECOND, TimeRange
@@ -110,6 +111,22 @@ def rollup_summary(rollups: Mapping[str, DataFrame], *by: str) -> DataFrame:
     return stack("grain", {name: summary(rows) for name, rows in rollups.items()})
 
 
+def hourly_and_daily_summary(hourly: DataFrame) -> DataFrame:
+    """The `rollup_summary` of both grains from one sum of hourly rows by day, in which each key's hours are bits."""
+    hour_bit = F.call_function("shiftleft", F.lit(1), hour_of_day("bucket_start"))
+    days = hourly.groupBy(floor_time("bucket_start", DAY).alias("day"), *CONVERSATION).agg(
+        F.bit_or(hour_bit).alias("hours"),
+        F.min("bucket_start").alias("first_hour"),
+        F.max("bucket_start").alias("last_hour"),
+        F.sum("bytes").alias("bytes"),
+    )
+    by_hour = F.coalesce(F.sum(F.bit_count("hours")), F.lit(0)), F.min("first_hour"), F.max("last_hour")
+    by_day = F.count("*"), F.min("day"), F.max("day")
+    rows = (F.struct(F.lit(grain.name), *own, total("bytes")) for grain, own in [(HOURLY, by_hour), (DAILY, by_day)])
+    shape = "struct<grain: string, row_count: long, first_bucket: timestamp, last_bucket: timestamp, bytes: long>"
+    return days.agg(F.array(*(row.cast(shape) for row in rows)).alias("rows")).select(F.inline("rows"))
+
+
 def bucket_totals(rollups: Mapping[str, DataFrame], *by: str) -> DataFrame:
     """Rows, bytes, packets and flows of each named rollup per bucket, optionally divided by further columns."""
 

@@ -15,12 +15,12 @@ from netweir.operators.baselines import baseline_ranking
 from netweir.operators.frames import device_scope, with_readable_sizes
 from netweir.operators.inventory import inventory_current
 from netweir.operators.novelty import top_novelties
-from netweir.operators.rollups import CONVERSATIONS, DIRECTED_GRAINS, SPREAD_GRAINS, Grain
+from netweir.operators.rollups import CONVERSATIONS, SPREAD_GRAINS, Grain
 from netweir.plans import watch
 from netweir.plans.snapshot import Snapshot
 from netweir.session import cached, concurrently
 from netweir.sources.exports import result_export
-from netweir.timerange import ALL_TIME, HOUR, TimeRange
+from netweir.timerange import HOUR, TimeRange
 
 Panels = dict[str, DataFrame]
 
@@ -81,13 +81,12 @@ def device_dashboard(snapshot: Snapshot, window: TimeRange, path: str, device: s
 
 def health_dashboard(snapshot: Snapshot, window: TimeRange, path: str) -> Panels:
     """Whether flows, exporters, the inventory and the rollups are up to date. `status` is the one-row verdict."""
-    snapshot = snapshot.with_rollups({**dict.fromkeys(DIRECTED_GRAINS, ALL_TIME), CONVERSATIONS: window})
     as_of = snapshot.as_of
     ingest = watch.pipeline_health(snapshot)
     inventory = health.inventory_health(inventory_current(snapshot.inventory), as_of).select(F.struct("*")).scalar()
     status = ingest.withColumn("inventory", inventory).select(*ingest.columns, "inventory.*")
     raw_size = health.table_counts({"flows": snapshot.flows()}, {"flows": "received_at"})
-    with cached(health.rollup_summary({grain.name: snapshot.rollup(grain) for grain in DIRECTED_GRAINS})) as summary:
+    with cached(snapshot.rollup_summary()) as summary:
         rollup_sizes = summary.select(F.concat(F.lit("rollup_"), "grain"), "row_count", "last_bucket", "bytes")
         panels = {
             "status": status,

@@ -14,10 +14,10 @@ from netweir.functions.traffic import is_ssh
 from netweir.operators import scoring, toplists
 from netweir.operators.baselines import MATURE_BUCKETS, baseline_ranking, volume_anomalies
 from netweir.operators.frames import CONVERSATION, with_readable_sizes
-from netweir.operators.health import HEALTH_WINDOW, overview_of_sums, rollup_summary
+from netweir.operators.health import HEALTH_WINDOW, overview_of_sums
 from netweir.operators.labels import Directory
 from netweir.operators.novelty import recent_buckets, top_novelties
-from netweir.operators.rollups import DIRECTED_GRAINS, FIVE_MINUTES
+from netweir.operators.rollups import FIVE_MINUTES, HOURLY
 from netweir.plans import watch
 from netweir.plans.snapshot import Snapshot
 from netweir.sources.exports import as_json
@@ -106,15 +106,14 @@ def archive_daily_reports(snapshot: Snapshot, store: Store, zone: str, since: da
 
 def baseline_report(snapshot: Snapshot, limit: int = 10, min_buckets: int = MATURE_BUCKETS) -> DataFrame:
     """What is unusual at the snapshot's time, with a risk score. It reads the 5m, hourly and daily rollups only."""
-    snapshot, as_of = snapshot.with_rollups(dict.fromkeys(DIRECTED_GRAINS, ALL_TIME)), snapshot.as_of
+    snapshot, as_of = snapshot.with_rollups({FIVE_MINUTES: ALL_TIME, HOURLY: ALL_TIME}), snapshot.as_of
     compared = watch.current_vs_baseline(snapshot)
     last_hour = snapshot.traffic(FIVE_MINUTES, recent_buckets(as_of))
-    rollups = {grain.name: snapshot.rollup(grain) for grain in DIRECTED_GRAINS}
     sections = {
         "checked_at": instant(as_of),
         "parameters": _record(limit=F.lit(limit), min_buckets=F.lit(min_buckets)),
         "baseline_coverage": _only_row(watch.baseline_coverage(snapshot, min_buckets)),
-        "rollup_health": _listed(rollup_summary(rollups), order="grain"),
+        "rollup_health": _listed(snapshot.rollup_summary(), order="grain"),
         "current_vs_baseline": _listed(baseline_ranking(compared, limit)),
         "volume_anomalies": _listed(volume_anomalies(compared, limit, min_buckets)),
         "new_ports": _listed(top_novelties(watch.new_ports(snapshot), limit, significant_only=True)),

@@ -11,10 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweir.functions.times import hour_of_day, time_of
+from netweir.operators import health
 from netweir.operators.dns import dns_normalize
 from netweir.operators.frames import time_window
 from netweir.operators.labels import Directory
-from netweir.operators.rollups import HOURLY, Grain, bucketed, by_family, combine, sibling_rollups
+from netweir.operators.rollups import (
+    DIRECTED_GRAINS,
+    FIVE_MINUTES,
+    HOURLY,
+    Grain,
+    bucketed,
+    by_family,
+    combine,
+    sibling_rollups,
+)
 from netweir.plans.maintenance import expired_before
 from netweir.session import concurrently
 from netweir.sources.landing import Landing
@@ -45,6 +55,10 @@ class Snapshot(ABC):
         """The same rollup for callers that only sum it further, and so do not need one row per key."""
         return self.rollup(grain, buckets)
 
+    def rollup_summary(self) -> DataFrame:
+        """Rows, first and last bucket and bytes of the five-minute, hourly and daily rollups."""
+        return health.rollup_summary({grain.name: self.rollup(grain) for grain in DIRECTED_GRAINS})
+
     def with_rollups(self, buckets: Mapping[Grain, TimeRange]) -> Self:
         """The same data, with these ranges of rollups at hand for a job that reads them several times."""
         return self
@@ -136,6 +150,10 @@ class LandingSnapshot(Snapshot):
     def traffic(self, grain: Grain, buckets: TimeRange = ALL_TIME) -> DataFrame:
         return self._at_hand(grain, buckets) or bucketed(self._flows, grain, buckets & grain.buckets_as_of(self.as_of))
 
+    def rollup_summary(self) -> DataFrame:
+        five_minute = health.rollup_summary({FIVE_MINUTES.name: self.rollup(FIVE_MINUTES)})
+        return five_minute.unionByName(health.hourly_and_daily_summary(self.traffic(HOURLY)))
+
     def with_rollups(self, buckets: Mapping[Grain, TimeRange]) -> Self:
         counted = {grain: wanted & grain.buckets_as_of(self.as_of) for grain, wanted in buckets.items()}
         built = concurrently(self.spark, (partial(sibling_rollups, self._flows, each) for each in by_family(counted)))

@@ -10,7 +10,6 @@ from netweir.operators.frames import CONVERSATION, stack
 from netweir.operators.rollups import (
     CONVERSATIONS,
     DAILY,
-    DIRECTED_GRAINS,
     FIVE_MINUTES,
     GRAINS,
     HOURLY,
@@ -78,9 +77,7 @@ def rollup_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def rollup_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The size and age of the five-minute, hourly and daily rollups."""
-    data = snapshot_of(spark, data_dir, as_of)
-    summary = health.rollup_summary({grain.name: data.rollup(grain) for grain in DIRECTED_GRAINS})
-    return health.rollup_freshness(summary, as_of)
+    return health.rollup_freshness(snapshot_of(spark, data_dir, as_of).rollup_summary(), as_of)
 
 
 def rollup_reconciliation(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
