@@ -12,7 +12,6 @@ from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netweir.operators.rollups import HOURLY
 from netweir.plans import dashboards, ingest, maintenance, refresh, reports, sync
 from netweir.plans.catalog import deployment_checks, register_views
 from netweir.plans.cycle import CycleFailed, run_cycle
@@ -217,9 +216,7 @@ def _stream(options: Options) -> None:
         case "new-destinations":
             query = destinations.stream_new_destinations(landing.stream("flows"), store, every)
         case _:
-            today = options.as_of.date()
-            volume.learn_baselines(store.table(HOURLY.table).read(), store, today)
-            query = volume.stream_volume_alerts(landing.stream("flows"), store, today, every)
+            query = volume.stream_volume_alerts(landing.stream("flows"), store, every, clock)
     query.awaitTermination()
 
 

@@ -80,9 +80,9 @@ def stream_new_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_volume_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The volume alerts from streaming today's flows against baselines learned from all earlier days."""
     data, store, today = snapshot_of(spark, data_dir), scratch_store(spark), utc(as_of).date()
-    volume.learn_baselines(data.traffic(HOURLY), store, today)
+    volume.learn_baselines(lambda: data.traffic(HOURLY), store, today)
     flows = data.flows(TimeRange(start=midnight(today))).select(*_HOURLY_INPUT)
-    _replay_flows(flows, lambda stream: volume.stream_volume_alerts(stream, store, today))
+    _replay_flows(flows, lambda stream: volume.stream_volume_alerts(stream, store, clock=lambda: as_of))
     return store.table("volume_alerts").read()
 
 

@@ -123,5 +123,6 @@ CONTACT_DAYS = columns(_CONTACT, bucket_start=DATE, first_seen=TIME, last_seen=T
 FLOWS_AHEAD = columns(_CONTACT, _FLOW_TIMES, src_port=INT, bytes=LONG, packets=LONG)
 
 _BASELINE = columns(baseline_buckets=LONG, avg_bytes=DOUBLE, p95_bytes=DOUBLE)
-VOLUME_BASELINES = columns(columns(src_addr=TEXT, hour_of_day=INT), _BASELINE)
-VOLUME_ALERTS = columns(columns(src_addr=TEXT, bucket_start=TIME, bytes=LONG), _BASELINE)
+NIGHTLY_BASELINES = columns(columns(valid_from=TIME, src_addr=TEXT, hour_of_day=INT), _BASELINE)
+DEVICE_HOURS = columns(src_addr=TEXT, bucket_start=TIME, bytes=LONG)
+VOLUME_ALERTS = columns(DEVICE_HOURS, _BASELINE)

@@ -22,6 +22,7 @@ _BY_RECEIPT = ("received_at", "received_date")
 _BY_START = ("flow_start", "start_date")
 _BY_EVENT = ("event_time", "event_date")
 _BY_BUCKET = ("bucket_start", "bucket_date")
+_BY_VALIDITY = ("valid_from", "valid_date")
 
 _MERGES = {"bytes": F.sum, "packets": F.sum, "flows": F.sum, "first_seen": F.min, "last_seen": F.max}
 
@@ -56,7 +57,8 @@ _STREAM_TABLES = (
     TableSpec("exporter_silences", schemas.EXPORTER_SILENCES, ("sampler_address", "silent_from")),
     _totals("contact_days", schemas.CONTACT_DAYS, (*_CONTACT, "bucket_start"), retention_days=30),
     _totals("destination_alerts", schemas.DESTINATION_ALERTS, (*_CONTACT, "bucket_start")),
-    TableSpec("volume_baselines", schemas.VOLUME_BASELINES, ("src_addr", "hour_of_day")),
+    TableSpec("nightly_baselines", schemas.NIGHTLY_BASELINES, ("src_addr",), *_BY_VALIDITY, retention_days=30),
+    _totals("device_hours", schemas.DEVICE_HOURS, ("bucket_start", "src_addr"), retention_days=30),
     TableSpec("volume_alerts", schemas.VOLUME_ALERTS, ("src_addr", "bucket_start"), "bucket_start"),
 )
 

@@ -1,50 +1,79 @@
-"""Volume alerts on the day's traffic as it arrives, against baselines learned overnight."""
+"""Volume alerts on traffic as it arrives, against baselines learned overnight.
 
-from datetime import date
+The state is each device's bytes per hour and each night's baselines. Both are tables of the store, so retention
+bounds them, and until then a late record counts and is judged by the baselines of its own day.
+"""
+
+from collections.abc import Callable, Collection
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from netweir.functions.times import hour_of_day
+from netweir.functions.times import hour_of_day, instant
 from netweir.functions.traffic import from_inside
 from netweir.operators.baselines import FLOOR_BYTES, hourly_baseline, is_volume_anomaly
 from netweir.operators.rollups import HOURLY, bucketed, source_totals
-from netweir.plans.maintenance import upsert
-from netweir.session import cached
+from netweir.plans.maintenance import merge_increments, upsert
+from netweir.schemas import VOLUME_ALERTS
+from netweir.sources.scratch import materialize
 from netweir.sources.store import Store
-from netweir.sources.table import Marks
+from netweir.sources.table import Marks, Version, dates_of
 from netweir.streaming.batches import for_each_batch
-from netweir.timerange import TimeRange, midnight
+from netweir.timerange import TimeRange, midnight, now, utc
 
-_ALERT_KEY = ("src_addr", "bucket_start")
+_ALERT_KEY = ["src_addr", "bucket_start"]
 
 
-def learn_baselines(hourly: DataFrame, store: Store, day: date) -> None:
+def learn_baselines(read_history: Callable[[], DataFrame], store: Store, day: date) -> None:
     """Store the baselines of the hourly rollup rows before `day`, once per day, so that restarts see the same ones."""
-    table, marks = store.table("volume_baselines"), {"learned_for_day": day.toordinal()}
-    current = table.current()
-    if not current.includes(marks):
-        learned = hourly_baseline(hourly, midnight(day)).withColumnRenamed("buckets", "baseline_buckets")
-        table.replace(current, learned, marks=marks)
+    table, marks = store.table("nightly_baselines"), {"learned_for_day": day.toordinal()}
+    if not table.current().includes(marks):
+        learned = hourly_baseline(read_history(), midnight(day)).withColumnRenamed("buckets", "baseline_buckets")
+        table.append(learned.withColumn("valid_from", instant(midnight(day))), marks)
 
 
-def stream_volume_alerts(flows: DataFrame, store: Store, day: date, every: str | None = None) -> StreamingQuery:
-    """Upsert into `volume_alerts` every device-hour from `day` on that breaks the rule, with its running total.
+def stream_volume_alerts(
+    flows: DataFrame,
+    store: Store,
+    every: str | None = None,
+    clock: Callable[[], datetime] = now,
+    read_history: Callable[[], DataFrame] | None = None,
+) -> StreamingQuery:
+    """Upsert into `volume_alerts` every device-hour that breaks the rule, with its running total.
 
-    The totals are Spark's own streaming state, without a watermark so that late records count. The checkpoint
-    belongs to `day`: starting the stream for the next day, after `learn_baselines`, starts with empty state.
+    The first batch of each day learns new baselines from `read_history`, by default the store's hourly rollup. An hour
+    is judged by the newest baselines that were valid when it began, so those before the first day are not watched.
     """
-    totals = source_totals(bucketed(flows.where(from_inside()), HOURLY, TimeRange(start=midnight(day))))
-    baselines, alerts = store.table("volume_baselines").read(), store.table("volume_alerts")
-
-    def apply(changed: DataFrame, _: Marks) -> None:
-        with cached(changed.where(F.col("bytes") > FLOOR_BYTES)) as large:
-            # Counting runs every partition, which Spark needs in order to save the state.
-            if large.count():
-                hours = large.withColumn("hour_of_day", hour_of_day("bucket_start"))
-                raised = baselines.join(hours, ["src_addr", "hour_of_day"]).where(is_volume_anomaly())
-                # Totals only grow, so the greatest is the newest and a repeated batch changes nothing.
-                upsert(alerts, raised.drop("hour_of_day"), _ALERT_KEY, version=["bytes"])
-
-    return for_each_batch(totals.select(*_ALERT_KEY, "bytes"), store.checkpoint(f"volume_alerts-{day}"), apply, every)
+    read_history = read_history or store.table(HOURLY.table).read
+    hours = store.table("device_hours")
+
+    def apply(batch: DataFrame, marks: Marks) -> None:
+        today = utc(clock()).date()
+        learn_baselines(read_history, store, today)
+        baselines = store.table("nightly_baselines").current()
+        watched = TimeRange(start=midnight(min([today, *baselines.dates])))
+        arrived = materialize(source_totals(bucketed(batch, HOURLY, watched)).select(*_ALERT_KEY, "bytes"))
+        if not (dates := dates_of(arrived, "bucket_start")):
+            return
+        hours.add(arrived, marks)
+        changed = hours.current().on(dates).read().join(arrived, _ALERT_KEY, "left_semi")
+        raised = materialize(_anomalous(changed, baselines, dates))
+        if not raised.isEmpty():
+            # Totals only grow, so the greatest is the newest and a repeated batch changes nothing.
+            upsert(store.table("volume_alerts"), raised, _ALERT_KEY, version=["bytes"])
+        merge_increments(hours)
+
+    return for_each_batch(flows.where(from_inside()), store.checkpoint("volume_alerts"), apply, every)
+
+
+def _anomalous(totals: DataFrame, baselines: Version, dates: Collection[date]) -> DataFrame:
+    """The device-hours of these dates that break the rule, each beside the baseline that was valid for it."""
+    nights = {max((night for night in baselines.dates if night <= day), default=day) for day in dates}
+    starts = F.array(*(instant(midnight(night)) for night in sorted(nights)))
+    valid_from = F.array_max(F.filter(starts, lambda start: start <= F.col("bucket_start")))
+    place = {"hour_of_day": hour_of_day("bucket_start"), "valid_from": valid_from}
+    large = totals.where(F.col("bytes") > FLOOR_BYTES).withColumns(place)
+    compared = baselines.on(nights).read().join(large, ["src_addr", *place])
+    return compared.where(is_volume_anomaly()).select(*VOLUME_ALERTS.names)

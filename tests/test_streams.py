@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from netweir.operators.decode import accepted_flows, flow_decode
 from netweir.operators.rollups import GRAINS, HOURLY, bucketed, label_rollup
+from netweir.plans.maintenance import retention_sweep
 from netweir.queries import streams_sql
 from netweir.sources.landing import Landing
 from netweir.streaming import destinations, dns, inventory, outages, volume
@@ -16,6 +17,7 @@ from netweir.streaming.batches import for_each_batch
 from netweir.streaming.ingest import stream_ingest
 from netweir.streaming.replay import replay
 from netweir.streaming.rollups import stream_rollups
+from netweir.timerange import DAY
 from tests.awkward import awkward_tables
 from tests.comparing import assert_same, duck, rows_of
 from tests.faults import stop_before_commit_of
@@ -230,14 +232,14 @@ def test_late_records_correct_and_withdraw_a_destination_alert(landing, store, t
 
 def test_a_volume_alert_is_raised_on_crossing_and_then_kept_current(spark, landing, store, tmp_path):
     def start():
-        return volume.stream_volume_alerts(landing.stream("flows"), store, NOW.date())
+        return volume.stream_volume_alerts(landing.stream("flows"), store, clock=lambda: NOW)
 
     def alerts():
         return rows_of(store.table("volume_alerts").read(), "bucket_start", "bytes", "baseline_buckets")
 
     history = [flow(at("09:00", day)) for day in (17, 18, 19)]
     for known in (history, []):
-        volume.learn_baselines(bucketed(frame(spark, "flows", known), HOURLY), store, NOW.date())
+        volume.learn_baselines(partial(bucketed, frame(spark, "flows", known), HOURLY), store, NOW.date())
 
     land(
         tmp_path,
@@ -255,3 +257,24 @@ def test_a_volume_alert_is_raised_on_crossing_and_then_kept_current(spark, landi
     land(tmp_path, flows=[flow(at("09:00"), bytes=5)])
     start().awaitTermination()
     assert alerts() == [(at("09:00"), 10**8 + 6, 3)]
+
+
+def test_volume_alerts_relearn_each_day_judge_late_records_by_their_own_and_expire(spark, landing, store, tmp_path):
+    quiet_days, busy_day = [flow(at("09:00", day)) for day in (17, 18, 19)], flow(at("09:10"), bytes=10**8)
+    history = partial(bucketed, frame(spark, "flows", [*quiet_days, busy_day]), HOURLY)
+
+    def alerts_after(flows, as_of):
+        land(tmp_path, flows=flows)
+        volume.stream_volume_alerts(landing.stream("flows"), store, None, lambda: as_of, history).awaitTermination()
+        return rows_of(store.table("volume_alerts").read(), "bucket_start", "bytes", "baseline_buckets")
+
+    assert alerts_after([busy_day], NOW) == []
+    # The new day's hour is far above the quiet days, but not above a history that includes the busy one.
+    late, crossed = flow(at("09:20"), bytes=1), (at("09:00"), 10**8 + 1, 3)
+    assert alerts_after([late, flow(at("09:10", 21), bytes=15 * 10**7)], NOW + DAY) == [crossed]
+    more = flow(at("09:30", 21), bytes=10**8)
+    assert alerts_after([more], NOW + DAY) == [crossed, (at("09:00", 21), 25 * 10**7, 4)]
+
+    retention_sweep(store, NOW + 30 * DAY)
+    assert rows_of(store.table("device_hours").read(), "bucket_start", "bytes") == [(at("09:00", 21), 25 * 10**7)]
+    assert rows_of(store.table("nightly_baselines").read(), "valid_from") == [(at("00:00", 21),)]
