@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from netweir.functions.text import first_non_empty, or_empty
 from netweir.operators.lookups import Lookup
+from netweir.sources.scratch import materialize
 
 DEVICE_LABELS = ("name", "mac", "vendor", "device_type", "network")
 OWNER_LABELS = ("asn", "as_name", "bgp_prefix", "country_code", "reverse_dns", "org_or_name")
@@ -59,6 +60,15 @@ class Directory:
         place = original.index(after) + 1
         return rows.select(*original[:place], *rows.columns[len(original) :], *original[place:])
 
+    def label_few(self, rows: DataFrame, after: str | None = None, **labels_by_end: Sequence[str]) -> DataFrame:
+        """`label` for a short list. A large directory is cut down to the list's addresses before any shuffle."""
+        if self._entries.is_small:
+            return self.label(rows, after, **labels_by_end)
+        rows = materialize(rows)
+        addresses = rows.select(F.explode(F.array(*(f"{end}_addr" for end in labels_by_end))).alias("ip"))
+        tables = (table and table.join(addresses, "ip", "left_semi") for table in (self.inventory, self.ownership))
+        return Directory(*tables).label(rows, after, **labels_by_end)
+
 
 def _label(name: str, address: Column) -> Column:
     if name == "name":

@@ -23,8 +23,8 @@ class Lookup:
 
     def __init__(self, entries: DataFrame):
         self._threshold = entries.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-        self._is_small = entries._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= self._threshold
-        self._entries = entries if self._is_small else materialize(entries)
+        self.is_small = entries._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= self._threshold
+        self._planned = entries
 
     def join(self, rows: DataFrame, on: Column, how: str = "inner", salt: Sequence[str] = ()) -> DataFrame:
         """Join `rows` with the entries, whose columns are addressed as `entry.<name>`.
@@ -32,7 +32,7 @@ class Lookup:
         Where one key can have very many rows, name as `salt` some columns in which those rows differ.
         """
         entries = self._entries
-        if salt and not self._is_small:
+        if salt and not self.is_small:
             if self._may_be_broadcast:
                 entries = F.broadcast(entries)
             else:
@@ -40,6 +40,10 @@ class Lookup:
                 on &= F.pmod(F.xxhash64(*salt), F.lit(SALTS)) == F.col("_salt")
         return rows.join(entries.alias("entry"), on, how).drop("_salt")
 
+    @cached_property
+    def _entries(self) -> DataFrame:
+        return self._planned if self.is_small else materialize(self._planned)
+
     @cached_property
     def _may_be_broadcast(self) -> bool:
         if self._threshold < 0:

@@ -3,7 +3,7 @@
 Rows that were summed beforehand serve as well as records. With `per`, there is one list for each value of that column.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,7 +93,7 @@ def recent_flows(flows: DataFrame, directory: Directory, limit: int = 50) -> Dat
     details = ("proto", "src_port", "dst_port", "bytes", "packets")
     order = largest("received_at", "src_addr", "dst_addr", *details)
     newest = top(flows.select("received_at", "src_addr", "dst_addr", *details), order, limit)
-    named = _named(newest, directory, src=["org_or_name"], dst=["org_or_name"])
+    named = _named(newest, directory.label_few, src=["org_or_name"], dst=["org_or_name"])
     shown = named.select("rank_no", "received_at", "src_name", "src_addr", "dst_name", "dst_addr", *details)
     return _in_rank_order(shown, limit)
 
@@ -114,14 +114,14 @@ def device_external_destinations(flows: DataFrame, directory: Directory, limit:
     """Each internal device's largest outside destinations."""
     totals = traffic_totals(flows.where(is_outbound()), *CONVERSATION)
     ranked = top_per_group(totals, "src_addr", largest("bytes", "dst_addr", "proto", "dst_port"), limit)
-    return _named(ranked, directory, dst=["org_or_name"]).select(*CONVERSATION, "rank_no", "dst_name", *MEASURES)
+    return _named(ranked, directory.label, dst=["org_or_name"]).select(*CONVERSATION, "rank_no", "dst_name", *MEASURES)
 
 
 def device_top_conversations(flows: DataFrame, directory: Directory, limit: int = 25) -> DataFrame:
     """Each internal device's largest one-way conversations, sent or received."""
     totals = per_device(traffic_totals(flows, *CONVERSATION))
     ranked = top_per_group(totals, "device_addr", largest("bytes", *CONVERSATION), limit)
-    return _named(ranked, directory, src=["org_or_name"], dst=["org_or_name"]).select(
+    return _named(ranked, directory.label, src=["org_or_name"], dst=["org_or_name"]).select(
         "device_addr", "rank_no", "src_addr", "src_name", "dst_addr", "dst_name", "proto", "dst_port", *MEASURES
     )
 
@@ -144,7 +144,7 @@ def _top_list(
 ) -> DataFrame:
     """The `limit` largest keys as: key, rank, labels, measures."""
     ranked = _largest(rows, key, measures, limit, per, by)
-    return _in_rank_order(_named(ranked, directory, **labels_by_end), limit, per)
+    return _in_rank_order(_named(ranked, directory.label_few, **labels_by_end), limit, per)
 
 
 def _largest(
@@ -156,10 +156,10 @@ def _largest(
     return ranked.select(*columns, "rank_no", *measures)
 
 
-def _named(rows: DataFrame, directory: Directory, **labels_by_end: Sequence[str]) -> DataFrame:
+def _named(rows: DataFrame, label: Callable[..., DataFrame], **labels_by_end: Sequence[str]) -> DataFrame:
     """Lists show one name per end, so `org_or_name` appears simply as the name."""
     shown_as = {f"{end}_org_or_name": f"{end}_name" for end in labels_by_end}
-    return directory.label(rows, after="rank_no", **labels_by_end).withColumnsRenamed(shown_as)
+    return label(rows, after="rank_no", **labels_by_end).withColumnsRenamed(shown_as)
 
 
 def _in_rank_order(rows: DataFrame, limit: int, per: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from netweir.operators import asof, graphs, lookups
+from netweir.operators import asof, graphs, lookups, toplists
 from netweir.operators.dns import correlate_dns
 from netweir.operators.frames import time_window
 from netweir.operators.labels import enrich_inventory
@@ -25,7 +25,7 @@ from netweir.sources.store import Store
 from netweir.timerange import DAY, HOUR, SECOND, TimeRange
 from tests.comparing import assert_same, duck, rows_of
 from tests.plans import written_plans
-from tests.rows import NOW, device, flow, land, snapshot
+from tests.rows import NOW, device, flow, land, owner, snapshot
 
 
 @pytest.fixture
@@ -155,6 +155,18 @@ def test_a_directory_beyond_the_threshold_is_measured_and_then_broadcast_or_salt
     assert rows_of(labelled, "src_name") == [("proxy",)] * 100
 
 
+def test_a_top_list_takes_only_its_own_addresses_from_a_large_directory(session, tmp_path, monkeypatch):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    written = []
+    monkeypatch.setattr(lookups, "materialize", lambda rows: written.append(rows) or materialize(rows))
+    owners = [owner(f"100.64.0.{n}", as_name=f"network {n}") for n in range(10_000)]
+    data = snapshot(session, tmp_path, flows=[flow()], device_inventory=[device(name="proxy")], ip_ownership=owners)
+    listed = toplists.top_conversations(data.flows(), data.directory)
+    assert rows_of(listed, "src_name", "dst_name") == [("proxy", "network 1")]
+    (entries,) = written
+    assert entries.count() == 2 and "SortMergeJoin" not in final_plan(entries)
+
+
 @pytest.mark.parametrize(
     "query",
     [
