@@ -6,7 +6,9 @@ multinomial naive Bayes scores the words of host and path.
 
 import math
 import re
+from collections import ChainMap
 from collections.abc import Collection, Iterable
+from copy import copy
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
@@ -19,10 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netweir.llm.batches import PerWorker
-from netweir.llm.columns import ascii_lower, text_or_empty, with_fields
+from netweir.llm.columns import ascii_lower, text_or_empty, unused_name, with_fields
+from netweir.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
-VOCABULARY_SIZE = 200_000
+COMMON_WORDS = 200_000
 # Words that mark gambling, adult, pharmacy, advertising and spam hosts.
 SEED_WORDS = (
     *("bets", "betting", "casino", "jackpot", "poker", "slots"),
@@ -50,11 +53,20 @@ class Rule(NamedTuple):
     path: str = "/"
 
 
+@dataclass(frozen=True)
+class WordCounts:
+    """A unigram model. The `common` words go to every executor, and any others stay in `rare` (`word`, `count`)."""
+
+    common: dict[str, int]
+    rare: DataFrame | None = None
+    rare_uses: int = 0
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """Word counts for splitting, and the log-odds for blocking: beforehand, and per bucket of hashed words."""
 
-    word_counts: dict[str, int]
+    word_counts: WordCounts
     prior: float
     weights: np.ndarray
 
@@ -76,27 +88,38 @@ def spelled_out(url: Column) -> Column:
 
 
 def count_words(
-    rows: DataFrame, text: Column, known: Iterable[str] = SEED_WORDS, size: int = VOCABULARY_SIZE
-) -> dict[str, int]:
-    """A unigram model of `text` over all rows: its `size` commonest words, and the `known` ones at least once.
+    rows: DataFrame, text: Column, known: Collection[str] = SEED_WORDS, common_words: int = COMMON_WORDS
+) -> WordCounts:
+    """A unigram model of `text` over all rows, in which the `known` words count at least once.
 
-    Rarer words are still split off where they occur, at the cost of an unknown word.
+    A run of more than 24 letters is taken for words run together. `common_words` bounds what executors hold beside
+    the known words. It changes only the plan, since the rarer words are joined to the URLs that contain them.
     """
+    if common_words < 1:
+        raise ValueError("common_words must be at least 1")
+    word, uses, held = F.col("word"), F.col("count"), common_words + len(known)
     words = rows.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)).alias("word"))
-    counts = words.where(F.length("word") <= _LONGEST_WORD).groupBy("word").count()
-    return dict.fromkeys(known, 1) | dict(counts.orderBy(F.desc("count"), "word").take(size))
+    counts = materialize(words.where(F.length(word) <= _LONGEST_WORD).groupBy(word).count())
+    commonest = counts.orderBy(~word.isin(*known), uses.desc(), word).take(held + 1)
+    common = dict.fromkeys(known, 1) | dict(commonest[:held])
+    if len(commonest) <= held:
+        return WordCounts(common)
+    first_rare, its_uses = commonest[held]
+    rare = counts.where(~word.isin(*known) & ((uses < its_uses) | ((uses == its_uses) & (word >= first_rare))))
+    return WordCounts(common, rare, rare.agg(F.sum(uses)).first()[0])
 
 
-def split_urls(rows: DataFrame, word_counts: dict[str, int], column: str = "url") -> DataFrame:
+def split_urls(rows: DataFrame, word_counts: WordCounts, column: str = "url") -> DataFrame:
     """Add `host` and `path`, and their words as `host_words` and `path_words`. A null URL is like an empty one."""
-    segmenter = PerWorker(rows.sparkSession, Segmenter, word_counts)
+    segmenter = PerWorker(rows.sparkSession, Segmenter, word_counts.common, word_counts.rare_uses)
 
     @F.arrow_udf("array<string>")
-    def url_words(parts: pa.Array) -> pa.Array:
-        return pa.array(map(segmenter.get().words, parts.to_pylist()), pa.list_(pa.string()))
+    def url_words(parts: pa.Array, rare_words: pa.Array) -> pa.Array:
+        return pa.array(map(segmenter.get().words, parts.to_pylist(), rare_words.to_pylist()), pa.list_(pa.string()))
 
-    parts = {"host": url_host(text_or_empty(column)), "path": url_path(text_or_empty(column))}
-    return rows.withColumns(parts).withColumns({f"{name}_words": url_words(name) for name in parts})
+    parts, rare = {"host": url_host(text_or_empty(column)), "path": url_path(text_or_empty(column))}, unused_name()
+    located = _with_rare_words(rows.withColumns(parts), word_counts.rare, rare)
+    return located.withColumns({f"{name}_words": url_words(name, rare) for name in parts}).drop(rare)
 
 
 def has_seed_word(seeds: Collection[str] = SEED_WORDS) -> Column:
@@ -104,7 +127,7 @@ def has_seed_word(seeds: Collection[str] = SEED_WORDS) -> Column:
     return F.exists("host_words", lambda word: word.isin(list(seeds)))
 
 
-def fit_url_model(rows: DataFrame, word_counts: dict[str, int], is_bad: Column, column: str = "url") -> UrlModel:
+def fit_url_model(rows: DataFrame, word_counts: WordCounts, is_bad: Column, column: str = "url") -> UrlModel:
     """Train naive Bayes on every row where `is_bad` is not null. It may use the columns that `split_urls` adds.
 
     Repeated rows count each. If one class has no rows, every URL gets the other, and without any rows all are allowed.
@@ -129,7 +152,7 @@ def fit_url_model(rows: DataFrame, word_counts: dict[str, int], is_bad: Column,
 def judge_urls(
     rows: DataFrame, model: UrlModel, rules: Iterable[Rule] = (), column: str = "url", threshold: float = 0.5
 ) -> DataFrame:
-    """Add the columns of `split_urls`, and `rule`, `block_probability` and `verdict`. No shuffle.
+    """Add the columns of `split_urls`, and `rule`, `block_probability` and `verdict`.
 
     `rule` is host and path of the longest rule that fits, else null; among equally long ones blocking wins. Its
     verdict holds. Without one, a URL is blocked if the model's probability is above `threshold`. Words that the model
@@ -137,7 +160,7 @@ def judge_urls(
 
     A URL that is null or has no "://" has an empty host and path, and so the model's prior probability. A URL of any
     length counts whole, repeated rows are judged each, and an empty table stays empty. Other columns pass through
-    unless an added one replaces them.
+    unless an added one replaces them. The rows are shuffled once if the model has rare words, and else not at all.
     """
     by_host: dict[str, list[tuple[str, str]]] = {}
     for verdict, host, path in rules:
@@ -178,16 +201,20 @@ class Segmenter:
     good part of a name to break it up, and "roads" does not turn into "ro" and "ads".
     """
 
-    def __init__(self, word_counts: dict[str, int]):
-        self.unknown_cost = math.log(sum(word_counts.values()) + _UNSEEN_WORDS)
-        self.costs = {word: self.unknown_cost - math.log(uses) for word, uses in word_counts.items()}
-        self._lengths = sorted(set(map(len, word_counts)) - {0})
+    def __init__(self, word_counts: dict[str, int], rare_uses: int = 0):
+        self.unknown_cost = math.log(sum(word_counts.values()) + rare_uses + _UNSEEN_WORDS)
+        self.costs = self._costs_of(word_counts.items())
+        self._lengths = set(map(len, word_counts)) - {0}
         self._remembered = lru_cache(_CACHED_NAMES)(self.split)
 
-    def words(self, part: str) -> list[str]:
-        """The words of all runs of letters in a host or path."""
-        names = _LETTERS.findall(unquote(part).lower())
-        return [word for name in names for word in (self._remembered if len(name) < 64 else self.split)(name)]
+    def words(self, part: str, rare: Collection[tuple[str, int]] | None = None) -> list[str]:
+        """The words of all runs of letters in a host or path, given the counts of the `rare` words that it contains."""
+        if rare:
+            informed = copy(self)
+            informed.costs = ChainMap(self.costs, self._costs_of(rare))
+            informed._lengths = self._lengths.union(len(word) for word, _ in rare)
+            return [word for name in _names(part) for word in informed.split(name)]
+        return [word for name in _names(part) for word in (self._remembered if len(name) < 64 else self.split)(name)]
 
     def split(self, name: str) -> list[str]:
         """Viterbi over the positions of `name`. Each keeps its least cost and where its last word starts."""
@@ -207,6 +234,46 @@ class Segmenter:
             end = best[end][1]
         return words[::-1]
 
+    def _costs_of(self, counts: Iterable[tuple[str, int]]) -> dict[str, float]:
+        return {word: self.unknown_cost - math.log(uses) for word, uses in counts}
+
+
+def _names(part: str) -> list[str]:
+    return _LETTERS.findall(unquote(part).lower())
+
+
+def _stretches(url: str) -> set[str]:
+    """Short, overlapping stretches of a URL's names. Any word in a name starts in the first half of one of them."""
+    return {name[at : at + 2 * _LONGEST_WORD] for name in _names(url) for at in range(0, len(name), _LONGEST_WORD)}
+
+
+def _with_rare_words(rows: DataFrame, rare: DataFrame | None, name: str) -> DataFrame:
+    """Add as `name` the counts of the `rare` words that a row's host or path contains, or null without any.
+
+    Each distinct stretch is searched once. Written tables are joined, so that adaptive execution can split hot keys.
+    """
+    if rare is None:
+        return rows.withColumn(name, F.lit(None).cast("map<string, long>"))
+    url, key, stretch = F.concat_ws(" ", "host", "path"), unused_name(), F.col("stretch")
+
+    @F.arrow_udf("array<string>")
+    def url_stretches(urls: pa.Array) -> pa.Array:
+        return pa.array(map(_stretches, urls.to_pylist()), pa.list_(pa.string()))
+
+    def up_to(letters: Column) -> Column:
+        return F.sequence(F.lit(1), F.least(letters, F.lit(_LONGEST_WORD)))
+
+    def starting(at: Column) -> Column:
+        return F.transform(up_to(F.length(stretch) - at + 1), lambda letters: stretch.substr(at, letters))
+
+    urls = rows.select(url.alias("url")).distinct()
+    held = materialize(urls.select(F.xxhash64("url").alias(key), F.explode(url_stretches("url")).alias("stretch")))
+    pieces = F.explode(F.flatten(F.transform(up_to(F.length(stretch)), starting)))
+    found = materialize(held.select(stretch).distinct().withColumn("word", pieces).join(rare, "word"))
+    counts = F.map_from_entries(F.collect_set(F.struct("word", "count")))
+    per_url = materialize(held.join(found, "stretch").groupBy(key).agg(counts.alias(name)))
+    return rows.withColumn(key, F.xxhash64(url)).join(per_url, key, "left").drop(key)
+
 
 def _bucket(part: str, word: str) -> int:
     return crc32(f"{part} {word}".encode()) % _BUCKETS

@@ -76,6 +76,21 @@ def test_unseen_run_together_hosts_are_split_and_judged(spark, model):
     assert {row.url: (row.host_words, row.verdict) for row in judged} == expected
 
 
+def test_words_too_rare_to_go_to_the_executors_count_all_the_same(spark):
+    corpus = pages(spark, GOOD * 6 + BAD * 3 + ["http://a.example/zymurgy-%C3%A9clair"])
+    odd = [None, "", "http://Zymurgy%C3%89clairRoads.example/", f"http://{'q' * 21}zymurgy{'cityroses' * 40}/bestroses"]
+    rows = pages(spark, (odd + BAD) * 2).withColumns({"word": F.lit(1), "stretch": F.lit(2), "count": F.lit(3)})
+
+    def judged(common_words: int):
+        counts = count_words(corpus, spelled_out(F.col("url")), ["casino", "poker"], common_words)
+        assert (counts.rare is None) == ("zymurgy" in counts.common) == (common_words > 1)
+        return judge_urls(rows, fit_url_model(corpus, counts, has_seed_word())).orderBy("page_id").collect()
+
+    with_few_held = judged(1)
+    assert with_few_held == judged(1000)
+    assert with_few_held[2].host_words == ["zymurgy", "éclair", "roads", "example"]
+
+
 def test_probabilities_are_those_of_multinomial_naive_bayes(spark, model):
     def tokens(row):
         return [*(("host", word) for word in row.host_words), *(("path", word) for word in row.path_words)]
