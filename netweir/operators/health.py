@@ -97,12 +97,12 @@ def latest_bucket_kpis(five_minute: DataFrame, conversations: DataFrame, as_of:
 
 
 def rollup_summary(rollups: Mapping[str, DataFrame], *by: str) -> DataFrame:
-    """Rows, first and last bucket and bytes of each named rollup, optionally divided by further columns."""
+    """Rows, first and last bucket and bytes of each named rollup, whole or thinned, optionally by further columns."""
 
     def summary(rows: DataFrame) -> DataFrame:
         bucket = time_of(rows, "bucket_start")
         return rows.groupBy(*by).agg(
-            F.count("*").alias("row_count"),
+            (total("row_count") if "row_count" in rows.columns else F.count("*")).alias("row_count"),
             F.min(bucket).alias("first_bucket"),
             F.max(bucket).alias("last_bucket"),
             total("bytes").alias("bytes"),

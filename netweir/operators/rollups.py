@@ -118,6 +118,13 @@ def sibling_rollups(flows: DataFrame, buckets: Mapping[Grain, TimeRange]) -> dic
     return {grain: rows_of(grain) for grain in buckets}
 
 
+def thinned_rollup(rows: DataFrame, grain: Grain, whole: TimeRange) -> DataFrame:
+    """A rollup with each bucket outside `whole` merged into one row. A row stands for `row_count` of the rollup's."""
+    is_whole = whole.holds(time_of(rows, "bucket_start"))
+    thinned = rows.withColumns({name: F.when(is_whole, F.col(name)) for name in grain.key[1:]})
+    return _merged(thinned, grain.key, F.count("*").alias("row_count"))
+
+
 def by_family(buckets: Mapping[Grain, TimeRange]) -> list[dict[Grain, TimeRange]]:
     """The wanted rollups in the groups that `sibling_rollups` takes."""
     families = ({grain: buckets[grain] for grain in family if grain in buckets} for family in FAMILIES)
@@ -157,6 +164,6 @@ def _contributions(flows: DataFrame, grain: Grain, buckets: TimeRange) -> DataFr
     return time_window(flows, buckets.whole_buckets(grain.width)).withColumns(counted)
 
 
-def _merged(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def _merged(rows: DataFrame, key: Sequence[str], *more: Column) -> DataFrame:
     seen = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
-    return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in MEASURES), *seen)
+    return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in MEASURES), *seen, *more)

@@ -106,24 +106,41 @@ def archive_daily_reports(snapshot: Snapshot, store: Store, zone: str, since: da
 
 def baseline_report(snapshot: Snapshot, limit: int = 10, min_buckets: int = MATURE_BUCKETS) -> DataFrame:
     """What is unusual at the snapshot's time, with a risk score. It reads the 5m, hourly and daily rollups only."""
-    snapshot, as_of = snapshot.with_rollups({FIVE_MINUTES: ALL_TIME, HOURLY: ALL_TIME}), snapshot.as_of
-    compared = watch.current_vs_baseline(snapshot)
-    last_hour = snapshot.traffic(FIVE_MINUTES, recent_buckets(as_of))
+    recent = recent_buckets(snapshot.as_of)
+    snapshot = snapshot.with_history(recent)
+    compared, last_hour = watch.current_vs_baseline(snapshot), snapshot.traffic(FIVE_MINUTES, recent)
     sections = {
-        "checked_at": instant(as_of),
+        "checked_at": instant(snapshot.as_of),
         "parameters": _record(limit=F.lit(limit), min_buckets=F.lit(min_buckets)),
-        "baseline_coverage": _only_row(watch.baseline_coverage(snapshot, min_buckets)),
         "rollup_health": _listed(snapshot.rollup_summary(), order="grain"),
         "current_vs_baseline": _listed(baseline_ranking(compared, limit)),
+        **_judged_sections(snapshot, compared, limit, min_buckets),
+        "recent_top_devices": _listed(toplists.recent_top_devices(last_hour, snapshot.devices, limit)),
+    }
+    return _document(snapshot, sections, _baseline_findings())
+
+
+def baseline_findings(snapshot: Snapshot, limit: int = 10, min_buckets: int = MATURE_BUCKETS) -> DataFrame:
+    """The findings of the `baseline_report`, one per row. Of the five-minute buckets they need only the last hour's."""
+    snapshot = snapshot.with_rollups({FIVE_MINUTES: recent_buckets(snapshot.as_of), HOURLY: ALL_TIME})
+    sections = _judged_sections(snapshot, watch.current_vs_baseline(snapshot), limit, min_buckets)
+    return _document(snapshot, sections, _baseline_findings()).select(F.inline("findings"))
+
+
+def _judged_sections(snapshot: Snapshot, compared: DataFrame, limit: int, min_buckets: int) -> dict[str, Column]:
+    return {
+        "baseline_coverage": _only_row(watch.baseline_coverage(snapshot, min_buckets)),
         "volume_anomalies": _listed(volume_anomalies(compared, limit, min_buckets)),
         "new_ports": _listed(top_novelties(watch.new_ports(snapshot), limit, significant_only=True)),
         "new_external_destinations": _listed(
             top_novelties(watch.new_external_destinations(snapshot), limit, significant_only=True)
         ),
-        "recent_top_devices": _listed(toplists.recent_top_devices(last_hour, snapshot.devices, limit)),
     }
-    judged = map(F.col, ("baseline_coverage", "volume_anomalies", "new_external_destinations", "new_ports"))
-    return _document(snapshot, sections, scoring.baseline_signals(*judged))
+
+
+def _baseline_findings() -> Column:
+    judged = ("baseline_coverage", "volume_anomalies", "new_external_destinations", "new_ports")
+    return scoring.baseline_signals(*map(F.col, judged))
 
 
 def _summed(flows: DataFrame, *by: str) -> DataFrame:

@@ -24,10 +24,12 @@ from netweir.operators.rollups import (
     by_family,
     combine,
     sibling_rollups,
+    thinned_rollup,
 )
 from netweir.plans.maintenance import expired_before
 from netweir.session import concurrently
 from netweir.sources.landing import Landing
+from netweir.sources.scratch import materialize
 from netweir.sources.store import TABLES, Store
 from netweir.timerange import ALL_TIME, HOUR, TimeRange, midnight, utc
 
@@ -63,6 +65,10 @@ class Snapshot(ABC):
         """The same data, with these ranges of rollups at hand for a job that reads them several times."""
         return self
 
+    def with_history(self, recent: TimeRange) -> Self:
+        """The same data, with the hourly rollup, the `recent` five-minute buckets and the `rollup_summary` at hand."""
+        return self
+
     def traffic_at_hour(self, hour: int) -> DataFrame:
         """The hourly `traffic` of this hour of the day, on every day."""
         return self.traffic(HOURLY).where(hour_of_day("bucket_start") == hour)
@@ -124,6 +130,7 @@ class LandingSnapshot(Snapshot):
         self.as_of = utc(as_of)
         self.landing = landing
         self._built: dict[Grain, tuple[TimeRange, DataFrame]] = {}
+        self._thinned: DataFrame | None = None
 
     @cached_property
     def inventory(self) -> DataFrame:
@@ -151,7 +158,7 @@ class LandingSnapshot(Snapshot):
         return self._at_hand(grain, buckets) or bucketed(self._flows, grain, buckets & grain.buckets_as_of(self.as_of))
 
     def rollup_summary(self) -> DataFrame:
-        five_minute = health.rollup_summary({FIVE_MINUTES.name: self.rollup(FIVE_MINUTES)})
+        five_minute = health.rollup_summary({FIVE_MINUTES.name: self._thinned or self.rollup(FIVE_MINUTES)})
         return five_minute.unionByName(health.hourly_and_daily_summary(self.traffic(HOURLY)))
 
     def with_rollups(self, buckets: Mapping[Grain, TimeRange]) -> Self:
@@ -161,6 +168,13 @@ class LandingSnapshot(Snapshot):
         prepared._built = {grain: (buckets[grain], rows) for family in built for grain, rows in family.items()}
         return prepared
 
+    def with_history(self, recent: TimeRange) -> Self:
+        # The five-minute rollup is the largest by far, and its older rows are needed only to be counted.
+        five_minute = partial(materialize, thinned_rollup(self.rollup(FIVE_MINUTES), FIVE_MINUTES, recent))
+        thinned, prepared = concurrently(self.spark, [five_minute, partial(self.with_rollups, {HOURLY: ALL_TIME})])
+        prepared._thinned, prepared._built[FIVE_MINUTES] = thinned, (recent, thinned.drop("row_count"))
+        return prepared
+
     def _at_hand(self, grain: Grain, buckets: TimeRange) -> DataFrame | None:
         held, rows = self._built.get(grain, (None, None))
         return rows.where(buckets.holds(time_of(rows, "bucket_start"))) if held and held & buckets == buckets else None

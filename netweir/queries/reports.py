@@ -58,7 +58,7 @@ def baseline_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def baseline_signals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The warnings and notes of the baseline report, with their points."""
-    return reports.baseline_report(snapshot_of(spark, data_dir, as_of)).select(F.inline("findings"))
+    return reports.baseline_findings(snapshot_of(spark, data_dir, as_of))
 
 
 def overview_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

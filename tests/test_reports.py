@@ -2,11 +2,13 @@ import json
 
 import pytest
 
+from netweir.operators.novelty import recent_buckets
+from netweir.operators.rollups import FIVE_MINUTES
 from netweir.plans import dashboards
 from netweir.plans.ingest import import_tables
 from netweir.plans.maintenance import expire
 from netweir.plans.refresh import rebuild_rollups
-from netweir.plans.reports import archive_daily_reports, baseline_report, flow_report
+from netweir.plans.reports import archive_daily_reports, baseline_findings, baseline_report, flow_report
 from netweir.plans.snapshot import StoreSnapshot
 from netweir.sources.exports import result_export
 from netweir.sources.store import Store
@@ -140,3 +142,17 @@ def test_dashboards_show_the_same_from_a_store_as_from_landed_tables(landed_and_
     )
     for panel in landed:
         assert_same(stored[panel], landed[panel])
+
+
+def test_history_that_is_only_counted_changes_neither_the_summary_nor_the_recent_rows(spark, tmp_path):
+    data, recent = snapshot(spark, tmp_path, **awkward_tables()), recent_buckets(NOW)
+    prepared = data.with_history(recent)
+    assert_same(prepared.rollup_summary(), data.rollup_summary())
+    for buckets in (recent, SIX_HOURS):
+        assert_same(prepared.rollup(FIVE_MINUTES, buckets), data.rollup(FIVE_MINUTES, buckets))
+
+
+def test_the_findings_alone_are_those_of_the_whole_baseline_report(spark, tmp_path):
+    data = snapshot(spark, tmp_path, **awkward_tables())
+    findings = baseline_findings(data).collect()
+    assert findings and findings == baseline_report(data).select("findings").first().findings
