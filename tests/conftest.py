@@ -13,7 +13,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # The same plans recur on different rows, so let all sessions share the code generated for them.
         "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         # An awkward zone on purpose: no result may depend on it.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
