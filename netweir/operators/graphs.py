@@ -14,6 +14,7 @@ from netweir.operators.slices import flow_interval
 from netweir.sources.scratch import materialize
 
 EDGES_PER_CHUNK = 500_000
+PASSES_PER_PRUNING = 6
 
 
 def connected_components(edges: DataFrame, layer: Sequence[str], edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -95,28 +96,42 @@ def service_host_groups(flows: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK
     return grouped.select(*service, F.col("node").alias("addr"), "group_id", "group_size")
 
 
-def ssh_exposure_chains(flows: DataFrame) -> DataFrame:
+def ssh_exposure_chains(flows: DataFrame, passes_per_pruning: int = PASSES_PER_PRUNING) -> DataFrame:
     """The internal hosts that can be reached from outside along SSH connections made in time order.
 
     Pass n finds each host's earliest arrival within n hops; arriving earlier never closes a way on. So `min_hops`
-    is the pass that first reaches a host, and only the hosts whose arrival just improved are followed further.
+    is the pass that first reaches a host, and only the arrivals that just improved are written and followed further.
+    A long search now and then merges the arrivals and drops the hops that can no longer improve any.
     """
     ssh = flows.where((F.col("proto") == "TCP") & (F.col("dst_port") == SSH_PORT) & to_inside())
     hop = ("src_addr", F.col("dst_addr").alias("addr"), F.col("span_start").alias("hop_at"))
     hops = materialize(flow_interval(ssh).select(*hop).distinct())
-    entries = hops.where(~from_inside()).groupBy("addr").agg(F.min("hop_at").alias("earliest_at"))
-    reached = materialize(entries.withColumns({"min_hops": F.lit(1), "improved": F.lit(True)}))
+    arrivals = frontier = materialize(_best(hops.where(~from_inside()).withColumn("min_hops", F.lit(1))))
     for length in count(2):
-        frontier = reached.where("improved").select(F.col("addr").alias("src_addr"), "earliest_at")
         if frontier.isEmpty():
-            return reached.select("addr", "min_hops", "earliest_at")
-        onward = hops.join(frontier, "src_addr").where(F.col("hop_at") >= F.col("earliest_at"))
-        known, offered = F.min("earliest_at"), F.min("hop_at")
-        merged = reached.unionByName(onward.select("addr", "hop_at"), allowMissingColumns=True).groupBy("addr")
-        reached = materialize(
-            merged.agg(
-                F.least(known, offered).alias("earliest_at"),
-                F.coalesce(F.min("min_hops"), F.lit(length)).alias("min_hops"),
-                F.coalesce(offered < known, known.isNull()).alias("improved"),
-            )
-        )
+            return _best(arrivals).withColumnRenamed("hop_at", "earliest_at")
+        if length % passes_per_pruning == 0:
+            arrivals = materialize(_best(arrivals))
+            hops = materialize(_improving(hops, arrivals))
+        offers = _best(_onward(hops, frontier).withColumn("min_hops", F.lit(length)))
+        frontier = materialize(_improving(offers, arrivals))
+        arrivals = arrivals.union(frontier)
+
+
+def _best(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("addr").agg(F.min("min_hops").alias("min_hops"), F.min("hop_at").alias("hop_at"))
+
+
+def _onward(hops: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The hops that leave a host when it has been reached."""
+    return _after_arrival(hops, "src_addr", arrivals, "left_semi")
+
+
+def _improving(hops: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The hops that would reach their host sooner than any of the arrivals."""
+    return _after_arrival(hops, "addr", arrivals, "left_anti")
+
+
+def _after_arrival(hops: DataFrame, end: str, arrivals: DataFrame, how: str) -> DataFrame:
+    known = arrivals.select(F.col("addr").alias("host"), F.col("hop_at").alias("reached_at"))
+    return hops.join(known, (F.col(end) == F.col("host")) & (F.col("hop_at") >= F.col("reached_at")), how)

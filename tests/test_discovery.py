@@ -69,6 +69,23 @@ def test_ssh_chains_follow_time_and_keep_fewest_hops_and_earliest_arrival_apart(
     ]
 
 
+@pytest.mark.parametrize("passes_per_pruning", [1, 4])
+def test_ssh_chains_equal_a_search_hop_by_hop_however_often_hops_are_pruned(spark, passes_per_pruning):
+    rng, hosts = random.Random(3), [f"10.0.0.{n}" for n in range(25)]
+    hops = [(source, target, 3 * step) for step, (source, target) in enumerate(zip([OUTSIDE, *hosts], hosts[:7]))]
+    hops += [(rng.choice([OUTSIDE, *hosts]), rng.choice(hosts), rng.randrange(10, 60)) for _ in range(70)]
+    hops = {(source, target, at("10:00") + timedelta(minutes=minute)) for source, target, minute in hops}
+    lengths, taken, length = {}, {hop for hop in hops if hop[0] == OUTSIDE}, 1
+    while taken:
+        lengths |= dict.fromkeys(taken, length)
+        taken = {hop for hop in hops - lengths.keys() for _, host, time in taken if hop[0] == host and hop[2] >= time}
+        length += 1
+    ways_in = {host: [(n, time) for (_, target, time), n in lengths.items() if target == host] for host in hosts}
+    expected = sorted((host, *map(min, zip(*ways))) for host, ways in ways_in.items() if ways)
+    flows = [flow(time, src_addr=source, dst_addr=target, dst_port=22) for source, target, time in hops]
+    assert rows_of(ssh_exposure_chains(frame(spark, "flows", flows), passes_per_pruning)) == expected
+
+
 def test_fanout_estimates_stay_close_to_the_true_counts(spark):
     rng = random.Random(5)
     scans = [

@@ -142,6 +142,16 @@ def test_the_edges_of_a_hub_are_split_at_run_time_when_it_is_renamed(without_bro
     assert rows_of(renamed.groupBy("a").count()) == [(-1, 20_000)]
 
 
+@pytest.mark.parametrize("step, kept", [(graphs._onward, 15_000), (graphs._improving, 5_000)])
+def test_the_hops_of_a_bastion_are_split_at_run_time(without_broadcasts, step, kept):
+    numbers = without_broadcasts.range(20_000, numPartitions=4)
+    hops = materialize(numbers.selectExpr("'5000' AS src_addr", "'5000' AS addr", "id AS hop_at"))
+    arrivals = materialize(numbers.where("id % 500 = 0").selectExpr("string(id) AS addr", "id AS hop_at"))
+    taken = step(hops, arrivals)
+    assert "SortMergeJoin(skew=true)" in final_plan(taken)
+    assert taken.count() == kept
+
+
 @pytest.mark.parametrize("most_bytes, join", [(10**6, "BroadcastHashJoin"), (10, r"SortMergeJoin.*_salt")])
 def test_a_directory_beyond_the_threshold_is_measured_and_then_broadcast_or_salted(
     session, tmp_path, monkeypatch, most_bytes, join
