@@ -4,12 +4,14 @@ Each stage takes all that the one before it kept. Its result is written as Parqu
 folder and read from there by the next, so a lost executor never sends the job back further than one stage.
 
 Every stage judges a text of any length whole and leaves an empty table empty. The first three return the rows they
-keep with all their columns, whatever those are called.
+keep with all their columns, whatever those are called. To save executor memory, each stage lowers the session's Arrow
+batch size if nobody has chosen one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netweir.llm.batches import use_small_batches
 from netweir.llm.byte_bpe import encode_and_decode
 from netweir.llm.columns import text_or_empty
 from netweir.llm.decontamination import drop_contaminated
@@ -26,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and those without letters go. A document's own `lang` does not decide, so it may be null; if all are,
     every text with a letter stays. Repeated rows share one fate, and kept rows are unchanged.
     """
+    use_small_batches(spark)
     return keep_languages(docs, fit_languages(docs))
 
 
@@ -34,6 +37,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Null and blank texts form one group, repeated rows leave one, and a null `doc_id` comes last.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -42,6 +46,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts stay, repeated rows share one fate, and kept rows are unchanged.
     """
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -50,6 +55,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Every row stays, a null text has no ids, and the added columns replace their namesakes.
     """
+    use_small_batches(spark)
     round_trip = F.col("decoded") == text_or_empty("text").cast("binary")
     coded = encode_and_decode(docs, tokenizer_file(RANKS))
     checked = coded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip})

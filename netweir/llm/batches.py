@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 Built = TypeVar("Built")
 
 SLICE_BYTES = 2 * 1024 * 1024
+# Spark ends a batch with the row that passes this size, so staying below two slices avoids a tiny third one.
+BATCH_BYTES = SLICE_BYTES * 15 // 8
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class PerWorker(Generic[Built]):
@@ -28,6 +31,15 @@ class PerWorker(Generic[Built]):
         return slot["built"]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python `BATCH_BYTES` at a time, unless it was given a size. No result depends on it.
+
+    A batch is held twice outside the executor's heap, by the JVM and by Python, though only a slice is worked on.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(values: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut texts or id lists into runs of at most `most_bytes`. A larger value is a run of its own, uncut."""
     if pa.types.is_list(values.type):

@@ -25,7 +25,7 @@ UNDETERMINED = "und"
 BUCKET_BITS = 17
 PENALTY = 4.0
 MIN_SHARE = 0.5
-# Languages times buckets. The model goes to every executor and takes four bytes for each.
+# Languages times buckets. Each takes four bytes in the model that every executor gets, and eight while it is counted.
 MOST_CELLS = 1 << 25
 
 _LONGEST_NGRAM = 4
@@ -59,16 +59,18 @@ def fit_languages(labelled: DataFrame, bucket_bits: int = BUCKET_BITS) -> Langua
         raise ValueError(f"more than {most_languages} languages need fewer bucket_bits")
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(names), buckets))
         for batch in batches:
             for name in batch["lang"].unique():
-                texts, uses = batch["text"].filter(pc.equal(batch["lang"], name)), np.zeros(buckets + 1)
+                texts, uses = batch["text"].filter(pc.equal(batch["lang"], name)), counts[names.index(name.as_py())]
                 for part in slices(texts):
                     words = cut_words(texts[part])
                     ngrams = _ngrams(strings(words.distinct), bucket_bits)
                     weights = np.repeat(np.bincount(words.index), np.diff(ngrams.bounds)).astype(float)
-                    uses += sum(np.bincount(row, weights, buckets + 1) for row in ngrams.buckets)
-                seen = np.flatnonzero(uses[:buckets])
-                yield pa.record_batch({"cell": names.index(name.as_py()) * buckets + seen, "uses": uses[seen]})
+                    uses += sum(np.bincount(row, weights, buckets + 1) for row in ngrams.buckets)[:buckets]
+        for number, uses in enumerate(counts):
+            seen = np.flatnonzero(uses)
+            yield pa.record_batch({"cell": number * buckets + seen, "uses": uses[seen]})
 
     tallies = labelled.mapInArrow(tally, "cell long, uses double")
     totals = tallies.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
