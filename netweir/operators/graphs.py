@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from itertools import count, islice
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -23,15 +24,18 @@ def connected_components(edges: DataFrame, layer: Sequence[str], edges_per_chunk
     Randomised contraction (Bögeholz, Brand and Todor, 2020): all nodes draw a hash, each takes the id of the nearby
     node with the least one, and nodes with one id fuse. A pass removes a constant share of the nodes in expectation,
     so even a long chain needs only logarithmically many. Here "nearby" reaches as far as a chunk of edges connects,
-    which settles a small layer in one pass. A large layer or a hub is spread over many chunks.
+    which settles a small layer in one pass. A large layer or a hub is spread over many chunks. A pass has no more
+    tasks than its edges fill chunks, since a chunk of few edges connects little.
     """
     edges = _simple_edges(edges, layer)
     contractions = []
     for seed in count():
         edges = materialize(edges)
-        if contractions and edges.isEmpty():
+        chunks = ceil(edges.count() / edges_per_chunk)
+        if contractions and not chunks:
             break
-        leaders = materialize(_leaders(edges, layer, seed, edges_per_chunk))
+        dealt = edges.hint("rebalance", *layer).coalesce(max(chunks, 1))
+        leaders = materialize(_leaders(dealt, layer, seed, edges_per_chunk))
         edges = _simple_edges(_renamed(_renamed(edges, "a", leaders, layer), "b", leaders, layer), layer)
         contractions.append(leaders)
     components = contractions.pop()
@@ -69,7 +73,7 @@ def _leaders(edges: DataFrame, layer: Sequence[str], seed: int, edges_per_chunk:
 
     draws = {f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
     shape = edges.select(draws["draw_a"].alias("draw"), F.col("a").alias("node"), *layer, F.col("a").alias("leader"))
-    offers = edges.hint("rebalance", *layer).withColumns(draws).mapInPandas(in_chunks, shape.schema)
+    offers = edges.withColumns(draws).mapInPandas(in_chunks, shape.schema)
     return offers.groupBy(*layer, "node").agg(F.min(F.struct("draw", "leader"))["leader"].alias("leader"))
 
 

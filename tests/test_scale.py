@@ -142,6 +142,24 @@ def test_the_edges_of_a_hub_are_split_at_run_time_when_it_is_renamed(without_bro
     assert rows_of(renamed.groupBy("a").count()) == [(-1, 20_000)]
 
 
+@pytest.mark.parametrize("edges_per_chunk, first_tasks", [(300, 1), (100, 3)])
+def test_contraction_has_a_task_per_chunk_however_many_partitions_are_set(
+    session, monkeypatch, edges_per_chunk, first_tasks
+):
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tasks, leaders = [], graphs._leaders
+
+    def counted(edges, *others):
+        tasks.append(edges.rdd.getNumPartitions())
+        return leaders(edges, *others)
+
+    monkeypatch.setattr(graphs, "_leaders", counted)
+    chain = session.range(300).selectExpr("id AS a", "id + 1 AS b")
+    members = graphs.connected_components(chain, [], edges_per_chunk)
+    assert rows_of(members.groupBy("component").count(), "count") == [(301,)]
+    assert tasks[0] == first_tasks and tasks.count(1) == 1
+
+
 @pytest.mark.parametrize("step, kept", [(graphs._onward, 15_000), (graphs._improving, 5_000)])
 def test_the_hops_of_a_bastion_are_split_at_run_time(without_broadcasts, step, kept):
     numbers = without_broadcasts.range(20_000, numPartitions=4)
