@@ -87,6 +87,11 @@ def text_parts(text: Column) -> Column:
     return F.array(F.from_json(F.lit('{"type": "text"}'), PART).withField("text", text.cast("string")))
 
 
+def segment_of(turn: Column, segment_turns: int = SEGMENT_TURNS) -> Column:
+    """The `segment` of a conversation in which `format_conversations` puts a turn number."""
+    return F.call_function("div", turn.cast("long"), F.lit(segment_turns)).alias("segment")
+
+
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -108,8 +113,7 @@ def format_conversations(
     """
     turn, role = F.col("turn").cast("long"), text_or_empty("role")
     flat = _Flattener(template, rates, role == trained_role).turn(role, F.col("parts"))
-    segment = F.call_function("div", turn, F.lit(segment_turns))
-    flattened = turns.select("conv_id", segment.alias("segment"), turn.alias("turn"), F.inline(F.array(flat)))
+    flattened = turns.select("conv_id", segment_of(turn, segment_turns), turn.alias("turn"), F.inline(F.array(flat)))
 
     in_order = Window.partitionBy("conv_id", "segment").orderBy("turn", "text", "attachments")
     offset = F.sum(F.length("text")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.length("text")
