@@ -38,8 +38,9 @@ SEED_WORDS = (
 _LONGEST_WORD = 24
 _LETTERS = re.compile(r"[^\W\d_]+")
 _UNKNOWN_LETTER_COST = math.log(26)
-# Counted as if this many other words had been seen too, so that a small sample does not make each of its own common.
-_UNSEEN_WORDS = 1000
+# Shares of all word uses: that assumed for an unknown word, before its spelling, and the least for a seed word.
+_UNKNOWN_SHARE = 0.001
+_LEAST_SEED_SHARE = 0.001
 _BUCKETS = 1 << 20
 _SMOOTHING = 0.1
 _CACHED_NAMES = 100_000
@@ -55,11 +56,15 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class WordCounts:
-    """A unigram model. The `common` words go to every executor, and any others stay in `rare` (`word`, `count`)."""
+    """A unigram model. The `common` words go to every executor, and any others stay in `rare` (`word`, `count`).
+
+    The `seeds` are words whether or not they were counted.
+    """
 
     common: dict[str, int]
     rare: DataFrame | None = None
     rare_uses: int = 0
+    seeds: Collection[str] = SEED_WORDS
 
 
 @dataclass(frozen=True)
@@ -90,7 +95,7 @@ def spelled_out(url: Column) -> Column:
 def count_words(
     rows: DataFrame, text: Column, known: Collection[str] = SEED_WORDS, common_words: int = COMMON_WORDS
 ) -> WordCounts:
-    """A unigram model of `text` over all rows, in which the `known` words count at least once.
+    """A unigram model of `text` over all rows, in which each `known` word has at least a thousandth of all uses.
 
     A run of more than 24 letters is taken for words run together. `common_words` bounds what executors hold beside
     the known words. It changes only the plan, since the rarer words are joined to the URLs that contain them.
@@ -101,17 +106,17 @@ def count_words(
     words = rows.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)).alias("word"))
     counts = materialize(words.where(F.length(word) <= _LONGEST_WORD).groupBy(word).count())
     commonest = counts.orderBy(~word.isin(*known), uses.desc(), word).take(held + 1)
-    common = dict.fromkeys(known, 1) | dict(commonest[:held])
+    common, seeds = dict(commonest[:held]), tuple(known)
     if len(commonest) <= held:
-        return WordCounts(common)
+        return WordCounts(common, seeds=seeds)
     first_rare, its_uses = commonest[held]
     rare = counts.where(~word.isin(*known) & ((uses < its_uses) | ((uses == its_uses) & (word >= first_rare))))
-    return WordCounts(common, rare, rare.agg(F.sum(uses)).first()[0])
+    return WordCounts(common, rare, rare.agg(F.sum(uses)).first()[0], seeds)
 
 
 def split_urls(rows: DataFrame, word_counts: WordCounts, column: str = "url") -> DataFrame:
     """Add `host` and `path`, and their words as `host_words` and `path_words`. A null URL is like an empty one."""
-    segmenter = PerWorker(rows.sparkSession, Segmenter, word_counts.common, word_counts.rare_uses)
+    segmenter = PerWorker(rows.sparkSession, Segmenter, word_counts.common, word_counts.rare_uses, word_counts.seeds)
 
     @F.arrow_udf("array<string>")
     def url_words(parts: pa.Array, rare_words: pa.Array) -> pa.Array:
@@ -196,15 +201,21 @@ def judge_urls(
 class Segmenter:
     """Splits run-together names into their likeliest words.
 
-    A known word costs its negative log-probability. An unknown name costs as much as a word seen once, plus a random
-    choice for each letter, and an unknown fragment of a name costs a second such word. So known words must explain a
-    good part of a name to break it up, and "roads" does not turn into "ro" and "ads".
+    A known word costs its negative log-probability. An unknown name costs `unknown_cost`, plus a random choice for
+    each letter, and an unknown fragment of a name pays `unknown_cost` twice. So known words must explain a good part
+    of a name to break it up, and "roads" does not turn into "ro" and "ads".
+
+    Every cost is a constant or follows from a word's share of all uses, and the share of the `seeds` has a floor. So
+    the same mix of words splits a name the same way in a table of any size.
     """
 
-    def __init__(self, word_counts: dict[str, int], rare_uses: int = 0):
-        self.unknown_cost = math.log(sum(word_counts.values()) + rare_uses + _UNSEEN_WORDS)
+    unknown_cost = -math.log(_UNKNOWN_SHARE)
+
+    def __init__(self, word_counts: dict[str, int], rare_uses: int = 0, seeds: Collection[str] = SEED_WORDS):
+        self._all_uses = sum(word_counts.values()) + rare_uses
         self.costs = self._costs_of(word_counts.items())
-        self._lengths = set(map(len, word_counts)) - {0}
+        self.costs |= {word: min(self.costs.get(word, math.inf), -math.log(_LEAST_SEED_SHARE)) for word in seeds}
+        self._lengths = set(map(len, self.costs)) - {0}
         self._remembered = lru_cache(_CACHED_NAMES)(self.split)
 
     def words(self, part: str, rare: Collection[tuple[str, int]] | None = None) -> list[str]:
@@ -235,7 +246,7 @@ class Segmenter:
         return words[::-1]
 
     def _costs_of(self, counts: Iterable[tuple[str, int]]) -> dict[str, float]:
-        return {word: self.unknown_cost - math.log(uses) for word, uses in counts}
+        return {word: math.log(self._all_uses / uses) for word, uses in counts}
 
 
 def _names(part: str) -> list[str]:

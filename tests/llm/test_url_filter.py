@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from hypothesis import given as for_all
@@ -76,6 +77,29 @@ def test_unseen_run_together_hosts_are_split_and_judged(spark, model):
     assert {row.url: (row.host_words, row.verdict) for row in judged} == expected
 
 
+@pytest.mark.parametrize("factor", [1, 1000, 1_000_000])
+def test_run_together_hosts_are_judged_alike_however_many_words_were_counted(spark, factor):
+    expected = {
+        "https://buyviagra.example/": (["buy", "viagra", "example"], "block"),
+        "https://happypills.example/": (["happy", "pills", "example"], "block"),
+        "https://oldgarden.example/": (["old", "garden", "example"], "allow"),
+        "https://threads.example/": (["threads", "example"], "allow"),
+        "https://specialist.example/": (["specialist", "example"], "allow"),
+    }
+    rows, text = pages(spark, [*GOOD * 6, *BAD * 3, *expected]), spelled_out(F.col("url"))
+    counts, observed = count_words(rows, text), count_words(rows, text, known=["casino"]).common
+    scaled = replace(counts, common=counts.common | {word: uses * factor for word, uses in observed.items()})
+    judged = judge_urls(pages(spark, expected), fit_url_model(rows, scaled, has_seed_word())).collect()
+    assert {row.url: (row.host_words, row.verdict) for row in judged} == expected
+
+
+def test_a_known_word_seen_once_in_a_large_table_is_still_split_off(spark):
+    text = F.when(F.col("id") == 0, "lotto").otherwise("city garden news")
+    counts = count_words(spark.range(100_000), text, known=["lotto"])
+    split = split_urls(pages(spark, ["http://megalotto.example/"]), counts)
+    assert split.first().host_words == ["mega", "lotto", "example"]
+
+
 def test_words_too_rare_to_go_to_the_executors_count_all_the_same(spark):
     corpus = pages(spark, GOOD * 6 + BAD * 3 + ["http://a.example/zymurgy-%C3%A9clair"])
     odd = [None, "", "http://Zymurgy%C3%89clairRoads.example/", f"http://{'q' * 21}zymurgy{'cityroses' * 40}/bestroses"]
