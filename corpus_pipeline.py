@@ -44,7 +44,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of `benchmark`, even with a fifth of its words edited.
 
-    Null and empty texts stay, repeated rows share one fate, and kept rows are unchanged.
+    An item of under five words must be quoted exactly, and is set aside if several documents, and over 1% of all that
+    reach this stage, hold it. Null and empty texts stay, repeated rows share one fate, and kept rows are unchanged.
     """
     use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))

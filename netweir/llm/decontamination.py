@@ -24,6 +24,7 @@ from netweir.sources.scratch import materialize
 
 ERROR_RATE = 0.2
 MIN_WORDS = 5
+CHANCE_SHARE = 0.01
 BLOCK_BYTES = 16 * 1024 * 1024
 
 _FIELDS = ("item_id", "distance", "item_words", "first_word", "last_word")
@@ -43,6 +44,7 @@ def find_leaks(
     error_rate: float = ERROR_RATE,
     min_words: int = MIN_WORDS,
     block_bytes: int = BLOCK_BYTES,
+    chance_share: float = CHANCE_SHARE,
 ) -> DataFrame:
     """Add `leaks`: the items of `benchmark` (`item_id`, `text`) that the document's `text` holds, in id order.
 
@@ -51,17 +53,23 @@ def find_leaks(
     `distance`, `item_words`, and the run's `first_word` and `last_word`, counted from 0. Of equally close runs it is
     the one that ends first, and then the shortest.
 
-    Items of fewer than `min_words` words, null and empty ones included, occur by chance and never leak. A null or
-    empty document has no leaks, and one of any length is searched whole. Repeated items count once, repeated
+    An item of fewer than `min_words` words must be quoted without an edit. It is set aside only if the corpus shows
+    it to be an everyday phrase: more than one document holds it, and more than `chance_share` of them all. A share of
+    1 sets nothing aside. An item without words never leaks.
+
+    A null or empty document has no leaks, and one of any length is searched whole. Repeated items count once, repeated
     documents each, and ids may be null. An empty benchmark gives no leaks and an empty corpus no rows. Other columns
     pass through, and an earlier `leaks` is replaced.
 
-    Executors get at most `block_bytes` of items at a time. With one block nothing is shuffled. With more, the corpus
-    is read once for each, and the leaks are joined back by `doc_id` and text, with the same result.
+    Executors get at most `block_bytes` of items at a time. With one block no text is shuffled. With more, the corpus
+    is read once for each, and the leaks are joined back by `doc_id` and text, with the same result. A block with short
+    items takes one more reading, to count the documents that hold them.
     """
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("error_rate must be at least 0 and below 1, and min_words at least 1")
-    blocks = _blocks(benchmark, block_bytes)
+    if not 0 <= chance_share <= 1:
+        raise ValueError("chance_share must be between 0 and 1")
+    blocks = (_distinctive(items, docs, min_words, chance_share) for items in _blocks(benchmark, block_bytes))
     searches = (_search(docs.sparkSession, items, error_rate, min_words) for items in blocks)
     first_two = list(islice(searches, 2))
     if len(first_two) == 1:
@@ -117,6 +125,29 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[int |
     yield block
 
 
+def _distinctive(
+    items: list[tuple[int | None, str]], docs: DataFrame, min_words: int, chance_share: float
+) -> list[tuple[int | None, str]]:
+    """All items but the short ones that so many documents hold that they occur by chance."""
+    wordings = [_short_wording(text, min_words) for _, text in items]
+    short = {wording: text for wording, (_, text) in zip(wordings, items) if wording}
+    if not short:
+        return items
+    held = _search(docs.sparkSession, list(enumerate(short.values())), 0, min_words)["item_id"]
+    # Each document also counts once under an extra number, which gives the size of the corpus in the same pass.
+    numbers = docs.select(F.explode(F.array_append(held, len(short))).alias("number"))
+    holders = dict(numbers.groupBy("number").count().collect())
+    most = max(round(chance_share * holders.get(len(short), 0), 9), 1)
+    everyday = {wording for number, wording in enumerate(short) if holders.get(number, 0) > most}
+    return [item for item, wording in zip(items, wordings) if wording not in everyday]
+
+
+def _short_wording(text: str, min_words: int) -> tuple[str, ...]:
+    """The words of a text that has fewer than `min_words`, and none for a longer one."""
+    words = tuple(word[0] for word in islice(_WORD.finditer(_folded(text)), min_words))
+    return words if len(words) < min_words else ()
+
+
 def _search(spark: SparkSession, items: list[tuple[int | None, str]], error_rate: float, min_words: int) -> Column:
     index = PerWorker(spark, _PieceIndex, items, error_rate, min_words)
 
@@ -126,9 +157,14 @@ def _search(spark: SparkSession, items: list[tuple[int | None, str]], error_rate
     return by_slices(benchmark_leaks, text_or_empty("text"), _LEAKS)
 
 
+def _folded(text: str) -> str:
+    """Case is folded by way of capitals, so that dotless i matches its capital too."""
+    return normalize("NFC", normalize("NFKD", text).upper().casefold())
+
+
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word. Case is folded by way of capitals, so that dotless i matches its capital too."""
-    words = [_WORD.findall(normalize("NFC", normalize("NFKD", text).upper().casefold())) for text in strings(texts)]
+    """A 64-bit hash of each word, whatever its case."""
+    words = [_WORD.findall(_folded(text)) for text in strings(texts)]
     hashes = map(xxh64_intdigest, map(str.encode, chain.from_iterable(words)))
     return np.fromiter(hashes, np.uint64), bounds_of(list(map(len, words)))
 
@@ -150,8 +186,9 @@ class _PieceIndex:
         self._symbols, bounds = self._words(pa.array([text for _, text in items], pa.large_string()))
         self._starts, self._sizes = bounds[:-1], np.diff(bounds)
         self._budgets = np.minimum(np.round(self._sizes * error_rate, 9).astype(np.int64), self._sizes - 1)
+        self._budgets[self._sizes < min_words] = 0
 
-        pieces = np.where(self._sizes >= min_words, self._budgets + 1, 0)
+        pieces = np.where(self._sizes > 0, self._budgets + 1, 0)
         item = np.repeat(np.arange(len(items)), pieces)
         number = np.arange(len(item)) - np.searchsorted(item, item)
         offset, stop = (self._sizes[item] * edge // pieces[item] for edge in (number, number + 1))

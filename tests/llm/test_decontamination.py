@@ -86,6 +86,25 @@ def test_repeated_and_missing_ids_and_clashing_columns(spark, block_bytes):
     assert [tuple(row) for row in kept.collect()] == [(1, "clean", 5, 6)] * 2
 
 
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 400])
+def test_short_items_leak_unless_the_corpus_shows_them_to_be_common(spark, block_bytes):
+    # Items and quotations made up for the test.
+    benchmark = items(spark, [(1, "Quorvith"), (2, "seven amber owls sing"), (3, "of the"), (4, "Of the!"), (5, "?")])
+    texts = ["king of the QUORVITH", "quorvith " * 9, "Seven amber owls, sing!", "seven grey owls sing"]
+    docs = documents(spark, [*texts, "end of the day", "top of the hill", *["clean"] * 194])
+    judged = find_leaks(docs, benchmark, 0.4, block_bytes=block_bytes)
+    found = [[tuple(leak.values()) for leak in leaks] for leaks in by_id(judged, "leaks")]
+    assert found == [[(1, 0, 1, 3, 3)], [(1, 0, 1, 0, 0)], [(2, 0, 4, 0, 3)]] + [[]] * 197
+
+
+def test_one_quotation_is_never_chance_and_a_share_of_one_sets_nothing_aside(spark):
+    docs = documents(spark, ["amber owls", "end of the day", "top of the hill", "clean"])
+    benchmark = items(spark, [(None, "amber owls"), (None, "of the")])
+    assert by_id(drop_contaminated(docs, benchmark), "doc_id") == [1, 2, 3]
+    assert by_id(drop_contaminated(docs, benchmark, chance_share=1), "doc_id") == [3]
+    assert drop_contaminated(docs.limit(0), benchmark).collect() == []
+
+
 def test_empty_tables(spark):
     assert by_id(find_leaks(documents(spark, [QUESTION]), items(spark, [])), "leaks") == [[]]
     assert find_leaks(documents(spark, []), items(spark, [(1, QUESTION)])).collect() == []
