@@ -3,16 +3,19 @@
 A vector's non-zero components are its terms, and weights may be negative. The corpus is dealt into shards and the
 queries into blocks, both of bounded size. Each shard meets each block in one task, which indexes the shard and keeps
 k results per query, and these are merged. Nothing is broadcast, so the queries may be as many as the corpus.
+
+A vector so long that its scores could overflow a long is "wide". It is searched the same way, in Python's integers.
 """
 
 from itertools import accumulate, pairwise
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from netweir.llm.batches import bounds_of
 from netweir.session import concurrently
@@ -23,24 +26,35 @@ CELL_COMPONENTS = 1 << 21
 # Below this squared length no inner product, nor any part of one, leaves the range of a long.
 _MOST_SQUARED_LENGTH = 2.0**62
 _FIRST_WINDOW, _WINDOW_GROWTH = 1024, 32
+_LONG = np.iinfo(np.int64)
+# `overflow` is 1 for a score above the range of a long and -1 for one below it; `score` is then the nearest long.
+_FOUND = ["query_id", "query_hash", "vec_id", "copies", "score", "overflow"]
+
+
+def quantize(vector: Column, scale: int, as_doubles: bool = False) -> Column:
+    """floor(scale * x) for each component, or null for one that is null, not finite or too large for its type.
+
+    That type is long, or with `as_doubles` double, which holds the result exactly for every finite float.
+    """
 
+    def rounded_down(x: Column) -> Column:
+        whole = F.when(F.abs(x) < 2.0**63, F.floor(x))
+        return whole.when(F.abs(x) < inf, x) if as_doubles else whole
 
-def quantize(vector: Column, scale: int) -> Column:
-    """floor(scale * x) for each component, or null for one that is null, not finite or too large for a long."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**63, F.floor(x)))
+    return F.transform(F.transform(vector, lambda x: x.cast("double") * scale), rounded_down)
 
 
 def top_k(corpus: DataFrame, queries: DataFrame, k: int = 10, cell_components: int = CELL_COMPONENTS) -> DataFrame:
     """Each query's k highest scores, or all if there are fewer: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    Both inputs have `vec_id` and `vector`, an array of integers; other columns are ignored. A row with the query's
-    own id is no candidate, and ties go to the smaller id. `cell_components` changes only the plan.
+    Both inputs have `vec_id` and `vector`, an array of whole numbers, which may be doubles; other columns are ignored.
+    A row with the query's own id is no candidate, and ties go to the smaller id. `cell_components` changes only the
+    plan. Scores are exact however large the components are, and the job fails only if one that it would return does
+    not fit a long.
 
-    A row takes no part if its id, its vector or a component is null, or if the vector is so long (2 ** 31 or more)
-    that scores could overflow. Missing components are 0, so an empty vector scores 0. Repeated corpus rows are each a
-    candidate. A repeated query is answered once, and different queries with one id are each answered. If either
-    input is empty, so is the result.
+    A row takes no part if its id, its vector or a component is null, or if a component is not finite. Missing
+    components are 0, so an empty vector scores 0. Repeated corpus rows are each a candidate. A repeated query is
+    answered once, and different queries with one id are each answered. If either input is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -52,28 +66,36 @@ def top_k(corpus: DataFrame, queries: DataFrame, k: int = 10, cell_components: i
     blocks = max(ceil(queries_size / cell_components), ceil(spark.sparkContext.defaultParallelism / shards))
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        index, found = _Index(shard.sort_by("vec_id")), [np.zeros((5, 0), np.int64)]
+        widths, found = shard["wide"].unique().to_pylist(), [np.zeros((len(_FOUND), 0), np.int64)]
+        indexes = [_Index(shard.filter(pc.equal(shard["wide"], wide)).sort_by("vec_id"), wide) for wide in widths]
         weights, bounds = _components(block)
-        asked = zip(block["vec_id"].to_numpy(), block["row_hash"].to_numpy(), pairwise(bounds))
-        for query_id, query_hash, (start, stop) in asked:
-            rows, scores = index.search(weights[start:stop], query_id, k)
-            found.append(np.broadcast_arrays(query_id, query_hash, index.ids[rows], index.copies[rows], scores))
-        return pa.table(list(np.hstack(found)), ["query_id", "query_hash", "vec_id", "copies", "score"])
+        asked = zip(*(block[name].to_numpy() for name in ("vec_id", "row_hash", "wide")), pairwise(bounds))
+        for query_id, query_hash, wide, (start, stop) in asked:
+            query = _integers(weights[start:stop], wide)
+            for index in indexes:
+                rows, scores = index.search(query, query_id, k)
+                hits = index.ids[rows], index.copies[rows], *_as_longs(scores)
+                found.append(np.broadcast_arrays(query_id, query_hash, *hits))
+        return pa.table(list(np.hstack(found)), _FOUND)
 
     cells = _dealt(corpus, "shard", shards, "block", blocks).cogroup(_dealt(queries, "block", blocks, "shard", shards))
-    found = cells.applyInArrow(search, "query_id long, query_hash long, vec_id long, copies long, score long")
+    found = cells.applyInArrow(search, ", ".join(f"{name} long" for name in _FOUND))
     repeated = found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(k)))))
-    best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
-    ranked = repeated.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), F.desc("overflow"), "vec_id")
+    ranked, is_returned = repeated.withColumn("rank", F.row_number().over(best_first)), F.col("rank") <= k
+    too_large = F.format_string("the score of vector %d for query %d does not fit a long", "vec_id", "query_id")
+    fits = F.when(is_returned & (F.col("overflow") != 0), F.raise_error(too_large)).otherwise(True)
+    return ranked.where(is_returned & fits).select("query_id", "rank", "vec_id", "score")
 
 
 def _distinct_vectors(rows: DataFrame) -> tuple[DataFrame, int]:
     """The usable rows with repeats folded into `copies`, so that hashing spreads them evenly, and their total size."""
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    element = "double" if isinstance(rows.schema["vector"].dataType.elementType, DoubleType | FloatType) else "long"
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast(f"array<{element}>"))
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = rows.where(F.col("vec_id").isNotNull() & (squared_length < _MOST_SQUARED_LENGTH))
-    distinct = materialize(usable.groupBy("vec_id", "vector").agg(F.count("*").alias("copies")))
+    usable = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: F.abs(x.cast("double")) < inf))
+    folded = usable.groupBy("vec_id", "vector").agg(F.count("*").alias("copies"))
+    distinct = materialize(folded.withColumn("wide", squared_length >= _MOST_SQUARED_LENGTH))
     (size,) = distinct.agg(F.sum(F.size("vector") + 1)).first()
     return distinct.withColumn("row_hash", F.xxhash64("vec_id", "vector")), size or 0
 
@@ -90,38 +112,52 @@ def _components(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return vectors.flatten().to_numpy(), bounds_of(pc.list_value_length(vectors).to_numpy())
 
 
+def _integers(weights: np.ndarray, wide: bool) -> np.ndarray:
+    """Whole numbers as longs, or if they are `wide` as Python's integers, which cannot overflow."""
+    return np.frompyfunc(int, 1, 1)(weights) if wide else weights.astype(np.int64, copy=False)
+
+
+def _as_longs(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray | int]:
+    """The nearest long to each score, and the sign of what is left over."""
+    if scores.dtype == np.int64:
+        return scores, 0
+    nearest = scores.clip(_LONG.min, _LONG.max)
+    return nearest.astype(np.int64), np.sign(scores - nearest).astype(np.int64)
+
+
 class _Index:
-    """The posting lists of one shard. Rows are numbered in the order of their ids."""
+    """The posting lists of a shard's `wide` rows, or of its others. Rows are numbered in the order of their ids."""
 
-    def __init__(self, shard: pa.Table):
+    def __init__(self, shard: pa.Table, wide: bool = False):
         self.ids, self.copies = shard["vec_id"].to_numpy(), shard["copies"].to_numpy()
         weights, bounds = _components(shard)
         at = np.flatnonzero(weights)
         rows = np.repeat(np.arange(len(shard)), np.diff(bounds))[at]
         terms = at - bounds[rows]
         by_term = np.argsort(terms.astype(np.min_scalar_type(terms.max(initial=0))), kind="stable")
-        self._rows, self._weights = rows[by_term], weights[at[by_term]]
+        self._rows, self._weights = rows[by_term], _integers(weights[at[by_term]], wide)
         # Rows are searched in growing windows, so that a first small one sets a threshold for the large ones.
         self._edges = [0]
         while self._edges[-1] < len(shard):
             self._edges.append(min(max(self._edges[-1] * _WINDOW_GROWTH, _FIRST_WINDOW), len(shard)))
         lists = [slice(*ends) for ends in pairwise(bounds_of(np.bincount(terms)))]
         self._cuts = [(part.start + np.searchsorted(self._rows[part], self._edges)).tolist() for part in lists]
-        self._least = np.array([self._weights[part].min(initial=0) for part in lists], np.int64)
-        self._most = np.array([self._weights[part].max(initial=0) for part in lists], np.int64)
+        self._least = np.array([self._weights[part].min(initial=0) for part in lists], self._weights.dtype)
+        self._most = np.array([self._weights[part].max(initial=0) for part in lists], self._weights.dtype)
 
     def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The best k rows whose id is not `own_id`, and their scores."""
+        """The best k rows whose id is not `own_id`, and their scores, which are wide if the query or the rows are."""
+        dtype = np.result_type(query, self._weights)
         terms = np.flatnonzero(query[: len(self._cuts)])
         bounds = np.maximum(query[terms] * self._least[terms], query[terms] * self._most[terms])
         terms = terms[np.argsort(bounds)]
         weighted = list(zip(terms.tolist(), query[terms].tolist()))
         # reach[n] is the most that the n weakest terms together can add to any score.
         reach = list(accumulate(sorted(bounds.tolist()), initial=0))
-        best_rows, best_scores = np.zeros((2, 0), np.int64)
+        best_rows, best_scores = np.zeros(0, np.int64), np.zeros(0, dtype)
         for window in range(len(self._edges) - 1):
-            threshold = int(best_scores[-1]) if len(best_scores) == k else np.iinfo(np.int64).min
-            rows, scores = self._rows_above(threshold, window, weighted, reach)
+            threshold = int(best_scores[-1]) if len(best_scores) == k else -inf
+            rows, scores = self._rows_above(threshold, window, weighted, reach, dtype)
             others = self.ids[rows] != own_id
             rows, scores = np.append(best_rows, rows[others]), np.append(best_scores, scores[others])
             best = np.argsort(-scores, kind="stable")[:k]
@@ -129,7 +165,7 @@ class _Index:
         return best_rows, best_scores
 
     def _rows_above(
-        self, threshold: int, window: int, weighted: list[tuple[int, int]], reach: list[int]
+        self, threshold: int | float, window: int, weighted: list[tuple[int, int]], reach: list[int], dtype: np.dtype
     ) -> tuple[np.ndarray, np.ndarray]:
         """The rows of a window that score more than `threshold`. An equal score would lose to an earlier row.
 
@@ -137,10 +173,10 @@ class _Index:
         are traversed, and theirs only probed, strongest first, for the rows that can still make it.
         """
         weak = sum(total <= threshold for total in reach[1:])
-        totals = np.zeros(self._edges[window + 1], np.int64)
+        totals = np.zeros(self._edges[window + 1], dtype)
         for term, factor in weighted[weak:]:
             posted, weights = self._postings(term, window)
-            np.add.at(totals, posted, factor * weights)
+            np.add.at(totals, posted, factor * weights.astype(dtype, copy=False))
         rows = self._edges[window] + np.flatnonzero(totals[self._edges[window] :] > threshold - reach[weak])
         scores = totals[rows]
         while weak and len(rows):
@@ -149,7 +185,7 @@ class _Index:
             posted, weights = self._postings(term, window)
             if len(posted):
                 at = posted[:-1].searchsorted(rows)
-                scores += factor * weights[at] * (posted[at] == rows)
+                scores += factor * weights[at].astype(dtype, copy=False) * (posted[at] == rows)
             competitive = np.flatnonzero(scores > threshold - reach[weak])
             rows, scores = rows[competitive], scores[competitive]
         return rows, scores

@@ -80,7 +80,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector whose id is divisible by 100, the ten others with the highest inner product at 10-bit scale."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    corpus = embeddings.select("vec_id", quantize(F.col("embedding"), 1024).alias("vector"))
+    corpus = embeddings.select("vec_id", quantize(F.col("embedding"), 1024, as_doubles=True).alias("vector"))
     return top_k(corpus, corpus.where(F.col("vec_id") % 100 == 0), 10)
 
 

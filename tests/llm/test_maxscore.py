@@ -72,11 +72,39 @@ def test_odd_rows(spark):
     rows += [(None, [9, 9]), (6, None), (7, [9, None]), (8, [2**40, 0])]
     corpus = vectors(spark, rows).withColumns(dict.fromkeys(["score", "rank", "shard", "copies"], F.lit("x")))
     queries = vectors(spark, [(1, [2, 1]), (1, [2, 1]), (6, None), (None, [1])])
-    expected = [(1, 1, 5, 2**31), (1, 2, 2, 2), (1, 3, 2, 2), (1, 4, 3, 0), (1, 5, 4, -2)]
+    expected = [(1, 1, 8, 2**41), (1, 2, 5, 2**31), (1, 3, 2, 2), (1, 4, 2, 2), (1, 5, 3, 0), (1, 6, 4, -2)]
     assert sorted(map(tuple, top_k(corpus, queries).collect())) == expected
     assert top_k(corpus.limit(0), queries).collect() == top_k(corpus, queries.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("wide_rows, wide_query", [(True, False), (False, True), (True, True)])
+def test_pruning_is_exact_beyond_the_range_of_a_long(monkeypatch, wide_rows, wide_query):
+    monkeypatch.setattr(maxscore, "_FIRST_WINDOW", 4)
+    monkeypatch.setattr(maxscore, "_WINDOW_GROWTH", 2)
+    small = made_up("dense", 200)
+    matrix = small * 2**54 + 1 if wide_rows else small
+    index = maxscore._Index(pa.table({"vec_id": range(200), "vector": list(matrix), "copies": [1] * 200}), wide_rows)
+    for own_id, query in enumerate(small[:10].astype(object) * 2**70 + 1 if wide_query else small[:10]):
+        assert list(zip(*index.search(query, own_id, 5))) == by_brute_force(matrix.astype(object), query, own_id, 5)
+
+
+def test_only_a_returned_score_has_to_fit_a_long(spark):
+    corpus = vectors(spark, [(1, [-(2**62), 0]), (2, [2**62 + 1, -(2**62)]), (3, [2, 1]), (4, [-(2**23)])])
+    queries = vectors(spark, [(0, [2**40, 2**40])])
+    assert sorted(top_k(corpus, queries, 3).collect()) == [(0, 1, 3, 3 * 2**40), (0, 2, 2, 2**40), (0, 3, 4, -(2**63))]
+    with pytest.raises(Exception, match="vector 1 for query 0 does not fit a long"):
+        top_k(corpus, queries, 4).collect()
+    with pytest.raises(Exception, match="vector 1 for query 0 does not fit a long"):
+        top_k(corpus, vectors(spark, [(0, [-2])]), 1).select("vec_id").collect()
+
+
+def test_every_finite_embedding_takes_part(spark, tmp_path):
+    rows = [(0, [1.0, 0.0]), (100, [2.0**22, 0.0]), (1, [0.5, 1e30]), (2, [9.0, float("inf")]), (3, [float("nan")])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = [(0, 1, 100, 2**42), (0, 2, 1, 2**19), (100, 1, 0, 2**42), (100, 2, 1, 2**41)]
+    assert sorted(nearest_vectors(spark, str(tmp_path)).collect()) == expected
+
+
 def test_quantizing_rounds_down_and_marks_what_is_no_number(spark):
     rows = spark.createDataFrame([([0.5, -0.0001, None, float("nan"), float("-inf"), 1e30],)], "x array<float>")
     assert rows.select(quantize(F.col("x"), 1024)).first()[0] == [512, -1, None, None, None, None]
