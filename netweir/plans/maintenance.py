@@ -39,20 +39,6 @@ def merge_small_writes(table: Table, tolerated: int = 8) -> None:
         table.replace(scattered, scattered.read())
 
 
-def merge_increments(table: Table, per_tier: int = 8) -> None:
-    """Merge a date's increments whenever `per_tier` of one tier have gathered.
-
-    So a date with n increments has about log n folders, and each row is rewritten about log n times.
-    """
-    current = table.current()
-    tiers = current.increments
-    gathered = Counter(zip(current.only(tiers).dates, tiers.values()))
-    if full := [(tier, day) for (day, tier), folders in gathered.items() if folders >= per_tier]:
-        highest = max(full)[0]
-        up_to_highest = current.only(folder for folder, tier in tiers.items() if tier <= highest)
-        table.merge(up_to_highest.on({day for tier, day in full if tier == highest}))
-
-
 def settle(table: Table) -> None:
     """Rewrite in one piece the dates that have increments, so that reading them needs no merging any more."""
     current = table.current()

@@ -9,7 +9,7 @@ replaces. So every write goes to a new folder, and a small JSON file then names
 A job that stops half way has changed nothing, and a reader keeps the version it started with. Folders that a
 newer version leaves out stay on disk; `Table.obsolete` lists them for whoever manages the storage.
 
-A table of totals can also be added to. The increments lie in folders of their own and are merged when they are read.
+A table of totals can also be added to. Each batch's increments lie in a folder of their own and are summed on reading.
 """
 
 from __future__ import annotations
@@ -90,10 +90,9 @@ class Version:
         return [date.fromisoformat(folder.rpartition("=")[2]) for folder in self.folders]
 
     @property
-    def increments(self) -> dict[str, int]:
-        """The folders that `Table.add` wrote, each with its tier: how many times its rows have been merged."""
-        tiers = {folder: folder.partition("/")[0].partition(f"-{_INCREMENT}")[2] for folder in self.folders}
-        return {folder: int(tier) for folder, tier in tiers.items() if tier}
+    def increments(self) -> list[str]:
+        """The folders that `Table.add` wrote."""
+        return [folder for folder in self.folders if f"-{_INCREMENT}" in folder]
 
     @property
     def unmerged_dates(self) -> set[date]:
@@ -180,12 +179,7 @@ class Table:
     def add(self, totals: DataFrame, marks: Marks) -> None:
         """Add increments, one row per key, to a table of totals. Nothing stored is read. Marks work as in `append`."""
         if not self.current().includes(marks):
-            self._commit(Version(self), self._write(totals, f"{_INCREMENT}0"), marks, once=True)
-
-    def merge(self, increments: Version) -> None:
-        """Replace folders of increments by one for each date, of the next tier."""
-        kind = f"{_INCREMENT}{max(increments.increments.values()) + 1}"
-        self._commit(increments, self._write(increments.read(), kind), None)
+            self._commit(Version(self), self._write(totals, _INCREMENT), marks, once=True)
 
     def replace(self, old: Version, *parts: DataFrame, marks: Marks | None = None) -> None:
         """Put the rows of `parts` in the place of the folders of `old`. Rows appended since `old` was read are kept.

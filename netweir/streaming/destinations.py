@@ -12,7 +12,6 @@ from netweir.functions.traffic import is_outbound
 from netweir.operators.frames import CONVERSATION
 from netweir.operators.novelty import MEMORY
 from netweir.operators.rollups import DAILY, HOURLY, rollup
-from netweir.plans.maintenance import merge_increments
 from netweir.sources.scratch import materialize
 from netweir.sources.store import Store
 from netweir.sources.table import Marks, dates_of
@@ -51,8 +50,6 @@ def update_alerts(outbound: DataFrame, store: Store, marks: Marks) -> None:
         if state.folders and not new.isEmpty():
             new = materialize(_preceded(new, state.read().join(new, list(CONVERSATION), "left_semi"), "left_anti"))
     alerts.add(new, marks)
-    for table in (days, alerts):
-        merge_increments(table)
 
 
 def _preceded(hours: DataFrame, activity: DataFrame, how: str) -> DataFrame:

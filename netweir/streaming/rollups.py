@@ -17,7 +17,6 @@ from netweir.functions.times import instant
 from netweir.operators.labels import Directory
 from netweir.operators.rollups import GRAINS, SPREAD_GRAINS, Grain, bucketed, combine, label_rollup
 from netweir.operators.slices import flow_interval
-from netweir.plans.maintenance import merge_increments
 from netweir.schemas import FLOWS_AHEAD
 from netweir.session import concurrently
 from netweir.sources.store import Store
@@ -77,7 +76,6 @@ def _add_batch(
         else:
             rows, progress = bucketed(flows, grain), marks
         table.add(label_rollup(combine(rows, grain), grain, names).withColumn("updated_at", instant(as_of)), progress)
-        merge_increments(table)
 
     concurrently(store.spark, (partial(add, grain) for grain in grains))
     horizon = min(_sliced_until(store.table(grain.table).current()) for grain in SPREAD_GRAINS)

@@ -5,11 +5,10 @@ from pathlib import Path
 import pytest
 
 from netweir.operators.dns import correlate_dns
-from netweir.operators.rollups import GRAINS, HOURLY, rollup
+from netweir.operators.rollups import DAILY, GRAINS, HOURLY, rollup
 from netweir.plans.maintenance import (
     compact,
     expire,
-    merge_increments,
     merge_small_writes,
     retention_sweep,
     settle,
@@ -20,6 +19,7 @@ from netweir.plans.snapshot import StoreSnapshot
 from netweir.sources.files import Folder
 from netweir.sources.store import INVENTORY_KEY, OWNERSHIP_KEY
 from netweir.sources.table import ConflictingWrite
+from netweir.streaming.destinations import update_alerts
 from netweir.timerange import DAY, HOUR, SECOND, TICK, TimeRange
 from tests.comparing import assert_same, rows_of
 from tests.faults import stop_before_commit_of
@@ -122,17 +122,30 @@ def test_rewrites_of_different_dates_may_overlap(store):
 
 def test_increments_add_up_however_far_they_have_been_merged(spark, store):
     table, totals = store.table("destination_alerts"), rollup(frame(spark, "flows", [flow()]), HOURLY)
-    tiers = []
+    folders = []
     for number in (0, 1, 1, 2, 3):
         table.add(totals, {"batch": number})
-        merge_increments(table, per_tier=2)
-        tiers.append(sorted(table.current().increments.values()))
+        if number == 1:
+            settle(table)
+        folders.append(len(table.current().folders))
         assert rows_of(table.read(), "flows") == [(number + 1,)]
-    assert tiers == [[0], [1], [1], [0, 1], [1, 1]]
+    assert folders == [1, 1, 1, 2, 3]
     settle(table)
     assert (len(table.current().folders), rows_of(table.read(), "flows")) == (1, [(4,)])
 
 
+def test_a_batch_leaves_earlier_increments_to_the_scheduled_fold(spark, store):
+    table, flows = store.table("contact_days"), frame(spark, "flows", [flow()])
+    for number in range(8):
+        table.add(rollup(flows, DAILY), {"batch": number})
+    earlier = set(table.current().folders)
+    update_alerts(flows, store, {"batch": 8})
+    assert earlier < set(table.current().folders)
+    summed = table.read().collect()
+    settle(table)
+    assert (len(table.current().folders), len(summed), table.read().collect()) == (1, 1, summed)
+
+
 def test_labelled_flows_expire_with_the_flows_whatever_their_start(spark, store):
     skewed = [flow(NOW, flow_start=LONG_AGO), flow(NOW - 8 * DAY, flow_start=NOW), flow(NOW - 8 * DAY), flow()]
     flows, labelled = add_flows(store, *skewed), store.table("labelled_flows")
