@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from netweir.functions.text import or_empty
-from netweir.functions.times import floor_time
+from netweir.functions.times import periods_since_epoch, utc_date
 from netweir.operators.dns import DNS_TOLERANCE, dns_answers, match_answers
-from netweir.operators.lookups import Lookup
 from netweir.schemas import FLOWS
 from netweir.session import concurrently
 from netweir.sources.store import Store
@@ -18,13 +17,18 @@ from netweir.sources.table import Marks, Version, dates_of
 from netweir.streaming.batches import for_each_batch
 from netweir.timerange import DAY
 
+# Address pairs are noted in this many hash slots, which bounds what is broadcast however large a batch is.
+_SLOTS = 2**18
+# A slot is one long with a bit per hour, so hours this far apart share a bit.
+_HOUR_BITS = 64
+
 
 def stream_dns_labels(flows: DataFrame, events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Store each flow in `labelled_flows` as it arrives, and correct its label when a better DNS event follows.
 
     A stream-to-stream join would need a watermark and so lose late rows. Here both sides are remembered in tables
-    divided by date. A batch reads only the dates near its own rows, shuffles only the answers of its own hours and
-    address pairs, and rewrites only the earlier writes that hold a flow within reach of its DNS events.
+    divided by date. A batch reads only the dates near its own rows, sifts them by its own hours and address pairs
+    before any shuffle, and rewrites only the earlier writes that hold a flow within reach of its DNS events.
     """
     both = flows.select(F.struct("*").alias("flow")).unionByName(
         dns_answers(events).select(F.struct("*").alias("answer")), allowMissingColumns=True
@@ -56,32 +60,43 @@ def label_batch(flows: DataFrame, answers: DataFrame, store: Store, marks: Marks
         return match_answers(rows.select(*FLOWS.names), evidence).withColumns(labels)
 
     parts = [(flows, flow_dates), (doubtful.read(), set(doubtful.dates))]
-    labelled.replace(doubtful, *(with_labels(rows, dates) for rows, dates in parts if dates), marks=marks)
+    labelled.replace(
+        doubtful, *(with_labels(rows, dates) for rows, dates in parts if dates), marks=marks, regroup=False
+    )
+
+
+def _hour(time: str) -> Column:
+    return periods_since_epoch(time, DNS_TOLERANCE)
 
 
-def _cell(hour: Column) -> Column:
-    return F.xxhash64("src_addr", "dst_addr", hour)
+def _sifted(rows: DataFrame, wanted: DataFrame, time: str) -> DataFrame:
+    """All `rows` with the address pair and hour of a `wanted` one, and others by chance. They are not shuffled."""
+    slot = F.pmod(F.xxhash64("src_addr", "dst_addr"), F.lit(_SLOTS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(_hour(time), F.lit(_HOUR_BITS)).cast("int"))
+    hours = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_hours"))
+    is_noted = (slot == F.col("_slot")) & (bit.bitwiseAND(F.col("_hours")) != 0)
+    return rows.join(F.broadcast(hours), is_noted, "left_semi")
 
 
 def _bearing_on(flows: DataFrame, answers: DataFrame) -> DataFrame:
-    """The answers for these flows' address pairs from the hours in which they start, or the hours before."""
-    hour = floor_time("flow_start", DNS_TOLERANCE)
-    cells = flows.select(F.explode(F.array(_cell(hour), _cell(hour - DNS_TOLERANCE))).alias("cell")).distinct()
-    wanted = _cell(floor_time("event_time", DNS_TOLERANCE)) == F.col("cell")
-    return Lookup(cells).join(answers, wanted, "left_semi", salt=["event_time"])
+    """At least the answers for these flows' address pairs from the hours in which they start, or the hours before."""
+    times = F.explode(F.array("flow_start", F.col("flow_start") - DNS_TOLERANCE))
+    return _sifted(answers, flows.withColumn("event_time", times), "event_time")
 
 
 def _within_reach(stored: Version, answers: DataFrame) -> Version:
     """The folders with a flow that starts in the hour of one of these answers, or the next, and not before it."""
     if not stored.folders:
         return stored
-    hour = floor_time("event_time", DNS_TOLERANCE)
-    hours = answers.withColumn("flow_start", F.explode(F.array(hour, hour + DNS_TOLERANCE)))
-    cell = _cell(floor_time("flow_start", DNS_TOLERANCE))
-    earliest = Lookup(hours.groupBy(cell.alias("cell")).agg(F.min("event_time").alias("earliest")))
+    starts = F.explode(F.array("event_time", F.col("event_time") + DNS_TOLERANCE))
+    hours = answers.withColumn("flow_start", starts).where(utc_date("flow_start").isin(sorted(set(stored.dates))))
+    cell = F.xxhash64("src_addr", "dst_addr", _hour("flow_start")).alias("cell")
+    earliest = hours.groupBy(cell).agg(F.min("event_time").alias("earliest"))
 
     def reached(flows: DataFrame) -> DataFrame:
-        same_cell = earliest.join(flows, cell == F.col("cell"), salt=["received_at"])
-        return same_cell.where(F.col("flow_start") >= F.col("earliest"))
+        # Both sides shrink to a row per cell and folder before they meet, so a busy pair is no hot key.
+        by_folder = _sifted(flows, hours, "flow_start").groupBy(cell, "write", stored.table.spec.date_column)
+        latest = by_folder.agg(F.max("flow_start").alias("latest"))
+        return latest.join(earliest, "cell").where(F.col("latest") >= F.col("earliest"))
 
     return stored.touched_by(hours).holding(reached)

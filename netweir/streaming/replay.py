@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from netweir.session import concurrently
-from netweir.sources.files import Folder
+from netweir.sources.files import Folder, dense_writer
 from netweir.sources.scratch import scratch_folder
 
 _CUT_ACCURACY = 100
@@ -43,4 +43,4 @@ def _pack(rows: DataFrame, arrival: Column, deliveries: int, path: str) -> None:
     fractions = [part / deliveries for part in range(1, deliveries + 1)]
     ends = rows.agg(F.percentile_approx(arrival, fractions, _CUT_ACCURACY)).first()[0] or []
     delivery = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
-    rows.withColumn("delivery", F.coalesce(delivery, F.lit(0))).write.partitionBy("delivery").parquet(path)
+    dense_writer(rows.withColumn("delivery", F.coalesce(delivery, F.lit(0)))).partitionBy("delivery").parquet(path)
