@@ -1,15 +1,23 @@
 """The jobs that fill a store move each row as seldom as they can, and still store the right rows."""
 
+import re
+
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from netweir.operators import pairs
 from netweir.operators.dns import dns_answers
+from netweir.operators.rollups import GRAINS, rollup, sibling_rollups
+from netweir.plans.refresh import rebuild_rollups
 from netweir.sources.files import ROWS_PER_FILE
 from netweir.sources.store import Store
 from netweir.streaming import dns
-from tests.comparing import rows_of
+from netweir.timerange import DAY, HOUR, MINUTE, TimeRange
+from tests.awkward import awkward_tables
+from tests.comparing import assert_same, rows_of
 from tests.plans import written_plans
-from tests.rows import at, flow, frame, lookup
+from tests.rows import NOW, at, flow, frame, land, lookup, snapshot
 
 
 def test_a_dns_batch_too_large_to_broadcast_is_neither_salted_nor_shuffled_again_for_writing(spark, tmp_path):
@@ -37,3 +45,36 @@ def test_stored_files_are_dense_and_of_limited_length(spark, store):
     files = [pq.read_metadata(file.removeprefix("file:")) for file in table.read().inputFiles()]
     assert sorted(file.num_rows for file in files) == [1, ROWS_PER_FILE]
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_all_four_rollups_are_stored_with_one_shuffle_of_the_traffic(spark, store, tmp_path):
+    data = snapshot(spark, tmp_path, flows=[flow()] * 2)
+    with written_plans() as plans:
+        rebuild_rollups(data, store)
+    keys = [key for plan in plans for key in re.findall(r"\bExchange (?:hashpartitioning\()?(\w+)", plan)]
+    assert len([key for key in keys if key not in ("ip", "slot") and not key.startswith("_groupingexpression")]) == 1
+    assert [rows_of(store.table(grain.table).read(), "bytes", "flows") for grain in GRAINS] == [[(2000, 2)]] * 4
+
+
+@pytest.mark.parametrize("flows_per_task", [100, pairs.FLOWS_PER_TASK])
+def test_rollups_that_share_a_shuffle_equal_separate_ones(spark, tmp_path, monkeypatch, flows_per_task):
+    monkeypatch.setattr(pairs, "FLOWS_PER_TASK", flows_per_task)
+    recent = TimeRange(NOW - DAY)
+    early = flow(NOW - 2 * DAY, flow_start=NOW - HOUR, flow_end=NOW)
+    for _ in range(2):
+        land(tmp_path, flows=[early, flow(src_addr=None), *(flow(NOW - n * 20 * MINUTE) for n in range(100))])
+    flows = snapshot(spark, tmp_path, flows=awkward_tables()["flows"]).flows()
+    buckets = {grain: grain.buckets_as_of(NOW) for grain in GRAINS}
+    for grain, rows in sibling_rollups(flows, buckets, spread_if_received=recent).items():
+        counted = flows.where(recent.holds(F.col("received_at"))) if grain.spread else flows
+        assert_same(rows, rollup(counted, grain, buckets[grain]))
+
+
+def test_only_a_busy_pair_is_spread_over_several_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pairs, "FLOWS_PER_TASK", 100)
+    for _ in range(4):
+        land(tmp_path, flows=[flow()] * 100 + [flow(src_addr="10.0.0.2")])
+    grouped, busy = pairs.grouped_by_pair(snapshot(spark, tmp_path).flows())
+    groups = dict(grouped.groupBy("src_addr").agg(F.count_distinct("_group")).collect())
+    assert len(busy) == 1 and groups["10.0.0.1"] > 1 and groups["10.0.0.2"] == 1
+    assert grouped.rdd.getNumPartitions() == 5
