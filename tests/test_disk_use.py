@@ -6,9 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from netweir.operators import pairs
+from netweir.operators import lookups, pairs
 from netweir.operators.dns import dns_answers
-from netweir.operators.rollups import GRAINS, rollup, sibling_rollups
+from netweir.operators.rollups import GRAINS, HOURLY, label_rollup, rollup, sibling_rollups
 from netweir.plans.refresh import rebuild_rollups
 from netweir.sources.files import ROWS_PER_FILE
 from netweir.sources.store import Store
@@ -17,7 +17,7 @@ from netweir.timerange import DAY, HOUR, MINUTE, TimeRange
 from tests.awkward import awkward_tables
 from tests.comparing import assert_same, rows_of
 from tests.plans import written_plans
-from tests.rows import NOW, at, flow, frame, land, lookup, snapshot
+from tests.rows import NOW, at, device, flow, frame, land, lookup, snapshot
 
 
 def test_a_dns_batch_too_large_to_broadcast_is_neither_salted_nor_shuffled_again_for_writing(spark, tmp_path):
@@ -78,3 +78,14 @@ def test_only_a_busy_pair_is_spread_over_several_groups(spark, tmp_path, monkeyp
     groups = dict(grouped.groupBy("src_addr").agg(F.count_distinct("_group")).collect())
     assert len(busy) == 1 and groups["10.0.0.1"] > 1 and groups["10.0.0.2"] == 1
     assert grouped.rdd.getNumPartitions() == 5
+
+
+def test_long_inventory_rows_do_not_make_rollups_shuffle_for_their_names(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    monkeypatch.setattr(lookups, "MOST_BYTES_TO_BROADCAST", 100)
+    versions = [device(mac="aa", name="zeta", vendor="x" * 100), device(mac="bb", name="alpha", vendor="x" * 100)]
+    data = snapshot(session, tmp_path, flows=[flow()], device_inventory=versions)
+    labelled = label_rollup(data.rollup(HOURLY), HOURLY, data.devices)
+    assert "SortMergeJoin" not in labelled._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(labelled, "src_name") == [("alpha",)]
