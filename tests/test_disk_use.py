@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from netweir.operators import lookups, pairs
 from netweir.operators.dns import dns_answers
 from netweir.operators.rollups import GRAINS, HOURLY, label_rollup, rollup, sibling_rollups
+from netweir.plans.maintenance import expire
 from netweir.plans.refresh import rebuild_rollups
 from netweir.sources.files import ROWS_PER_FILE
 from netweir.sources.store import Store
@@ -20,6 +21,10 @@ from tests.plans import written_plans
 from tests.rows import NOW, at, device, flow, frame, land, lookup, snapshot
 
 
+def shuffles(plans: list[str]) -> int:
+    return sum(len(re.findall(r"\bExchange ", plan)) for plan in plans)
+
+
 def test_a_dns_batch_too_large_to_broadcast_is_neither_salted_nor_shuffled_again_for_writing(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -89,3 +94,12 @@ def test_long_inventory_rows_do_not_make_rollups_shuffle_for_their_names(spark,
     labelled = label_rollup(data.rollup(HOURLY), HOURLY, data.devices)
     assert "SortMergeJoin" not in labelled._jdf.queryExecution().executedPlan().toString()
     assert rows_of(labelled, "src_name") == [("alpha",)]
+
+
+def test_expiry_rewrites_the_boundary_date_without_a_shuffle(spark, store):
+    table, limit = store.table("flows"), NOW - 7 * DAY
+    table.append(frame(spark, "flows", [flow(limit - HOUR), flow(limit + HOUR)]))
+    with written_plans() as plans:
+        expire(table, NOW)
+    assert (len(plans), shuffles(plans)) == (1, 0)
+    assert rows_of(table.read(), "received_at") == [(limit + HOUR,)]
