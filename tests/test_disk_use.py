@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from netweir.operators import lookups, pairs
 from netweir.operators.dns import dns_answers
 from netweir.operators.rollups import GRAINS, HOURLY, label_rollup, rollup, sibling_rollups
+from netweir.plans.ingest import import_tables
 from netweir.plans.maintenance import expire
 from netweir.plans.refresh import rebuild_rollups
 from netweir.sources.files import ROWS_PER_FILE
+from netweir.sources.landing import Landing
 from netweir.sources.store import Store
 from netweir.streaming import dns
 from netweir.timerange import DAY, HOUR, MINUTE, TimeRange
@@ -103,3 +105,12 @@ def test_expiry_rewrites_the_boundary_date_without_a_shuffle(spark, store):
         expire(table, NOW)
     assert (len(plans), shuffles(plans)) == (1, 0)
     assert rows_of(table.read(), "received_at") == [(limit + HOUR,)]
+
+
+def test_an_import_divides_rows_by_date_without_a_shuffle(spark, store, tmp_path):
+    flows = [flow(at("12:00", day)) for day in (20, 18, 19, 18)]
+    landing = Landing(spark, land(tmp_path, flows=flows, dns_events=[lookup(NOW, "a.example")]))
+    with written_plans() as plans:
+        import_tables(landing, store, NOW)
+    assert (len(plans), shuffles(plans), len(store.table("flows").current().folders)) == (4, 0, 3)
+    assert_same(store.table("flows").read(), landing.read("flows"))
