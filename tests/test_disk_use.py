@@ -16,6 +16,7 @@ from netweir.sources.files import ROWS_PER_FILE
 from netweir.sources.landing import Landing
 from netweir.sources.store import Store
 from netweir.streaming import dns
+from netweir.streaming.rollups import stream_rollups
 from netweir.timerange import DAY, HOUR, MINUTE, TimeRange
 from tests.awkward import awkward_tables
 from tests.comparing import assert_same, rows_of
@@ -114,3 +115,11 @@ def test_an_import_divides_rows_by_date_without_a_shuffle(spark, store, tmp_path
         import_tables(landing, store, NOW)
     assert (len(plans), shuffles(plans), len(store.table("flows").current().folders)) == (4, 0, 3)
     assert_same(store.table("flows").read(), landing.read("flows"))
+
+
+def test_streamed_sums_are_not_shuffled_again_for_writing(spark, store, tmp_path):
+    landing = Landing(spark, land(tmp_path, flows=[flow(), flow(), flow(NOW - DAY)]))
+    with written_plans() as plans:
+        stream_rollups(landing.stream("flows"), store, clock=lambda: NOW).awaitTermination()
+    assert plans and not any("REBALANCE" in plan for plan in plans)
+    assert [rows_of(store.table(grain.table).read(), "flows") for grain in GRAINS] == [[(1,), (2,)]] * 4
