@@ -1,5 +1,10 @@
 from pathlib import Path
 
+import pytest
+
+from netweir.operators.novelty import recent_buckets
+from netweir.operators.rollups import GRAINS
+from netweir.plans import cycle
 from netweir.plans.catalog import deployment_checks, register_views
 from netweir.plans.cycle import run_cycle
 from netweir.plans.ingest import import_tables
@@ -8,10 +13,11 @@ from netweir.plans.snapshot import StoreSnapshot
 from netweir.queries import baselines_sql, labels_sql
 from netweir.sources.landing import Landing
 from netweir.sources.store import TABLES
+from netweir.timerange import DAY
 from tests.awkward import awkward_tables
 from tests.comparing import assert_same, duck, rows_of
 from tests.faults import stop_before_commit_of
-from tests.rows import INSIDE, NOW, OUTSIDE, at, flow, land, messages, page, payload
+from tests.rows import INSIDE, NOW, OUTSIDE, at, flow, frame, land, messages, page, payload
 
 
 def test_a_cycle_resumes_after_a_stop_and_takes_each_message_once(spark, store, tmp_path):
@@ -37,6 +43,21 @@ def test_a_cycle_resumes_after_a_stop_and_takes_each_message_once(spark, store,
     assert len(list(Path(stages["reports"].details["folder"]).glob("*_report/*.json"))) == 2
 
 
+@pytest.mark.parametrize(
+    "flows",
+    [[], [flow(NOW - 31 * DAY)], [flow(NOW - 31 * DAY), flow(NOW - 3 * DAY), flow(), flow(), flow(src_addr=None)]],
+    ids=["empty", "only outdated buckets", "outdated, repeated and null"],
+)
+def test_the_pass_that_counts_the_rollups_also_gives_the_reports_their_summary(spark, store, flows):
+    store.table("flows").append(frame(spark, "flows", flows))
+    rebuild_rollups(StoreSnapshot(store, NOW - 2 * DAY), store)
+    refreshed, row_counts = cycle._refresh(store, NOW)
+    assert row_counts == {grain.name: store.table(grain.table).read().count() for grain in GRAINS}
+    summary = refreshed.with_history(recent_buckets(NOW)).rollup_summary()
+    assert summary.inputFiles() == []
+    assert_same(summary, StoreSnapshot(store, NOW).rollup_summary())
+
+
 def test_every_name_of_an_empty_store_can_be_queried(spark, store):
     names = register_views(store, NOW)
     assert len(set(names) - set(TABLES)) == 16 and set(names) > set(TABLES)
