@@ -122,8 +122,7 @@ def sibling_rollups(
 
     def summed(added: DataFrame, *within: str) -> DataFrame:
         keyed = conversation_key(added).select(*within, F.inline(F.array(*map(key_in, buckets))), *_VALUES)
-        merged = _merged(keyed.where(F.col("grain").isNotNull()), (*within, *shared_key))
-        return _set_aside(merged.drop(*within), shared_key)
+        return _merged(keyed.where(F.col("grain").isNotNull()), (*within, *shared_key)).drop(*within)
 
     def rows_of(grain: Grain) -> DataFrame:
         rows = sums.where(F.col("grain") == GRAINS.index(grain)).drop("grain").toDF(*grain.columns)
@@ -132,13 +131,11 @@ def sibling_rollups(
     if len(by_family(buckets)) == 1:
         covered = reduce(operator.or_, (wanted.whole_buckets(grain.width) for grain, wanted in buckets.items()))
         added = _contributions(flows, FIVE_MINUTES if spread else HOURLY, covered)
-        sums = summed(added.withColumn("is_slice", F.lit(bool(spread))))
+        sums = _set_aside(summed(added.withColumn("is_slice", F.lit(bool(spread)))), shared_key)
     else:
         grouped, busy = grouped_by_pair(_essentials(flows, spread_if_received))
-        sums = summed(_sliced_and_whole(grouped, reduce(operator.or_, spread)), "_group")
-        if busy:
-            is_split = pair_slot("first_addr", "second_addr").isin(busy)
-            sums = sums.where(~is_split).union(_merged(sums.where(is_split), shared_key))
+        by_group = summed(_sliced_and_whole(grouped, reduce(operator.or_, spread)), "_group")
+        sums = _set_aside_and_merged(by_group, shared_key, busy) if busy else _set_aside(by_group, shared_key)
     return {grain: rows_of(grain) for grain in buckets}
 
 
@@ -204,15 +201,23 @@ def _sliced_and_whole(flows: DataFrame, buckets: TimeRange) -> DataFrame:
 
 
 def _set_aside(sums: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`materialize` sums in few bytes: the buckets of a contact side by side, and times as distances."""
+    """`materialize` sums, a folder per `grain`, in few bytes: a contact's buckets side by side, times as distances."""
     bucket, first, last = map(F.unix_micros, ("bucket_start", "first_seen", "last_seen"))
     relative = sums.withColumns({"first_seen": first - bucket, "last_seen": last - first})
     order = (*(name for name in key if name != "bucket_start"), "bucket_start")
-    stored = materialize(relative.sortWithinPartitions(*order), _SUMS_PER_FILE)
+    stored = materialize(relative.sortWithinPartitions(*order), _SUMS_PER_FILE, divided_by="grain")
     seen = {"first_seen": bucket + F.col("first_seen"), "last_seen": bucket + F.col("first_seen") + F.col("last_seen")}
     return stored.withColumns({name: F.timestamp_micros(micros) for name, micros in seen.items()})
 
 
+def _set_aside_and_merged(sums: DataFrame, key: Sequence[str], busy: list[int]) -> DataFrame:
+    """Also merge the partial sums of `busy` slots. Until then, a negative `grain` gives them folders of their own."""
+    grain, is_split = F.col("grain"), pair_slot("first_addr", "second_addr").isin(busy)
+    stored = _set_aside(sums.withColumn("grain", F.when(is_split, grain - len(GRAINS)).otherwise(grain)), key)
+    split = stored.where(grain < 0).withColumn("grain", grain + len(GRAINS))
+    return stored.where(grain >= 0).union(_merged(split, key))
+
+
 def _merged(rows: DataFrame, key: Sequence[str], *more: Column) -> DataFrame:
     seen = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in MEASURES), *seen, *more)

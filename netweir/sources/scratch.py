@@ -34,16 +34,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
-def materialize(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
+def materialize(rows: DataFrame, rows_per_file: int | None = None, divided_by: str | None = None) -> DataFrame:
     """Compute `rows` now and read them back from scratch Parquet files.
 
     This cuts the lineage, as a checkpoint would. It also replaces the optimizer's size estimate, which a
     checkpoint inherits and every join multiplies, by the size of real files. With `rows_per_file`, the files are
-    those of a `dense_writer`.
+    those of a `dense_writer`. Each value of `divided_by` gets a folder, so a filter on that column skips the others.
     """
     path = f"{scratch_folder(rows.sparkSession, 'rows')}/rows"
-    (dense_writer(rows, rows_per_file) if rows_per_file else rows.write).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    (dense_writer(rows, rows_per_file) if rows_per_file else rows.write).parquet(path, partitionBy=divided_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if divided_by else stored
 
 
 def _shared_folder(spark: SparkSession) -> Folder:

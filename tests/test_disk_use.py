@@ -78,6 +78,20 @@ def test_rollups_that_share_a_shuffle_equal_separate_ones(spark, tmp_path, monke
         assert_same(rows, rollup(counted, grain, buckets[grain]))
 
 
+@pytest.mark.parametrize("copies, flows_per_task", [(0, 100), (2, 100), (2, 4)], ids=["empty", "even", "busy pair"])
+def test_each_rollup_reads_back_only_its_own_sums(spark, tmp_path, monkeypatch, copies, flows_per_task):
+    monkeypatch.setattr(pairs, "FLOWS_PER_TASK", flows_per_task)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    records = [flow(), flow(src_addr=None), flow(src_addr="10.0.0.2", bytes=None)] * copies
+    flows = snapshot(session, tmp_path, flows=[*records, *[flow(src_addr="10.0.0.3")] * (copies // 2)]).flows()
+    for grain, rows in sibling_rollups(flows, {grain: grain.buckets_as_of(NOW) for grain in GRAINS}).items():
+        returned = len(rows.collect())
+        scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+        assert sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())) == returned
+        assert_same(rows, rollup(flows, grain, grain.buckets_as_of(NOW)))
+
+
 def test_only_a_busy_pair_is_spread_over_several_groups(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(pairs, "FLOWS_PER_TASK", 100)
     for _ in range(4):
