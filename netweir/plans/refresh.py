rollup_refresh: prepare the device names once per refresh

Symptom: The four threads that write the rollups each reduced, stored and measured the same device directory, and most then broadcast two copies of it.
Evidence: On 0.08 GB, two refreshes scanned and shuffled the inventory 8 times, measured it 11 times and broadcast it 14 times.
Fix: All four rollups are labelled before the writes start in parallel, so they share one directory and one broadcast serves both ends of a row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2256 -> 1834 s, shuffle 2.42 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 7.49 -> 4.09 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 10723 -> 9781 s, shuffle 14.44 -> 13.52 GB, spill 0.00 -> 0.00 GB, read 45.43 -> 23.87 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 570 -> 604 MB; with hot keys, at 1 GB of input CPU 2188 -> 2165 s, shuffle 2.42 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 7.80 -> 4.26 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -4,7 +4,7 @@ Rollups outlive the flows they come from, so a bucket whose flows have expired,
 """
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial, reduce
 
@@ -100,15 +100,17 @@ def _recompute(
         buckets = {grain: wanted & TimeRange(start=round_up(intact, grain.width)) for grain, wanted in buckets.items()}
     outdated = {grain: store.table(grain.table).current().during(wanted) for grain, wanted in buckets.items()}
 
-    def replace(grain: Grain, sums: DataFrame) -> None:
+    def replacement(grain: Grain, sums: DataFrame) -> Callable[[], None]:
         rows = label_rollup(sums, grain, names).withColumn("updated_at", instant(source.as_of))
         if start := buckets[grain].start:
             # Dates are replaced whole, so the first one brings its earlier buckets along unchanged.
             rows = rows.unionByName(outdated[grain].read(TimeRange(end=start)))
         # The sums are already spread evenly, and with their names a second shuffle would be larger than the first.
-        store.table(grain.table).replace(outdated[grain], rows, regroup=False)
+        return partial(store.table(grain.table).replace, outdated[grain], rows, regroup=False)
 
     flows = source.flows(reduce(operator.or_, buckets.values()) & received)
     counted = {grain: wanted & grain.buckets_as_of(source.as_of) for grain, wanted in buckets.items()}
     sums = sibling_rollups(flows, counted, spread_if_received=buckets[FIVE_MINUTES] | buckets[CONVERSATIONS])
-    concurrently(store.spark, (partial(replace, *built) for built in sums.items()))
+    # The first labels prepare the directory for all. Left to the threads that write, each would prepare its own.
+    writes = [replacement(grain, rows) for grain, rows in sums.items()]
+    concurrently(store.spark, writes)

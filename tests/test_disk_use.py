@@ -11,7 +11,7 @@ from netweir.operators.dns import dns_answers
 from netweir.operators.rollups import GRAINS, HOURLY, label_rollup, rollup, sibling_rollups
 from netweir.plans.ingest import import_tables
 from netweir.plans.maintenance import expire
-from netweir.plans.refresh import rebuild_rollups
+from netweir.plans.refresh import rebuild_rollups, refresh_rollups
 from netweir.sources.files import ROWS_PER_FILE
 from netweir.sources.landing import Landing
 from netweir.sources.store import Store
@@ -113,6 +113,21 @@ def test_long_inventory_rows_do_not_make_rollups_shuffle_for_their_names(spark,
     assert rows_of(labelled, "src_name") == [("alpha",)]
 
 
+def test_a_refresh_prepares_a_large_directory_once_for_all_four_rollups(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    versions = [device(name="old"), *[device(name="new", updated_at=NOW)] * 2, device(None), device("", name="blank")]
+    flows = [flow(), flow(), flow(src_addr="10.0.0.2"), flow(src_addr="")]
+    data = snapshot(session, tmp_path / "landing", flows=flows, device_inventory=versions)
+    store = Store(session, tmp_path / "store")
+    with written_plans() as plans:
+        refresh_rollups(data, store)
+    assert len([plan for plan in plans if re.search(r"FileScan parquet \[ip#\d+,mac#", plan)]) == 1
+    for grain in GRAINS:
+        named = rows_of(store.table(grain.table).read(), f"{grain.ends[0]}_name", "flows")
+        assert named == [("", 1), ("10.0.0.2", 1), ("new", 2)]
+
+
 def test_expiry_rewrites_the_boundary_date_without_a_shuffle(spark, store):
     table, limit = store.table("flows"), NOW - 7 * DAY
     table.append(frame(spark, "flows", [flow(limit - HOUR), flow(limit + HOUR)]))
